@@ -1,0 +1,27 @@
+"""Column names and white space."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The characters that have the Unicode White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
+def quoted(name: str) -> str:
+    """The name as an identifier that is safe whatever dots, spaces or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column(name: str) -> Column:
+    """The top-level column with exactly this name."""
+    return F.col(quoted(name))
+
+
+def stripped(text: Column | str) -> Column:
+    """The text without Unicode white space at either end; null counts as blank."""
+    return F.coalesce(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))

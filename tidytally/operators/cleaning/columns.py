@@ -1,0 +1,52 @@
+"""Column roles, and the one meaning of a missing value."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
+
+from tidytally.functions.text import column, quoted
+
+ROW_ORDER = ("row_no",)
+
+NUMERIC = "numeric"
+CATEGORICAL = "categorical"
+OTHER = "other"
+
+
+def column_roles(df: DataFrame, order: Sequence[str] = ROW_ORDER) -> dict[str, str]:
+    """The role of each data column, in table order. Booleans and dates pass through every stage."""
+    return {field.name: _role(field.dataType) for field in df.schema if field.name not in order}
+
+
+def columns_with_role(df: DataFrame, role: str, order: Sequence[str] = ROW_ORDER) -> list[str]:
+    """The names of the data columns that have a role, judged by their current types."""
+    return [name for name, found in column_roles(df, order).items() if found == role]
+
+
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Turn NaN into null. Spark treats NaN as a number, larger than all others."""
+    fractional = [field for field in df.schema if isinstance(field.dataType, DoubleType | FloatType)]
+    if not fractional:
+        return df
+    return df.withColumns({field.name: F.expr(f"nanvl({quoted(field.name)}, NULL)") for field in fractional})
+
+
+def position(order: Sequence[str]) -> Column:
+    """A row's place in the source as one comparable value."""
+    return column(order[0]) if len(order) == 1 else F.struct(*map(quoted, order))
+
+
+def cells(df: DataFrame, values: Sequence[Column], *keep: Column) -> DataFrame:
+    """One row per present cell, as ``column_no`` and ``value``, so that many columns share a pass."""
+    exploded = df.select(*keep, F.posexplode(F.array(*values)).alias("column_no", "value"))
+    return exploded.where(F.isnotnull("value"))
+
+
+def _role(data_type: DataType) -> str:
+    if isinstance(data_type, NumericType):
+        return NUMERIC
+    return CATEGORICAL if isinstance(data_type, StringType) else OTHER
