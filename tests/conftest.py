@@ -8,8 +8,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import TABLE_SCHEMAS, write_table, write_tables
 from tests.helpers import settings
-from tidytally.session import BROADCAST_BYTES, SLICE_ROWS, build_session
+from tidytally.session import BROADCAST_BYTES, TASK_ROWS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -28,13 +29,42 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    """The folder that holds the sample tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir() -> str:
+    """The smallest set of sample tables."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def larger_sample_dir() -> str:
+    """Sample tables with enough rows to judge estimates and models by."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLE_SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample tables as they are, then the awkward ones handled as if they were huge."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Send a few rows down the paths that huge, skewed tables take."""
-    with settings(spark, {SLICE_ROWS: 8, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, {TASK_ROWS: 8, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield

@@ -18,6 +18,12 @@ def money_sum(amount: Column | str = "amount") -> Column:
     return or_zero(F.sum(amount))
 
 
+def all_copies() -> Column:
+    """``amount`` times ``copies``. Most rows have one copy and are spared the decimal product."""
+    amount, copies = F.col("amount"), F.col("copies")
+    return F.when(copies == 1, amount.cast(MONEY_TOTAL)).otherwise((amount * copies).cast(MONEY_TOTAL))
+
+
 def format_money(amount: Column) -> Column:
     """A dollar sign and two decimals with no thousands separator: ``$1234.50``, ``$-3.00``."""
     return F.concat(F.lit("$"), amount.cast("string"))

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.functions.text import quoted
-from tidytally.operators.cleaning.columns import ROW_ORDER, column_roles, nan_to_null, position
+from tidytally.functions.columns import quoted
+from tidytally.operators.cleaning.roles import ROW_ORDER, column_roles, nan_to_null, position
 from tidytally.operators.cleaning.missing import Fills, fill_missing
 from tidytally.operators.skew.windows import SlicedWindow, row_number
 

@@ -9,18 +9,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.functions.text import column, quoted
-from tidytally.operators.cleaning.columns import CATEGORICAL, ROW_ORDER, cells, columns_with_role, position
-from tidytally.operators.skew.joins import salted_join
+from tidytally.functions.columns import column, quoted, text_array
+from tidytally.operators.cleaning.roles import CATEGORICAL, ROW_ORDER, cells, columns_with_role, position
+from tidytally.operators.skew.joins import entry_bytes, salted_join
 from tidytally.operators.skew.windows import SlicedWindow, row_number
-from tidytally.session import broadcast_bytes, slice_rows
-from tidytally.sources.scratch import stage_counted, stage_observed
+from tidytally.session import broadcast_bytes, task_rows
+from tidytally.sources.scratch import stage, stage_counted
 
 NO_LABEL = -1
 MAX_FLAGS = 10_000
 
-# What a broadcast hash table needs per entry, beyond the label's own bytes.
-_ENTRY_BYTES = 64
+# Up to this many labels are quicker to search one by one than to join.
+_FEW_LABELS = 64
 
 
 def label_dictionary(df: DataFrame, order: Sequence[str] = ROW_ORDER, rows: int | None = None) -> DataFrame:
@@ -37,11 +37,11 @@ def label_dictionary(df: DataFrame, order: Sequence[str] = ROW_ORDER, rows: int
     )
     # No column has more labels than the table has rows, so a short table's labels need no counting.
     most_labels = df.count() if rows is None else rows
-    if most_labels > slice_rows(df.sparkSession):
+    if most_labels > task_rows(df.sparkSession):
         labels, most_labels = stage_counted(labels)
     numbered = SlicedWindow.fit(labels, ["column_no"], ["first_row_no"], most_labels).apply(labels, {"code": row_number()})
     return numbered.select(
-        F.get(F.lit(names).cast("array<string>"), "column_no").alias("column_name"),
+        F.get(text_array(names), "column_no").alias("column_name"),
         (F.col("code") - 1).alias("code"),
         "label",
         "first_row_no",
@@ -51,30 +51,56 @@ def label_dictionary(df: DataFrame, order: Sequence[str] = ROW_ORDER, rows: int
 
 @dataclass(frozen=True)
 class LabelEncoder:
-    """A written ``label_dictionary``, and the bytes that each column's part of it takes in memory."""
+    """Label codes that are ready to be applied.
+
+    Attributes:
+        dictionary: the written ``label_dictionary``.
+        first_labels: each column's labels in code order, as far as ``_FEW_LABELS``.
+        sizes: for the columns that have more labels than that, the memory they would take.
+    """
 
     dictionary: DataFrame
+    first_labels: dict[str, list[str]]
     sizes: dict[str, int]
 
     @classmethod
     def fit(cls, df: DataFrame, order: Sequence[str] = ROW_ORDER, rows: int | None = None) -> LabelEncoder:
         """Learn the codes of all text columns."""
-        names = columns_with_role(df, CATEGORICAL, order)
-        entry_bytes = F.octet_length("label") + _ENTRY_BYTES
-        per_column = [F.sum(F.when(F.col("column_name") == name, entry_bytes)) for name in names]
-        dictionary, sizes = stage_observed(
-            label_dictionary(df, order, rows).select("column_name", "code", "label"), F.struct(F.count("*"), *per_column)
+        dictionary = stage(label_dictionary(df, order, rows).select("column_name", "code", "label"))
+        is_early = F.col("code") < _FEW_LABELS
+        # Each column's later labels fall together into one row, which has a null code.
+        parts = (
+            dictionary.groupBy("column_name", *[F.when(is_early, F.col(name)).alias(name) for name in ("code", "label")])
+            .agg(F.sum(entry_bytes("label")).alias("size"))
+            .collect()
         )
-        return cls(dictionary, {name: size or 0 for name, size in zip(names, sizes[1:], strict=True)})
+        first_labels, sizes = {}, {}
+        for name in columns_with_role(df, CATEGORICAL, order):
+            own = [part for part in parts if part.column_name == name]
+            first_labels[name] = [part.label for part in sorted(part for part in own if part.code is not None)]
+            if len(own) > _FEW_LABELS:
+                sizes[name] = sum(part.size for part in own)
+        return cls(dictionary, first_labels, sizes)
+
+    @property
+    def needs_joins(self) -> bool:
+        """Whether ``apply`` is more than a projection."""
+        return bool(self.sizes)
 
     def apply(self, df: DataFrame, rows: int | None = None) -> DataFrame:
         """Replace each text column by its codes, in place. Null and unseen text get ``NO_LABEL``.
 
-        Dictionaries are broadcast, smallest first, while their measured sizes fit the allowance.
-        The others are joined by a shuffle in which frequent labels are salted.
+        A few labels are searched in a literal. Longer dictionaries are broadcast, smallest first,
+        while their measured sizes fit the allowance. The rest are joined by a shuffle in which
+        frequent labels are salted.
         """
+        searched = {
+            name: F.coalesce(_place_among(labels, name) - 1, F.lit(NO_LABEL))
+            for name, labels in self.first_labels.items()
+            if name not in self.sizes
+        }
+        encoded = df.withColumns(searched) if searched else df
         allowance = broadcast_bytes(df.sparkSession)
-        encoded = df
         for name, size in sorted(self.sizes.items(), key=lambda item: item[1]):
             codes = self.dictionary.where(F.col("column_name") == name).selectExpr("label AS _label", "code AS _code")
             keyed = encoded.withColumnRenamed(name, "_label")
@@ -89,11 +115,6 @@ class LabelEncoder:
             )
         return encoded
 
-    def first_labels(self, count: int) -> dict[str, list[str]]:
-        """Each column's labels with codes below ``count``, in code order."""
-        found = sorted(self.dictionary.where(F.col("code") < count).collect(), key=lambda row: row.code)
-        return {name: [row.label for row in found if row.column_name == name] for name in self.sizes}
-
 
 @dataclass(frozen=True)
 class OneHotEncoder:
@@ -126,19 +147,20 @@ class OneHotEncoder:
         flags = [column(name).eqNullSafe(value) for name, values in self.values.items() for value in values]
         return df.select(*map(quoted, untouched), *flags).toDF(*names)
 
-    def spell_out(self, encoded: DataFrame) -> DataFrame:
-        """An encoded table under a schema that does not depend on the data.
+    def spell_out(self, df: DataFrame) -> DataFrame:
+        """The same encoding as ``apply``, under a schema that does not depend on the data.
 
-        ``<column>_flag`` names each source column's true flag, and ``flag_bits`` has all flags as digits.
+        ``<column>_flag`` names each text column's true flag, and ``flag_bits`` has all flags as digits.
         """
-        n_flags = len(self.flag_names())
-        untouched = encoded.columns[: len(encoded.columns) - n_flags]
-        flags = [f"_flag_{number}" for number in range(n_flags)]
-        digits = F.expr(f"concat({', '.join(f'string(int({flag}))' for flag in flags)})")
-        spelled = encoded.toDF(*untouched, *flags).select(*map(quoted, untouched), digits.alias("flag_bits"))
-        true_flags, start = [], 1
+        true_flags, bits = [], []
         for name, values in self.values.items():
-            place = F.instr(F.substring("flag_bits", start, len(values)), "1")
-            true_flags.append(F.get(F.lit(self.flag_names(name)).cast("array<string>"), place - 1).alias(f"{name}_flag"))
-            start += len(values)
-        return spelled.select(*map(quoted, untouched), *true_flags, "flag_bits")
+            place, zeros = _place_among(values, name).cast("int"), F.lit("0" * len(values))
+            true_flags.append(F.when(place > 0, F.concat(F.lit(f"{name}_"), column(name))).alias(f"{name}_flag"))
+            bits.append(F.when(place > 0, F.overlay(zeros, F.lit("1"), place)).otherwise(zeros))
+        untouched = [quoted(name) for name in df.columns if name not in self.values]
+        return df.select(*untouched, *true_flags, F.concat(*bits).alias("flag_bits"))
+
+
+def _place_among(values: Sequence[str], name: str) -> Column:
+    """Where a column's text stands among the values, from 1; 0 if it is not one of them."""
+    return F.array_position(text_array(values), column(name))

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytally.functions.rounding import percentage
-from tidytally.functions.text import column, quoted
-from tidytally.operators.cleaning.columns import (
+from tidytally.functions.columns import column, quoted, text_array
+from tidytally.operators.cleaning.roles import (
     CATEGORICAL,
     NUMERIC,
     ROW_ORDER,
@@ -38,9 +38,9 @@ def inspect(df: DataFrame, order: Sequence[str] = ROW_ORDER, *, keyed: bool = Fa
     )
     n_rows = F.col("n_rows")
     return table.select("*", F.posexplode("gaps").alias("column_no", "n_missing")).select(
-        F.get(F.lit(list(roles)), "column_no").alias("column_name"),
+        F.get(text_array(roles), "column_no").alias("column_name"),
         "column_no",
-        F.get(F.lit(list(roles.values())), "column_no").alias("column_role"),
+        F.get(text_array(roles.values()), "column_no").alias("column_role"),
         "n_missing",
         percentage(F.col("n_missing"), n_rows).alias("missing_pct"),
         n_rows,

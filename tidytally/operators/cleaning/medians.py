@@ -13,18 +13,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.functions.text import column
-from tidytally.operators.cleaning.columns import cells
+from tidytally.functions.columns import column
+from tidytally.operators.cleaning.roles import cells
 from tidytally.operators.skew.windows import SlicedWindow, running_sum
-from tidytally.session import slice_rows
+from tidytally.session import task_rows
 from tidytally.sources.scratch import stage_counted
 
 Bracket = tuple[float, float]
 
 _EVERYTHING: Bracket = (-math.inf, math.inf)
 _SKETCH_ACCURACY = 10_000
-# Bare numbers are small, so one task may take this many slices' worth of them.
-_SLICES_IN_ONE_TASK = 4
+# How many bare numbers weigh as much as one row in a task's allowance.
+_NUMBERS_PER_ROW = 4
 
 
 def exact_medians(df: DataFrame, n_present: Mapping[str, int]) -> dict[str, float]:
@@ -32,7 +32,7 @@ def exact_medians(df: DataFrame, n_present: Mapping[str, int]) -> dict[str, floa
     counts = {name: count for name, count in n_present.items() if count}
     if not counts:
         return {}
-    if sum(counts.values()) <= _SLICES_IN_ONE_TASK * slice_rows(df.sparkSession):
+    if sum(counts.values()) <= _NUMBERS_PER_ROW * task_rows(df.sparkSession):
         return dict(zip(counts, df.agg(*[F.median(column(name).cast("double")) for name in counts]).first(), strict=True))
     return medians_from_brackets(df, counts, _brackets(df, counts))
 

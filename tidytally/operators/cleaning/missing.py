@@ -11,8 +11,8 @@ from pyspark.sql.types import IntegralType
 
 from tidytally.concurrency import together
 from tidytally.functions.rounding import round_number
-from tidytally.functions.text import column, quoted
-from tidytally.operators.cleaning.columns import CATEGORICAL, NUMERIC, OTHER, ROW_ORDER, cells, column_roles, nan_to_null
+from tidytally.functions.columns import column, quoted
+from tidytally.operators.cleaning.roles import CATEGORICAL, NUMERIC, OTHER, ROW_ORDER, cells, column_roles, nan_to_null
 from tidytally.operators.cleaning.medians import exact_medians
 from tidytally.sources.tables import small_table
 

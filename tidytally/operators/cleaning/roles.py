@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
 
-from tidytally.functions.text import column, quoted
+from tidytally.functions.columns import column, quoted
 
 ROW_ORDER = ("row_no",)
 

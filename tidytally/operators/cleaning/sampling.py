@@ -12,8 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidytally.functions.text import column, quoted
-from tidytally.operators.cleaning.columns import nan_to_null
+from tidytally.functions.columns import column, quoted
+from tidytally.operators.cleaning.roles import nan_to_null
 from tidytally.operators.skew.windows import SlicedWindow, row_number
 
 # The made-up staff table: one copy per 12 rows, one missing age or salary per 121, and the values

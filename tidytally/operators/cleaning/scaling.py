@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tidytally.functions.rounding import round_half_even
-from tidytally.functions.text import column, quoted
-from tidytally.operators.cleaning.columns import NUMERIC, ROW_ORDER, columns_with_role, nan_to_null
+from tidytally.functions.columns import column, quoted
+from tidytally.operators.cleaning.roles import NUMERIC, ROW_ORDER, columns_with_role, nan_to_null
 from tidytally.sources.tables import small_table
 
 SCALE_METHODS = ("minmax", "standard")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytally.functions.rounding import round_half_even
-from tidytally.functions.text import stripped
+from tidytally.functions.columns import all_present
+from tidytally.functions.parsing import stripped
 from tidytally.operators.skew.joins import salted_join, splittable_join
 from tidytally.operators.skew.windows import SlicedWindow, whole_group
 from tidytally.schemas import BUDGET_KEY, CATEGORIES, EXPENSE_COLUMNS, EXPENSE_KEY, EXPENSE_VALUES
@@ -34,8 +35,9 @@ def quality_report(expenses: DataFrame, categories: Sequence[str] = CATEGORIES)
 def double_entries(expenses: DataFrame) -> DataFrame:
     """Expenses equal in every value to one with a lower id in the same ledger."""
     purchase = ["ledger_id", *EXPENSE_VALUES]
-    grouped = SlicedWindow.fit(expenses, purchase, ["expense_id"]).apply(
-        expenses.select(EXPENSE_COLUMNS).distinct(),
+    window = SlicedWindow.fit(expenses, purchase, ["expense_id"])
+    grouped = window.apply(
+        window.distinct(expenses.select(EXPENSE_COLUMNS)),
         {"first_id": whole_group(F.min, "expense_id"), "n_entries": whole_group(F.sum, F.lit(1))},
     )
     later = grouped.where(F.col("expense_id") > F.col("first_id"))
@@ -44,10 +46,8 @@ def double_entries(expenses: DataFrame) -> DataFrame:
 
 def unusual_expenses(expenses: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Expenses more than ``threshold`` sample deviations above their ledger's mean for the category."""
-    usable = expenses.select(*EXPENSE_KEY, "category", "amount")
-    for name in usable.columns:
-        usable = usable.where(F.isnotnull(name))
-    distinct = usable.distinct()
+    used = [*EXPENSE_KEY, "category", "amount"]
+    distinct = expenses.where(all_present(*used)).select(used).distinct()
     amount = F.col("amount").cast("double")
     groups = distinct.groupBy(BUDGET_KEY).agg(
         F.count("*").alias("group_size"),

@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidytally.functions.columns import all_present
 from tidytally.functions.dates import format_month, in_month, month_end, month_number, month_of
-from tidytally.functions.money import or_zero
+from tidytally.functions.money import all_copies, money_sum, or_zero
 from tidytally.operators.ledger.budgets import limit_versions
 from tidytally.operators.ledger.totals import monthly_totals
 from tidytally.operators.skew.joins import salted_join
@@ -23,13 +24,13 @@ from tidytally.sources.scratch import stage_counted
 
 def budget_check(expenses: DataFrame, budgets: DataFrame, today: date) -> DataFrame:
     """Limit, spend, remainder and status of every budget for the whole of today's month."""
-    spend = monthly_totals(expenses.where(in_month(F.col("expense_date"), today)))
+    spend = _spend_in_month(expenses, today)
     return _limits(budgets).join(spend, BUDGET_KEY, "left").select(*BUDGET_COLUMNS, *_balance())
 
 
 def unbudgeted_spend(expenses: DataFrame, budgets: DataFrame, today: date) -> DataFrame:
     """This month's spending that ``budget_check`` leaves out because its category has no budget."""
-    spend = monthly_totals(expenses.where(in_month(F.col("expense_date"), today)), keep_uncategorized=True)
+    spend = _spend_in_month(expenses, today)
     budgeting = budgets.groupBy("ledger_id").agg(F.count("*").alias("n_budgets"))
     return (
         spend.join(budgets, BUDGET_KEY, "left_anti")
@@ -50,7 +51,7 @@ def budget_history(expenses: DataFrame, budgets: DataFrame) -> DataFrame:
     ``months_over`` counts the consecutive calendar months, up to this one, that were over.
     """
     spend = monthly_totals(expenses, keep_uncategorized=True)
-    active = expenses.dropna(subset="expense_date").select("ledger_id", month_of().alias("month")).distinct()
+    active = expenses.where(F.isnotnull("expense_date")).select("ledger_id", month_of().alias("month")).distinct()
     checks = (
         _limits(budgets)
         .join(active, "ledger_id")
@@ -101,20 +102,20 @@ def first_breaches(expenses: DataFrame, budgets: DataFrame) -> DataFrame:
     """The expense, by date and then id, that first took each budget over its limit in each month."""
     rows = expenses.count()
     order = ["expense_date", "expense_id"]
-    usable = expenses.select(*BUDGET_KEY, *order, "amount").dropna().withColumn("month", month_of())
+    used = [*BUDGET_KEY, *order, "amount"]
+    usable = expenses.where(all_present(*used)).select(*used, month_of().alias("month"))
     window = SlicedWindow.fit(usable, MONTH_KEY, order, rows)
     budgeted = salted_join(window.fold_copies(usable), _limits(budgets), BUDGET_KEY, like=usable, rows=rows)
 
     amount, limit, before = F.col("amount"), F.col("monthly_limit"), F.col("before")
-    all_copies = (amount * F.col("copies")).cast(MONEY_TOTAL)
     # Copies count one after another, so the limit may be passed partway through them.
     first_excess = F.when(before + amount > limit, before + amount).when(
         F.col("after") > limit, limit - (limit - before) % amount + amount
     )
     turn = F.struct(*order, F.when(amount > 0, before).otherwise(-before))
     return (
-        window.apply(budgeted, {"after": running_sum(all_copies)})
-        .withColumn("before", F.col("after") - all_copies)
+        window.apply(budgeted, {"after": running_sum(all_copies())})
+        .withColumn("before", F.col("after") - all_copies())
         .withColumn("spent_so_far", first_excess.cast(MONEY_TOTAL))
         .where(F.isnotnull("spent_so_far"))
         .groupBy(MONTH_KEY)
@@ -151,6 +152,11 @@ def entry_budget_check(expenses: DataFrame, budgets: DataFrame, entries: DataFra
     )
 
 
+def _spend_in_month(expenses: DataFrame, today: date) -> DataFrame:
+    this_month = expenses.where(in_month(F.col("expense_date"), today))
+    return this_month.groupBy(BUDGET_KEY).agg(money_sum().alias("total"), F.count("*").alias("n_expenses"))
+
+
 def _limits(budgets: DataFrame) -> DataFrame:
     return budgets.select(*BUDGET_KEY, or_zero("monthly_limit", MONEY).alias("monthly_limit"))
 

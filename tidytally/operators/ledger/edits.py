@@ -50,12 +50,12 @@ def deleted_expenses(expenses: DataFrame, removals: DataFrame) -> DataFrame:
 
 def named_ids(removals: DataFrame) -> DataFrame:
     """The distinct ledger and expense ids that removals ask for."""
-    return removals.select(EXPENSE_KEY).dropna().distinct()
+    return removals.where(F.isnotnull("expense_id")).select(EXPENSE_KEY).distinct()
 
 
 def removal_outcomes(expenses: DataFrame, removals: DataFrame) -> DataFrame:
     """Each request's outcome and the rows it removes. Only the first request for an id finds it."""
-    first_requests = removals.dropna(subset="expense_id").groupBy(EXPENSE_KEY).agg(F.min("seq").alias("seq"))
+    first_requests = removals.groupBy(EXPENSE_KEY).agg(F.min("seq").alias("seq"))
     hits = splittable_join(expenses.select(EXPENSE_KEY), first_requests, EXPENSE_KEY).groupBy("seq").count()
     outcome = F.when(F.isnull("expense_id"), INVALID_INPUT).when(F.isnull("count"), NOT_FOUND).otherwise(DELETED)
     return (

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidytally.functions.columns import all_present
 from tidytally.functions.dates import format_month, month_of
 from tidytally.operators.ledger.trends import is_described
 from tidytally.schemas import MONEY
@@ -40,7 +41,7 @@ def spend_quantiles(expenses: DataFrame, rank_error: float = 0.001) -> DataFrame
     """The median, 90th and 99th percentile amount per month and category; each is a real amount."""
     group = ["month", "category"]
     amount = F.col("amount")
-    amounts = expenses.select(month_of().alias("month"), "category", amount).dropna()
+    amounts = expenses.where(all_present("expense_date", "category", "amount")).withColumn("month", month_of())
     sketch = F.percentile_approx(amount.cast("double"), list(QUANTILES.values()), math.ceil(1 / rank_error))
     estimates = (
         amounts.groupBy(group)

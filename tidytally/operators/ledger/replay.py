@@ -20,13 +20,14 @@ from tidytally.operators.ledger.requests import INVALID_INPUT, validate_entries
 from tidytally.operators.skew.joins import splittable_join
 from tidytally.operators.skew.windows import SlicedWindow, running_sum
 from tidytally.schemas import CATEGORIES, EXPENSE_KEY, EXPENSE_VALUES
-from tidytally.session import slice_rows
+from tidytally.session import task_rows
 from tidytally.sources.scratch import stage, stage_counted, stage_observed
 
 # Requests apply in this order, so an entry comes before a removal with the same seq.
 REQUEST_ORDER = ["seq", "is_removal"]
 
-_SLICES_PER_WAVE = 8
+# A removal is three numbers that stream through, so a task can take this many times the usual rows.
+_WAVE_FACTOR = 8
 
 
 def request_log(entries: DataFrame, removals: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -82,7 +83,7 @@ def after_replay(expenses: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def _waves(valid: DataFrame, window: SlicedWindow, rows: int) -> list[DataFrame]:
     """Cut the log into consecutive parts that each hold a bounded number of removals per ledger."""
-    wave_size = _SLICES_PER_WAVE * slice_rows(valid.sparkSession)
+    wave_size = _WAVE_FACTOR * task_rows(valid.sparkSession)
     if rows <= wave_size:
         return [valid]
     busiest = valid.where("is_removal").groupBy("ledger_id").count().agg(F.max("count")).first()[0]
@@ -105,6 +106,8 @@ def _apply_wave(ids: DataFrame, requests: DataFrame, window: SlicedWindow) -> Da
         .mapInArrow(resolve_removals, RESOLVED_SCHEMA)
         .withColumn("is_removal", F.lit(True))
     )
+    if window.is_sliced:
+        resolved = stage(resolved)
     steps = requests.where(is_entry).withColumn("step", F.lit(1)).unionByName(resolved, allowMissingColumns=True)
     return (
         window.apply(steps, {"largest_id": running_sum("step")})

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidytally.functions.columns import all_present
 from tidytally.functions.dates import format_date, format_month, month_of
-from tidytally.functions.money import format_money, money_sum, or_zero
+from tidytally.functions.money import all_copies, format_money, money_sum, or_zero
 from tidytally.operators.ledger.totals import monthly_totals
 from tidytally.operators.skew.windows import SlicedWindow, running_sum, whole_group
 from tidytally.schemas import CATEGORIES, EXPENSE_COLUMNS, EXPENSE_VALUES, MONEY_TOTAL, TOTAL_LABEL
@@ -29,8 +30,7 @@ def list_expenses(expenses: DataFrame) -> DataFrame:
     """Every row formatted for reading, numbered within its ledger by id, with the ledger's total."""
     window = SlicedWindow.fit(expenses, ["ledger_id"], ["expense_id"])
     lines = window.apply(
-        window.fold_copies(expenses),
-        {"line_no": running_sum("copies"), "total": whole_group(F.sum, F.col("amount") * F.col("copies"))},
+        window.fold_copies(expenses), {"line_no": running_sum("copies"), "total": whole_group(F.sum, all_copies())}
     )
     total_text = format_money(or_zero("total")).alias("total_text")
     unfolded = window.unfold_copies(lines, "line_no")
@@ -73,7 +73,7 @@ def monthly_summary(expenses: DataFrame) -> DataFrame:
 def overall_monthly_summary(expenses: DataFrame) -> DataFrame:
     """Category and month totals across all ledgers, with the number of ledgers behind each."""
     per_ledger = (
-        expenses.dropna(subset=["expense_date", "category"])
+        expenses.where(all_present("expense_date", "category"))
         .withColumn("month", month_of())
         .groupingSets([["ledger_id", "month", "category"], ["ledger_id", "month"]], "ledger_id", "month", "category")
         .agg(F.sum("amount").alias("amount"), F.count("*").alias("n_expenses"))
@@ -95,7 +95,7 @@ def monthly_category_matrix(expenses: DataFrame, categories: Sequence[str] = CAT
     """A row per ledger and month with a column per category; ``unlisted`` takes all the others."""
     category, amount = F.col("category"), F.col("amount")
     return (
-        expenses.dropna(subset="expense_date")
+        expenses.where(F.isnotnull("expense_date"))
         .groupBy("ledger_id", month_of().alias("month"))
         .agg(
             *[money_sum(F.when(category == name, amount)).alias(name.lower()) for name in categories],

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.functions.parsing import is_integer, parse_date, parse_money
-from tidytally.functions.text import stripped
+from tidytally.functions.columns import computed_once
+from tidytally.functions.parsing import is_integer, parse_date, parse_integer, parse_money, stripped
 from tidytally.schemas import CATEGORIES, EXPENSE_VALUES, NO_DESCRIPTION
 
 INVALID_INPUT = "invalid_input"
@@ -27,38 +27,26 @@ def validate_entries(entries: DataFrame, categories: Sequence[str] = CATEGORIES)
     A blank date means the day of ``entered_at`` and a blank description becomes ``N/A``. The four
     parsed values are null in rejected rows. Works row by row, so on streams too.
     """
-    date_text = stripped("date_text")
-    parsed = entries.select(
-        "seq",
-        "ledger_id",
-        "entered_at",
-        F.when(date_text == "", F.to_date("entered_at")).otherwise(parse_date(date_text)).alias("expense_date"),
-        _chosen_category(categories).alias("category"),
-        _category_problem().alias("category_problem"),
-        F.coalesce(F.nullif(stripped("description"), F.lit("")), F.lit(NO_DESCRIPTION)).alias("description"),
-        parse_money(stripped("amount_text")).alias("amount"),
+    date_text = F.col("date_text")
+    parsed = _parsed(
+        entries.withColumns({name: stripped(name) for name in ("description", "amount_text", "date_text")}),
+        categories,
+        expense_date=F.when(date_text == "", F.to_date("entered_at")).otherwise(parse_date(date_text)),
+        amount=parse_money(F.col("amount_text")),
     )
     reason = (
-        F.when(F.isnull("category"), F.col("category_problem"))
-        .when(F.isnull("amount"), INVALID_INPUT)
+        F.when(F.isnull("amount"), INVALID_INPUT)
         .when(F.col("amount") <= 0, NON_POSITIVE_AMOUNT)
         .when(F.isnull("expense_date"), INVALID_INPUT)
     )
-    return _with_verdict(parsed, reason, EXPENSE_VALUES)
+    return _with_verdict(parsed.replace("", NO_DESCRIPTION, "description"), reason, EXPENSE_VALUES)
 
 
 def validate_budget_changes(changes: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Parse requests to set a monthly limit. Zero and negative limits are allowed."""
-    parsed = changes.select(
-        "seq",
-        "ledger_id",
-        "entered_at",
-        _chosen_category(categories).alias("category"),
-        _category_problem().alias("category_problem"),
-        parse_money(stripped("limit_text")).alias("monthly_limit"),
-    )
-    reason = F.when(F.isnull("category"), F.col("category_problem")).when(F.isnull("monthly_limit"), INVALID_INPUT)
-    return _with_verdict(parsed, reason, ["category", "monthly_limit"])
+    trimmed = changes.withColumn("limit_text", stripped("limit_text"))
+    parsed = _parsed(trimmed, categories, monthly_limit=parse_money(F.col("limit_text")))
+    return _with_verdict(parsed, F.when(F.isnull("monthly_limit"), INVALID_INPUT), ["category", "monthly_limit"])
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -71,23 +59,20 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where(F.isnotnull("reject_reason")).select("seq", "ledger_id", "entered_at", "reject_reason")
 
 
-def _chosen_category(categories: Sequence[str]) -> Column:
-    text = stripped("category_no")
-    number = text.try_cast("int")
-    return F.when(is_integer(text) & number.between(1, len(categories)), F.element_at(F.lit(list(categories)), number))
-
-
-def _category_problem() -> Column:
-    """Why ``category_no`` chose no category, if it didn't."""
-    return F.when(is_integer(stripped("category_no")), BAD_CATEGORY).otherwise(INVALID_INPUT)
+def _parsed(requests: DataFrame, categories: Sequence[str], **values: Column) -> DataFrame:
+    """Add the parsed ``values``, the chosen ``category``, and whether a whole number was typed for it."""
+    text = F.col("category_no")
+    parsed = computed_once(
+        requests.withColumn("category_no", stripped(text)), is_numbered=is_integer(text), number=parse_integer(text), **values
+    )
+    number = F.col("number")
+    chosen = F.when(number.between(1, len(categories)), F.element_at(F.lit(list(categories)), number.cast("int")))
+    return parsed.withColumn("category", chosen)
 
 
-def _with_verdict(parsed: DataFrame, reason: Column, values: Sequence[str]) -> DataFrame:
+def _with_verdict(parsed: DataFrame, later_reason: Column, values: Sequence[str]) -> DataFrame:
+    reason = F.when(~F.col("is_numbered"), INVALID_INPUT).when(F.isnull("category"), BAD_CATEGORY).otherwise(later_reason)
     passed = F.isnull("reject_reason")
     return parsed.withColumn("reject_reason", reason).select(
-        "seq",
-        "ledger_id",
-        "entered_at",
-        "reject_reason",
-        *[F.when(passed, F.col(name)).alias(name) for name in values],
+        "seq", "ledger_id", "entered_at", "reject_reason", *[F.when(passed, F.col(name)).alias(name) for name in values]
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidytally.functions.columns import all_present
 from tidytally.functions.dates import month_of
 from tidytally.functions.money import money_sum, or_zero
 from tidytally.schemas import MONEY_TOTAL, MONTH_KEY
@@ -18,7 +19,7 @@ def monthly_totals(expenses: DataFrame, *, keep_uncategorized: bool = False) ->
     """
     required = ["expense_date"] if keep_uncategorized else ["expense_date", "category"]
     return (
-        expenses.dropna(subset=required)
+        expenses.where(all_present(*required))
         .groupBy("ledger_id", month_of().alias("month"), "category")
         .agg(money_sum().alias("total"), F.count("*").alias("n_expenses"))
     )
@@ -34,7 +35,7 @@ def total_changes(totals: DataFrame, added: DataFrame, removed: DataFrame) -> Da
     deltas = (
         added.select(*moved, F.lit(1).alias("sign"))
         .unionByName(removed.select(*moved, F.lit(-1).alias("sign")))
-        .dropna(subset=["expense_date", "category"])
+        .where(all_present("expense_date", "category"))
         .groupBy("ledger_id", month_of().alias("month"), "category")
         .agg(
             money_sum(F.when(gained, F.col("amount"))).alias("added"),

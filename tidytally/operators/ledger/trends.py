@@ -46,7 +46,7 @@ def month_over_month(expenses: DataFrame) -> DataFrame:
 def daily_spend(expenses: DataFrame) -> DataFrame:
     """Each ledger's spend per day, month to date and over the last 30 calendar days."""
     days = (
-        expenses.dropna(subset="expense_date")
+        expenses.where(F.isnotnull("expense_date"))
         .groupBy("ledger_id", "expense_date")
         .agg(money_sum().alias("spent"))
         .withColumns({"day_no": F.unix_date("expense_date"), "month": month_of()})
@@ -88,10 +88,12 @@ def spend_against_peers(expenses: DataFrame) -> DataFrame:
 def recurring_expenses(expenses: DataFrame, min_months: int = 3) -> DataFrame:
     """Bills and subscriptions: runs of consecutive months with the same description and amount."""
     charge = ["ledger_id", "description", "amount"]
+    usable = expenses.where(F.isnotnull("expense_date") & (F.col("amount") > 0) & is_described())
     months = (
-        expenses.where(F.isnotnull("expense_date") & (F.col("amount") > 0) & is_described())
-        .groupBy(*charge, month_of().alias("month"))
-        .agg(F.count_distinct("expense_id").alias("n_expenses"))
+        SlicedWindow.fit(usable, charge, ["expense_id"], expenses.count())
+        .distinct(usable.select(*charge, "expense_id", month_of().alias("month")))
+        .groupBy(*charge, "month")
+        .agg(F.count("*").alias("n_expenses"))
     )
     # Month numbers and row numbers rise in step for as long as no month is skipped.
     run = month_number("month") - F.row_number().over(Window.partitionBy(charge).orderBy("month"))

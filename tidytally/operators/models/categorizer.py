@@ -11,8 +11,9 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.operators.skew.joins import salted_join
+from tidytally.operators.skew.joins import entry_bytes, salted_join
 from tidytally.schemas import CATEGORIES, EXPENSE_KEY
+from tidytally.session import broadcast_bytes
 from tidytally.sources.scratch import stage_observed
 
 _WORD_BUCKETS = 1 << 16
@@ -29,16 +30,21 @@ def suggest_categories(
     """
     in_training = F.col("category").isin(*categories) & (F.col("expense_date") < learn_before)
     rows = expenses.select(
-        *EXPENSE_KEY, "category", "description", _price_band(), F.coalesce(in_training, F.lit(False)).alias("in_training")
-    ).distinct()
-    examples, seen = stage_observed(
-        rows.where("in_training").groupBy("description", "price_band", "category").count(), F.collect_set("category")
+        *EXPENSE_KEY, "category", "description", _price_band(), in_training.eqNullSafe(True).alias("in_training")
     )
-    if seen:
-        voted = salted_join(rows, _votes(examples, sorted(seen)), ["description"], "left", like=expenses)
-        rows = _with_guess(voted, examples, sorted(seen))
-    predicted = F.coalesce("vote", "guess") if seen else F.lit(fallback)
-    return rows.select(*EXPENSE_KEY, "category", "in_training", predicted.alias("predicted_category"))
+    examples, (labels, size) = stage_observed(
+        rows.where("in_training").distinct().groupBy("description", "price_band", "category").count(),
+        F.struct(F.sort_array(F.collect_set("category")), F.sum(entry_bytes("description"))),
+    )
+    if labels:
+        votes = _votes(examples, labels)
+        if (size or 0) <= broadcast_bytes(expenses.sparkSession):
+            rows = rows.join(F.broadcast(votes), "description", "left")
+        else:
+            rows = salted_join(rows.distinct(), votes, ["description"], "left", like=expenses)
+        rows = _with_guess(rows, examples, labels)
+    predicted = F.coalesce("vote", "guess") if labels else F.lit(fallback)
+    return rows.select(*EXPENSE_KEY, "category", "in_training", predicted.alias("predicted_category")).distinct()
 
 
 def holdout_accuracy(suggestions: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:

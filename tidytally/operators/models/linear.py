@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidytally.functions.text import column, quoted
-from tidytally.operators.cleaning.columns import CATEGORICAL, ROW_ORDER, columns_with_role
+from tidytally.functions.columns import column, quoted
+from tidytally.operators.cleaning.roles import CATEGORICAL, ROW_ORDER, columns_with_role
 from tidytally.operators.cleaning.encoding import MAX_FLAGS
 from tidytally.operators.cleaning.scaling import measure_spreads
 from tidytally.sources.tables import small_table

@@ -18,7 +18,7 @@ from tidytally.schemas import CATEGORIES
 from tidytally.sources.scratch import stage
 from tidytally.sources.tables import small_table
 
-_SEED_SAMPLE = 1_000
+_SEED_SAMPLE = 10_000
 _MAX_ITERATIONS = 1_000
 _FIXED_POINT = 2**50
 
@@ -55,8 +55,8 @@ def spending_segments(expenses: DataFrame, n_segments: int = 5, tolerance: float
     for _ in range(_MAX_ITERATIONS):
         used, means, gain = _iterate(profiles, centres, centres if assigning is None else assigning)
         if assigning is not None and gain <= tolerance:
-            segmented = profiles.withColumn("segment", _nearest(assigning))
-            return segmented.select("ledger_id", "segment", F.get(_distances(centres), "segment").alias("squared_distance"))
+            distance = F.get(_distances(centres), "segment").alias("squared_distance")
+            return _assigned(profiles, assigning).select("ledger_id", "segment", distance)
         assigning, centres = centres[used], means
         if len(centres) < n_segments and (extra := _spare_profile(profiles, assigning, centres)) is not None:
             assigning, centres = None, np.vstack([centres, extra])
@@ -73,9 +73,11 @@ def _seed_centres(sample: np.ndarray, n_segments: int) -> np.ndarray:
     centres = sample[:1]
     while len(centres) < n_segments and (weights := distances(centres).min(axis=1)).any():
         centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
-    for _ in range(100):
-        nearest = distances(centres).argmin(axis=1)
+    for _ in range(_MAX_ITERATIONS):
+        nearest, former = distances(centres).argmin(axis=1), centres
         centres = np.array([sample[nearest == segment].mean(axis=0) for segment in np.unique(nearest)])
+        if np.array_equal(centres, former):
+            break
     return centres
 
 
@@ -88,13 +90,13 @@ def _iterate(profiles: DataFrame, centres: np.ndarray, former: np.ndarray) -> tu
     distances = F.col("distances")
     sums = [F.expr(f"sum(cast(bigint(profile[{at}] * {_FIXED_POINT}) AS decimal(18,0)))") for at in range(centres.shape[1])]
     segments = sorted(
-        profiles.withColumn("distances", _distances(centres))
-        .groupBy(_nearest(centres).alias("segment"))
+        _assigned(_assigned(profiles, former).withColumnRenamed("segment", "former_segment"), centres)
+        .groupBy("segment")
         .agg(
             F.min("ledger_id").alias("lowest_id"),
             F.count("*").alias("size"),
             F.array(*sums).alias("sums"),
-            F.max(F.get(distances, _nearest(former)) - F.array_min(distances)).alias("gain"),
+            F.max(F.get(distances, "former_segment") - F.array_min(distances)).alias("gain"),
         )
         .collect(),
         key=lambda row: row.lowest_id,
@@ -105,7 +107,7 @@ def _iterate(profiles: DataFrame, centres: np.ndarray, former: np.ndarray) -> tu
 
 def _spare_profile(profiles: DataFrame, assigning: np.ndarray, means: np.ndarray) -> np.ndarray | None:
     """A profile to start one more segment from, if any segment holds two different ones."""
-    extremes = profiles.groupBy(_nearest(assigning)).agg(F.min("profile"), F.max("profile")).collect()
+    extremes = _assigned(profiles, assigning).groupBy("segment").agg(F.min("profile"), F.max("profile")).collect()
     for segment, lowest, highest in sorted(extremes):
         if lowest != highest:
             candidates = np.array([lowest, highest])
@@ -113,16 +115,16 @@ def _spare_profile(profiles: DataFrame, assigning: np.ndarray, means: np.ndarray
     return None
 
 
-def _distance_sql(centre: np.ndarray) -> str:
-    return " + ".join(f"pow(profile[{at}] - {value!r}D, 2)" for at, value in enumerate(centre.tolist()))
-
-
 def _distances(centres: np.ndarray) -> Column:
-    return F.expr(f"array({', '.join(map(_distance_sql, centres))})")
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """The number of the nearest centre. Ties go by coordinates, so renumbering moves no profile."""
-    ranked = sorted(range(len(centres)), key=lambda number: centres[number].tolist())
-    distances = _distances(centres[ranked])
-    return F.element_at(F.lit(ranked), F.array_position(distances, F.array_min(distances)).cast("int"))
+    """The squared distances of a profile. The centres are data, so all iterations share their code."""
+    points = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres.tolist())
+    squares = " + ".join(f"pow(profile[{at}] - centre[{at}], 2)" for at in range(centres.shape[1]))
+    return F.expr(f"transform(array({points}), centre -> {squares})")
+
+
+def _assigned(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add ``distances`` and the nearest ``segment``. Ties go by coordinates, so renumbering moves no profile."""
+    by_coordinates = sorted(range(len(centres)), key=lambda number: centres[number].tolist())
+    cases = " ".join(f"WHEN distances[{number}] THEN {number}" for number in by_coordinates)
+    nearest = F.expr(f"CASE array_min(distances) {cases} END")
+    return profiles.withColumn("distances", _distances(centres)).withColumn("segment", nearest)

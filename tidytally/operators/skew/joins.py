@@ -7,12 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.functions.text import quoted
+from tidytally.functions.columns import quoted
 from tidytally.operators.skew.probe import GROUP_HASH, SAMPLES_PER_SLICE, group_hash, pinned, sample_for_slices
 
 _SALTS = "_salts"
 _SALT = "_salt"
 
+# What a broadcast hash table needs per entry, beyond the key's own bytes.
+_ENTRY_OVERHEAD = 64
+
+
+def entry_bytes(key: str) -> Column:
+    """The memory that a row with this text key would take in a broadcast."""
+    return F.octet_length(key) + _ENTRY_OVERHEAD
+
 
 def salted_join(
     left: DataFrame,
@@ -54,8 +62,9 @@ def splittable_join(left: DataFrame, right: DataFrame, on: list[str] | Column, h
 
 
 def _salts_per_heavy_key(df: DataFrame, keys: Sequence[str], rows: int | None) -> DataFrame | None:
-    sample = sample_for_slices(df.select(group_hash(keys).alias(GROUP_HASH)), rows)
+    sample = sample_for_slices(df, rows)
     if sample is None:
         return None
-    sizes = sample.groupBy(GROUP_HASH).agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias(_SALTS))
+    n_slices = F.ceil(F.count("*") / SAMPLES_PER_SLICE)
+    sizes = sample.groupBy(group_hash(keys).alias(GROUP_HASH)).agg(n_slices.alias(_SALTS))
     return pinned(sizes.where(F.col(_SALTS) > 1))

@@ -10,14 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.functions.text import quoted
-from tidytally.session import slice_rows
+from tidytally.functions.columns import quoted
+from tidytally.session import task_rows
 
 # However large a table is, its heavy groups are cut into at most this many slices in all.
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 20
 GROUP_HASH = "_group_hash"
 
+# Slices are hashed to tasks, so they are kept small enough for a few to land on the same one.
+_SLICES_PER_TASK = 4
+
 
 def group_hash(keys: Sequence[str]) -> Column:
     """A fixed-width stand-in for the group. Groups that collide are merely split alike."""
@@ -25,15 +28,16 @@ def group_hash(keys: Sequence[str]) -> Column:
 
 
 def sample_for_slices(df: DataFrame, rows: int | None) -> DataFrame | None:
-    """About ``SAMPLES_PER_SLICE`` rows per slice's worth of ``df``; None if it all fits one slice.
+    """About ``SAMPLES_PER_SLICE`` rows per slice's worth of ``df``; None if one task can take it all.
 
     ``rows`` is the row count of ``df`` where the caller already knows it.
     """
     rows = df.count() if rows is None else rows
-    per_slice = max(slice_rows(df.sparkSession), rows / MAX_SLICES)
-    if rows <= per_slice:
+    limit = task_rows(df.sparkSession)
+    if rows <= limit:
         return None
-    return df.sample(fraction=min(1.0, SAMPLES_PER_SLICE / per_slice), seed=0)
+    slice_rows = max(limit / _SLICES_PER_TASK, rows / MAX_SLICES)
+    return df.sample(fraction=min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
 
 
 def pinned(heavy_groups: DataFrame) -> DataFrame | None:

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidytally.functions.text import column, quoted
+from tidytally.functions.columns import column, quoted
 from tidytally.operators.skew.probe import GROUP_HASH, SAMPLES_PER_SLICE, group_hash, pinned, sample_for_slices
-from tidytally.session import slice_rows
+from tidytally.session import task_rows
 
 _CUTS = "_cuts"
 _SLICE = "_slice"
@@ -122,12 +122,12 @@ class SlicedWindow:
         Any cut points give the same results, so ``df`` may be a cheaper table than the one the
         window is applied to, as long as its keys and order are spread in much the same way.
         """
-        places = df.select(group_hash(keys).alias(GROUP_HASH), _position(order).alias("position"))
-        sample = sample_for_slices(places, rows)
+        sample = sample_for_slices(df, rows)
         if sample is None:
             return cls(keys, order)
+        places = sample.select(group_hash(keys).alias(GROUP_HASH), _position(order).alias("position"))
         rank = F.row_number().over(Window.partitionBy(GROUP_HASH).orderBy("position"))
-        chosen = sample.withColumn("rank", rank).where(F.col("rank") % SAMPLES_PER_SLICE == 0)
+        chosen = places.withColumn("rank", rank).where(F.col("rank") % SAMPLES_PER_SLICE == 0)
         cuts = pinned(chosen.groupBy(GROUP_HASH).agg(F.sort_array(F.collect_list("position")).alias(_CUTS)))
         if cuts is None:
             return cls(keys, order)
@@ -135,9 +135,14 @@ class SlicedWindow:
         shape = cuts.agg(F.max(n_cuts), F.bool_or(F.size(F.array_distinct(_CUTS)) < n_cuts)).first()
         return cls(keys, order, cuts, *shape)
 
+    @property
+    def is_sliced(self) -> bool:
+        """Whether any group is heavy. ``apply`` then reads its input twice, so stage a costly one."""
+        return self.cuts is not None
+
     def apply(self, df: DataFrame, *steps: Mapping[str, WindowValue]) -> DataFrame:
         """Add each step's values as columns. A step may use the columns of the steps before it."""
-        if self.cuts is None:
+        if not self.is_sliced:
             rows = Window.partitionBy(*map(quoted, self.keys)).orderBy(*map(quoted, self.order))
             for values in steps:
                 df = df.withColumns({name: value.within(rows) for name, value in values.items()})
@@ -147,6 +152,10 @@ class SlicedWindow:
             df = self._apply_sliced(df, values)
         return df.drop(_SLICE)
 
+    def distinct(self, df: DataFrame) -> DataFrame:
+        """Drop copies. If no group is heavy, in a shuffle that later steps on the same keys reuse."""
+        return (df if self.is_sliced else df.repartition(*map(quoted, self.keys))).distinct()
+
     def fold_copies(self, df: DataFrame) -> DataFrame:
         """Add ``copies``, collapsing equal rows into one if some are too many for a slice."""
         if self.has_long_ties:
@@ -158,7 +167,7 @@ class SlicedWindow:
         if not self.has_long_ties:
             return df.drop("copies")
         spark = df.sparkSession
-        step, last, start = slice_rows(spark), F.col(number), F.col("_start")
+        step, last, start = task_rows(spark), F.col(number), F.col("_start")
         runs = df.withColumn("_start", F.explode(F.sequence(last - F.col("copies") + 1, last, F.lit(step))))
         # An explicit count, because a few folded rows would otherwise be coalesced into one task.
         n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

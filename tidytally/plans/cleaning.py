@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from tidytally.concurrency import together
-from tidytally.operators.cleaning.columns import ROW_ORDER
+from tidytally.operators.cleaning.roles import ROW_ORDER
 from tidytally.operators.cleaning.duplicates import remove_duplicates
 from tidytally.operators.cleaning.encoding import LabelEncoder, OneHotEncoder
 from tidytally.operators.cleaning.missing import (
@@ -68,6 +68,11 @@ class Encoded:
         rows = apply_scaling(self.numbers, self.spreads, method)
         return rows if self.flags is None else self.flags.apply(rows)
 
+    def spelled_out(self, method: str) -> DataFrame:
+        """The finished table with any flags as text; see ``OneHotEncoder.spell_out``."""
+        rows = apply_scaling(self.numbers, self.spreads, method)
+        return rows if self.flags is None else self.flags.spell_out(rows)
+
 
 @dataclass(frozen=True)
 class Cleaned:
@@ -110,9 +115,8 @@ def encode(df: DataFrame, n_rows: int, method: str, log: RunLog, order: Sequence
         log.record("encode", method=method, n_flags=len(flags.flag_names()), first_flags=flags.flag_names()[:FLAGS_SHOWN])
         return Encoded(df, spreads, {}, flags)
     encoder = LabelEncoder.fit(df, order, n_rows)
-    coded, first_labels = together(
-        df.sparkSession, lambda: stage(encoder.apply(df, n_rows)), lambda: encoder.first_labels(LABELS_SHOWN)
-    )
+    coded = stage(encoder.apply(df, n_rows)) if encoder.needs_joins else encoder.apply(df)
+    first_labels = {name: labels[:LABELS_SHOWN] for name, labels in encoder.first_labels.items()}
     log.record("encode", method=method, first_labels=first_labels)
     return Encoded(coded, measure_spreads(coded, order), first_labels)
 

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tidytally.concurrency import together
-from tidytally.operators.cleaning.columns import ROW_ORDER
+from tidytally.operators.cleaning.roles import ROW_ORDER
 from tidytally.operators.cleaning.scaling import Spread
 from tidytally.plans.cleaning import DEFAULT_OPTIONS, FLAGS_SHOWN, Cleaned, CleaningOptions, clean
 from tidytally.sources.snapshots import Snapshot, Snapshots

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidytally.concurrency import together
-from tidytally.functions.text import quoted
-from tidytally.operators.cleaning.columns import ROW_ORDER
+from tidytally.functions.columns import quoted
+from tidytally.operators.cleaning.roles import ROW_ORDER
 from tidytally.operators.cleaning.inspection import inspect
 from tidytally.operators.cleaning.missing import profile_table
 from tidytally.operators.cleaning.sampling import messy_table
@@ -22,8 +22,7 @@ from tidytally.plans import cleaning
 from tidytally.plans.cleaning import DEFAULT_OPTIONS, Cleaned, CleaningOptions
 from tidytally.plans.run_log import RunLog
 from tidytally.session import case_sensitive_names
-from tidytally.sources import files
-from tidytally.sources.csv_files import write_csv
+from tidytally.sources.csv_files import export_in_order
 from tidytally.sources.csv_lines import open_csv
 from tidytally.sources.raw_csv import RawCsv
 from tidytally.sources.scratch import stage, staging_scope
@@ -45,14 +44,6 @@ class CleaningRun:
     log_path: str
 
 
-def export_in_order(df: DataFrame, path: str, order: Sequence[str] = ROW_ORDER, *, keep_order: bool = False) -> None:
-    """Write headed CSV parts whose names follow the row order. The folder appears only when complete."""
-    rows = df.orderBy(*map(quoted, order))
-    draft = files.draft_path(path)
-    write_csv(rows if keep_order else rows.drop(*order), draft)
-    files.publish(df.sparkSession, draft, path)
-
-
 def clean_table(
     df: DataFrame,
     name: str,
@@ -121,7 +112,7 @@ def load_raw_csv(raw: RawCsv, folder: str) -> DataFrame:
 def run_demo(spark: SparkSession, n: int, folder: str, seed: int = 42) -> tuple[DataFrame, CleaningRun]:
     """Make a messy table of ``n`` rows plus copies, save it as CSV and clean that file."""
     messy = messy_table(spark, n, seed)
-    export_in_order(messy, f"{folder}/{DEMO_FILE}")
+    export_in_order(messy, f"{folder}/{DEMO_FILE}", ROW_ORDER)
     return messy, clean_csv(spark, f"{folder}/{DEMO_FILE}", folder)
 
 

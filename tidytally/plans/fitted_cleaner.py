@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from tidytally.operators.cleaning.columns import ROW_ORDER
+from tidytally.operators.cleaning.roles import ROW_ORDER
 from tidytally.operators.cleaning.encoding import LabelEncoder
 from tidytally.operators.cleaning.missing import Fills, fill_missing, fill_values, profile_table
 from tidytally.operators.cleaning.scaling import Spread, apply_scaling, measure_spreads
@@ -40,6 +40,7 @@ class FittedCleaner:
         snapshot.write("labels", self.encoder.dictionary)
         snapshot.notes.update(
             fills=dict(self.fills),
+            first_labels=self.encoder.first_labels,
             label_bytes=self.encoder.sizes,
             spreads={name: asdict(spread) for name, spread in self.spreads.items()},
         )
@@ -49,4 +50,5 @@ class FittedCleaner:
         """Read back what ``save`` wrote."""
         notes = snapshot.notes
         spreads = {name: Spread(**values) for name, values in notes["spreads"].items()}
-        return cls(notes["fills"], LabelEncoder(snapshot.read("labels"), notes["label_bytes"]), spreads)
+        encoder = LabelEncoder(snapshot.read("labels"), notes["first_labels"], notes["label_bytes"])
+        return cls(notes["fills"], encoder, spreads)

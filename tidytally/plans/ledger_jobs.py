@@ -25,7 +25,7 @@ from tidytally.operators.ledger.requests import (
 )
 from tidytally.schemas import BUDGET_COLUMNS, EXPENSE_COLUMNS
 from tidytally.sources import ledger_csv
-from tidytally.sources.ledger_store import LedgerStore
+from tidytally.sources.ledger_store import LedgerStore, write_budgets
 from tidytally.sources.scratch import stage, stage_counted
 from tidytally.sources.snapshots import Snapshot, Snapshots
 
@@ -51,7 +51,7 @@ def import_budgets(store: LedgerStore, owner_files: DataFrame, batch: str) -> Sn
         records = stage(ledger_csv.budget_records(owner_files))
         together(
             store.spark,
-            lambda: snapshot.write("budgets", ledger_csv.budgets_from_records(records), as_csv=True),
+            lambda: write_budgets(snapshot, ledger_csv.budgets_from_records(records)),
             lambda: snapshot.write("quarantined_budgets", records.where(F.isnotnull("problem"))),
         )
 
@@ -100,12 +100,12 @@ def delete_expenses(store: LedgerStore, removals: DataFrame, batch: str) -> Snap
 
 def replay_requests(store: LedgerStore, entries: DataFrame, removals: DataFrame, batch: str) -> Snapshot:
     """Apply adds and deletes to ``expenses`` in ``seq`` order, recording ``request_outcomes``."""
-    return store.commit(f"replay/{batch}", lambda snapshot: _write_replay(snapshot, store, entries, removals))
+    return store.commit(f"replay/{batch}", lambda snapshot: _replay(snapshot, store, entries, removals))
 
 
 def set_budgets(store: LedgerStore, changes: DataFrame, batch: str) -> Snapshot:
     """Merge valid changes into ``budgets``, recording ``budget_outcomes`` and ``rejected_changes``."""
-    return store.commit(f"set-budgets/{batch}", lambda snapshot: _write_budgets(snapshot, store, changes))
+    return store.commit(f"set-budgets/{batch}", lambda snapshot: _merge_changes(snapshot, store, changes))
 
 
 def record_limit_history(store: LedgerStore, changes: DataFrame, batch: str) -> Snapshot:
@@ -155,8 +155,8 @@ def close_month(
     def write(snapshot: Snapshot) -> None:
         expenses, limits = together(
             store.spark,
-            lambda: _write_replay(snapshot, store, entries, removals),
-            lambda: _write_budgets(snapshot, store, changes),
+            lambda: _replay(snapshot, store, entries, removals),
+            lambda: _merge_changes(snapshot, store, changes),
         )
         together(
             store.spark,
@@ -168,7 +168,7 @@ def close_month(
     return store.commit(f"close/{batch or month.strftime('%Y-%m')}", write)
 
 
-def _write_replay(snapshot: Snapshot, store: LedgerStore, entries: DataFrame, removals: DataFrame) -> DataFrame:
+def _replay(snapshot: Snapshot, store: LedgerStore, entries: DataFrame, removals: DataFrame) -> DataFrame:
     expenses = store.expenses()
     outcomes = replay(expenses, request_log(without_resends(entries), without_resends(removals)))
     saved, _ = together(
@@ -179,11 +179,11 @@ def _write_replay(snapshot: Snapshot, store: LedgerStore, entries: DataFrame, re
     return saved
 
 
-def _write_budgets(snapshot: Snapshot, store: LedgerStore, changes: DataFrame) -> DataFrame:
+def _merge_changes(snapshot: Snapshot, store: LedgerStore, changes: DataFrame) -> DataFrame:
     checked = validate_budget_changes(changes)
     merged, _ = together(
         store.spark,
         lambda: snapshot.write("budget_outcomes", budgets.upsert_budgets(store.budgets(), accepted(checked))),
         lambda: snapshot.write("rejected_changes", without_resends(rejected(checked))),
     )
-    return snapshot.write("budgets", merged.select(BUDGET_COLUMNS), as_csv=True)
+    return write_budgets(snapshot, merged.select(BUDGET_COLUMNS))

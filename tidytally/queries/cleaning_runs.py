@@ -63,6 +63,5 @@ def generate_messy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, data_dir: str, table: str, options: CleaningOptions) -> DataFrame:
-    cleaned = clean_table(read_table(spark, data_dir, table), table, new_folder(spark, "cleaning"), options).cleaned
-    flags = cleaned.encoded.flags
-    return cleaned.rows if flags is None else flags.spell_out(cleaned.rows)
+    run = clean_table(read_table(spark, data_dir, table), table, new_folder(spark, "cleaning"), options)
+    return run.cleaned.encoded.spelled_out(options.scale)

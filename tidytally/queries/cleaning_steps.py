@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidytally.functions.text import column
+from tidytally.functions.columns import column
 from tidytally.operators.cleaning import duplicates, encoding, inspection, missing, sampling, scaling
-from tidytally.operators.cleaning.columns import NUMERIC, columns_with_role, nan_to_null
+from tidytally.operators.cleaning.roles import NUMERIC, columns_with_role, nan_to_null
 from tidytally.plans.cleaning import deduplicate, handle_missing
 from tidytally.plans.run_log import RunLog
 from tidytally.session import case_sensitive_names
@@ -87,12 +87,10 @@ def onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the choice columns as a wide table of flags, and returns each row's flags spelled out."""
     choices = _answers(spark, data_dir).select("row_no", *CHOICE_COLUMNS)
     encoder = encoding.OneHotEncoder.fit(choices)
-    wide = encoder.apply(choices)
     with case_sensitive_names(spark):
-        wide.write.parquet(new_folder(spark, "flags"))
-    spelled = encoder.spell_out(wide)
+        encoder.apply(choices).write.parquet(new_folder(spark, "flags"))
     true_flags = F.concat_ws("|", *[f"{name}_flag" for name in CHOICE_COLUMNS])
-    return spelled.select("row_no", "flag_bits", true_flags.alias("true_flags"))
+    return encoder.spell_out(choices).select("row_no", "flag_bits", true_flags.alias("true_flags"))
 
 
 def scale_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,9 @@ def rounded(value: str, places: int) -> str:
 
 
 def without_nan(table: Table) -> str:
-    """The table with null in place of NaN."""
-    return f"SELECT * REPLACE ({each('if(isnan(@), NULL, @) AS @', table.numbers)}) FROM {table.name}"
+    """The table with null in place of NaN. DuckDB can fold ``isnan`` away, trusting Parquet statistics."""
+    numbers = each("if(@::VARCHAR LIKE '%nan', NULL, @) AS @", table.numbers)
+    return f"SELECT * REPLACE ({numbers}) FROM {table.name}"
 
 
 def _mode(source: str) -> str:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidytally.concurrency import together
-from tidytally.functions.text import column
-from tidytally.operators.cleaning.columns import CATEGORICAL, NUMERIC, OTHER, column_roles
+from tidytally.functions.columns import column
+from tidytally.operators.cleaning.roles import CATEGORICAL, NUMERIC, OTHER, column_roles
 from tidytally.operators.ledger.audits import reconcile
 from tidytally.plans import ledger_jobs
 from tidytally.plans.cleaning_jobs import clean_raw_csv, load_raw_csv

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-SLICE_ROWS = "spark.tidytally.sliceRows"
+TASK_ROWS = "spark.tidytally.taskRows"
 BROADCAST_BYTES = "spark.tidytally.broadcastBytes"
 
 _DEFAULTS = {
@@ -25,6 +25,11 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site per expression makes plans for wide tables slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs are chains of short queries that share much of their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # These tables compress so well that even a small file or partition is worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -38,9 +43,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-def slice_rows(spark: SparkSession) -> int:
-    """How many rows of one group a task takes before the group is split."""
-    return int(spark.conf.get(SLICE_ROWS, "250000"))
+def task_rows(spark: SparkSession) -> int:
+    """The most rows that are left to one task without looking for a way to split them."""
+    return int(spark.conf.get(TASK_ROWS, "250000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidytally.functions.columns import quoted
+from tidytally.sources import files
+
 # Quotes are doubled rather than escaped with a backslash. Naming the line ending keeps the reader
 # from guessing one and rewriting the carriage returns inside quoted text.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
@@ -20,6 +25,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def export_in_order(df: DataFrame, path: str, order: Sequence[str], *, keep_order: bool = False) -> None:
+    """Write CSV parts whose names follow the order columns, which are left out unless ``keep_order``.
+
+    The folder gets its name only once it is complete.
+    """
+    rows = df.orderBy(*map(quoted, order))
+    draft = files.draft_path(path)
+    write_csv(rows if keep_order else rows.drop(*order), draft)
+    files.publish(df.sparkSession, draft, path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read what ``write_csv`` wrote, matching fields by position. A damaged record is an error."""
     return spark.read.csv(path, schema=schema, multiLine=True, mode="FAILFAST", **_DIALECT)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidytally.functions.csv_text import ends_inside_quotes, split_fields, without_byte_order_mark
@@ -29,30 +29,33 @@ def open_csv(spark: SparkSession, path: str) -> RawCsv:
     """A headed CSV file, or a folder of parts with equal headers, read in order of their names."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no CSV file at {path}")
-    lines, n_lines, spans_lines = _numbered_lines(spark, path)
+    lines, splits = _numbered_lines(spark, path)
+    if any(split.leaves_quote_open for split in splits):
+        lines = _joined_lines(lines, sum(split.n_lines for split in splits))
     text = F.col("text")
-    records = (_joined_lines(lines, n_lines) if spans_lines else lines).select(
-        "file_no",
+    records = lines.select(
         F.col("line_id").alias("record_id"),
         F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("record_text"),
     )
-    filled = records.where(F.col("record_text") != "")
-    # One row per file, like the listing that Spark holds to plan the scan.
-    firsts = filled.groupBy("file_no").agg(F.min("record_id")).drop("file_no").collect()
-    header_ids = F.broadcast(small_table(spark, firsts, "record_id bigint"))
+
+    first_lines: dict[str, int] = {}
+    for rank, split in enumerate(splits):
+        if split.first_filled is not None:
+            first_lines.setdefault(split.file, rank * _ROWS_PER_TASK + split.first_filled)
+    header_ids = F.broadcast(small_table(spark, zip(first_lines.values()), "record_id bigint"))
     header = split_fields(without_byte_order_mark(F.col("record_text")))
-    headers = {tuple(row[0]) for row in filled.join(header_ids, "record_id").select(header).collect()}
+    headers = {tuple(row[0]) for row in records.join(header_ids, "record_id").select(header).collect()}
     if len(headers) != 1:
         raise ValueError(f"{path} has {len(headers)} different headers; expected one")
-    data = filled.join(header_ids, "record_id", "left_anti").drop("file_no")
-    return RawCsv(posixpath.basename(path.rstrip("/")), headers.pop(), data)
+    return RawCsv(posixpath.basename(path.rstrip("/")), headers.pop(), records.join(header_ids, "record_id", "left_anti"))
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, int, bool]:
-    """``file_no, line_id, text`` with ids in file order, the line count, and whether a quote stays open.
+def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[Row]]:
+    """``file_no, line_id, text`` with ids in file order, and a summary of each file split in that order.
 
-    Tasks take file splits in order of size, so a line's id is the rank of its split followed by its
-    place in the task. The lines are staged first to fix those places.
+    Tasks take splits in order of size, so a line's id is the rank of its split followed by its place
+    in the task. The lines are staged first to fix those places. The list of splits is no longer than
+    the one that Spark holds to plan the scan.
     """
     raw = stage(
         spark.read.text(path, lineSep="\n").select(
@@ -62,18 +65,21 @@ def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, int, boo
             F.col("value").alias("text"),
         )
     )
-    leaves_open = F.col("text").contains('"') & ends_inside_quotes(F.col("text"), starts_inside=False)
-    splits = sorted(raw.groupBy("file", "offset").agg(F.count("*").alias("n_lines"), F.bool_or(leaves_open)).collect())
+    text = F.col("text")
+    summaries = raw.groupBy("file", "offset").agg(
+        F.count("*").alias("n_lines"),
+        F.min(F.when(~text.isin("", "\r"), F.col("place"))).alias("first_filled"),
+        F.bool_or(text.contains('"') & ends_inside_quotes(text, starts_inside=False)).alias("leaves_quote_open"),
+    )
+    splits = sorted(summaries.collect())
     file_nos = {file: number for number, file in enumerate(sorted({split.file for split in splits}))}
     ranks = small_table(
         spark,
         [(split.file, split.offset, file_nos[split.file], rank) for rank, split in enumerate(splits)],
         "file string, offset bigint, file_no int, rank bigint",
     )
-    lines = raw.join(F.broadcast(ranks), ["file", "offset"]).select(
-        "file_no", (F.col("rank") * _ROWS_PER_TASK + F.col("place")).alias("line_id"), "text"
-    )
-    return lines, sum(split.n_lines for split in splits), any(split[-1] for split in splits)
+    line_id = (F.col("rank") * _ROWS_PER_TASK + F.col("place")).alias("line_id")
+    return raw.join(F.broadcast(ranks), ["file", "offset"]).select("file_no", line_id, text), splits
 
 
 def _joined_lines(lines: DataFrame, n_lines: int) -> DataFrame:

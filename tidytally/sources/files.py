@@ -29,7 +29,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def draft_path(path: str) -> str:
     """A fresh name beside ``path`` for output that is not finished yet."""
-    folder, name = posixpath.split(path)
+    folder, name = posixpath.split(path.rstrip("/"))
     return posixpath.join(folder, f"_unfinished-{uuid.uuid4().hex[:12]}-{name}.tmp")
 
 

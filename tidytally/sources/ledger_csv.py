@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidytally.functions.columns import computed_once
 from tidytally.functions.csv_text import split_fields, split_records
 from tidytally.functions.parsing import parse_date, parse_integer, parse_money
 from tidytally.operators.skew.windows import SlicedWindow, running_sum
@@ -52,14 +53,13 @@ def expense_records(owner_files: DataFrame) -> DataFrame:
     ``bad_amount``. Only the id is required. Text stays as written.
     """
     id_text, date_text, category, description, amount_text = map(_field, range(5))
-    typed = _records(owner_files, EXPENSE_FILE).withColumns(
-        {
-            "expense_id": parse_integer(F.trim(id_text)),
-            "expense_date": parse_date(F.trim(date_text)),
-            "category": category,
-            "description": description,
-            "amount": parse_money(F.trim(amount_text)),
-        }
+    typed = computed_once(
+        _records(owner_files, EXPENSE_FILE),
+        expense_id=parse_integer(F.trim(id_text)),
+        expense_date=parse_date(F.trim(date_text)),
+        category=category,
+        description=description,
+        amount=parse_money(F.trim(amount_text)),
     )
     problem = (
         F.when(F.isnull("expense_id"), "bad_id")

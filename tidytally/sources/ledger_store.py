@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidytally.schemas import BUDGET_COLUMNS, EXPENSE_COLUMNS
-from tidytally.sources.snapshots import Snapshots
+from tidytally.sources.snapshots import Snapshot, Snapshots
 from tidytally.sources.tables import read_or_empty
 
 
@@ -26,9 +26,18 @@ class LedgerStore(Snapshots):
 
     def budgets(self) -> DataFrame:
         """All budgets as last saved."""
-        # CSV reads empty text back as null, and a budget's category is never null.
-        return self._table("budgets").select(BUDGET_COLUMNS).fillna({"category": ""})
+        return _as_budgets(self._table("budgets"))
 
     def _table(self, name: str) -> DataFrame:
         saved = self.current(name)
         return read_or_empty(self.spark, self.origin, name) if saved is None else saved
+
+
+def write_budgets(snapshot: Snapshot, budgets: DataFrame) -> DataFrame:
+    """Save budgets as CSV, which owners can read themselves, and return the saved copy."""
+    return _as_budgets(snapshot.write("budgets", budgets, as_csv=True))
+
+
+def _as_budgets(saved: DataFrame) -> DataFrame:
+    # CSV reads empty text back as null, and a budget's category is never null.
+    return saved.select(BUDGET_COLUMNS).fillna({"category": ""})

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidytally.functions.columns import computed_once
 from tidytally.functions.csv_text import split_fields, without_byte_order_mark
 from tidytally.functions.parsing import is_number, parse_integer
 
@@ -108,16 +109,13 @@ class RawCsv:
         return self._kept().select(F.col("record_id").alias(order), *values)
 
     def surplus_records(self) -> DataFrame:
-        """The records that have more fields than the header."""
-        return self._split().where(F.size("fields") > len(self.header)).drop("fields")
+        """The records that have more fields than the header. Only those with enough commas are split."""
+        n_commas = F.octet_length("record_text") - F.octet_length(F.replace("record_text", F.lit(",")))
+        suspects = _split(self.records.where(n_commas >= len(self.header)))
+        return suspects.where(F.size("fields") > len(self.header)).select("record_id", "record_text")
 
     def _kept(self) -> DataFrame:
-        return self._split().where(F.size("fields") <= len(self.header))
-
-    def _split(self) -> DataFrame:
-        # Exploding a one-element array keeps Spark from repeating the split inside later filters.
-        fields = F.explode(F.array(split_fields(F.col("record_text"))))
-        return self.records.where(F.col("record_text") != "").select("record_id", "record_text", fields.alias("fields"))
+        return _split(self.records.where(F.col("record_text") != "")).where(F.size("fields") <= len(self.header))
 
 
 def open_uploads(uploads: DataFrame, upload_records: DataFrame) -> dict[int, RawCsv]:
@@ -129,6 +127,10 @@ def open_uploads(uploads: DataFrame, upload_records: DataFrame) -> dict[int, Raw
     }
 
 
+def _split(records: DataFrame) -> DataFrame:
+    return computed_once(records, fields=split_fields(F.col("record_text")))
+
+
 def _is_present(cell: Column) -> Column:
     return ~cell.isin(*MISSING_TOKENS)
 

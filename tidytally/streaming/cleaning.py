@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytally.functions.rounding import percentage
-from tidytally.functions.text import quoted
-from tidytally.operators.cleaning.columns import nan_to_null
+from tidytally.functions.columns import quoted
+from tidytally.operators.cleaning.roles import nan_to_null
 from tidytally.operators.cleaning.inspection import gaps_by_group
 from tidytally.plans.fitted_cleaner import FittedCleaner
 from tidytally.sources.scratch import stage
@@ -51,7 +51,7 @@ class CleanedArrivals(StreamJob):
         super().__init__(rows, folder, {"rows": LiveTable(schema)})
 
     def changes(self, batch: DataFrame, notes: dict[str, Any]) -> Mapping[str, DataFrame]:
-        return {"rows": self._cleaner.apply(stage(batch, self.spark))}
+        return {"rows": self._cleaner.apply(stage(batch, self.spark) if self._cleaner.encoder.needs_joins else batch)}
 
     def result(self) -> DataFrame:
         return self.table("rows")

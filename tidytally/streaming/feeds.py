@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidytally.functions.text import quoted
+from tidytally.functions.columns import quoted
 from tidytally.sources import files
 
 
