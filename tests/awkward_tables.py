@@ -45,7 +45,10 @@ _MONEY_TEXTS = [
     *("10", "10", "20.00", "5.", ".75", "2.5E1", "+3", "\t7 ", "0.005", "1.005", "12.34", "30", "0.004", "0", "-4"),
     *("1e16", "nan", "inf", "1d", "1,5", "$5", "", None),
 ]
-_DATE_TEXTS = [*[""] * 6, None, " ", "2026-3-5", "2026-02-15", " 2025-12-31\t", "2026-02-30", "26-03-04", "2026", "soon"]
+_DATE_TEXTS = [
+    *(*[""] * 6, None, " ", "2026-3-5", "2026-02-15", " 2025-12-31\t"),
+    *("2026-02-30", "26-03-04", "2026", "soon"),
+]
 
 
 def write_table(path: Path, name: str, rows: Iterable[Sequence[Any]]) -> None:
@@ -73,24 +76,30 @@ def _with_copies(draw: random.Random, rows: list[tuple]) -> list[tuple]:
 
 
 def _ledgers(draw: random.Random) -> dict[str, list[tuple]]:
-    days = [*(date(2025, 10, 31) + timedelta(8 * step) for step in range(18)), date(2025, 2, 1), date(2026, 2, 28), None]
-    ids = {1: range(1, 150), 2: range(1, 120, 3), 3: range(-5, -1), 4: [7], **{ledger: range(1, 9) for ledger in range(10, 20)}}
+    days = [date(2025, 10, 31) + timedelta(8 * step) for step in range(18)]
+    days += [date(2025, 2, 1), date(2026, 2, 28), None]
+    ids = {1: range(1, 150), 2: range(1, 120, 3), 3: range(-5, -1), 4: [7]} | dict.fromkeys(range(10, 20), range(1, 9))
     expenses = [
-        (ledger, number, draw.choice(days), draw.choice(_CATEGORIES), draw.choice(["Rent"] * 20 + TEXTS), draw.choice(_AMOUNTS))
+        (ledger, number, *map(draw.choice, (days, _CATEGORIES, ["Rent"] * 20 + TEXTS, _AMOUNTS)))
         for ledger, numbers in ids.items()
         for number in numbers
     ]
     expenses += [(1, 150, date(2026, 1, 2), "Books", "Atlas", Decimal("3.00"))] * 60
     expenses += [(1, 151, None, "Food", "Slipped", Decimal("99000.00")), (5, 1, None, None, None, None)]
     limits = [*map(Decimal, ("20.00", "30.00", "100.00", "0.00", "-5.00")), None]
-    budgets = [(ledger, name, draw.choice(limits)) for ledger in (1, 2, 3, 5, 6, 10) for name in ("Food", "Transport", "food", "")]
+    budgeted = ("Food", "Transport", "food", "")
+    budgets = [(ledger, name, draw.choice(limits)) for ledger in (1, 2, 3, 5, 6, 10) for name in budgeted]
     return {"expenses": _with_copies(draw, expenses), "budgets": [*budgets, (1, "Books", Decimal("99.00"))]}
 
 
 def _requests(draw: random.Random) -> dict[str, list[tuple]]:
     def heads(count: int) -> list[tuple]:
         return [
-            (seq * 1_000_003, draw.choice([1, 1, 1, 2, 3, 4, 7]), datetime(2026, 2, 28, 20) + timedelta(minutes=draw.randrange(600)))
+            (
+                seq * 1_000_003,
+                draw.choice([1, 1, 1, 2, 3, 4, 7]),
+                datetime(2026, 2, 28, 20) + timedelta(minutes=draw.randrange(600)),
+            )
             for seq in sorted(draw.sample(range(-20, 400), count))
         ]
 
@@ -123,7 +132,7 @@ def _messy_tables(draw: random.Random) -> dict[str, list[tuple]]:
         )
 
     def answers() -> tuple:
-        values = {name: draw.choice([round(draw.uniform(-50, 900), 2), 5.0, None, math.nan]) for name in ANSWERS.numbers}
+        values = {name: draw.choice([draw.uniform(-50, 900), 5.0, None, math.nan]) for name in ANSWERS.numbers}
         values |= {name: draw.choice([1, 2, 3, 10, None]) for name in _WHOLE_ANSWERS}
         values |= {name: draw.choice(TEXTS) for name in ANSWERS.texts}
         values |= {
@@ -173,8 +182,17 @@ def _uploads(draw: random.Random) -> dict[str, list[tuple]]:
         return _csv_line(fields[: draw.choice([8] * 12 + [0, 2, 5, 9, 10])])
 
     return {
-        "uploads": [(1, "odd one.v2.csv", 'n,,"a, b.c",note,note,Note,record_id,dépôt'), (2, "blank.csv", "a,b"), (3, "one", "x")],
-        "upload_records": [*((number * 3, 1, record()) for number in range(70)), (1, 2, ""), (2, 3, "4"), (4, 9, "stray")],
+        "uploads": [
+            (1, "odd one.v2.csv", 'n,,"a, b.c",note,note,Note,record_id,dépôt'),
+            (2, "blank.csv", "a,b"),
+            (3, "one", "x"),
+        ],
+        "upload_records": [
+            *((number * 3, 1, record()) for number in range(70)),
+            (1, 2, ""),
+            (2, 3, "4"),
+            (4, 9, "stray"),
+        ],
     }
 
 

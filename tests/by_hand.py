@@ -43,7 +43,7 @@ def expense_records(files: Iterable[Sequence[Any]]) -> list[tuple]:
     rows, counts = [], defaultdict(int)
     for _, ledger_id, name, text in sorted(files):
         for record in csv_records(text)[1:] if name == "expense.csv" else []:
-            id_text, date_text, category, description, amount_text = [field or None for field in [*record, *[""] * 5][:5]]
+            id_text, date_text, category, description, amount_text, *_ = [field or None for field in record + [""] * 5]
             checks = {
                 "bad_id": integer(id_text) is None,
                 "bad_date": date_text and day(date_text) is None,
@@ -62,7 +62,7 @@ def budgets(files: Iterable[Sequence[Any]]) -> list[tuple]:
         records = csv_records(text) if name == "budget.csv" else []
         for record in records[1:]:
             headed = zip(records[0], record, strict=False)
-            given = [field for heading, field in headed if field and heading.lower().replace(" ", "_") == "monthly_limit"]
+            given = [field for title, field in headed if field and title.lower().replace(" ", "_") == "monthly_limit"]
             if record[0] and (not given or money(given[-1]) is not None):
                 limits[ledger_id, record[0]].append(money(given[-1]) if given else None)
     return [(*key, found[-1], len(found)) for key, found in limits.items()]
@@ -71,7 +71,7 @@ def budgets(files: Iterable[Sequence[Any]]) -> list[tuple]:
 def differences(files: Sequence[Sequence[Any]], expenses: Iterable[Sequence[Any]]) -> list[tuple]:
     covered = {ledger_id for _, ledger_id, name, _ in files if name == "expense.csv"}
     in_file = {(row[0], row[2]): row[3:7] for row in expense_records(files) if row[2] is not None}
-    stored = {row[:2]: tuple(None if value == "" else value for value in row[2:]) for row in expenses if row[0] in covered}
+    stored = {row[:2]: [None if value == "" else value for value in row[2:]] for row in expenses if row[0] in covered}
     rows = [(*key, "only_in_file", None) for key in in_file.keys() - stored.keys()]
     rows += [(*key, "only_stored", None) for key in stored.keys() - in_file.keys()]
     for key in stored.keys() & in_file.keys():
@@ -113,6 +113,9 @@ def cleaned(frame: pd.DataFrame, missing: str = "auto", encode: str = "label", s
     else:
         frame = pd.get_dummies(frame)
     numbers = frame.select_dtypes("number")
-    shift, unit = (numbers.min(), numbers.max() - numbers.min()) if scale == "minmax" else (numbers.mean(), numbers.std())
+    if scale == "minmax":
+        shift, unit = numbers.min(), numbers.max() - numbers.min()
+    else:
+        shift, unit = numbers.mean(), numbers.std()
     scores = ((numbers - shift) / unit).round(6)
     return frame.assign(**{name: 0.0 if unit[name] == 0 else scores[name] for name in numbers})

@@ -71,7 +71,9 @@ def test_stages_run_in_their_fixed_order(messy, missing, method, kept, ages, dep
     assert_rows(rows.drop("score"), zip(kept, ages, depts, [0] * len(kept), strict=True))
 
 
-@pytest.mark.parametrize("options", [("auto", "label", "minmax"), ("mean", "onehot", "standard"), ("drop", "onehot", "minmax")])
+@pytest.mark.parametrize(
+    "options", [("auto", "label", "minmax"), ("mean", "onehot", "standard"), ("drop", "onehot", "minmax")]
+)
 def test_a_file_is_cleaned_as_pandas_would_clean_it(spark, tmp_path, options):
     draw = random.Random(3)
     choices = {
@@ -81,7 +83,8 @@ def test_a_file_is_cleaned_as_pandas_would_clean_it(spark, tmp_path, options):
         "paid": [True, False],
         "day": ["2026-01-05", "2026-01-06"],
     }
-    pd.DataFrame({name: draw.choices(values, k=80) for name, values in choices.items()}).to_csv(tmp_path / "till.v2.csv", index=False)
+    till = pd.DataFrame({name: draw.choices(values, k=80) for name, values in choices.items()})
+    till.to_csv(tmp_path / "till.v2.csv", index=False)
 
     run = clean_csv(spark, str(tmp_path / "till.v2.csv"), str(tmp_path), CleaningOptions(*options), NOW)
 
@@ -97,7 +100,8 @@ def test_a_run_logs_each_stage(messy, tmp_path):
     assert list(log) == ["start", "inspect", "missing", "duplicates", "encode", "scale", "export"]
     assert log["inspect"]["duplicate_rows"] == 1
     assert log["inspect"]["columns"]["dept"] == {"role": "categorical", "missing": 1, "missing_pct": 16.67}
-    assert log["missing"] == {"strategy": "auto", "cells_before": 2, "cells_after": 0, "fills": {"age": 30, "dept": "HR"}}
+    assert log["missing"].pop("fills") == {"age": 30, "dept": "HR"}
+    assert log["missing"] == {"strategy": "auto", "cells_before": 2, "cells_after": 0}
     assert log["duplicates"] == {"rows_before": 6, "rows_after": 4, "removed": 2}
     assert log["encode"]["first_labels"] == {"dept": ["Sales", "HR", "hr"]}
     assert (log["export"]["n_rows"], log["export"]["n_columns"]) == read_export(run.export_path).shape
@@ -136,7 +140,9 @@ def test_an_unknown_option_is_an_error(option):
 
 
 @pytest.mark.parametrize("encode", ["label", "onehot"])
-@pytest.mark.parametrize(("kind", "values", "expected"), [("int", [4, 2, 4], [1.0, 0.0]), ("boolean", [True, None, True], [True, None])])
+@pytest.mark.parametrize(
+    ("kind", "values", "expected"), [("int", [4, 2, 4], [1.0, 0.0]), ("boolean", [True, None, True], [True, None])]
+)
 def test_a_table_without_text_or_numbers_is_cleaned(spark, kind, values, expected, encode):
     assert values_of(clean(one_column(spark, kind, values), CleaningOptions(encode=encode)).rows) == expected
 
@@ -200,7 +206,8 @@ def test_integers_of_the_widest_range_are_scaled(spark):
 def test_labels_follow_first_appearance_and_unseen_text_has_none(spark, n_labels):
     labels = [f"label {number}" for number in reversed(range(n_labels))]
     encoder = LabelEncoder.fit(one_column(spark, "string", [None, *labels, labels[-1], labels[-1]]))
-    assert values_of(encoder.apply(one_column(spark, "string", [*labels, "unseen", None]))) == [*range(n_labels), -1, -1]
+    later = one_column(spark, "string", [*labels, "unseen", None])
+    assert values_of(encoder.apply(later)) == [*range(n_labels), -1, -1]
 
 
 def test_one_hot_refuses_too_many_flags_and_clashing_names(spark):
@@ -232,7 +239,8 @@ def test_made_up_values_have_their_stated_shares_under_any_partitioning(spark):
     ]:
         counts = Counter(values)
         assert counts.keys() == shares.keys()
-        assert all(abs(counts[value] - n * share) < 5 * math.sqrt(n * share * (1 - share)) for value, share in shares.items())
+        for value, share in shares.items():
+            assert abs(counts[value] - n * share) < 5 * math.sqrt(n * share * (1 - share))
 
 
 def test_the_demo_table_has_a_twelfth_more_rows_that_are_copies(spark, sample_dir):

@@ -61,7 +61,7 @@ def test_frequent_descriptions_are_all_found_and_well_counted(spark, folder):
 
     found = ledger_reports.approx_frequent_descriptions(spark, folder).collect()
 
-    frequent = {(name, text) for name, own in counts.items() for text, count in own.items() if count >= 0.01 * own.total()}
+    frequent = {(name, text) for name, own in counts.items() for text in own if own[text] >= 0.01 * own.total()}
     assert frequent <= {row[:2] for row in found}
     for category, description, estimate, category_rows in found:
         assert category_rows == counts[category].total()

@@ -57,8 +57,9 @@ def test_folder_of_owner_files_is_imported_and_bad_records_quarantined(spark, tm
         (8, 5, None, None, "N/A", None),
     ]
     assert rows_of(store.budgets()) == [(7, "Food", Decimal("30.00"))]
-    assert rows_of(ledgers.read("quarantined_expenses").select("ledger_id", "record_no", "problem")) == [(7, 2, "bad_id")]
-    assert rows_of(budgets.read("quarantined_budgets").select("limit_text", "problem")) == [("lots", "bad_limit")]
+    findings = ["ledger_id", "record_no", "problem", "record_text"]
+    assert rows_of(ledgers.read("quarantined_expenses").select(findings)) == [(7, 2, "bad_id", "x,,,,")]
+    assert rows_of(budgets.read("quarantined_budgets").select(findings)) == [(7, 2, "bad_limit", "Books,lots")]
 
 
 def test_missing_folder_gives_an_empty_typed_ledger(spark, tmp_path):

@@ -41,8 +41,8 @@ def store(spark, tmp_path):
     return LedgerStore(spark, str(tmp_path / "store"), origin=str(tmp_path))
 
 
-def entries(spark, amounts, ledger_id=1):
-    return table(spark, "expense_entries", [(seq, ledger_id, NOON, "3", "Pen", text, "") for seq, text in amounts.items()])
+def entries(spark, amounts):
+    return table(spark, "expense_entries", [(seq, 1, NOON, "3", "Pen", text, "") for seq, text in amounts.items()])
 
 
 def removals(spark, ids):
@@ -78,7 +78,11 @@ def test_a_stop_while_saving_leaves_the_previous_snapshot_current(spark, store,
 
     saved = ledger_jobs.delete_expenses(store, removals(spark, {2: 4, 3: 4, 4: 99, 5: None}), "second")
     assert ids_in(store) == [7, 9, 10]
-    assert rows_of(saved.read("failed_removals")) == [(3, 1, 4, "not_found"), (4, 1, 99, "not_found"), (5, 1, None, "invalid_input")]
+    assert rows_of(saved.read("failed_removals")) == [
+        (3, 1, 4, "not_found"),
+        (4, 1, 99, "not_found"),
+        (5, 1, None, "invalid_input"),
+    ]
 
 
 def test_the_later_of_two_overlapping_writers_fails(spark, tmp_path):

@@ -135,10 +135,13 @@ def test_collinear_and_constant_inputs_are_fitted_exactly(spark):
     rows = [(x, float(x), 2e6 * x, 4.0, "ab"[x % 2], 3.0 * x + 10 * (x % 2) + 1) for x in range(6)]
     df = table(spark, "row_no bigint, x double, scaled_x double, constant double, kind string, y double", rows)
     model = LinearModel.fit(df, "y")
-    assert [row[1] for row in rows_of(df.select("row_no", model.prediction()))] == pytest.approx([row[-1] for row in rows])
+    fitted = dict(df.select("row_no", model.prediction()).collect())
+    assert fitted == pytest.approx({row[0]: row[-1] for row in rows})
     assert model.coefficients(spark).count() == 5
 
 
-@pytest.mark.parametrize("query", [models.spending_segments, models.category_from_description, models.spend_forecast, models.salary_model])
+@pytest.mark.parametrize(
+    "query", [models.spending_segments, models.category_from_description, models.spend_forecast, models.salary_model]
+)
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

@@ -100,7 +100,8 @@ def test_types_of_a_file(spark, tmp_path):
 
 def test_a_file_with_quoted_line_breaks_is_read_in_many_splits(spark, tmp_path, as_if_large):
     draw = random.Random(1)
-    rows = [(number, *("x" + "".join(draw.choices('a,"\n', k=draw.randrange(7))) for _ in range(2))) for number in range(400)]
+    texts = ["x" + "".join(draw.choices('a,"\n', k=draw.randrange(7))) for _ in range(800)]
+    rows = list(zip(range(400), texts[::2], texts[1::2], strict=True))
     with (tmp_path / "input.csv").open("w", newline="") as file:
         file.write('id,"left\nside",right\n-1,12" pizza,stray\n')
         csv.writer(file).writerows(rows)

@@ -68,6 +68,10 @@ def test_the_first_broken_rule_gives_the_reason(spark):
 
 
 def test_budget_changes_take_any_limit_and_any_list_of_categories(spark):
-    changes = table(spark, "budget_changes", [(1, 1, NOON, "2", "-0.5"), (2, 1, NOON, "3", "5"), (3, 1, NOON, "1", "inf")])
-    checked = validate_budget_changes(changes, ["Rent", "Pets"]).select("seq", "reject_reason", "category", "monthly_limit")
-    assert rows_of(checked) == [(1, None, "Pets", Decimal("-0.50")), (2, "bad_category", None, None), (3, "invalid_input", None, None)]
+    typed = [("2", "-0.5"), ("3", "5"), ("1", "inf")]
+    changes = table(spark, "budget_changes", [(seq, 1, NOON, *fields) for seq, fields in enumerate(typed)])
+    assert rows_of(validate_budget_changes(changes, ["Rent", "Pets"]).drop("ledger_id", "entered_at")) == [
+        (0, None, "Pets", Decimal("-0.50")),
+        (1, "bad_category", None, None),
+        (2, "invalid_input", None, None),
+    ]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import read_rows, write_table
-from tests.helpers import assert_matches_sql, rows_of, settings
+from tests.helpers import assert_matches_sql, assert_rows, rows_of, settings
 from tidytally.queries import streams_sql
 from tidytally.queries.streams import STAFF_COLUMNS
 from tidytally.schemas import SCHEMAS
@@ -88,7 +88,8 @@ def test_batches_resends_and_stops_do_not_change_the_result(
         rows.sort(key=lambda row: row[0])
     size = len(rows) // 4 + 1
     resent = [] if feed == "expenses" else random.Random(0).sample(rows[:size], 10)
-    assert restarted().catch_up().collect() == []
+    before_any_delivery = [(*row, None) for row in read_rows(awkward_dir, "budgets") if job_class is BudgetUpserts]
+    assert_rows(restarted().catch_up(), before_any_delivery)
 
     deliveries.deliver(feed, rows[:size])
     run_until_stopped(restarted(), monkeypatch, after_commit=True)

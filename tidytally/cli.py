@@ -84,7 +84,10 @@ def _parser() -> argparse.ArgumentParser:
     for batched in (
         command("import", "load the owners' CSV files", _import, store=store, folder="holds <ledger_id>/*.csv"),
         command("export", "save all ledgers as CSV", _export, store=store, folder="where the exports are kept"),
-        *[command(name, summary, _apply, store=store, requests=requests) for name, (_, summary, _) in _REQUEST_JOBS.items()],
+        *[
+            command(name, summary, _apply, store=store, requests=requests)
+            for name, (_, summary, _) in _REQUEST_JOBS.items()
+        ],
     ):
         batched.add_argument("--batch", required=True, help="a name for this run; a finished one is not repeated")
 
@@ -115,7 +118,9 @@ def _demo(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> str:
     store, owner_files = LedgerStore(spark, args.store), read_owner_files(spark, _existing(spark, args.folder))
-    return "\n".join(job(store, owner_files, args.batch).path for job in (ledger_jobs.import_ledgers, ledger_jobs.import_budgets))
+    ledgers = ledger_jobs.import_ledgers(store, owner_files, args.batch)
+    budgets = ledger_jobs.import_budgets(store, owner_files, args.batch)
+    return f"{ledgers.path}\n{budgets.path}"
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> str:

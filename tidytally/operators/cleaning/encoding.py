@@ -39,8 +39,8 @@ def label_dictionary(df: DataFrame, order: Sequence[str] = ROW_ORDER, rows: int
     most_labels = df.count() if rows is None else rows
     if most_labels > task_rows(df.sparkSession):
         labels, most_labels = stage_counted(labels)
-    numbered = SlicedWindow.fit(labels, ["column_no"], ["first_row_no"], most_labels).apply(labels, {"code": row_number()})
-    return numbered.select(
+    window = SlicedWindow.fit(labels, ["column_no"], ["first_row_no"], most_labels)
+    return window.apply(labels, {"code": row_number()}).select(
         F.get(text_array(names), "column_no").alias("column_name"),
         (F.col("code") - 1).alias("code"),
         "label",
@@ -69,11 +69,8 @@ class LabelEncoder:
         dictionary = stage(label_dictionary(df, order, rows).select("column_name", "code", "label"))
         is_early = F.col("code") < _FEW_LABELS
         # Each column's later labels fall together into one row, which has a null code.
-        parts = (
-            dictionary.groupBy("column_name", *[F.when(is_early, F.col(name)).alias(name) for name in ("code", "label")])
-            .agg(F.sum(entry_bytes("label")).alias("size"))
-            .collect()
-        )
+        early = [F.when(is_early, F.col(name)).alias(name) for name in ("code", "label")]
+        parts = dictionary.groupBy("column_name", *early).agg(F.sum(entry_bytes("label")).alias("size")).collect()
         first_labels, sizes = {}, {}
         for name in columns_with_role(df, CATEGORICAL, order):
             own = [part for part in parts if part.column_name == name]
@@ -131,9 +128,10 @@ class OneHotEncoder:
             raise ValueError(f"one-hot encoding would make more than {max_flags} columns; use label encoding")
         return cls({name: [value for at, value in found if at == number] for number, name in enumerate(names)})
 
-    def flag_names(self, name: str | None = None) -> list[str]:
-        """The names of one column's flags, or of all of them, in table order."""
-        return [f"{source}_{value}" for source in self.values if name in (None, source) for value in self.values[source]]
+    @property
+    def flag_names(self) -> list[str]:
+        """The names of the flags, ``<column>_<value>``, in table order."""
+        return [f"{name}_{value}" for name, values in self.values.items() for value in values]
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Drop the text columns and append their flags. Null and unseen text set no flag.
@@ -141,7 +139,7 @@ class OneHotEncoder:
         Flags may differ only in case; see ``session.case_sensitive_names`` for using them by name.
         """
         untouched = [name for name in df.columns if name not in self.values]
-        names = [*untouched, *self.flag_names()]
+        names = [*untouched, *self.flag_names]
         if repeated := [name for name, uses in Counter(names).items() if uses > 1]:
             raise ValueError(f"one-hot encoding would use these column names twice: {repeated}")
         flags = [column(name).eqNullSafe(value) for name, values in self.values.items() for value in values]

@@ -8,9 +8,9 @@ values below the bracket, and only the values inside it are shuffled and ranked.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytally.functions.columns import column
@@ -22,7 +22,7 @@ from tidytally.sources.scratch import stage_counted
 Bracket = tuple[float, float]
 
 _EVERYTHING: Bracket = (-math.inf, math.inf)
-_SKETCH_ACCURACY = 10_000
+_SKETCH_ERROR = 0.0001
 # How many bare numbers weigh as much as one row in a task's allowance.
 _NUMBERS_PER_ROW = 4
 
@@ -33,23 +33,26 @@ def exact_medians(df: DataFrame, n_present: Mapping[str, int]) -> dict[str, floa
     if not counts:
         return {}
     if sum(counts.values()) <= _NUMBERS_PER_ROW * task_rows(df.sparkSession):
-        return dict(zip(counts, df.agg(*[F.median(column(name).cast("double")) for name in counts]).first(), strict=True))
+        return dict(zip(counts, df.agg(*map(F.median, _as_doubles(counts))).first(), strict=True))
     return medians_from_brackets(df, counts, _brackets(df, counts))
 
 
-def medians_from_brackets(df: DataFrame, counts: Mapping[str, int], brackets: Mapping[str, Bracket]) -> dict[str, float]:
+def medians_from_brackets(
+    df: DataFrame, counts: Mapping[str, int], brackets: Mapping[str, Bracket]
+) -> dict[str, float]:
     """The medians, given a guess at a range around each. A wrong guess only costs another pass."""
     names = list(brackets)
     value = F.col("value")
     low, high = (F.get(F.lit([brackets[name][end] for name in names]), "column_no") for end in (0, 1))
     # Everything below the bracket collapses into one null row, which sorts first.
     tallies, rows = stage_counted(
-        cells(df, [column(name).cast("double") for name in names])
+        cells(df, _as_doubles(names))
         .where(value <= high)
         .groupBy("column_no", F.when(value >= low, value).alias("value"))
         .count()
     )
-    ranked = SlicedWindow.fit(tallies, ["column_no"], ["value"], rows).apply(tallies, {"last_rank": running_sum("count")})
+    window = SlicedWindow.fit(tallies, ["column_no"], ["value"], rows)
+    ranked = window.apply(tallies, {"last_rank": running_sum("count")})
     half = F.get(F.lit([counts[name] / 2 for name in names]), "column_no")
     holds_middle = (F.col("last_rank") >= half) & (F.col("last_rank") - F.col("count") <= half)
     middles = ranked.where(holds_middle).collect()
@@ -69,12 +72,18 @@ def medians_from_brackets(df: DataFrame, counts: Mapping[str, int], brackets: Ma
 def _brackets(df: DataFrame, counts: Mapping[str, int]) -> dict[str, Bracket]:
     """Sample quantiles six standard errors to either side of the middle."""
     fraction = max(counts.values()) ** (-1 / 3)
-    margins = {name: 3 / math.sqrt(fraction * count) + 1 / _SKETCH_ACCURACY for name, count in counts.items()}
-    sketches = {
-        name: F.percentile_approx(column(name).cast("double"), [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
-        for name, margin in margins.items()
-        if margin < 0.5
-    }
-    bounds = df.sample(fraction=fraction, seed=0).agg(*sketches.values()).first() if sketches else ()
-    found = {name: tuple(pair) for name, pair in zip(sketches, bounds, strict=True) if pair}
-    return {name: found.get(name, _EVERYTHING) for name in counts}
+    margins = {name: 3 / math.sqrt(fraction * count) + _SKETCH_ERROR for name, count in counts.items()}
+    sampled = [name for name, margin in margins.items() if margin < 0.5]
+    brackets = dict.fromkeys(counts, _EVERYTHING)
+    if sampled:
+        sample = df.sample(fraction=fraction, seed=0).select(*_as_doubles(sampled))
+        quantiles = [0.5 + side * margins[name] for name in sampled for side in (-1, 1)]
+        # Unlike percentile_approx, this merges the tasks' sketches in a tree.
+        for number, found in enumerate(sample.approxQuantile(sample.columns, quantiles, _SKETCH_ERROR)):
+            if found:
+                brackets[sampled[number]] = (found[2 * number], found[2 * number + 1])
+    return brackets
+
+
+def _as_doubles(names: Iterable[str]) -> list[Column]:
+    return [column(name).cast("double").alias(f"column_{number}") for number, name in enumerate(names)]

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tidytally.functions.columns import column, quoted
 from tidytally.operators.cleaning.roles import nan_to_null
 from tidytally.operators.skew.windows import SlicedWindow, row_number
+from tidytally.session import task_rows
+from tidytally.sources.scratch import stage
 
 # The made-up staff table: one copy per 12 rows, one missing age or salary per 121, and the values
 # that are drawn evenly.
@@ -53,7 +55,10 @@ def inject_duplicates(df: DataFrame, seed: int, rows_per_copy: int = ROWS_PER_CO
         return originals
     last = next(number for number, count in enumerate(reached) if count >= n_copies)
     candidates = rows.where(bucket <= histogram[last][0]).withColumn("_digest", _digest(seed, row))
-    drawn = SlicedWindow.fit(candidates, [], ["_digest", row], reached[last]).apply(candidates, {"_draw_no": row_number()})
+    if reached[last] > task_rows(df.sparkSession):
+        candidates = stage(candidates)
+    window = SlicedWindow.fit(candidates, [], ["_digest", row], reached[last])
+    drawn = window.apply(candidates, {"_draw_no": row_number()})
     new_row = F.col("_draw_no") + max(largest for _, _, largest in histogram)
     return originals.union(drawn.where(F.col("_draw_no") <= n_copies).select(new_row, quoted(row), *data))
 

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.functions.rounding import round_half_even
 from tidytally.functions.columns import all_present
 from tidytally.functions.parsing import stripped
+from tidytally.functions.rounding import round_half_even
 from tidytally.operators.skew.joins import salted_join, splittable_join
 from tidytally.operators.skew.windows import SlicedWindow, whole_group
 from tidytally.schemas import BUDGET_KEY, CATEGORIES, EXPENSE_COLUMNS, EXPENSE_KEY, EXPENSE_VALUES
@@ -71,26 +71,25 @@ def reconcile(expenses: DataFrame, records: DataFrame, ledgers: DataFrame) -> Da
     Of a file's records with the same id, the last counts. Empty text equals null, since CSV cannot
     tell them apart.
     """
-    in_file = (
-        records.where(F.isnotnull("expense_id"))
-        .groupBy(EXPENSE_KEY)
-        .agg(F.max_by(F.struct(*EXPENSE_VALUES), "record_no").alias("in_file"))
-    )
+    values = F.struct(*EXPENSE_VALUES)
+    in_file = records.where(F.isnotnull("expense_id")).select(*EXPENSE_KEY, "record_no", values.alias("in_file"))
     stored = (
         splittable_join(expenses, ledgers.select("ledger_id").distinct(), ["ledger_id"], "left_semi")
         .replace("", None, ["category", "description"])
-        .distinct()
-        .select(*EXPENSE_KEY, F.struct(*EXPENSE_VALUES).alias("stored"))
+        .select(*EXPENSE_KEY, values.alias("stored"))
     )
     file_row, stored_row = F.col("in_file"), F.col("stored")
-    difference = F.when(stored_row.isNull(), "only_in_file").when(file_row.isNull(), "only_stored").otherwise("changed")
+    one_sided = F.when(stored_row.isNull(), "only_in_file").when(file_row.isNull(), "only_stored")
     changed = [F.when(~file_row[name].eqNullSafe(stored_row[name]), name) for name in EXPENSE_VALUES]
+    # One aggregation settles the repeats on both sides and pairs the sides up.
     return (
-        in_file.join(stored, EXPENSE_KEY, "full")
+        in_file.unionByName(stored, allowMissingColumns=True)
+        .groupBy(EXPENSE_KEY)
+        .agg(F.max_by(file_row, "record_no").alias("in_file"), F.first(stored_row, ignorenulls=True).alias("stored"))
         .where(~file_row.eqNullSafe(stored_row))
         .select(
             *EXPENSE_KEY,
-            difference.alias("difference"),
-            F.when(difference == "changed", F.concat_ws(",", *changed)).alias("changed_columns"),
+            F.coalesce(one_sided, F.lit("changed")).alias("difference"),
+            F.when(one_sided.isNull(), F.concat_ws(",", *changed)).alias("changed_columns"),
         )
     )

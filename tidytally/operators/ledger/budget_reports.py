@@ -139,7 +139,8 @@ def entry_budget_check(expenses: DataFrame, budgets: DataFrame, entries: DataFra
 
     stored = monthly_totals(expenses).select(*MONTH_KEY, F.col("total").alias("amount"))
     by_month = SlicedWindow.fit(events.where(~F.col("is_limit")), MONTH_KEY, ["seq"], rows)
-    spending = by_month.apply(with_limit.unionByName(stored, allowMissingColumns=True), {"spent": running_sum("amount")})
+    amounts = with_limit.unionByName(stored, allowMissingColumns=True)
+    spending = by_month.apply(amounts, {"spent": running_sum("amount")})
 
     limit, spent = F.col("in_force"), F.col("spent").cast(MONEY_TOTAL)
     return spending.where(F.isnotnull("seq")).select(

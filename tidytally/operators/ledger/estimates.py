@@ -25,9 +25,8 @@ def frequent_descriptions(expenses: DataFrame, min_share: float = 0.01) -> DataF
     """
     error = min_share / 10
     # A frequent-items sketch that tracks m items errs by at most 3.5 / m of the rows.
-    candidates = F.call_function(
-        "approx_top_k", F.col("description"), F.lit(math.ceil(1 / (min_share - 2 * error))), F.lit(math.ceil(3.5 / error))
-    )
+    n_tracked, n_candidates = math.ceil(3.5 / error), math.ceil(1 / (min_share - 2 * error))
+    candidates = F.expr(f"approx_top_k(description, {n_candidates}, {n_tracked})")
     return (
         expenses.where(F.isnotnull("category") & is_described())
         .groupBy("category")
@@ -58,6 +57,6 @@ def spend_quantiles(expenses: DataFrame, rank_error: float = 0.001) -> DataFrame
     return (
         estimates.join(giants, [*group, "estimate"], "left")
         .groupBy(*group, "n_expenses")
-        .agg(*[F.max(F.when(F.col("quantile_no") == number, exact)).alias(name) for number, name in enumerate(QUANTILES)])
+        .agg(*[F.max(F.when(F.col("quantile_no") == at, exact)).alias(name) for at, name in enumerate(QUANTILES)])
         .withColumn("month", format_month())
     )

@@ -60,7 +60,10 @@ def monthly_summary(expenses: DataFrame) -> DataFrame:
 
     def line(line_no: Column, category: Column, total: Column, is_total: bool) -> Column:
         return F.struct(
-            line_no.alias("line_no"), category.alias("category"), total.alias("total"), F.lit(is_total).alias("is_total")
+            line_no.alias("line_no"),
+            category.alias("category"),
+            total.alias("total"),
+            F.lit(is_total).alias("is_total"),
         )
 
     # The last category line brings the total line along, which saves a second aggregation.

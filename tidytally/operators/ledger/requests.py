@@ -62,16 +62,16 @@ def rejected(validated: DataFrame) -> DataFrame:
 def _parsed(requests: DataFrame, categories: Sequence[str], **values: Column) -> DataFrame:
     """Add the parsed ``values``, the chosen ``category``, and whether a whole number was typed for it."""
     text = F.col("category_no")
-    parsed = computed_once(
-        requests.withColumn("category_no", stripped(text)), is_numbered=is_integer(text), number=parse_integer(text), **values
-    )
+    trimmed = requests.withColumn("category_no", stripped(text))
+    parsed = computed_once(trimmed, is_numbered=is_integer(text), number=parse_integer(text), **values)
     number = F.col("number")
     chosen = F.when(number.between(1, len(categories)), F.element_at(F.lit(list(categories)), number.cast("int")))
     return parsed.withColumn("category", chosen)
 
 
 def _with_verdict(parsed: DataFrame, later_reason: Column, values: Sequence[str]) -> DataFrame:
-    reason = F.when(~F.col("is_numbered"), INVALID_INPUT).when(F.isnull("category"), BAD_CATEGORY).otherwise(later_reason)
+    category_reason = F.when(~F.col("is_numbered"), INVALID_INPUT).when(F.isnull("category"), BAD_CATEGORY)
+    reason = F.coalesce(category_reason, later_reason)
     passed = F.isnull("reject_reason")
     return parsed.withColumn("reject_reason", reason).select(
         "seq", "ledger_id", "entered_at", "reject_reason", *[F.when(passed, F.col(name)).alias(name) for name in values]

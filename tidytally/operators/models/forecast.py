@@ -49,5 +49,5 @@ def forecast_spend(expenses: DataFrame, budgets: DataFrame, month: date, history
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """The summed absolute error of the forecast, of repeating last month and of answering 0."""
     guesses = {"forecast_error": F.col("forecast"), "last_month_error": F.col("last_month"), "zero_error": F.lit(0)}
-    actual = F.col("actual").cast("double")
-    return forecasts.agg(*[or_zero(F.sum(F.abs(guess - actual)), "double").alias(name) for name, guess in guesses.items()])
+    errors = {name: F.abs(guess - F.col("actual").cast("double")) for name, guess in guesses.items()}
+    return forecasts.agg(*[or_zero(F.sum(error), "double").alias(name) for name, error in errors.items()])

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidytally.functions.columns import column, quoted
-from tidytally.operators.cleaning.roles import CATEGORICAL, ROW_ORDER, columns_with_role
 from tidytally.operators.cleaning.encoding import MAX_FLAGS
+from tidytally.operators.cleaning.roles import CATEGORICAL, ROW_ORDER, columns_with_role
 from tidytally.operators.cleaning.scaling import measure_spreads
 from tidytally.sources.tables import small_table
 
@@ -57,7 +57,8 @@ class LinearModel:
         weights = (_solve(gram) * spreads[target].deviation).tolist()
 
         slopes = {name: weights[1 + number] / spreads[name].deviation for number, name in enumerate(inputs)}
-        intercept = spreads[target].mean + weights[0] - sum(slope * spreads[name].mean for name, slope in slopes.items())
+        at_means = sum(slope * spreads[name].mean for name, slope in slopes.items())
+        intercept = spreads[target].mean + weights[0] - at_means
         effects = {
             factor: {value: weights[place] for (name, value), place in flag_places.items() if name == factor}
             for factor in factors

@@ -26,12 +26,13 @@ _FIXED_POINT = 2**50
 def spending_profiles(expenses: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Each ledger's ``profile``: the share of its positive spending that went to each category."""
     category, amount = F.col("category"), F.col("amount")
+    by_category = [F.max(F.when(category == name, F.col("cents")).otherwise(0.0)) for name in categories]
     sums = (
         expenses.where((amount > 0) & category.isin(*categories))
         .groupBy("ledger_id", category)
         .agg((money_sum() * 100).cast("double").alias("cents"))
         .groupBy("ledger_id")
-        .agg(F.array(*[F.max(F.when(category == name, F.col("cents")).otherwise(0.0)) for name in categories]).alias("cents"))
+        .agg(F.array(*by_category).alias("cents"))
     )
     cents = [F.col("cents")[number] for number in range(len(categories))]
     total = sum(cents[1:], cents[0])
@@ -88,7 +89,7 @@ def _iterate(profiles: DataFrame, centres: np.ndarray, former: np.ndarray) -> tu
     that a profile gains by leaving the segment it has under the ``former`` centres.
     """
     distances = F.col("distances")
-    sums = [F.expr(f"sum(cast(bigint(profile[{at}] * {_FIXED_POINT}) AS decimal(18,0)))") for at in range(centres.shape[1])]
+    sums = [F.expr(f"sum(bigint(profile[{at}] * {_FIXED_POINT})::decimal(18,0))") for at in range(centres.shape[1])]
     segments = sorted(
         _assigned(_assigned(profiles, former).withColumnRenamed("segment", "former_segment"), centres)
         .groupBy("segment")

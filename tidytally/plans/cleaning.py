@@ -12,7 +12,6 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from tidytally.concurrency import together
-from tidytally.operators.cleaning.roles import ROW_ORDER
 from tidytally.operators.cleaning.duplicates import remove_duplicates
 from tidytally.operators.cleaning.encoding import LabelEncoder, OneHotEncoder
 from tidytally.operators.cleaning.missing import (
@@ -24,6 +23,7 @@ from tidytally.operators.cleaning.missing import (
     fill_values,
     profile_table,
 )
+from tidytally.operators.cleaning.roles import ROW_ORDER
 from tidytally.operators.cleaning.scaling import SCALE_METHODS, Spread, apply_scaling, measure_spreads
 from tidytally.plans.run_log import RunLog
 from tidytally.sources.scratch import stage, stage_counted
@@ -111,8 +111,10 @@ def deduplicate(
 def encode(df: DataFrame, n_rows: int, method: str, log: RunLog, order: Sequence[str] = ROW_ORDER) -> Encoded:
     """Fit the encoding of ``n_rows`` deduplicated rows and measure the numbers that result."""
     if method == "onehot":
-        flags, spreads = together(df.sparkSession, lambda: OneHotEncoder.fit(df, order), lambda: measure_spreads(df, order))
-        log.record("encode", method=method, n_flags=len(flags.flag_names()), first_flags=flags.flag_names()[:FLAGS_SHOWN])
+        flags, spreads = together(
+            df.sparkSession, lambda: OneHotEncoder.fit(df, order), lambda: measure_spreads(df, order)
+        )
+        log.record("encode", method=method, n_flags=len(flags.flag_names), first_flags=flags.flag_names[:FLAGS_SHOWN])
         return Encoded(df, spreads, {}, flags)
     encoder = LabelEncoder.fit(df, order, n_rows)
     coded = stage(encoder.apply(df, n_rows)) if encoder.needs_joins else encoder.apply(df)

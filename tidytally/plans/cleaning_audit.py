@@ -47,7 +47,7 @@ def audit_cleaning(
         before, flags = cleaned.before, cleaned.encoded.flags
         columns = [_column_audit(column, cleaned, options) for column in before.roles]
         shapes = (before.n_rows, len(before.roles), cleaned.n_rows, len(cleaned.rows.columns) - len(order))
-        run = (name, now, *astuple(options), *shapes, flags.flag_names()[:FLAGS_SHOWN] if flags else [])
+        run = (name, now, *astuple(options), *shapes, flags.flag_names[:FLAGS_SHOWN] if flags else [])
         together(
             spark,
             lambda: snapshot.write("columns", small_table(spark, columns, _COLUMNS_SCHEMA).coalesce(1)),

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tidytally.concurrency import together
 from tidytally.functions.columns import quoted
-from tidytally.operators.cleaning.roles import ROW_ORDER
 from tidytally.operators.cleaning.inspection import inspect
 from tidytally.operators.cleaning.missing import profile_table
+from tidytally.operators.cleaning.roles import ROW_ORDER
 from tidytally.operators.cleaning.sampling import messy_table
 from tidytally.operators.cleaning.scaling import SCALE_METHODS
 from tidytally.plans import cleaning
@@ -111,7 +111,7 @@ def load_raw_csv(raw: RawCsv, folder: str) -> DataFrame:
 
 def run_demo(spark: SparkSession, n: int, folder: str, seed: int = 42) -> tuple[DataFrame, CleaningRun]:
     """Make a messy table of ``n`` rows plus copies, save it as CSV and clean that file."""
-    messy = messy_table(spark, n, seed)
+    messy = stage(messy_table(spark, n, seed))
     export_in_order(messy, f"{folder}/{DEMO_FILE}", ROW_ORDER)
     return messy, clean_csv(spark, f"{folder}/{DEMO_FILE}", folder)
 
@@ -136,7 +136,8 @@ def clean_every_way(df: DataFrame, folder: str, order: Sequence[str] = ROW_ORDER
         abs_sum = " + ".join(["0D", *[f"coalesce(sum(abs({quoted(name)})), 0)" for name in encoded.spreads]])
         for scale in SCALE_METHODS:
             variant, seen = encoded.scaled(scale), Observation()
-            variant.observe(seen, F.expr(abs_sum).alias("abs_sum")).write.parquet(f"{folder}/{missing}_{encode}_{scale}")
+            path = f"{folder}/{missing}_{encode}_{scale}"
+            variant.observe(seen, F.expr(abs_sum).alias("abs_sum")).write.parquet(path)
             shapes.append((missing, encode, scale, n_rows, len(variant.columns) - len(order), seen.get["abs_sum"]))
 
     with case_sensitive_names(spark), staging_scope(spark):
@@ -144,7 +145,8 @@ def clean_every_way(df: DataFrame, folder: str, order: Sequence[str] = ROW_ORDER
     return small_table(
         spark,
         sorted(shapes),
-        "missing_strategy string, encode_method string, scale_method string, n_rows bigint, n_columns int, abs_sum double",
+        "missing_strategy string, encode_method string, scale_method string, "
+        "n_rows bigint, n_columns int, abs_sum double",
     )
 
 

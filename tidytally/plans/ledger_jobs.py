@@ -35,9 +35,10 @@ def import_ledgers(store: LedgerStore, owner_files: DataFrame, batch: str) -> Sn
 
     def write(snapshot: Snapshot) -> None:
         records = stage(ledger_csv.expense_records(owner_files))
+        sound = records.where(F.isnull("problem")).drop("problem", "record_text")
         together(
             store.spark,
-            lambda: snapshot.write("expenses", records.where(F.isnull("problem")).drop("problem")),
+            lambda: snapshot.write("expenses", sound),
             lambda: snapshot.write("quarantined_expenses", records.where(F.isnotnull("problem"))),
         )
 

@@ -87,7 +87,8 @@ def _audit_of(name: str) -> str:
     SELECT '@' AS column_name, (SELECT count(*) - count(@) FROM source) AS missing_before,
            (SELECT count(*) - count(@) FROM handled) AS missing_after,
            {fill if is_number else "NULL"}::DOUBLE AS fill_number, {fill if is_text else "NULL"}::VARCHAR AS fill_text,
-           (SELECT string_agg(label, '|' ORDER BY code) FROM labels WHERE column_name = '@' AND code < 5) AS first_labels,
+           (SELECT string_agg(label, '|' ORDER BY code) FROM labels WHERE column_name = '@' AND code < 5)
+               AS first_labels,
            min({"@" if is_number or is_text else "NULL"})::DOUBLE AS scale_min,
            max({"@" if is_number or is_text else "NULL"})::DOUBLE AS scale_max,
            (SELECT count(*) FROM source) AS rows_before, count(*) AS rows_after

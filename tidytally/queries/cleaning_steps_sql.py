@@ -108,7 +108,7 @@ def scaled(names: Sequence[str], source: str, method: str, learned_from: str | N
 _WITH_ANSWERS = f"WITH answers AS ({without_nan(ANSWERS)})"
 _WITH_STAFF = f"WITH staff AS ({without_nan(STAFF)})"
 
-_ROLE = f"CASE WHEN '@' IN {ANSWERS.numbers} THEN 'numeric' WHEN '@' IN {ANSWERS.texts} THEN 'categorical' ELSE 'other' END"
+_ROLE = f"if('@' IN {ANSWERS.numbers}, 'numeric', if('@' IN {ANSWERS.texts}, 'categorical', 'other'))"
 _GAPS = f"""
 SELECT '@' AS column_name, # AS column_no, {_ROLE} AS column_role, count(*) - count(@) AS n_missing,
        if(count(*) = 0, 0e0, {rounded("n_missing / count(*) * 100", 2)}) AS missing_pct, count(*) AS n_rows

@@ -31,7 +31,8 @@ _CELL_TYPES = {NUMERIC: "double", OTHER: "boolean", CATEGORICAL: "string"}
 def ledger_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the owners' expense files as saved: the sound ones and the quarantined ones."""
     saved = ledger_jobs.import_ledgers(_new_store(spark), read_or_empty(spark, data_dir, "ledger_files"), _BATCH)
-    return saved.read("expenses").unionByName(saved.read("quarantined_expenses"), allowMissingColumns=True)
+    quarantined = saved.read("quarantined_expenses").drop("record_text")
+    return saved.read("expenses").unionByName(quarantined, allowMissingColumns=True)
 
 
 def budget_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def budget_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ledgers after saving them as CSV and loading them again."""
     exports = Snapshots(spark, new_folder(spark, "exports"))
-    return ledger_jobs.load_export(ledger_jobs.export_ledgers(read_or_empty(spark, data_dir, "expenses"), exports, _BATCH))
+    saved = ledger_jobs.export_ledgers(read_or_empty(spark, data_dir, "expenses"), exports, _BATCH)
+    return ledger_jobs.load_export(saved)
 
 
 def ledger_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ WITH RECURSIVE requests AS MATERIALIZED (
     UNION ALL
     SELECT r.ledger_id, r.step,
            if(is_removal OR reject_reason IS NOT NULL, target, coalesce(list_max(ids), 0) + 1) AS id,
-           coalesce(reject_reason, if(is_removal, if(list_contains(ids, target), 'deleted', 'not_found'), 'added')) AS done,
+           coalesce(reject_reason, if(is_removal, if(target IN ids, 'deleted', 'not_found'), 'added')) AS done,
            CASE done WHEN 'added' THEN list_append(ids, id)
                      WHEN 'deleted' THEN [kept FOR kept IN ids IF kept <> target]
                      ELSE ids
@@ -135,7 +135,8 @@ WINDOW versions AS (PARTITION BY ledger_id, category ORDER BY seq NULLS FIRST)
 ENTRY_BUDGET_CHECK = f"""
 WITH entries AS (SELECT *, strftime(expense_date, '%Y-%m') AS month {_ENTRIES}),
 stored AS (
-    SELECT ledger_id, category, strftime(expense_date, '%Y-%m') AS month, sum(amount) AS total FROM expenses GROUP BY ALL
+    SELECT ledger_id, category, strftime(expense_date, '%Y-%m') AS month, sum(amount) AS total
+    FROM expenses GROUP BY ALL
 ), checked AS (
     SELECT e.seq, e.ledger_id, e.category, e.month,
            coalesce(c.monthly_limit, if(b.ledger_id IS NULL, NULL, coalesce(b.monthly_limit, 0))) AS monthly_limit,
@@ -146,7 +147,7 @@ stored AS (
     LEFT JOIN budgets b ON b.ledger_id = e.ledger_id AND b.category = e.category
     LEFT JOIN stored s ON s.ledger_id = e.ledger_id AND s.category = e.category AND s.month = e.month
 )
-SELECT *, CASE WHEN monthly_limit IS NULL THEN 'no_budget' WHEN spent > monthly_limit THEN 'over' ELSE 'ok' END AS status
+SELECT *, if(monthly_limit IS NULL, 'no_budget', if(spent > monthly_limit, 'over', 'ok')) AS status
 FROM checked
 """
 

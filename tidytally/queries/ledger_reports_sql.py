@@ -158,14 +158,16 @@ WITH days AS (
     SELECT ledger_id, expense_date, coalesce(sum(amount), 0)::DECIMAL(28,2) AS spent
     FROM expenses WHERE expense_date IS NOT NULL GROUP BY ALL
 )
-SELECT *, (sum(spent) OVER to_date)::DECIMAL(28,2) AS month_to_date, (sum(spent) OVER recent)::DECIMAL(28,2) AS last_30_days
+SELECT *, (sum(spent) OVER to_date)::DECIMAL(28,2) AS month_to_date,
+       (sum(spent) OVER recent)::DECIMAL(28,2) AS last_30_days
 FROM days
 WINDOW to_date AS (PARTITION BY ledger_id, date_trunc('month', expense_date) ORDER BY expense_date),
        recent AS (PARTITION BY ledger_id ORDER BY expense_date RANGE INTERVAL 29 DAYS PRECEDING)
 """
 
 SPEND_AGAINST_PEERS = f"""
-SELECT ledger_id, month, category, total, count(*) OVER peers AS n_peers, median(total::DOUBLE) OVER peers AS peer_median,
+SELECT ledger_id, month, category, total, count(*) OVER peers AS n_peers,
+       median(total::DOUBLE) OVER peers AS peer_median,
        rank() OVER (PARTITION BY month, category ORDER BY total DESC) AS spend_rank
 FROM ({MONTHLY_TOTALS}) WINDOW peers AS (PARTITION BY month, category)
 """
@@ -200,7 +202,8 @@ QUALIFY expense_id > first_id
 
 UNUSUAL_EXPENSES = """
 SELECT ledger_id, expense_id, category, amount, count(*) OVER usual AS group_size,
-       round_even((amount - avg(amount) OVER usual) / nullif(stddev_samp(amount) OVER usual, 0) * 1e6, 0) / 1e6 AS z_score
+       round_even((amount - avg(amount) OVER usual) / nullif(stddev_samp(amount) OVER usual, 0) * 1e6, 0) / 1e6
+           AS z_score
 FROM (SELECT DISTINCT * FROM expenses WHERE category IS NOT NULL AND amount IS NOT NULL)
 WINDOW usual AS (PARTITION BY ledger_id, category)
 QUALIFY z_score > 3

@@ -47,7 +47,8 @@ def open_csv(spark: SparkSession, path: str) -> RawCsv:
     headers = {tuple(row[0]) for row in records.join(header_ids, "record_id").select(header).collect()}
     if len(headers) != 1:
         raise ValueError(f"{path} has {len(headers)} different headers; expected one")
-    return RawCsv(posixpath.basename(path.rstrip("/")), headers.pop(), records.join(header_ids, "record_id", "left_anti"))
+    data = records.join(header_ids, "record_id", "left_anti")
+    return RawCsv(posixpath.basename(path.rstrip("/")), headers.pop(), data)
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[Row]]:

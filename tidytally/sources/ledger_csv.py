@@ -13,7 +13,8 @@ from tidytally.functions.columns import computed_once
 from tidytally.functions.csv_text import split_fields, split_records
 from tidytally.functions.parsing import parse_date, parse_integer, parse_money
 from tidytally.operators.skew.windows import SlicedWindow, running_sum
-from tidytally.schemas import BUDGET_KEY, EXPENSE_COLUMNS, SCHEMAS
+from tidytally.schemas import BUDGET_KEY, EXPENSE_VALUES, SCHEMAS
+from tidytally.session import task_rows
 from tidytally.sources import files
 from tidytally.sources.tables import small_table
 
@@ -50,7 +51,8 @@ def expense_records(owner_files: DataFrame) -> DataFrame:
     """Every record of every expense file, typed by position.
 
     An unreadable field becomes null, and ``problem`` names the first: ``bad_id``, ``bad_date`` or
-    ``bad_amount``. Only the id is required. Text stays as written.
+    ``bad_amount``. Such a record keeps its ``record_text``. Only the id is required, and text stays
+    as written.
     """
     id_text, date_text, category, description, amount_text = map(_field, range(5))
     typed = computed_once(
@@ -66,7 +68,7 @@ def expense_records(owner_files: DataFrame) -> DataFrame:
         .when(F.isnull("expense_date") & date_text.isNotNull(), "bad_date")
         .when(F.isnull("amount") & amount_text.isNotNull(), "bad_amount")
     )
-    return typed.select("ledger_id", "record_no", *EXPENSE_COLUMNS[1:], problem.alias("problem"))
+    return typed.select("ledger_id", "record_no", "expense_id", *EXPENSE_VALUES, *_findings(problem))
 
 
 def budget_records(owner_files: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def budget_records(owner_files: DataFrame) -> DataFrame:
     problem = F.when(F.isnull("category"), "no_category").when(
         F.isnull("monthly_limit") & F.isnotnull("limit_text"), "bad_limit"
     )
-    return typed.select("ledger_id", "record_no", "category", "limit_text", "monthly_limit", problem.alias("problem"))
+    return typed.select("ledger_id", "record_no", "category", "monthly_limit", *_findings(problem))
 
 
 def budgets_from_records(records: DataFrame) -> DataFrame:
@@ -97,30 +99,35 @@ def budgets_from_records(records: DataFrame) -> DataFrame:
 
 
 def _records(owner_files: DataFrame, file_name: str) -> DataFrame:
-    """The ``fields`` and ``headings`` of each data record, numbered on through a ledger's files."""
-    chosen = files_named(owner_files, file_name)
-    n_records = F.greatest(F.size("records") - 1, F.lit(0))
-    split = SlicedWindow.fit(chosen, ["ledger_id"], ["file_id"]).apply(
-        chosen.select("ledger_id", "file_id", split_records(F.col("csv_text")).alias("records")),
-        {"n_so_far": running_sum(n_records)},
-    )
-    per_file = split.select(
-        "ledger_id",
-        "records",
-        (F.col("n_so_far") - n_records).alias("n_before"),
-        split_fields(F.get("records", 0)).alias("headings"),
-    )
+    """Each data ``record`` with its ``fields`` and ``headings``, numbered on through a ledger's files."""
+    per_file = _split_files(files_named(owner_files, file_name))
+    headed = per_file.withColumn("headings", split_fields(F.get("records", 0)))
     return (
-        per_file.select("ledger_id", "n_before", "headings", F.posexplode("records").alias("at", "record"))
+        headed.select("ledger_id", "n_before", "headings", F.posexplode("records").alias("at", "record"))
         .where(F.col("at") > 0)
-        .select(
-            "ledger_id",
-            (F.col("n_before") + F.col("at")).alias("record_no"),
-            "headings",
-            split_fields(F.col("record")).alias("fields"),
-        )
+        .withColumns({"record_no": F.col("n_before") + F.col("at"), "fields": split_fields(F.col("record"))})
     )
 
 
+def _split_files(chosen: DataFrame) -> DataFrame:
+    """Each file's ``records``, and ``n_before``: the data records in its ledger's earlier files.
+
+    A large import with one file per ledger, which is the rule, needs no shuffle. A small one is
+    shuffled regardless, since that spreads its parsing over the cores.
+    """
+    split = chosen.select("ledger_id", "file_id", split_records(F.col("csv_text")).alias("records"))
+    n_files = chosen.count()
+    if n_files > task_rows(chosen.sparkSession) and n_files == chosen.select("ledger_id").distinct().count():
+        return split.withColumn("n_before", F.lit(0).cast("bigint"))
+    n_records = F.greatest(F.size("records") - 1, F.lit(0))
+    window = SlicedWindow.fit(chosen, ["ledger_id"], ["file_id"], n_files)
+    counted = window.apply(split, {"n_so_far": running_sum(n_records)})
+    return counted.withColumn("n_before", F.col("n_so_far") - n_records)
+
+
+def _findings(problem: Column) -> list[Column]:
+    return [problem.alias("problem"), F.when(problem.isNotNull(), F.col("record")).alias("record_text")]
+
+
 def _field(position: int) -> Column:
     return F.nullif(F.get("fields", position), F.lit(""))

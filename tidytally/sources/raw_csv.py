@@ -75,7 +75,8 @@ class RawCsv:
         """Judge each column by all its cells. Dates stay text, and so do booleans with gaps."""
         cell = F.col("cell")
         kind = (
-            F.when(is_number(F.trim(cell)), F.when(F.isnull(parse_integer(F.trim(cell))), _FRACTION).otherwise(_INTEGER))
+            F.when(F.isnotnull(parse_integer(F.trim(cell))), _INTEGER)
+            .when(is_number(F.trim(cell)), _FRACTION)
             .when(cell.rlike(r"(?i)\A(?:true|false)\z"), _BOOLEAN)
             .otherwise(_TEXT)
         )

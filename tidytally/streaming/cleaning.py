@@ -8,10 +8,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.functions.rounding import percentage
 from tidytally.functions.columns import quoted
-from tidytally.operators.cleaning.roles import nan_to_null
+from tidytally.functions.rounding import percentage
 from tidytally.operators.cleaning.inspection import gaps_by_group
+from tidytally.operators.cleaning.roles import nan_to_null
 from tidytally.plans.fitted_cleaner import FittedCleaner
 from tidytally.sources.scratch import stage
 from tidytally.sources.snapshots import Snapshots
@@ -74,4 +74,5 @@ class MissingProfile(StreamJob):
 
     @staticmethod
     def _added_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("recorded_on", "column_name").agg(*[F.sum(name).alias(name) for name in ("n_rows", "n_missing")])
+        sums = [F.sum(name).alias(name) for name in ("n_rows", "n_missing")]
+        return counts.groupBy("recorded_on", "column_name").agg(*sums)

@@ -24,7 +24,8 @@ class Feed:
 
     def stream(self) -> DataFrame:
         """The rows as a stream, oldest file first."""
-        reader = self.spark.readStream.schema(self.schema)
+        # By default Spark would ignore a file that was written a week before the newest one.
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if files.is_file(self.spark, self.path):

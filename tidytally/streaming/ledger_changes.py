@@ -49,7 +49,8 @@ class BudgetUpserts(StreamJob):
         return {"budgets": self._newest(versions), "rejected": without_resends(rejected(batch))}
 
     def result(self) -> DataFrame:
-        return self.table("budgets")
+        saved = self.table("budgets")
+        return limit_versions(self._stored, saved) if self.is_new else saved
 
     @staticmethod
     def _newest(versions: DataFrame) -> DataFrame:
@@ -113,7 +114,8 @@ class LedgerChanges(StreamJob):
 
     def changes(self, batch: DataFrame, notes: dict[str, Any]) -> Mapping[str, DataFrame]:
         seq, is_removal = F.col("seq"), F.col("is_removal")
-        is_first_delivery = F.when(is_removal, _beyond(notes.get("last_removal"))).otherwise(_beyond(notes.get("last_entry")))
+        last_entry, last_removal = notes.get("last_entry"), notes.get("last_removal")
+        is_first_delivery = F.when(is_removal, _beyond(last_removal)).otherwise(_beyond(last_entry))
         reached = F.struct(
             F.max(F.when(~is_removal, seq)).alias("last_entry"), F.max(F.when(is_removal, seq)).alias("last_removal")
         )
