@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import TABLE_SCHEMAS, write_table, write_tables
-from tests.helpers import settings
-from tidytally.session import BROADCAST_BYTES, TASK_ROWS, build_session
+from tests.helpers import AS_IF_LARGE
+from tidytally.session import build_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +19,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         },
     )
@@ -65,6 +67,5 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Send a few rows down the paths that huge, skewed tables take."""
-    with settings(spark, {TASK_ROWS: 8, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield

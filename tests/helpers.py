@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 from typing import Any
 
@@ -12,28 +11,16 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tidytally.schemas import SCHEMAS
+from tidytally.session import BROADCAST_BYTES, TASK_ROWS
 from tidytally.sources.tables import small_table
 
 # Sums of doubles depend on the order of addition, which can tip the sixth decimal.
 LAST_PLACE = 1.01e-6
 
-_SPARK_TYPES = {"varchar": "string", "integer": "int"}
-
+# Settings that send a few rows down the paths that huge, skewed tables take.
+AS_IF_LARGE = {TASK_ROWS: 8, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
-    """Change session settings for a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+_SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]]) -> DataFrame:

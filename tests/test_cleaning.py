@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.helpers import assert_rows, rows_of, settings, table
+from tests.helpers import assert_rows, rows_of, table
 from tidytally.operators.cleaning.encoding import LabelEncoder, OneHotEncoder
 from tidytally.operators.cleaning.medians import exact_medians, medians_from_brackets
 from tidytally.operators.cleaning.missing import fill_missing, fill_values, profile_table
@@ -25,6 +25,7 @@ from tidytally.plans.cleaning import CleaningOptions, clean
 from tidytally.plans.cleaning_audit import audit_cleaning
 from tidytally.plans.cleaning_jobs import clean_csv, clean_every_way, clean_table
 from tidytally.queries.cleaning_runs import generate_messy
+from tidytally.session import temporary_settings
 from tidytally.sources.csv_files import export_in_order
 from tidytally.sources.snapshots import Snapshots
 from tidytally.sources.tables import read_table
@@ -225,7 +226,7 @@ def test_a_smaller_sample_is_the_start_of_a_larger_one(messy):
 def test_made_up_values_have_their_stated_shares_under_any_partitioning(spark):
     n = 24_200
     rows = rows_of(messy_table(spark, n, seed=42))
-    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": 3}):
+    with temporary_settings(spark, {"spark.sql.leafNodeDefaultParallelism": 3}):
         assert rows_of(messy_table(spark, n, seed=42)) == rows
 
     _, ages, salaries, departments, educations, scores, years = zip(*rows[:n], strict=True)

@@ -13,7 +13,7 @@ from tidytally.cli import main
 def run(spark, capsys):
     def run_command(*arguments):
         main(list(map(str, arguments)))
-        return Path(capsys.readouterr().out.splitlines()[-1])
+        return Path(capsys.readouterr().out.splitlines()[0])
 
     return run_command
 

@@ -104,6 +104,17 @@ def test_the_forecast_beats_both_naive_guesses(spark, larger_sample_dir):
     assert errors.forecast_error <= 0.95 * min(errors.last_month_error, errors.zero_error)
 
 
+def test_the_forecast_follows_growth_but_not_a_mistyped_amount(spark):
+    growing = [(1, date(2025, month, 1), 1) for month in range(7, 13) for _ in range(500 * (month - 6))]
+    steady = [(2, date(2025, month, 1), 1000 if month == 12 else 10) for month in range(7, 13)]
+    rows = [(ledger, at, day, "Food", None, Decimal(paid)) for at, (ledger, day, paid) in enumerate(growing + steady)]
+    budgets = table(spark, "budgets", [(ledger, "Food", None) for ledger in (1, 2, 3)])
+
+    forecasts = rows_of(forecast_spend(table(spark, "expenses", rows), budgets, HELD_OUT_FROM))
+
+    assert [row[-1] for row in forecasts] == pytest.approx([3000, 10, 0], rel=0.01)
+
+
 def test_the_forecast_ignores_later_rows_and_reports_exact_sums(spark, awkward_dir):
     sums = Counter()
     for ledger_id, _, day, category, _, amount in read_rows(awkward_dir, "expenses"):

@@ -4,15 +4,16 @@ import re
 
 import pytest
 
-from tests.helpers import settings
 from tidytally.operators.ledger.requests import accepted, validate_entries
 from tidytally.queries import cleaning_steps, ledger_reports
+from tidytally.session import temporary_settings
 from tidytally.sources.tables import read_table
 
 
 @pytest.fixture(autouse=True)
 def static_plans_without_broadcasts(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000}):
+    values = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000}
+    with temporary_settings(spark, values):
         yield
 
 

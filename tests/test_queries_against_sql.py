@@ -1,8 +1,10 @@
 """Every query that has an SQL statement beside it returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_LARGE, assert_matches_sql
 from tidytally.queries import (
     cleaning_runs,
     cleaning_runs_sql,
@@ -17,9 +19,10 @@ from tidytally.queries import (
     streams,
     streams_sql,
 )
+from tidytally.session import temporary_settings
 
-STATED = [
-    pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
+STATED = {
+    name.lower(): (getattr(queries, name.lower()), sql)
     for queries, statements in (
         (ledger_reports, ledger_reports_sql),
         (ledger_changes, ledger_changes_sql),
@@ -30,14 +33,27 @@ STATED = [
     )
     for name, sql in vars(statements).items()
     if name[0].isupper() and isinstance(sql, str) and hasattr(queries, name.lower())
-]
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, running a few at a time, each in a session of its own."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "awkward_as_if_large": awkward_dir, "empty": empty_dir}
 
+    def compare(name, tables):
+        query, sql = STATED[name]
+        session = spark.newSession()
+        with temporary_settings(session, AS_IF_LARGE if tables == "awkward_as_if_large" else {}):
+            assert_matches_sql(query(session, folders[tables]), sql, folders[tables])
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_result_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_result_on_empty_tables_matches_sql(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "awkward_as_if_large", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_result_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

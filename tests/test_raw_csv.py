@@ -8,9 +8,10 @@ import pytest
 
 from tests import by_hand
 from tests.awkward_tables import read_rows
-from tests.helpers import assert_rows, rows_of, settings
+from tests.helpers import assert_rows, rows_of
 from tidytally.plans.cleaning_jobs import load_raw_csv
 from tidytally.queries import csv_files
+from tidytally.session import temporary_settings
 from tidytally.sources import csv_lines
 from tidytally.sources.csv_lines import open_csv
 from tidytally.sources.raw_csv import MISSING_TOKENS, RawCsv
@@ -106,7 +107,7 @@ def test_a_file_with_quoted_line_breaks_is_read_in_many_splits(spark, tmp_path,
         file.write('id,"left\nside",right\n-1,12" pizza,stray\n')
         csv.writer(file).writerows(rows)
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 0}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 0}):
         raw = open_csv(spark, str(tmp_path / "input.csv"))
 
     assert raw.column_names == ["id", "left\nside", "right"]

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import final_plan, rows_of, settings, table
+from tests.helpers import final_plan, rows_of, table
 from tidytally.operators.skew import windows
 from tidytally.operators.skew.joins import salted_join, splittable_join
 from tidytally.operators.skew.windows import SlicedWindow
-from tidytally.session import TASK_ROWS
+from tidytally.session import TASK_ROWS, temporary_settings
 
 N_ROWS = 60_000
 
@@ -23,7 +23,7 @@ def many_small_tasks(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
-    with settings(spark, values):
+    with temporary_settings(spark, values):
         yield
 
 
@@ -107,5 +107,5 @@ def test_adaptive_execution_splits_a_splittable_join(spark, skewed, many_small_t
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, thresholds):
+    with temporary_settings(spark, thresholds):
         assert "skew=true" in final_plan(splittable_join(skewed, skewed.groupBy("key").count(), ["key"], how))

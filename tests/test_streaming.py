@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import read_rows, write_table
-from tests.helpers import assert_matches_sql, assert_rows, rows_of, settings
+from tests.helpers import assert_matches_sql, assert_rows, rows_of
 from tidytally.queries import streams_sql
 from tidytally.queries.streams import STAFF_COLUMNS
 from tidytally.schemas import SCHEMAS
+from tidytally.session import temporary_settings
 from tidytally.sources import files
 from tidytally.sources.tables import read_table
 from tidytally.streaming.cleaning import CleanedArrivals, FirstOccurrences, MissingProfile
@@ -41,7 +42,7 @@ class Deliveries:
 @pytest.fixture
 def deliveries(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(StreamJob, "merge_every", 2)
-    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 2}):
         yield Deliveries(spark, tmp_path)
 
 

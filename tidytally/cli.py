@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidytally", description="Expense ledgers and table cleaning on Spark.")
     parser.add_argument("--master", help="Spark master URL")
     parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
+    parser.add_argument("--origin", help="a folder of Parquet expenses and budgets that the store starts from")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, summary: str, run: Callable[..., str], **arguments: str) -> argparse.ArgumentParser:
@@ -117,36 +118,42 @@ def _demo(spark: SparkSession, args: argparse.Namespace) -> str:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> str:
-    store, owner_files = LedgerStore(spark, args.store), read_owner_files(spark, _existing(spark, args.folder))
+    store, owner_files = _store(spark, args), read_owner_files(spark, _existing(spark, args.folder))
     ledgers = ledger_jobs.import_ledgers(store, owner_files, args.batch)
     budgets = ledger_jobs.import_budgets(store, owner_files, args.batch)
     return f"{ledgers.path}\n{budgets.path}"
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> str:
-    expenses = LedgerStore(spark, args.store).expenses()
-    return ledger_jobs.export_ledgers(expenses, Snapshots(spark, args.folder), args.batch).path
+    store, exports = _store(spark, args), Snapshots(spark, args.folder)
+    ledgers = ledger_jobs.export_ledgers(store.expenses(), exports, args.batch)
+    budgets = ledger_jobs.export_budgets(store.budgets(), exports, args.batch)
+    return f"{ledgers.path}\n{budgets.path}"
 
 
 def _apply(spark: SparkSession, args: argparse.Namespace) -> str:
     job, _, tables = _REQUEST_JOBS[args.command]
-    return job(LedgerStore(spark, args.store), *_requests(spark, args.requests, tables), args.batch).path
+    return job(_store(spark, args), *_requests(spark, args.requests, tables), args.batch).path
 
 
 def _close(spark: SparkSession, args: argparse.Namespace) -> str:
     requests = _requests(spark, args.requests, ["expense_entries", "expense_removals", "budget_changes"])
-    return ledger_jobs.close_month(LedgerStore(spark, args.store), *requests, args.month, args.batch).path
+    return ledger_jobs.close_month(_store(spark, args), *requests, args.month, args.batch).path
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> str:
     build, order = _REPORTS[args.kind]
-    rows = build(LedgerStore(spark, args.store), args.today)
+    rows = build(_store(spark, args), args.today)
     if args.ledger is not None:
         rows = rows.where(F.col("ledger_id") == args.ledger)
     export_in_order(rows, args.output, order, keep_order=True)
     return args.output
 
 
+def _store(spark: SparkSession, args: argparse.Namespace) -> LedgerStore:
+    return LedgerStore(spark, args.store, args.origin)
+
+
 def _requests(spark: SparkSession, folder: str, tables: Sequence[str]) -> list[DataFrame]:
     return [read_or_empty(spark, _existing(spark, folder), table) for table in tables]
 

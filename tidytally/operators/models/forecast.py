@@ -11,12 +11,16 @@ from tidytally.functions.dates import month_end, month_number
 from tidytally.functions.money import or_zero
 from tidytally.schemas import BUDGET_KEY
 
+# Added to both expense counts before they are compared, so that small counts show no trend.
+_DAMPING = 30
+
 
 def forecast_spend(expenses: DataFrame, budgets: DataFrame, month: date, history: int = 6) -> DataFrame:
     """A ``forecast`` for the month that holds ``month``, beside ``last_month`` and the ``actual``.
 
-    The forecast is the median spend over those of the ``history`` months before in which the ledger
-    was in use. A median minimizes absolute error and shrugs off mistyped amounts.
+    The forecast starts from the median spend over those of the ``history`` months before in which
+    the ledger was in use: a median minimizes absolute error and shrugs off mistyped amounts. It
+    would lag behind a growing ledger, so it is scaled by how busy last month was against the usual.
     """
     start = F.add_months(F.lit(month.replace(day=1)), -history)
     recent = expenses.where(F.col("expense_date").between(start, month_end(month))).withColumn(
@@ -26,22 +30,23 @@ def forecast_spend(expenses: DataFrame, budgets: DataFrame, month: date, history
     def per_month(aggregate: str) -> Column:
         return F.array(*[F.expr(f"{aggregate} FILTER (WHERE months_ago = {ago})") for ago in range(history + 1)])
 
-    spend = recent.groupBy(BUDGET_KEY).agg(per_month("sum(amount)").alias("spend"))
-    activity = recent.groupBy("ledger_id").agg(per_month("count(*)").alias("n_expenses"))
+    def in_months_of_use(values: str) -> Column:
+        past = F.filter(values, lambda _, ago: (ago > 0) & (F.get("ledger_counts", ago) > 0))
+        return F.sort_array(F.transform(past, lambda value: or_zero(value, "double")))
 
-    spent = [or_zero(F.col("spend")[ago]) for ago in range(history + 1)]
-    in_use = [F.when(F.col("n_expenses")[ago] > 0, spent[ago].cast("double")) for ago in range(1, history + 1)]
-    size = F.size("past")
-    median = (F.get("past", ((size - 1) / 2).cast("int")) + F.get("past", (size / 2).cast("int"))) / 2
+    counts = per_month("count(*)")
+    spend = recent.groupBy(BUDGET_KEY).agg(per_month("sum(amount)").alias("sums"), counts.alias("counts"))
+    activity = recent.groupBy("ledger_id").agg(counts.alias("ledger_counts"))
+    trend = (F.col("counts")[1] + _DAMPING) / (_median("past_counts") + _DAMPING)
     return (
         budgets.join(spend, BUDGET_KEY, "left")
         .join(activity, "ledger_id", "left")
-        .withColumn("past", F.sort_array(F.array_compact(F.array(*in_use))))
+        .withColumns({"past_sums": in_months_of_use("sums"), "past_counts": in_months_of_use("counts")})
         .select(
             *BUDGET_KEY,
-            spent[1].alias("last_month"),
-            spent[0].alias("actual"),
-            F.greatest(median, F.lit(0.0)).alias("forecast"),
+            or_zero(F.col("sums")[1]).alias("last_month"),
+            or_zero(F.col("sums")[0]).alias("actual"),
+            F.greatest(_median("past_sums") * trend, F.lit(0.0)).alias("forecast"),
         )
     )
 
@@ -51,3 +56,8 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     guesses = {"forecast_error": F.col("forecast"), "last_month_error": F.col("last_month"), "zero_error": F.lit(0)}
     errors = {name: F.abs(guess - F.col("actual").cast("double")) for name, guess in guesses.items()}
     return forecasts.agg(*[or_zero(F.sum(error), "double").alias(name) for name, error in errors.items()])
+
+
+def _median(sorted_values: str) -> Column:
+    size = F.size(sorted_values)
+    return (F.get(sorted_values, ((size - 1) / 2).cast("int")) + F.get(sorted_values, (size / 2).cast("int"))) / 2

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidytally.functions.columns import column, quoted
 from tidytally.operators.skew.probe import GROUP_HASH, SAMPLES_PER_SLICE, group_hash, pinned, sample_for_slices
-from tidytally.session import task_rows
+from tidytally.session import SHUFFLE_PARTITIONS, task_rows
 
 _CUTS = "_cuts"
 _SLICE = "_slice"
@@ -170,7 +170,7 @@ class SlicedWindow:
         step, last, start = task_rows(spark), F.col(number), F.col("_start")
         runs = df.withColumn("_start", F.explode(F.sequence(last - F.col("copies") + 1, last, F.lit(step))))
         # An explicit count, because a few folded rows would otherwise be coalesced into one task.
-        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = int(spark.conf.get(SHUFFLE_PARTITIONS))
         spread = runs.repartition(n_tasks, *map(quoted, self.keys), start)
         numbers = F.explode(F.sequence(start, F.least(start + step - 1, last)))
         return spread.withColumn(number, numbers).drop("copies", "_start")

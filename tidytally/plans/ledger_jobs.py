@@ -62,7 +62,7 @@ def import_budgets(store: LedgerStore, owner_files: DataFrame, batch: str) -> Sn
 def export_ledgers(expenses: DataFrame, exports: Snapshots, batch: str) -> Snapshot:
     """Save all ledgers as a new CSV snapshot, which ``load_export`` reads back unchanged."""
     headed = expenses.select(EXPENSE_COLUMNS).toDF(*ledger_csv.EXPORT_HEADER)
-    return exports.commit(f"export/{batch}", lambda snapshot: snapshot.write("ledgers", headed, as_csv=True))
+    return exports.commit(f"export-ledgers/{batch}", lambda snapshot: snapshot.write("ledgers", headed, as_csv=True))
 
 
 def load_export(export: Snapshot) -> DataFrame:
@@ -70,6 +70,12 @@ def load_export(export: Snapshot) -> DataFrame:
     return export.read("ledgers").toDF(*EXPENSE_COLUMNS)
 
 
+def export_budgets(limits: DataFrame, exports: Snapshots, batch: str) -> Snapshot:
+    """Save all budgets as a new CSV snapshot, in the form in which a ``LedgerStore`` keeps them."""
+    table = limits.select(BUDGET_COLUMNS)
+    return exports.commit(f"export-budgets/{batch}", lambda snapshot: write_budgets(snapshot, table))
+
+
 def add_expenses(store: LedgerStore, entries: DataFrame, batch: str) -> Snapshot:
     """Append the valid entries to ``expenses`` and list the others in ``rejected_entries``."""
 

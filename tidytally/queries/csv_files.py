@@ -48,6 +48,13 @@ def ledger_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_jobs.load_export(saved)
 
 
+def budget_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All budgets after saving them as CSV and loading them again."""
+    exports = _new_store(spark)
+    ledger_jobs.export_budgets(read_or_empty(spark, data_dir, "budgets"), exports, _BATCH)
+    return exports.budgets()
+
+
 def ledger_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expenses that differ between the owners' files and the stored ledgers."""
     owner_files = read_or_empty(spark, data_dir, "ledger_files")

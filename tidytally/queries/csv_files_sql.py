@@ -3,3 +3,5 @@
 LEDGER_EXPORT = """
 SELECT * REPLACE (nullif(category, '') AS category, nullif(description, '') AS description) FROM expenses
 """
+
+BUDGET_EXPORT = "SELECT * FROM budgets"

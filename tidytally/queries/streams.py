@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidytally.schemas import SCHEMAS
+from tidytally.session import SHUFFLE_PARTITIONS
+from tidytally.sources import files
 from tidytally.sources.scratch import new_folder
 from tidytally.sources.tables import read_or_empty, read_table, table_path
 from tidytally.streaming.cleaning import CleanedArrivals, FirstOccurrences, MissingProfile
@@ -14,6 +16,8 @@ from tidytally.streaming.ledger_reports import BudgetAlerts, EntryOutcomes, Mont
 
 STAFF_COLUMNS = ("age", "salary", "department", "education", "score", "experience")
 
+_FEED_BYTES_PER_PARTITION = 16 << 20
+
 
 def stream_expense_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows appended from the feed of typed entries."""
@@ -35,13 +39,14 @@ def stream_budget_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly category totals of the arriving expenses."""
-    return MonthlyTotals(_feed(spark, data_dir, "expenses"), _folder(spark)).catch_up()
+    feed = _feed(spark, data_dir, "expenses")
+    return MonthlyTotals(feed, _folder(spark)).catch_up(_state_partitions(feed))
 
 
 def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budgets that the arriving expenses have taken over their limits."""
-    budgets = read_or_empty(spark, data_dir, "budgets")
-    return BudgetAlerts(_feed(spark, data_dir, "expenses"), budgets, _folder(spark)).catch_up()
+    feed, budgets = _feed(spark, data_dir, "expenses"), read_or_empty(spark, data_dir, "budgets")
+    return BudgetAlerts(feed, budgets, _folder(spark)).catch_up(_state_partitions(feed))
 
 
 def stream_top_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,23 +56,33 @@ def stream_top_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_entry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of accepted and refused entries."""
-    return EntryOutcomes(_feed(spark, data_dir, "expense_entries"), _folder(spark)).catch_up()
+    feed = _feed(spark, data_dir, "expense_entries")
+    return EntryOutcomes(feed, _folder(spark)).catch_up(_state_partitions(feed))
 
 
 def stream_remove_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first of each set of equal staff arrivals."""
-    return FirstOccurrences(_feed(spark, data_dir, "staff_arrivals"), STAFF_COLUMNS, _folder(spark)).catch_up()
+    feed = _feed(spark, data_dir, "staff_arrivals")
+    return FirstOccurrences(feed, STAFF_COLUMNS, _folder(spark)).catch_up(_state_partitions(feed))
 
 
 def stream_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff arrivals, cleaned with what was learned from the staff records."""
-    training = read_table(spark, data_dir, "staff_records")
-    return CleanedArrivals(_feed(spark, data_dir, "staff_arrivals"), training, _folder(spark)).catch_up()
+    feed, training = _feed(spark, data_dir, "staff_arrivals"), read_table(spark, data_dir, "staff_records")
+    return CleanedArrivals(feed, training, _folder(spark)).catch_up(_state_partitions(feed))
 
 
 def stream_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps per day and column among the staff arrivals."""
-    return MissingProfile(_feed(spark, data_dir, "staff_arrivals"), STAFF_COLUMNS, _folder(spark)).catch_up()
+    feed = _feed(spark, data_dir, "staff_arrivals")
+    return MissingProfile(feed, STAFF_COLUMNS, _folder(spark)).catch_up(_state_partitions(feed))
+
+
+def _state_partitions(feed: Feed) -> int:
+    """As many as this finished feed needs. Adaptive execution never merges partitions of state."""
+    spark = feed.spark
+    needed = files.size_in_bytes(spark, feed.path) // _FEED_BYTES_PER_PARTITION
+    return min(max(needed, spark.sparkContext.defaultParallelism), int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 TASK_ROWS = "spark.tidytally.taskRows"
 BROADCAST_BYTES = "spark.tidytally.broadcastBytes"
 
@@ -18,11 +19,6 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Streams remember every key they have seen, so their state belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site per expression makes plans for wide tables slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs are chains of short queries that share much of their generated code.
@@ -54,15 +50,21 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 @contextmanager
-def case_sensitive_names(spark: SparkSession) -> Iterator[None]:
-    """Let columns differ only in case, as the flags ``housing_Halls`` and ``housing_halls`` do.
-
-    The setting is session-wide, so enter this once around any threads that need it.
-    """
-    key = "spark.sql.caseSensitive"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "true")
+def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings for a block. They are session-wide, so enter it once around any threads."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def case_sensitive_names(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let columns differ only in case, as the flags ``housing_Halls`` and ``housing_halls`` do."""
+    return temporary_settings(spark, {"spark.sql.caseSensitive": "true"})

@@ -27,6 +27,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def draft_path(path: str) -> str:
     """A fresh name beside ``path`` for output that is not finished yet."""
     folder, name = posixpath.split(path.rstrip("/"))

@@ -99,30 +99,28 @@ def budgets_from_records(records: DataFrame) -> DataFrame:
 
 
 def _records(owner_files: DataFrame, file_name: str) -> DataFrame:
-    """Each data ``record`` with its ``fields`` and ``headings``, numbered on through a ledger's files."""
-    per_file = _split_files(files_named(owner_files, file_name))
-    headed = per_file.withColumn("headings", split_fields(F.get("records", 0)))
-    return (
-        headed.select("ledger_id", "n_before", "headings", F.posexplode("records").alias("at", "record"))
-        .where(F.col("at") > 0)
-        .withColumns({"record_no": F.col("n_before") + F.col("at"), "fields": split_fields(F.col("record"))})
-    )
-
+    """Each data ``record`` with its ``fields`` and ``headings``, numbered on through a ledger's files.
 
-def _split_files(chosen: DataFrame) -> DataFrame:
-    """Each file's ``records``, and ``n_before``: the data records in its ledger's earlier files.
-
-    A large import with one file per ledger, which is the rule, needs no shuffle. A small one is
-    shuffled regardless, since that spreads its parsing over the cores.
+    A large import with one file per ledger, which is the rule, needs no shuffle at all.
     """
+    chosen = files_named(owner_files, file_name)
+    n_files, n_ledgers = chosen.agg(F.count("*"), F.count_distinct("ledger_id")).first()
     split = chosen.select("ledger_id", "file_id", split_records(F.col("csv_text")).alias("records"))
-    n_files = chosen.count()
-    if n_files > task_rows(chosen.sparkSession) and n_files == chosen.select("ledger_id").distinct().count():
-        return split.withColumn("n_before", F.lit(0).cast("bigint"))
-    n_records = F.greatest(F.size("records") - 1, F.lit(0))
-    window = SlicedWindow.fit(chosen, ["ledger_id"], ["file_id"], n_files)
-    counted = window.apply(split, {"n_so_far": running_sum(n_records)})
-    return counted.withColumn("n_before", F.col("n_so_far") - n_records)
+    n_before = F.lit(0).cast("bigint")
+    if n_files > n_ledgers:
+        n_records = F.greatest(F.size("records") - 1, F.lit(0))
+        window = SlicedWindow.fit(chosen, ["ledger_id"], ["file_id"], n_files)
+        split, n_before = window.apply(split, {"n_so_far": running_sum(n_records)}), F.col("n_so_far") - n_records
+    records = (
+        split.withColumns({"n_before": n_before, "headings": split_fields(F.get("records", 0))})
+        .select("ledger_id", "n_before", "headings", F.posexplode("records").alias("at", "record"))
+        .where(F.col("at") > 0)
+        .withColumn("record_no", F.col("n_before") + F.col("at"))
+    )
+    if n_files <= task_rows(owner_files.sparkSession):
+        # Among few files a long one would leave the other cores idle.
+        records = records.hint("rebalance", "ledger_id", "record_no")
+    return computed_once(records, fields=split_fields(F.col("record")))
 
 
 def _findings(problem: Column) -> list[Column]:

@@ -1,7 +1,7 @@
 """The frame that all streaming jobs share: exactly-once tables on plain files.
 
-Each micro-batch commits one snapshot that holds only its changes, so its cost follows the batch
-and not the table. Readers merge the changes, and every so often a batch saves the merged table so
+Each micro-batch commits one snapshot that holds only its changes, so no table is rewritten for a
+few new rows. Readers merge the changes, and every so often a batch saves the merged table so
 that there are never many. A batch that Spark runs again after a stop finds its snapshot committed
 and adds nothing.
 """
@@ -19,9 +19,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidytally.concurrency import together
+from tidytally.session import SHUFFLE_PARTITIONS, temporary_settings
 from tidytally.sources.snapshots import Snapshot, Snapshots
 from tidytally.sources.tables import small_table
 
+# These streams remember every key they have seen, so their state belongs on disk, not on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -63,14 +72,22 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as of the last finished batch."""
 
-    def start(self, **trigger: Any) -> StreamingQuery:
-        """Start the stream under a trigger, such as ``processingTime="1 minute"``."""
+    def start(self, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Start the stream under a trigger, such as ``processingTime="1 minute"``.
+
+        The first start fixes ``state_partitions`` for good; the default is the session's number of
+        shuffle partitions.
+        """
+        settings = {key: self.spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings[SHUFFLE_PARTITIONS] = str(state_partitions)
         writer = self._stream.writeStream.outputMode("update").option("checkpointLocation", self._checkpoint)
-        return writer.foreachBatch(self._commit).trigger(**trigger).start()
+        with temporary_settings(self.spark, settings):
+            return writer.foreachBatch(self._commit).trigger(**trigger).start()
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process all that has arrived, stop, and return the ``result``."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
         return self.result()
 
     @property
