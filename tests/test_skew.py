@@ -1,6 +1,7 @@
 """Heavy groups are spread over tasks, and results are those of the plain operators."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import final_plan, rows_of, table
 from tidytally.operators.skew import windows
 from tidytally.operators.skew.joins import salted_join, splittable_join
+from tidytally.operators.skew.probe import MAX_SLICES
 from tidytally.operators.skew.windows import SlicedWindow
 from tidytally.session import TASK_ROWS, temporary_settings
 
@@ -77,6 +79,19 @@ def test_a_heavy_group_is_numbered_in_many_tasks(skewed, many_small_tasks):
     assert largest_task_share(numbered) < 0.1
 
 
+def test_the_plan_stays_small_with_the_most_cut_points_there_can_be(skewed, many_small_tasks):
+    window = SlicedWindow.fit(skewed, ["key"], ["id"])
+
+    def numbered(most_cuts):
+        return replace(window, most_cuts=most_cuts).apply(skewed, {"number": windows.row_number()})
+
+    def plan_size(most_cuts):
+        return len(numbered(most_cuts)._jdf.queryExecution().optimizedPlan().toString())
+
+    assert plan_size(2**6) < 2 * plan_size(2**3)
+    assert numbered(MAX_SLICES).where("key = 0").agg(F.max("number")).first()[0] == skewed.where("key = 0").count()
+
+
 def test_light_groups_are_not_sliced(spark, many_small_tasks):
     assert not SlicedWindow.fit(spark.range(N_ROWS).withColumn("key", F.col("id") % 5000), ["key"], ["id"]).is_sliced
 

@@ -36,7 +36,8 @@ def split_fields(record: Column) -> Column:
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     """Whether a quoted field is still open at the end of a physical line."""
     text = F.concat(F.lit('"'), line) if starts_inside else line
-    return text.rlike(rf'\A(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}\z')
+    ends_open = text.rlike(rf'\A(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}\z')
+    return F.when(line.contains('"'), ends_open).otherwise(starts_inside)
 
 
 def _unquoted(field: Column) -> Column:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidytally.functions.columns import column, quoted
+from tidytally.functions.columns import column, computed_once, quoted
 from tidytally.operators.skew.probe import GROUP_HASH, SAMPLES_PER_SLICE, group_hash, pinned, sample_for_slices
 from tidytally.session import SHUFFLE_PARTITIONS, task_rows
 
@@ -126,14 +126,18 @@ class SlicedWindow:
         if sample is None:
             return cls(keys, order)
         places = sample.select(group_hash(keys).alias(GROUP_HASH), _position(order).alias("position"))
-        rank = F.row_number().over(Window.partitionBy(GROUP_HASH).orderBy("position"))
-        chosen = places.withColumn("rank", rank).where(F.col("rank") % SAMPLES_PER_SLICE == 0)
-        cuts = pinned(chosen.groupBy(GROUP_HASH).agg(F.sort_array(F.collect_list("position")).alias(_CUTS)))
-        if cuts is None:
+        in_order = Window.partitionBy(GROUP_HASH).orderBy("position")
+        repeats = F.col("position") == F.lag("position", SAMPLES_PER_SLICE).over(in_order)
+        heavy = pinned(
+            places.withColumns({"rank": F.row_number().over(in_order), "repeats": repeats})
+            .where(F.col("rank") % SAMPLES_PER_SLICE == 0)
+            .groupBy(GROUP_HASH)
+            .agg(F.sort_array(F.collect_list("position")).alias(_CUTS), F.bool_or("repeats").alias("repeats"))
+        )
+        if heavy is None:
             return cls(keys, order)
-        n_cuts = F.size(_CUTS)
-        shape = cuts.agg(F.max(n_cuts), F.bool_or(F.size(F.array_distinct(_CUTS)) < n_cuts)).first()
-        return cls(keys, order, cuts, *shape)
+        n_cuts, repeated = zip(*heavy.select(F.size(_CUTS), "repeats").collect(), strict=True)
+        return cls(keys, order, heavy.drop("repeats"), max(n_cuts), any(repeated))
 
     @property
     def is_sliced(self) -> bool:
@@ -177,14 +181,16 @@ class SlicedWindow:
 
     def _with_slice(self, df: DataFrame) -> DataFrame:
         """Count the cut points at or before each row, by binary search. Light groups get null."""
-        df = df.join(F.broadcast(self.cuts), group_hash(self.keys) == F.col(GROUP_HASH), "left")
-        df = df.withColumn(_SLICE, F.when(F.col(_CUTS).isNotNull(), 0))
-        passed = F.col(_SLICE)
+        cuts, position, passed = F.col(_CUTS), F.col("_position"), F.col("_passed")
+        search = df.join(F.broadcast(self.cuts), group_hash(self.keys) == F.col(GROUP_HASH), "left").withColumns(
+            {"_position": _position(self.order), "_passed": F.when(cuts.isNotNull(), 0)}
+        )
         for bit in reversed(range(self.most_cuts.bit_length())):
-            further = passed + (1 << bit)
-            reached = F.get(_CUTS, further - 1) <= _position(self.order)
-            df = df.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
-        return df.drop(GROUP_HASH, _CUTS)
+            further = passed.bitwiseOR(1 << bit)
+            reached = F.get(cuts, passed.bitwiseOR((1 << bit) - 1)) <= position
+            search = search.withColumn("_passed", F.when(reached, further).otherwise(passed))
+        # Each step uses the one before three times, so the search must never be pasted into a filter or join.
+        return computed_once(search, **{_SLICE: passed}).drop(GROUP_HASH, _CUTS, "_position", "_passed")
 
     def _apply_sliced(self, df: DataFrame, values: Mapping[str, WindowValue]) -> DataFrame:
         keys = [quoted(key) for key in self.keys]

@@ -70,7 +70,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[Row
     summaries = raw.groupBy("file", "offset").agg(
         F.count("*").alias("n_lines"),
         F.min(F.when(~text.isin("", "\r"), F.col("place"))).alias("first_filled"),
-        F.bool_or(text.contains('"') & ends_inside_quotes(text, starts_inside=False)).alias("leaves_quote_open"),
+        F.bool_or(ends_inside_quotes(text, starts_inside=False)).alias("leaves_quote_open"),
     )
     splits = sorted(summaries.collect())
     file_nos = {file: number for number, file in enumerate(sorted({split.file for split in splits}))}
@@ -89,24 +89,28 @@ def _joined_lines(lines: DataFrame, n_lines: int) -> DataFrame:
     A line either keeps the inside-quotes state, flips it, or settles it whatever it was. So the
     state after a line is the last settled one, flipped once for each flipping line since.
     """
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    text, from_outside, from_inside = F.col("text"), F.col("from_outside"), F.col("from_inside")
     marked = lines.withColumns(
         {
-            "from_outside": ends_inside_quotes(F.col("text"), starts_inside=False).cast("int"),
-            "from_inside": ends_inside_quotes(F.col("text"), starts_inside=True).cast("int"),
+            "from_outside": ends_inside_quotes(text, starts_inside=False).cast("int"),
+            "from_inside": ends_inside_quotes(text, starts_inside=True).cast("int"),
         }
     )
     settles = F.when(from_outside == from_inside, F.col("flips") + from_outside)
-    ends_record = ((F.col("flips") + F.coalesce("settled", F.lit(0))) % 2 == 0).cast("int")
+    ends_record = (F.col("flips") + F.coalesce("settled", F.lit(0))) % 2 == 0
     grouped = SlicedWindow.fit(lines, ["file_no"], ["line_id"], n_lines).apply(
         marked,
         {"flips": running_sum((from_outside > from_inside).cast("int"))},
         {"settled": last_present(settles)},
-        {"n_ended": running_sum(ends_record)},
+        {"n_ended": running_sum(ends_record.cast("int")), "starts_record": previous_value(ends_record)},
     )
-    parts = stage(grouped.select("file_no", (F.col("n_ended") - ends_record).alias("record_no"), "line_id", "text"))
-    records = parts.groupBy("file_no", "record_no")
-    if not records.count().where(F.col("count") > MAX_RECORD_LINES).isEmpty():
+    record_no = (F.col("n_ended") - ends_record.cast("int")).alias("record_no")
+    is_whole = (ends_record & F.coalesce("starts_record", F.lit(True))).alias("is_whole")
+    parts = stage(grouped.select("file_no", record_no, is_whole, "line_id", text))
+
+    broken = parts.where(~F.col("is_whole")).groupBy("file_no", "record_no")
+    if not broken.count().where(F.col("count") > MAX_RECORD_LINES).isEmpty():
         raise ValueError(f"a quoted field runs over more than {MAX_RECORD_LINES} lines; is a closing quote missing?")
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "text")))
-    return stage(records.agg(F.min("line_id").alias("line_id"), F.array_join(in_order["text"], "\n").alias("text")))
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", text)))
+    mended = stage(broken.agg(F.min("line_id").alias("line_id"), F.array_join(in_order["text"], "\n").alias("text")))
+    return parts.where("is_whole").select("line_id", text).union(mended.select("line_id", text))
