@@ -31,7 +31,7 @@ def plan_of(df):
         (ledger_reports.top_expenses, 1, 1),
         (ledger_reports.top_expenses_overall, 1, 0),
         (ledger_reports.budget_check, 2, 2),
-        (ledger_reports.budget_first_breach, 2, 2),
+        (ledger_reports.budget_first_breach, 2, 1),
         (ledger_reports.daily_spend, 1, 2),
         (ledger_reports.recurring_expenses, 1, 1),
         (ledger_reports.double_entered_expenses, 1, 1),

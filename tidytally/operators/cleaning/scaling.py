@@ -1,14 +1,16 @@
-"""Min-max and standard scaling: one aggregate over all numeric columns, then one projection."""
+"""Min-max and standard scaling: one pass over the numeric columns, then one projection."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tidytally.concurrency import together
 from tidytally.functions.columns import column, quoted
 from tidytally.functions.rounding import round_half_even
 from tidytally.operators.cleaning.roles import NUMERIC, ROW_ORDER, columns_with_role, nan_to_null
@@ -17,6 +19,8 @@ from tidytally.sources.tables import small_table
 SCALE_METHODS = ("minmax", "standard")
 SCALE_PLACES = 6
 
+# Beyond 100 buffer fields, at 8 per column, Spark stops generating code for an aggregation.
+_COLUMNS_PER_SCAN = 12
 _LARGEST_EXACT_DOUBLE = 2**53
 # A mean this many deviations away from zero starts to cost digits that scaling needs.
 _FAR_FROM_ZERO = 1e5
@@ -52,15 +56,14 @@ class Spread:
 def measure_spreads(df: DataFrame, order: Sequence[str] = ROW_ORDER) -> dict[str, Spread]:
     """Extremes, mean and sample (n - 1) deviation of every numeric column, ignoring gaps."""
     names = columns_with_role(df, NUMERIC, order)
-    if not names:
-        return {}
     numbers = nan_to_null(df)
 
     def statistics(name: str) -> str:
         value = quoted(name) if isinstance(df.schema[name].dataType, IntegralType) else f"double({quoted(name)})"
         return f"struct(count({value}), min({value}), max({value}), avg({value}), stddev_samp({value}))"
 
-    found = numbers.selectExpr(*map(statistics, names)).first()
+    scans = [numbers.selectExpr(*map(statistics, batch)).first for batch in batched(names, _COLUMNS_PER_SCAN)]
+    found = chain.from_iterable(together(df.sparkSession, *scans))
     spreads = {name: _spread(*values) for name, values in zip(names, found, strict=True)}
 
     if shaky := [name for name, spread in spreads.items() if _is_far_from_zero(spread)]:

@@ -16,8 +16,7 @@ from tidytally.functions.dates import format_month, in_month, month_end, month_n
 from tidytally.functions.money import all_copies, money_sum, or_zero
 from tidytally.operators.ledger.budgets import limit_versions
 from tidytally.operators.ledger.totals import monthly_totals
-from tidytally.operators.skew.joins import salted_join
-from tidytally.operators.skew.windows import SlicedWindow, last_present, running_sum
+from tidytally.operators.skew.windows import SlicedWindow, last_present, previous_value, row_number, running_sum
 from tidytally.schemas import BUDGET_COLUMNS, BUDGET_KEY, MONEY, MONEY_TOTAL, MONTH_KEY
 from tidytally.sources.scratch import stage_counted
 
@@ -99,28 +98,40 @@ def budget_rollover(expenses: DataFrame, budgets: DataFrame, today: date) -> Dat
 
 
 def first_breaches(expenses: DataFrame, budgets: DataFrame) -> DataFrame:
-    """The expense, by date and then id, that first took each budget over its limit in each month."""
-    rows = expenses.count()
+    """The expense, by date and then id, that first took each budget over its limit in each month.
+
+    A budget enters the window over its expenses as an undated first row, so there is no join.
+    """
     order = ["expense_date", "expense_id"]
     used = [*BUDGET_KEY, *order, "amount"]
     usable = expenses.where(all_present(*used)).select(*used, month_of().alias("month"))
-    window = SlicedWindow.fit(usable, MONTH_KEY, order, rows)
-    budgeted = salted_join(window.fold_copies(usable), _limits(budgets), BUDGET_KEY, like=usable, rows=rows)
+    window = SlicedWindow.fit(usable, BUDGET_KEY, order, expenses.count())
+    opens_month = ~F.col("month").eqNullSafe(F.col("month_before"))
+    running = window.apply(
+        window.fold_copies(usable).unionByName(_limits(budgets), allowMissingColumns=True),
+        {
+            "limit": last_present(F.col("monthly_limit")),
+            "turn": row_number(),
+            "ever_spent": running_sum(all_copies()),
+            "month_before": previous_value("month"),
+        },
+        {"earlier_months": last_present(F.when(opens_month, F.col("ever_spent") - all_copies()))},
+    )
 
-    amount, limit, before = F.col("amount"), F.col("monthly_limit"), F.col("before")
+    amount, limit = F.col("amount"), F.col("limit")
+    after = F.col("ever_spent") - F.col("earlier_months")
+    before = after - all_copies()
     # Copies count one after another, so the limit may be passed partway through them.
-    first_excess = F.when(before + amount > limit, before + amount).when(
-        F.col("after") > limit, limit - (limit - before) % amount + amount
-    )
-    turn = F.struct(*order, F.when(amount > 0, before).otherwise(-before))
+    partway = limit - F.try_mod(limit - before, amount) + amount
+    first_excess = F.when(before + amount > limit, before + amount).when(after > limit, partway)
+    reported = ["monthly_limit", "expense_id", "expense_date", "spent_so_far"]
     return (
-        window.apply(budgeted, {"after": running_sum(all_copies())})
-        .withColumn("before", F.col("after") - all_copies())
-        .withColumn("spent_so_far", first_excess.cast(MONEY_TOTAL))
+        running.where(all_present("limit", "month"))
+        .withColumns({"monthly_limit": limit, "spent_so_far": first_excess.cast(MONEY_TOTAL)})
         .where(F.isnotnull("spent_so_far"))
-        .groupBy(MONTH_KEY)
-        .agg(F.min_by(F.struct(limit, "expense_id", "expense_date", "spent_so_far"), turn).alias("breach"))
-        .select(*BUDGET_KEY, format_month().alias("month"), "breach.*")
+        .groupBy(*BUDGET_KEY, "month")
+        .agg(*[F.min_by(name, "turn").alias(name) for name in reported])
+        .withColumn("month", format_month())
     )
 
 

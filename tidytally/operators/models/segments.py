@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidytally.functions.money import money_sum
 from tidytally.schemas import CATEGORIES
-from tidytally.sources.scratch import stage
+from tidytally.sources.scratch import stage_counted
 from tidytally.sources.tables import small_table
 
 _SEED_SAMPLE = 10_000
@@ -45,11 +45,10 @@ def spending_segments(expenses: DataFrame, n_segments: int = 5, tolerance: float
     Refining ends when no ledger is nearer to another segment's mean by more than ``tolerance``.
     Segments are numbered by their lowest ledger id, and are fewer only for lack of distinct profiles.
     """
-    profiles = stage(spending_profiles(expenses))
-    sample = profiles.orderBy(F.xxhash64("ledger_id"), "ledger_id").take(_SEED_SAMPLE)
-    if not sample:
+    profiles, n_ledgers = stage_counted(spending_profiles(expenses))
+    if not n_ledgers:
         return small_table(expenses.sparkSession, [], "ledger_id bigint, segment int, squared_distance double")
-    centres = _seed_centres(np.array([row.profile for row in sample]), n_segments)
+    centres = _seed_centres(_seed_sample(profiles, n_ledgers), n_segments)
 
     # Once ``assigning`` is set, ``centres`` are the means of the segments that it marks out.
     assigning = None
@@ -64,6 +63,13 @@ def spending_segments(expenses: DataFrame, n_segments: int = 5, tolerance: float
     raise RuntimeError(f"segments did not settle in {_MAX_ITERATIONS} iterations")
 
 
+def _seed_sample(profiles: DataFrame, n_ledgers: int) -> np.ndarray:
+    """The ``_SEED_SAMPLE`` profiles with the lowest hashes. Tasks send only those that stand a chance."""
+    draw = F.xxhash64("ledger_id") / 2.0**64 + 0.5
+    candidates = profiles.where(draw <= (2 * _SEED_SAMPLE + 100) / n_ledgers)
+    return np.array([row.profile for row in candidates.orderBy(draw, "ledger_id").take(_SEED_SAMPLE)])
+
+
 def _seed_centres(sample: np.ndarray, n_segments: int) -> np.ndarray:
     """A start from k-means++ and k-means on a small sample, which saves passes over all ledgers."""
 

@@ -80,7 +80,7 @@ def last_present(value: Column) -> WindowValue:
 
 
 def previous_value(value: Column | str) -> WindowValue:
-    """The value of the row before; only a group's last row may hold null."""
+    """The value of the row before. Only a group's first and last rows may hold null."""
     return WindowValue(
         within=lambda rows: F.lag(value).over(rows),
         summary=lambda position: F.max_by(value, position),
@@ -90,7 +90,7 @@ def previous_value(value: Column | str) -> WindowValue:
 
 
 def next_value(value: Column | str) -> WindowValue:
-    """The value of the row after; only a group's first row may hold null."""
+    """The value of the row after. Only a group's first and last rows may hold null."""
     return WindowValue(
         within=lambda rows: F.lead(value).over(rows),
         summary=lambda position: F.min_by(value, position),

@@ -7,12 +7,14 @@ splits freely, and lines are joined into records afterwards, only if any record
 from __future__ import annotations
 
 import posixpath
+import sys
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidytally.functions.csv_text import ends_inside_quotes, split_fields, without_byte_order_mark
-from tidytally.operators.skew.windows import SlicedWindow, last_present, running_sum
+from tidytally.operators.skew.windows import SlicedWindow, last_present, previous_value, running_sum
+from tidytally.session import broadcast_bytes
 from tidytally.sources import files
 from tidytally.sources.raw_csv import RawCsv
 from tidytally.sources.scratch import stage
@@ -42,7 +44,7 @@ def open_csv(spark: SparkSession, path: str) -> RawCsv:
     for rank, split in enumerate(splits):
         if split.first_filled is not None:
             first_lines.setdefault(split.file, rank * _ROWS_PER_TASK + split.first_filled)
-    header_ids = F.broadcast(small_table(spark, zip(first_lines.values()), "record_id bigint"))
+    header_ids = _lookup_table(spark, list(zip(first_lines.values())), "record_id bigint")
     header = split_fields(without_byte_order_mark(F.col("record_text")))
     headers = {tuple(row[0]) for row in records.join(header_ids, "record_id").select(header).collect()}
     if len(headers) != 1:
@@ -74,13 +76,20 @@ def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[Row
     )
     splits = sorted(summaries.collect())
     file_nos = {file: number for number, file in enumerate(sorted({split.file for split in splits}))}
-    ranks = small_table(
+    ranks = _lookup_table(
         spark,
         [(split.file, split.offset, file_nos[split.file], rank) for rank, split in enumerate(splits)],
         "file string, offset bigint, file_no int, rank bigint",
     )
     line_id = (F.col("rank") * _ROWS_PER_TASK + F.col("place")).alias("line_id")
-    return raw.join(F.broadcast(ranks), ["file", "offset"]).select("file_no", line_id, text), splits
+    return raw.join(ranks, ["file", "offset"]).select("file_no", line_id, text), splits
+
+
+def _lookup_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows about files or splits, marked for broadcast if they fit the allowance."""
+    table = small_table(spark, rows, schema)
+    size = sum(sys.getsizeof(value) for row in rows for value in row)
+    return F.broadcast(table) if size <= broadcast_bytes(spark) else table
 
 
 def _joined_lines(lines: DataFrame, n_lines: int) -> DataFrame:
