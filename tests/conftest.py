@@ -38,7 +38,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    """Sample tables with enough rows to judge estimates and models by."""
+    """Sample tables with enough rows to test estimates and models on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -48,6 +48,10 @@ def test_the_demo_removes_the_copies_it_made(run, tmp_path):
     assert (len(data_lines(tmp_path / "sample_raw.csv")), len(data_lines(export))) == (130, 120)
 
 
+def test_a_ready_made_query_is_saved(spark, run, sample_dir, tmp_path):
+    assert spark.read.parquet(str(run("query", "top_expenses_overall", sample_dir, tmp_path / "top"))).count() == 5
+
+
 def test_a_missing_file_ends_with_a_message(run, tmp_path, capsys):
     with pytest.raises(SystemExit) as stopped:
         run("clean", tmp_path / "absent.csv", tmp_path)

@@ -82,7 +82,7 @@ def test_suggestions_do_not_learn_from_held_out_labels(spark, data_dir):
     assert {row[-1] for row in first} <= set(CATEGORIES)
 
 
-def test_unseen_descriptions_are_judged_by_their_words_and_no_training_gives_other(spark):
+def test_unseen_descriptions_are_classified_by_their_words_and_no_training_gives_other(spark):
     old, price = date(2025, 1, 1), Decimal(5)
     rows = [
         (1, 1, old, "Transport", "Tram ticket", price),
@@ -151,6 +151,11 @@ def test_collinear_and_constant_inputs_are_fitted_exactly(spark):
     assert model.coefficients(spark).count() == 5
 
 
+def test_infinite_inputs_are_refused(spark):
+    with pytest.raises(ValueError, match="infinite"):
+        LinearModel.fit(table(spark, "row_no bigint, x double, y double", [(0, np.inf, 1.0), (1, 1.0, 2.0)]), "y")
+
+
 @pytest.mark.parametrize(
     "query", [models.spending_segments, models.category_from_description, models.spend_forecast, models.salary_model]
 )

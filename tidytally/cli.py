@@ -14,6 +14,7 @@ from tidytally.operators.cleaning.scaling import SCALE_METHODS
 from tidytally.operators.ledger import budget_reports, reports
 from tidytally.plans import cleaning_jobs, ledger_jobs
 from tidytally.plans.cleaning import DEFAULT_OPTIONS, ENCODE_METHODS, MISSING_STRATEGIES, CleaningOptions
+from tidytally.queries.catalog import QUERIES
 from tidytally.session import build_session
 from tidytally.sources import files
 from tidytally.sources.csv_files import export_in_order
@@ -66,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(run=run)
         for argument, meaning in arguments.items():
-            added.add_argument(argument, help=meaning)
+            added.add_argument(argument, type=_path, help=meaning)
         return added
 
     clean = command("clean", "clean a CSV file", _clean, csv="a headed CSV file or folder", output="output folder")
@@ -96,9 +97,20 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--kind", choices=_REPORTS, required=True)
     report.add_argument("--today", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD")
     report.add_argument("--ledger", type=int, help="only this ledger")
+
+    query = command("query", "run a ready-made query and save its result as Parquet", _query)
+    query.epilog = "queries:\n" + "\n".join(f"  {name:<30}{run.__doc__}" for name, run in QUERIES.items())
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.add_argument("name", choices=QUERIES, metavar="name", help="see below")
+    query.add_argument("data", type=_path, help="a folder of Parquet tables")
+    query.add_argument("output", type=_path, help="a new folder")
     return parser
 
 
+def _path(text: str) -> str:
+    return text.rstrip("/") or text
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -150,6 +162,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> str:
     return args.output
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> str:
+    QUERIES[args.name](spark, _existing(spark, args.data)).write.parquet(args.output)
+    return args.output
+
+
 def _store(spark: SparkSession, args: argparse.Namespace) -> LedgerStore:
     return LedgerStore(spark, args.store, args.origin)
 

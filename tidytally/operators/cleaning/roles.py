@@ -23,7 +23,7 @@ def column_roles(df: DataFrame, order: Sequence[str] = ROW_ORDER) -> dict[str, s
 
 
 def columns_with_role(df: DataFrame, role: str, order: Sequence[str] = ROW_ORDER) -> list[str]:
-    """The names of the data columns that have a role, judged by their current types."""
+    """The names of the data columns that have a role, going by their current types."""
     return [name for name, found in column_roles(df, order).items() if found == role]
 
 

@@ -42,13 +42,15 @@ def request_log(entries: DataFrame, removals: DataFrame, categories: Sequence[st
     return adds.unionByName(deletes, allowMissingColumns=True)
 
 
-def replay(expenses: DataFrame, log: DataFrame) -> DataFrame:
+def replay(expenses: DataFrame, log: DataFrame, rows: int | None = None) -> DataFrame:
     """The outcome of each request in a ``request_log`` that holds no resent copies.
 
     ``outcome`` is ``added``, ``deleted``, ``not_found`` or the reason for rejection. Added entries
-    have the id they were given and their parsed values.
+    have the id they were given and their parsed values. The log is read several times, so it is
+    staged, unless the caller has done that and gives its number of ``rows``.
     """
-    log, rows = stage_counted(log)
+    if rows is None:
+        log, rows = stage_counted(log)
     refused = log.where(F.isnotnull("reject_reason")).withColumnRenamed("reject_reason", "outcome")
     valid = log.where(F.isnull("reject_reason")).drop("reject_reason")
     window = SlicedWindow.fit(valid, ["ledger_id"], REQUEST_ORDER, rows)

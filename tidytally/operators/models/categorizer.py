@@ -25,7 +25,7 @@ def suggest_categories(
 ) -> DataFrame:
     """A ``predicted_category`` for every expense, learned from the labelled ones before a date.
 
-    A description seen in training gets its commonest category there. Any other is judged by naive
+    A description seen in training gets its commonest category there. Any other is classified by naive
     Bayes on its words and its price band. With nothing to learn from, the answer is ``fallback``.
     """
     in_training = F.col("category").isin(*categories) & (F.col("expense_date") < learn_before)

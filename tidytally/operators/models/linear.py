@@ -36,6 +36,8 @@ class LinearModel:
     def fit(cls, df: DataFrame, target: str, order: Sequence[str] = ROW_ORDER) -> LinearModel:
         """Regress ``target`` on all other numeric and text columns, which must have no gaps."""
         spreads = measure_spreads(df, order)
+        if infinite := [name for name, spread in spreads.items() if not np.isfinite(spread.deviation or 0)]:
+            raise ValueError(f"least squares is undefined for the infinite values in {infinite}")
         if not spreads[target].deviation:
             return cls(spreads[target].mean or 0.0, {}, {})
         inputs = [name for name, spread in spreads.items() if name != target and spread.deviation]

@@ -20,9 +20,10 @@ class RunLog:
         self.stages: dict[str, dict[str, Any]] = {}
 
     def record(self, stage: str, **figures: Any) -> None:
-        """Add figures to a stage."""
+        """Add figures to a stage. Stages are saved in the order in which they were first named."""
         self.stages.setdefault(stage, {}).update(figures)
-        _logger.info("%s: %s", stage, figures)
+        if figures:
+            _logger.info("%s: %s", stage, figures)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write a new file with one JSON line per stage."""

@@ -44,11 +44,13 @@ def open_csv(spark: SparkSession, path: str) -> RawCsv:
     for rank, split in enumerate(splits):
         if split.first_filled is not None:
             first_lines.setdefault(split.file, rank * _ROWS_PER_TASK + split.first_filled)
+    if not first_lines:
+        raise ValueError(f"{path} is empty: it has no headers")
     header_ids = _lookup_table(spark, list(zip(first_lines.values())), "record_id bigint")
     header = split_fields(without_byte_order_mark(F.col("record_text")))
     headers = {tuple(row[0]) for row in records.join(header_ids, "record_id").select(header).collect()}
-    if len(headers) != 1:
-        raise ValueError(f"{path} has {len(headers)} different headers; expected one")
+    if len(headers) > 1:
+        raise ValueError(f"the files in {path} have different headers: {sorted(headers)[:2]}")
     data = records.join(header_ids, "record_id", "left_anti")
     return RawCsv(posixpath.basename(path.rstrip("/")), headers.pop(), data)
 

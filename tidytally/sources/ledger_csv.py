@@ -1,11 +1,13 @@
 """The CSV files that owners keep of their own ledgers and budgets, and CSV copies of the store.
 
-Owners' files are many and small, so they are handled as a table with one row per file:
+Owners' files are many and mostly small, so they are handled as a table with one row per file:
 ``file_id, ledger_id, file_name, csv_text``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from tidytally.operators.skew.windows import SlicedWindow, running_sum
 from tidytally.schemas import BUDGET_KEY, EXPENSE_VALUES, SCHEMAS
 from tidytally.session import task_rows
 from tidytally.sources import files
+from tidytally.sources.csv_lines import open_csv
+from tidytally.sources.raw_csv import RawCsv
 from tidytally.sources.tables import small_table
 
 # The names of an owner's two files, and the header of an exported ledger table.
@@ -25,21 +29,27 @@ EXPORT_HEADER = ["ledger_id", "id", "date", "category", "description", "amount"]
 
 _LIMIT_HEADING = r"(?i)\Amonthly[ _]limit\z"
 
+# A larger file is read in parallel and handed on as several files of this many lines.
+LARGEST_WHOLE_FILE = 128 << 20
+_LINES_PER_PART = 10_000
+
 
 def read_owner_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/<ledger_id>/*.csv``. Missing files, or a missing folder, give no rows."""
     if not files.exists(spark, folder):
         return small_table(spark, [], SCHEMAS["ledger_files"])
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    path = F.col("_metadata.file_path")
-    ledger_id = parse_integer(F.split_part(path, F.lit("/"), F.lit(-2)))
+    path, name, size = (F.col(f"_metadata.file_{part}") for part in ("path", "name", "size"))
     misplaced = F.raise_error(F.concat(path, F.lit(" is not in a folder named after its ledger id")))
-    return texts.where(F.col("_metadata.file_name").isin(EXPENSE_FILE, BUDGET_FILE)).select(
-        F.xxhash64(path).alias("file_id"),
-        F.coalesce(ledger_id, misplaced).alias("ledger_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("csv_text"),
-    )
+    ledger_id = F.coalesce(parse_integer(F.split_part(path, F.lit("/"), F.lit(-2))), misplaced)
+
+    def found(file_format: str) -> DataFrame:
+        listed = spark.read.load(folder, file_format, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+        return listed.where(name.isin(EXPENSE_FILE, BUDGET_FILE))
+
+    small = found("text").where(size <= LARGEST_WHOLE_FILE).select(F.xxhash64(path), ledger_id, name, "value")
+    large = found("binaryFile").where(size > LARGEST_WHOLE_FILE).select("path", ledger_id).collect()
+    parts = [_in_parts(open_csv(spark, large_path), owner) for large_path, owner in large]
+    return reduce(DataFrame.union, parts, small).toDF("file_id", "ledger_id", "file_name", "csv_text")
 
 
 def files_named(owner_files: DataFrame, file_name: str) -> DataFrame:
@@ -98,6 +108,14 @@ def budgets_from_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _in_parts(raw: RawCsv, ledger_id: int) -> DataFrame:
+    """One large file as many small ones with the same header, whose ids follow its order."""
+    header = ",".join('"' + heading.replace('"', '""') + '"' for heading in raw.header)
+    in_order = F.sort_array(F.collect_list(F.struct("record_id", "record_text")))
+    parts = raw.records.groupBy(F.expr(f"record_id div {_LINES_PER_PART}"))
+    return parts.agg(F.lit(ledger_id), F.lit(raw.name), F.concat_ws("\n", F.lit(header), in_order["record_text"]))
+
+
 def _records(owner_files: DataFrame, file_name: str) -> DataFrame:
     """Each data ``record`` with its ``fields`` and ``headings``, numbered on through a ledger's files.
 

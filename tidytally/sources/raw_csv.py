@@ -72,7 +72,7 @@ class RawCsv:
         return _made_unique([name or f"Unnamed: {number}" for number, name in enumerate(self.header)], str)
 
     def infer_columns(self) -> list[CsvColumn]:
-        """Judge each column by all its cells. Dates stay text, and so do booleans with gaps."""
+        """Type each column by all its cells. Dates stay text, and so do booleans with gaps."""
         cell = F.col("cell")
         kind = (
             F.when(F.isnotnull(parse_integer(F.trim(cell))), _INTEGER)

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidytally.concurrency import together
 from tidytally.operators.ledger.budgets import current_limits, limit_versions
 from tidytally.operators.ledger.edits import largest_ids, number_entries
 from tidytally.operators.ledger.replay import after_replay, replay, request_log
@@ -24,6 +25,7 @@ from tidytally.operators.ledger.requests import (
     validate_entries,
     without_resends,
 )
+from tidytally.operators.skew.joins import splittable_join
 from tidytally.schemas import SCHEMAS
 from tidytally.sources.scratch import stage_observed
 from tidytally.streaming.feeds import Feed
@@ -123,10 +125,12 @@ class LedgerChanges(StreamJob):
         notes.update({feed: mark for feed, mark in marks.asDict().items() if mark is not None})
 
         requests = arrived.unionByName(self.table("waiting"))
-        first_unread = self._first_unread(notes)
+        first_unread, rows = together(self.spark, lambda: self._first_unread(notes), requests.count)
         is_due = F.lit(True) if first_unread is None else seq < first_unread
+        due = requests.where(is_due)
+        touched = splittable_join(self.result(), due.select("ledger_id").distinct(), ["ledger_id"], "left_semi")
         return {
-            "outcomes": replay(self.result().drop("seq"), requests.where(is_due)),
+            "outcomes": replay(touched, due, rows),
             "waiting": requests.where(~is_due),
             "resent": batch.where(~is_first_delivery).select("seq", "ledger_id"),
         }
