@@ -71,12 +71,6 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> Non
         assert_rows(actual, expected.fetchall())
 
 
-def final_plan(df: DataFrame) -> str:
-    """Run a query and return its physical plan as adaptive execution left it."""
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def _same(found: Any, wanted: Any) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=LAST_PLACE)

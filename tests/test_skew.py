@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import final_plan, rows_of, table
+from tests.helpers import rows_of, table
 from tidytally.operators.skew import windows
-from tidytally.operators.skew.joins import salted_join, splittable_join
+from tidytally.operators.skew.joins import lookup_join, salted_join
 from tidytally.operators.skew.probe import MAX_SLICES
 from tidytally.operators.skew.windows import SlicedWindow
 from tidytally.session import TASK_ROWS, temporary_settings
@@ -117,10 +117,10 @@ def test_a_salted_join_spreads_the_heavy_key(spark, skewed, many_small_tasks, ho
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_adaptive_execution_splits_a_splittable_join(spark, skewed, many_small_tasks, how):
-    thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with temporary_settings(spark, thresholds):
-        assert "skew=true" in final_plan(splittable_join(skewed, skewed.groupBy("key").count(), ["key"], how))
+def test_a_lookup_too_large_to_broadcast_leaves_identical_rows_in_place(spark, skewed, many_small_tasks, how):
+    copies = skewed.select("key")
+    first_key = 1 if how == "left_anti" else 0
+    lookup = spark.range(first_key, 900).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
+    joined = lookup_join(copies, lookup, ["key"], how, right_rows=10**9)
+    assert largest_task_share(joined) < 0.1
+    assert rows_of(joined) == rows_of(copies.join(lookup, "key", how))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tidytally.functions.columns import all_present
 from tidytally.functions.parsing import stripped
 from tidytally.functions.rounding import round_half_even
-from tidytally.operators.skew.joins import salted_join, splittable_join
+from tidytally.operators.ledger.edits import in_ledgers_of
+from tidytally.operators.skew.joins import salted_join
 from tidytally.operators.skew.windows import SlicedWindow, whole_group
 from tidytally.schemas import BUDGET_KEY, CATEGORIES, EXPENSE_COLUMNS, EXPENSE_KEY, EXPENSE_VALUES
 
@@ -74,7 +75,7 @@ def reconcile(expenses: DataFrame, records: DataFrame, ledgers: DataFrame) -> Da
     values = F.struct(*EXPENSE_VALUES)
     in_file = records.where(F.isnotnull("expense_id")).select(*EXPENSE_KEY, "record_no", values.alias("in_file"))
     stored = (
-        splittable_join(expenses, ledgers.select("ledger_id").distinct(), ["ledger_id"], "left_semi")
+        in_ledgers_of(expenses, ledgers, ledgers.count())
         .replace("", None, ["category", "description"])
         .select(*EXPENSE_KEY, values.alias("stored"))
     )

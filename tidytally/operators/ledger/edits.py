@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytally.operators.ledger.requests import INVALID_INPUT, without_resends
-from tidytally.operators.skew.joins import splittable_join
+from tidytally.operators.skew.joins import lookup_join
 from tidytally.operators.skew.windows import SlicedWindow, running_sum
 from tidytally.schemas import EXPENSE_COLUMNS, EXPENSE_KEY
 
@@ -20,6 +20,11 @@ def largest_ids(expenses: DataFrame) -> DataFrame:
     return expenses.groupBy("ledger_id").agg(F.max("expense_id").alias("expense_id"))
 
 
+def in_ledgers_of(expenses: DataFrame, others: DataFrame, rows: int) -> DataFrame:
+    """The expenses of the ledgers that another table, of at most ``rows`` rows, mentions."""
+    return lookup_join(expenses, others.select("ledger_id").distinct(), ["ledger_id"], "left_semi", rows)
+
+
 def number_entries(entries: DataFrame, expenses: DataFrame, rows: int | None = None) -> DataFrame:
     """Give accepted entries consecutive ids in ``seq`` order, after their ledger's largest one.
 
@@ -40,12 +45,12 @@ def append_entries(expenses: DataFrame, entries: DataFrame, rows: int | None = N
 
 def delete_expenses(expenses: DataFrame, removals: DataFrame) -> DataFrame:
     """The rows whose id no removal names. Other ids keep their values."""
-    return splittable_join(expenses, named_ids(removals), EXPENSE_KEY, "left_anti")
+    return lookup_join(expenses, named_ids(removals), EXPENSE_KEY, "left_anti", removals.count())
 
 
 def deleted_expenses(expenses: DataFrame, removals: DataFrame) -> DataFrame:
     """The rows that ``delete_expenses`` takes away."""
-    return splittable_join(expenses, named_ids(removals), EXPENSE_KEY, "left_semi")
+    return lookup_join(expenses, named_ids(removals), EXPENSE_KEY, "left_semi", removals.count())
 
 
 def named_ids(removals: DataFrame) -> DataFrame:
@@ -56,10 +61,10 @@ def named_ids(removals: DataFrame) -> DataFrame:
 def removal_outcomes(expenses: DataFrame, removals: DataFrame) -> DataFrame:
     """Each request's outcome and the rows it removes. Only the first request for an id finds it."""
     first_requests = removals.groupBy(EXPENSE_KEY).agg(F.min("seq").alias("seq"))
-    hits = splittable_join(expenses.select(EXPENSE_KEY), first_requests, EXPENSE_KEY).groupBy("seq").count()
+    hits = lookup_join(expenses.select(EXPENSE_KEY), first_requests, EXPENSE_KEY, "inner", removals.count())
     outcome = F.when(F.isnull("expense_id"), INVALID_INPUT).when(F.isnull("count"), NOT_FOUND).otherwise(DELETED)
     return (
         without_resends(removals.select("seq", *EXPENSE_KEY))
-        .join(hits, "seq", "left")
+        .join(hits.groupBy("seq").count(), "seq", "left")
         .select("seq", *EXPENSE_KEY, outcome.alias("outcome"), F.coalesce("count", F.lit(0)).alias("rows_removed"))
     )

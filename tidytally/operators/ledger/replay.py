@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.operators.ledger.edits import ADDED, DELETED, NOT_FOUND, named_ids
+from tidytally.operators.ledger.edits import ADDED, DELETED, NOT_FOUND, in_ledgers_of, named_ids
 from tidytally.operators.ledger.id_reuse import RESOLVED_SCHEMA, resolve_removals
 from tidytally.operators.ledger.requests import INVALID_INPUT, validate_entries
-from tidytally.operators.skew.joins import splittable_join
+from tidytally.operators.skew.joins import lookup_join
 from tidytally.operators.skew.windows import SlicedWindow, running_sum
 from tidytally.schemas import CATEGORIES, EXPENSE_KEY, EXPENSE_VALUES
 from tidytally.session import task_rows
@@ -59,9 +59,9 @@ def replay(expenses: DataFrame, log: DataFrame, rows: int | None = None) -> Data
     applied: list[DataFrame] = []
     for wave in _waves(valid, window, rows):
         if applied:
-            still_busy = wave.select("ledger_id").distinct()
-            ids = stage(splittable_join(after_replay(ids, applied[-1]), still_busy, ["ledger_id"]).drop("seq"))
-        applied.append(stage(_apply_wave(ids, wave, window)))
+            ids = stage(in_ledgers_of(after_replay(ids, applied[-1]), wave, rows).drop("seq"))
+        exposed = _exposed_ids(ids, wave.where("is_removal"), rows)
+        applied.append(stage(_apply_wave(exposed, wave, window)))
     outcomes = reduce(DataFrame.unionByName, applied, refused)
     return outcomes.select(*REQUEST_ORDER, "outcome", *EXPENSE_KEY, *EXPENSE_VALUES)
 
@@ -69,18 +69,14 @@ def replay(expenses: DataFrame, log: DataFrame, rows: int | None = None) -> Data
 def after_replay(expenses: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The rows left after a replay: stored ones with a null ``seq``, added ones with their own."""
     added = outcomes.where(F.col("outcome") == ADDED).select(*expenses.columns, "seq")
-    deletions = (
-        outcomes.where(F.col("outcome") == DELETED)
-        .groupBy(F.col("ledger_id").alias("from_ledger"), F.col("expense_id").alias("deleted_id"))
-        .agg(F.max("seq").alias("last_deleted_at"))
-    )
-    deleted_since = (
-        (F.col("ledger_id") == F.col("from_ledger"))
-        & (F.col("expense_id") == F.col("deleted_id"))
-        & (F.isnull("seq") | (F.col("seq") <= F.col("last_deleted_at")))
-    )
+    deleted = outcomes.where(F.col("outcome") == DELETED)
+    deletions = deleted.groupBy(EXPENSE_KEY).agg(F.max("seq").alias("last_deleted_at"))
     rows = expenses.unionByName(added, allowMissingColumns=True)
-    return splittable_join(rows, deletions, deleted_since, "left_anti")
+    return (
+        lookup_join(rows, deletions, EXPENSE_KEY, "left", deleted.count())
+        .where(F.isnull("last_deleted_at") | (F.col("seq") > F.col("last_deleted_at")))
+        .drop("last_deleted_at")
+    )
 
 
 def _waves(valid: DataFrame, window: SlicedWindow, rows: int) -> list[DataFrame]:
@@ -96,13 +92,14 @@ def _waves(valid: DataFrame, window: SlicedWindow, rows: int) -> list[DataFrame]
     return [waves.where(F.col("wave") == number).drop("wave") for number in range(last + 1)]
 
 
-def _apply_wave(ids: DataFrame, requests: DataFrame, window: SlicedWindow) -> DataFrame:
+def _apply_wave(exposed_ids: DataFrame, requests: DataFrame, window: SlicedWindow) -> DataFrame:
+    """Resolve the removals in order, then turn entries and freed ids into a running largest id."""
     is_entry = ~F.col("is_removal")
     places = requests.select(*EXPENSE_KEY, *REQUEST_ORDER)
     removals = window.apply(places, {"n_entries": running_sum(is_entry.cast("bigint"))}).where("is_removal")
     resolved = (
         removals.drop("is_removal")
-        .unionByName(_exposed_ids(ids, requests.where("is_removal")), allowMissingColumns=True)
+        .unionByName(exposed_ids, allowMissingColumns=True)
         .repartition("ledger_id")
         .sortWithinPartitions("ledger_id", "seq", "expense_id")
         .mapInArrow(resolve_removals, RESOLVED_SCHEMA)
@@ -124,8 +121,8 @@ def _apply_wave(ids: DataFrame, requests: DataFrame, window: SlicedWindow) -> Da
     )
 
 
-def _exposed_ids(ids: DataFrame, removals: DataFrame) -> DataFrame:
+def _exposed_ids(ids: DataFrame, removals: DataFrame, rows: int) -> DataFrame:
     """The stored ids that can matter: those a removal names, and each ledger's largest other one."""
     named = named_ids(removals).withColumn("named_id", F.col("expense_id"))
-    marked = splittable_join(ids, named, EXPENSE_KEY, "left")
+    marked = lookup_join(ids, named, EXPENSE_KEY, "left", rows)
     return marked.groupBy("ledger_id", "named_id").agg(F.max("expense_id").alias("expense_id")).drop("named_id")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tidytally.functions.columns import quoted
 from tidytally.operators.skew.probe import GROUP_HASH, SAMPLES_PER_SLICE, group_hash, pinned, sample_for_slices
+from tidytally.session import broadcast_bytes
 
 _SALTS = "_salts"
 _SALT = "_salt"
 
-# What a broadcast hash table needs per entry, beyond the key's own bytes.
+# What a broadcast hash table needs for an entry of a few numbers.
 _ENTRY_OVERHEAD = 64
 
 
@@ -31,7 +32,7 @@ def salted_join(
     like: DataFrame | None = None,
     rows: int | None = None,
 ) -> DataFrame:
-    """An inner or left join that spreads each heavy key of ``left`` over as many tasks as it needs.
+    """An inner or left join that spreads the distinct rows of each heavy key over several tasks.
 
     Only the right-hand rows of heavy keys are repeated. The salt is a hash of the row, so a task
     that is run again sends every row to the same place. ``like`` is a cheaper table with the same
@@ -51,14 +52,25 @@ def salted_join(
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def splittable_join(left: DataFrame, right: DataFrame, on: list[str] | Column, how: str = "inner") -> DataFrame:
-    """A join whose oversized left partitions adaptive execution can split.
+def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, right_rows: int) -> DataFrame:
+    """An inner, left, semi or anti join with a narrow table of at most ``right_rows`` rows.
 
-    This suits keys made heavy by identical rows, which no hash of the row can spread. Spark splits
-    a join only when both sides come straight from its own shuffle, so an aggregated right side has
-    to give up the partitioning that it brings along.
+    The right side is broadcast if that many rows fit the allowance. If not, only its rows for the
+    heavy keys of ``left`` are, so the heavy rows are never shuffled. This also copes with keys made
+    heavy by identical rows, which no salt can tell apart, and which compress too well for adaptive
+    execution to notice them.
     """
-    return left.join(right.hint("rebalance"), on, how)
+    if right_rows * _ENTRY_OVERHEAD <= broadcast_bytes(left.sparkSession):
+        return left.join(F.broadcast(right), list(keys), how)
+    heavy = _salts_per_heavy_key(left, keys, None)
+    if heavy is None:
+        return left.join(right, list(keys), how)
+
+    def sifted(side: DataFrame, kind: str) -> DataFrame:
+        return side.join(F.broadcast(heavy), group_hash(keys) == F.col(GROUP_HASH), kind)
+
+    in_place = sifted(left, "left_semi").join(F.broadcast(sifted(right, "left_semi")), list(keys), how)
+    return in_place.unionByName(sifted(left, "left_anti").join(right, list(keys), how))
 
 
 def _salts_per_heavy_key(df: DataFrame, keys: Sequence[str], rows: int | None) -> DataFrame | None:

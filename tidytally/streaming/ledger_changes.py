@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidytally.concurrency import together
 from tidytally.operators.ledger.budgets import current_limits, limit_versions
-from tidytally.operators.ledger.edits import largest_ids, number_entries
+from tidytally.operators.ledger.edits import in_ledgers_of, largest_ids, number_entries
 from tidytally.operators.ledger.replay import after_replay, replay, request_log
 from tidytally.operators.ledger.requests import (
     accepted,
@@ -25,7 +25,6 @@ from tidytally.operators.ledger.requests import (
     validate_entries,
     without_resends,
 )
-from tidytally.operators.skew.joins import splittable_join
 from tidytally.schemas import SCHEMAS
 from tidytally.sources.scratch import stage_observed
 from tidytally.streaming.feeds import Feed
@@ -128,7 +127,7 @@ class LedgerChanges(StreamJob):
         first_unread, rows = together(self.spark, lambda: self._first_unread(notes), requests.count)
         is_due = F.lit(True) if first_unread is None else seq < first_unread
         due = requests.where(is_due)
-        touched = splittable_join(self.result(), due.select("ledger_id").distinct(), ["ledger_id"], "left_semi")
+        touched = in_ledgers_of(self._stored if self.is_new else self.result(), due, rows)
         return {
             "outcomes": replay(touched, due, rows),
             "waiting": requests.where(~is_due),
