@@ -59,7 +59,8 @@ def replay(expenses: DataFrame, log: DataFrame, rows: int | None = None) -> Data
     applied: list[DataFrame] = []
     for wave in _waves(valid, window, rows):
         if applied:
-            ids = stage(in_ledgers_of(after_replay(ids, applied[-1]), wave, rows).drop("seq"))
+            left = in_ledgers_of(after_replay(ids, applied[-1]), wave, rows)
+            ids = stage(_exposed_ids(left, valid.where("is_removal"), rows))
         exposed = _exposed_ids(ids, wave.where("is_removal"), rows)
         applied.append(stage(_apply_wave(exposed, wave, window)))
     outcomes = reduce(DataFrame.unionByName, applied, refused)

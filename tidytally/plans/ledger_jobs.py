@@ -2,7 +2,8 @@
 
 Each saves everything it produces as one snapshot under the caller's ``batch`` name and returns
 that snapshot. A job that was stopped leaves the store as it was, and one that finished does
-nothing when run again under the same name, so no request is ever applied twice.
+nothing when run again under the same name. Resent requests are recognized within a batch;
+different batches must not share any.
 """
 
 from __future__ import annotations

@@ -84,6 +84,7 @@ class ExpenseIngest(StreamJob):
             ids = largest_ids(self._stored)
         else:
             ids = self.table("largest_ids").join(checked.select("ledger_id").distinct(), "ledger_id")
+        # A ledger's new largest id is its old one plus 1 for each accepted entry.
         steps = ids.unionByName(accepted(checked).select("ledger_id", F.lit(1).alias("expense_id")))
         return {
             "appended": number_entries(accepted(checked), ids, rows),
@@ -138,6 +139,7 @@ class LedgerChanges(StreamJob):
         return after_replay(self._stored, self.table("outcomes"))
 
     def _first_unread(self, notes: Mapping[str, Any]) -> int | None:
+        """The lowest ``seq`` that lies in either folder but that no batch has reached."""
         entries = self._entries.delivered().select("seq").where(_beyond(notes.get("last_entry")))
         removals = self._removals.delivered().select("seq").where(_beyond(notes.get("last_removal")))
         return entries.union(removals).agg(F.min("seq")).first()[0]
