@@ -1,11 +1,13 @@
 """The command line, from files to files."""
 
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_tables import write_table
+from tests.helpers import rows_of
 from tidytally.cli import main
 
 
@@ -52,6 +54,16 @@ def test_a_ready_made_query_is_saved(spark, run, sample_dir, tmp_path):
     assert spark.read.parquet(str(run("query", "top_expenses_overall", sample_dir, tmp_path / "top"))).count() == 5
 
 
+def test_a_stream_query_resumes_from_its_state(spark, run, tmp_path):
+    feed = tmp_path / "expenses.parquet"
+    feed.mkdir()
+    for number in (1, 2):
+        write_table(feed / f"{number}.parquet", "expenses", [(1, number, date(2026, 1, 1), "Food", None, Decimal(5))])
+        output = run("query", "stream_monthly_totals", tmp_path, tmp_path / str(number), "--state", tmp_path / "state")
+        (feed / f"{number}.parquet").unlink()
+    assert rows_of(spark.read.parquet(str(output))) == [(1, "2026-01", "Food", 10, 2)]
+
+
 def test_a_missing_file_ends_with_a_message(run, tmp_path, capsys):
     with pytest.raises(SystemExit) as stopped:
         run("clean", tmp_path / "absent.csv", tmp_path)

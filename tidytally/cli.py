@@ -104,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="see below")
     query.add_argument("data", type=_path, help="a folder of Parquet tables")
     query.add_argument("output", type=_path, help="a new folder")
+    query.add_argument("--state", type=_path, help="for stream queries: a folder from which the next run resumes")
     return parser
 
 
@@ -163,7 +164,10 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> str:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> str:
-    QUERIES[args.name](spark, _existing(spark, args.data)).write.parquet(args.output)
+    if args.state and not args.name.startswith("stream_"):
+        raise ValueError("only stream queries keep a --state")
+    options = {"state": args.state} if args.state else {}
+    QUERIES[args.name](spark, _existing(spark, args.data), **options).write.parquet(args.output)
     return args.output
 
 

@@ -17,7 +17,7 @@ from tidytally.operators.cleaning.inspection import inspect
 from tidytally.operators.cleaning.missing import profile_table
 from tidytally.operators.cleaning.roles import ROW_ORDER
 from tidytally.operators.cleaning.sampling import messy_table
-from tidytally.operators.cleaning.scaling import SCALE_METHODS
+from tidytally.operators.cleaning.scaling import SCALE_METHODS, SCALE_PLACES
 from tidytally.plans import cleaning
 from tidytally.plans.cleaning import DEFAULT_OPTIONS, Cleaned, CleaningOptions
 from tidytally.plans.run_log import RunLog
@@ -133,11 +133,12 @@ def clean_every_way(df: DataFrame, folder: str, order: Sequence[str] = ROW_ORDER
 
     def with_encoding(kept: DataFrame, n_rows: int, missing: str, encode: str) -> None:
         encoded = cleaning.encode(kept, n_rows, encode, RunLog(), order)
-        abs_sum = " + ".join(["0D", *[f"coalesce(sum(abs({quoted(name)})), 0)" for name in encoded.spreads]])
+        sums = [f"coalesce(sum(abs({quoted(name)})), 0)" for name in encoded.spreads]
+        abs_sum = F.round(F.expr(" + ".join(["0D", *sums])), SCALE_PLACES)
         for scale in SCALE_METHODS:
             variant, seen = encoded.scaled(scale), Observation()
             path = f"{folder}/{missing}_{encode}_{scale}"
-            variant.observe(seen, F.expr(abs_sum).alias("abs_sum")).write.parquet(path)
+            variant.observe(seen, abs_sum.alias("abs_sum")).write.parquet(path)
             shapes.append((missing, encode, scale, n_rows, len(variant.columns) - len(order), seen.get["abs_sum"]))
 
     with case_sensitive_names(spark), staging_scope(spark):

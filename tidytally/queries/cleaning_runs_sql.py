@@ -70,7 +70,7 @@ def _shape(missing: str, encode: str, scale: str) -> str:
         width = f"{len(numbers)} + coalesce(max(length(flag_bits)), 0)"
     return f"""
     SELECT '{missing}' AS missing_strategy, '{encode}' AS encode_method, '{scale}' AS scale_method, count(*) AS n_rows,
-           ({width})::INT AS n_columns, {each("coalesce(sum(abs(@)), 0)", numbers, " + ")} AS abs_sum
+           ({width})::INT AS n_columns, round({each("coalesce(sum(abs(@)), 0)", numbers, " + ")}, 6) AS abs_sum
     FROM ({rows})
     """
 

@@ -167,7 +167,7 @@ WINDOW to_date AS (PARTITION BY ledger_id, date_trunc('month', expense_date) ORD
 
 SPEND_AGAINST_PEERS = f"""
 SELECT ledger_id, month, category, total, count(*) OVER peers AS n_peers,
-       median(total::DOUBLE) OVER peers AS peer_median,
+       median((total * 100)::DOUBLE) OVER peers / 100 AS peer_median,
        rank() OVER (PARTITION BY month, category ORDER BY total DESC) AS spend_rank
 FROM ({MONTHLY_TOTALS}) WINDOW peers AS (PARTITION BY month, category)
 """

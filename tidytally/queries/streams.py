@@ -1,4 +1,8 @@
-"""The streaming jobs, each run on a table as its feed until it has caught up."""
+"""The streaming jobs, each run on a table as its feed until it has caught up.
+
+A run starts afresh unless it is given the ``state`` folder of an earlier one. It then reads only the
+files that have been added to its feed since.
+"""
 
 from __future__ import annotations
 
@@ -19,63 +23,63 @@ STAFF_COLUMNS = ("age", "salary", "department", "education", "score", "experienc
 _FEED_BYTES_PER_PARTITION = 16 << 20
 
 
-def stream_expense_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_expense_ingest(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The rows appended from the feed of typed entries."""
     expenses = read_or_empty(spark, data_dir, "expenses")
-    return ExpenseIngest(_feed(spark, data_dir, "expense_entries"), expenses, _folder(spark)).catch_up()
+    return ExpenseIngest(_feed(spark, data_dir, "expense_entries"), expenses, _folder(spark, state)).catch_up()
 
 
-def stream_ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger_changes(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The ledgers after the feeds of adds and deletes."""
     feeds = _feed(spark, data_dir, "expense_entries"), _feed(spark, data_dir, "expense_removals")
-    return LedgerChanges(*feeds, read_or_empty(spark, data_dir, "expenses"), _folder(spark)).catch_up()
+    return LedgerChanges(*feeds, read_or_empty(spark, data_dir, "expenses"), _folder(spark, state)).catch_up()
 
 
-def stream_budget_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_budget_upsert(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The budgets after the feed of limit changes."""
     budgets = read_or_empty(spark, data_dir, "budgets")
-    return BudgetUpserts(_feed(spark, data_dir, "budget_changes"), budgets, _folder(spark)).catch_up()
+    return BudgetUpserts(_feed(spark, data_dir, "budget_changes"), budgets, _folder(spark, state)).catch_up()
 
 
-def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_totals(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Monthly category totals of the arriving expenses."""
     feed = _feed(spark, data_dir, "expenses")
-    return MonthlyTotals(feed, _folder(spark)).catch_up(_state_partitions(feed))
+    return MonthlyTotals(feed, _folder(spark, state)).catch_up(_state_partitions(feed))
 
 
-def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_budget_alerts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The budgets that the arriving expenses have taken over their limits."""
     feed, budgets = _feed(spark, data_dir, "expenses"), read_or_empty(spark, data_dir, "budgets")
-    return BudgetAlerts(feed, budgets, _folder(spark)).catch_up(_state_partitions(feed))
+    return BudgetAlerts(feed, budgets, _folder(spark, state)).catch_up(_state_partitions(feed))
 
 
-def stream_top_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_expenses(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Each ledger's five largest arriving expenses."""
-    return TopExpenses(_feed(spark, data_dir, "expenses"), _folder(spark)).catch_up()
+    return TopExpenses(_feed(spark, data_dir, "expenses"), _folder(spark, state)).catch_up()
 
 
-def stream_entry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_entry_outcomes(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Hourly counts of accepted and refused entries."""
     feed = _feed(spark, data_dir, "expense_entries")
-    return EntryOutcomes(feed, _folder(spark)).catch_up(_state_partitions(feed))
+    return EntryOutcomes(feed, _folder(spark, state)).catch_up(_state_partitions(feed))
 
 
-def stream_remove_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_remove_duplicates(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The first of each set of equal staff arrivals."""
     feed = _feed(spark, data_dir, "staff_arrivals")
-    return FirstOccurrences(feed, STAFF_COLUMNS, _folder(spark)).catch_up(_state_partitions(feed))
+    return FirstOccurrences(feed, STAFF_COLUMNS, _folder(spark, state)).catch_up(_state_partitions(feed))
 
 
-def stream_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_rows(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The staff arrivals, cleaned with what was learned from the staff records."""
     feed, training = _feed(spark, data_dir, "staff_arrivals"), read_table(spark, data_dir, "staff_records")
-    return CleanedArrivals(feed, training, _folder(spark)).catch_up(_state_partitions(feed))
+    return CleanedArrivals(feed, training, _folder(spark, state)).catch_up(_state_partitions(feed))
 
 
-def stream_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_missing_profile(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Gaps per day and column among the staff arrivals."""
     feed = _feed(spark, data_dir, "staff_arrivals")
-    return MissingProfile(feed, STAFF_COLUMNS, _folder(spark)).catch_up(_state_partitions(feed))
+    return MissingProfile(feed, STAFF_COLUMNS, _folder(spark, state)).catch_up(_state_partitions(feed))
 
 
 def _state_partitions(feed: Feed) -> int:
@@ -89,5 +93,5 @@ def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
     return Feed(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
-def _folder(spark: SparkSession) -> str:
-    return new_folder(spark, "stream")
+def _folder(spark: SparkSession, state: str | None) -> str:
+    return state or new_folder(spark, "stream")
