@@ -153,19 +153,33 @@ def test_closing_a_month_reuses_freed_ids_and_reports_on_the_saved_state(spark,
     assert rows_of(month_totals) == [("2026-01", Decimal("92.50")), ("2026-02", Decimal("35.00"))]
 
 
-def test_a_ledger_with_more_removals_than_one_wave_is_replayed_exactly(spark, store, as_if_large):
-    draw, held, amounts, targets = random.Random(2), {row[1]: None for row in EXPENSES}, {}, {}
+@pytest.mark.parametrize(
+    ("share_of_entries", "old_targets", "steps_from_largest"),
+    [
+        pytest.param(0.5, [], [-3, -2, -1, 0, 0, 1], id="near the top"),
+        pytest.param(0.4, [1, 2, 4], [0, 0, 0, 0, -1, 1, 1, 1], id="old ids too"),
+        pytest.param(0.0, [1, 2, 4], [], id="only old ids"),
+    ],
+)
+def test_a_ledger_with_more_removals_than_one_task_takes_is_replayed_exactly(
+    spark, store, as_if_large, share_of_entries, old_targets, steps_from_largest
+):
+    draw, held = random.Random(2), {row[1]: None for row in EXPENSES}
+    amounts, targets, outcomes = {}, {}, []
     for seq in range(300):
         largest = max(held, default=0)
-        if draw.random() < 0.5:
+        if draw.random() < share_of_entries:
             amounts[seq], held[largest + 1] = "1", seq
+            outcomes.append("added")
         else:
-            targets[seq] = largest + draw.choice([-3, -2, -1, 0, 0, 1])
+            targets[seq] = draw.choice([*old_targets, *(largest + step for step in steps_from_largest)])
+            outcomes.append("deleted" if targets[seq] in held else "not_found")
             held.pop(targets[seq], None)
 
     saved = ledger_jobs.replay_requests(store, entries(spark, amounts), removals(spark, targets), "long")
 
     assert_rows(saved.read("expenses").select("expense_id", "seq"), held.items())
+    assert_rows(saved.read("request_outcomes").select("seq", "outcome"), enumerate(outcomes))
 
 
 @settings(database=None)

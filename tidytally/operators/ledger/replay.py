@@ -2,19 +2,19 @@
 
 An entry takes its ledger's largest current id plus 1, so its id is a running sum: the stored
 largest id, plus 1 per entry, less whatever removals of the largest id have freed. The sums are
-sliced windows. Only the amounts freed need an ordered pass (see ``id_reuse``), and a ledger with
-more removals than one task should take is replayed in several waves.
+sliced windows. Only the amounts freed need an ordered pass (see ``id_reuse``), and no task gets more
+than a fixed number of one ledger's removals for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.operators.ledger.edits import ADDED, DELETED, NOT_FOUND, in_ledgers_of, named_ids
+from tidytally.operators.ledger.edits import ADDED, DELETED, NOT_FOUND, in_ledgers_of, named_ids, removal_outcomes
 from tidytally.operators.ledger.id_reuse import RESOLVED_SCHEMA, resolve_removals
 from tidytally.operators.ledger.requests import INVALID_INPUT, validate_entries
 from tidytally.operators.skew.joins import lookup_join
@@ -56,14 +56,15 @@ def replay(expenses: DataFrame, log: DataFrame, rows: int | None = None) -> Data
     window = SlicedWindow.fit(valid, ["ledger_id"], REQUEST_ORDER, rows)
 
     ids = expenses.select(EXPENSE_KEY)
-    applied: list[DataFrame] = []
-    for wave in _waves(valid, window, rows):
-        if applied:
-            left = in_ledgers_of(after_replay(ids, applied[-1]), wave, rows)
-            ids = stage(_exposed_ids(left, valid.where("is_removal"), rows))
-        exposed = _exposed_ids(ids, wave.where("is_removal"), rows)
-        applied.append(stage(_apply_wave(exposed, wave, window)))
-    outcomes = reduce(DataFrame.unionByName, applied, refused)
+    wave_size = _WAVE_FACTOR * task_rows(log.sparkSession)
+    too_busy = valid.where("is_removal").groupBy("ledger_id").count().where(F.col("count") > wave_size)
+    if rows <= wave_size or too_busy.isEmpty():
+        applied = [_apply_in_order(ids, valid, window, rows)]
+    else:
+        ids = stage(_exposed_ids(ids, valid, rows))
+        settled, ordered = _settle_buried_removals(ids, valid)
+        applied = [settled, *_apply_in_waves(ids.select(EXPENSE_KEY), ordered, window, rows, wave_size)]
+    outcomes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), applied, refused)
     return outcomes.select(*REQUEST_ORDER, "outcome", *EXPENSE_KEY, *EXPENSE_VALUES)
 
 
@@ -80,27 +81,43 @@ def after_replay(expenses: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _waves(valid: DataFrame, window: SlicedWindow, rows: int) -> list[DataFrame]:
-    """Cut the log into consecutive parts that each hold a bounded number of removals per ledger."""
-    wave_size = _WAVE_FACTOR * task_rows(valid.sparkSession)
-    if rows <= wave_size:
-        return [valid]
-    busiest = valid.where("is_removal").groupBy("ledger_id").count().agg(F.max("count")).first()[0]
-    if (busiest or 0) <= wave_size:
-        return [valid]
-    counted = window.apply(valid, {"wave": running_sum(F.col("is_removal").cast("bigint"))})
+def _settle_buried_removals(exposed_ids: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The outcomes of the removals that can free no id, and the requests that are left.
+
+    An id below one that nobody deletes is never the largest and never given out again, so requests
+    for it do not depend on any others.
+    """
+    floors = exposed_ids.where(F.isnull("named_id")).select("ledger_id", F.col("expense_id").alias("floor"))
+    is_buried = (F.col("expense_id") < F.col("floor")).eqNullSafe(True)
+    marked = stage(lookup_join(requests, floors, ["ledger_id"], "left", floors.count()))
+    settled = removal_outcomes(exposed_ids, marked.where(is_buried)).withColumn("is_removal", F.lit(True))
+    return settled, marked.where(~is_buried).drop("floor")
+
+
+def _apply_in_waves(
+    ids: DataFrame, requests: DataFrame, window: SlicedWindow, rows: int, wave_size: int
+) -> list[DataFrame]:
+    """Apply the requests in consecutive parts that hold at most ``wave_size`` removals per ledger."""
+    counted = window.apply(requests, {"wave": running_sum(F.col("is_removal").cast("bigint"))})
     waves, last = stage_observed(counted.withColumn("wave", F.floor(F.col("wave") / wave_size)), F.max("wave"))
-    return [waves.where(F.col("wave") == number).drop("wave") for number in range(last + 1)]
+    applied: list[DataFrame] = []
+    for number in range((last or 0) + 1):
+        wave = waves.where(F.col("wave") == number).drop("wave")
+        if applied:
+            left = in_ledgers_of(after_replay(ids, applied[-1]), wave, rows)
+            ids = stage(_exposed_ids(left, waves.where(F.col("wave") >= number), rows).select(EXPENSE_KEY))
+        applied.append(_apply_in_order(ids, wave, window, rows))
+    return applied
 
 
-def _apply_wave(exposed_ids: DataFrame, requests: DataFrame, window: SlicedWindow) -> DataFrame:
+def _apply_in_order(ids: DataFrame, requests: DataFrame, window: SlicedWindow, rows: int) -> DataFrame:
     """Resolve the removals in order, then turn entries and freed ids into a running largest id."""
     is_entry = ~F.col("is_removal")
     places = requests.select(*EXPENSE_KEY, *REQUEST_ORDER)
     removals = window.apply(places, {"n_entries": running_sum(is_entry.cast("bigint"))}).where("is_removal")
     resolved = (
         removals.drop("is_removal")
-        .unionByName(exposed_ids, allowMissingColumns=True)
+        .unionByName(_exposed_ids(ids, requests, rows).select(EXPENSE_KEY), allowMissingColumns=True)
         .repartition("ledger_id")
         .sortWithinPartitions("ledger_id", "seq", "expense_id")
         .mapInArrow(resolve_removals, RESOLVED_SCHEMA)
@@ -109,7 +126,7 @@ def _apply_wave(exposed_ids: DataFrame, requests: DataFrame, window: SlicedWindo
     if window.is_sliced:
         resolved = stage(resolved)
     steps = requests.where(is_entry).withColumn("step", F.lit(1)).unionByName(resolved, allowMissingColumns=True)
-    return (
+    return stage(
         window.apply(steps, {"largest_id": running_sum("step")})
         .where(F.isnotnull("seq"))
         .select(
@@ -122,8 +139,11 @@ def _apply_wave(exposed_ids: DataFrame, requests: DataFrame, window: SlicedWindo
     )
 
 
-def _exposed_ids(ids: DataFrame, removals: DataFrame, rows: int) -> DataFrame:
-    """The stored ids that can matter: those a removal names, and each ledger's largest other one."""
-    named = named_ids(removals).withColumn("named_id", F.col("expense_id"))
+def _exposed_ids(ids: DataFrame, requests: DataFrame, rows: int) -> DataFrame:
+    """The stored ids that can matter: each one a removal names, and each ledger's largest other one.
+
+    The latter is the row whose ``named_id`` is null.
+    """
+    named = named_ids(requests).withColumn("named_id", F.col("expense_id"))
     marked = lookup_join(ids, named, EXPENSE_KEY, "left", rows)
-    return marked.groupBy("ledger_id", "named_id").agg(F.max("expense_id").alias("expense_id")).drop("named_id")
+    return marked.groupBy("ledger_id", "named_id").agg(F.max("expense_id").alias("expense_id"))
