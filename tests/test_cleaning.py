@@ -94,6 +94,23 @@ def test_a_file_is_cleaned_as_pandas_would_clean_it(spark, tmp_path, options):
     pd.testing.assert_frame_equal(read_export(run.export_path), expected, atol=1.01e-6)
 
 
+@pytest.mark.parametrize("missing", ["auto", "drop"])
+def test_column_names_that_mean_something_to_spark_are_just_names(spark, tmp_path, missing):
+    # Headers made up for the test, to collide with SQL syntax and with likely temporary names.
+    numbers = ["value", "count", "*", "1", "record_id", "select", "${env:HOME}"]
+    texts = ["position", "fields", "label", "a.*", "_code", "_label", "_copies", "_first"]
+    frame = pd.DataFrame(
+        {name: [None, *range(step, step + 79)] for step, name in enumerate(numbers)}
+        | {name: [*(f"t{row % (75 - step)}" for row in range(79)), None] for step, name in enumerate(texts)}
+    )
+    frame.to_csv(tmp_path / "names.csv", index=False)
+
+    run = clean_csv(spark, str(tmp_path / "names.csv"), str(tmp_path), CleaningOptions(missing))
+
+    expected = by_hand.cleaned(frame, missing).reset_index(drop=True)
+    pd.testing.assert_frame_equal(read_export(run.export_path), expected, atol=1.01e-6)
+
+
 def test_a_run_logs_each_stage(messy, tmp_path):
     run = clean_table(messy, "messy", str(tmp_path), now=NOW)
     log = {entry.pop("stage"): entry for entry in map(json.loads, Path(run.log_path).read_text().splitlines())}

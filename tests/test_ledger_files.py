@@ -1,4 +1,4 @@
-"""Importing, exporting and reconciling ledger CSV files."""
+"""Importing, exporting and reconciling ledger CSV files. The damaged records are made up for the tests."""
 
 from datetime import date
 from decimal import Decimal

@@ -1,4 +1,4 @@
-"""Reading, typing and cleaning CSV files of unknown schema."""
+"""Reading, typing and cleaning CSV files of unknown schema. The damaged files are made up for the tests."""
 
 import csv
 import random

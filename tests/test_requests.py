@@ -12,6 +12,7 @@ from tidytally.operators.ledger.requests import validate_budget_changes, validat
 
 NOON = datetime(2026, 2, 15, 12)
 
+# The typed text below, malformed or not, is made up for the tests.
 MONEY = {
     "3.5": Decimal("3.50"),
     "+.5": Decimal("0.50"),

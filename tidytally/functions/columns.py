@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
-    """The name as an identifier that is safe whatever dots, spaces or backticks it holds."""
+    """The name in a form that the DataFrame API takes whatever dots, spaces or backticks it holds.
+
+    Never put a name from the data into SQL text, where Spark would expand any ``${...}`` in it.
+    """
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -19,6 +22,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def working_name(purpose: str) -> str:
+    """A name for a temporary column that stands among the caller's own."""
+    return f"_tidytally_{purpose}"
+
+
 def text_array(values: Iterable[str | None]) -> Column:
     """A constant array, typed even when empty, and sent to the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

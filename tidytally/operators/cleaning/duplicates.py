@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.functions.columns import quoted
+from tidytally.functions.columns import quoted, working_name
 from tidytally.operators.cleaning.missing import Fills, fill_missing
 from tidytally.operators.cleaning.roles import ROW_ORDER, column_roles, nan_to_null, position
 from tidytally.operators.skew.windows import SlicedWindow, row_number
 
+_FIRST, _COPIES, _VARIANTS = map(working_name, ("first", "copies", "variants"))
+
 
 def remove_duplicates(df: DataFrame, order: Sequence[str] = ROW_ORDER, *, keyed: bool = False) -> DataFrame:
     """Keep the first of the rows that are equal in all data columns.
@@ -21,8 +23,8 @@ def remove_duplicates(df: DataFrame, order: Sequence[str] = ROW_ORDER, *, keyed:
     """
     if keyed:
         return nan_to_null(df).distinct()
-    first = F.col("_first")
-    kept = nan_to_null(df).groupBy(*map(quoted, column_roles(df, order))).agg(F.min(position(order)).alias("_first"))
+    first = F.col(_FIRST)
+    kept = nan_to_null(df).groupBy(*map(quoted, column_roles(df, order))).agg(F.min(position(order)).alias(_FIRST))
     places = {name: first if len(order) == 1 else first[name] for name in order}
     return kept.select(*[places[name].alias(name) if name in places else quoted(name) for name in df.columns])
 
@@ -37,12 +39,12 @@ def renumber(df: DataFrame, name: str, order: Sequence[str] = ROW_ORDER, rows: i
 def duplicate_groups(df: DataFrame, fills: Fills, order: Sequence[str] = ROW_ORDER) -> DataFrame:
     """The groups of rows that are equal once filled, and how many different rows each held before."""
     data = [quoted(name) for name in column_roles(df, order)]
-    variants = nan_to_null(df).groupBy(data).agg(F.min(position(order)).alias("_first"), F.count("*").alias("_copies"))
+    variants = nan_to_null(df).groupBy(data).agg(F.min(position(order)).alias(_FIRST), F.count("*").alias(_COPIES))
     return (
         fill_missing(variants, fills)
         .groupBy(data)
-        .agg(F.min("_first").alias("_first"), F.sum("_copies").alias("_copies"), F.count("*").alias("_variants"))
-        .where(F.col("_copies") > 1)
-        .select("_first", "_copies", "_variants")
+        .agg(F.min(_FIRST).alias(_FIRST), F.sum(_COPIES).alias(_COPIES), F.count("*").alias(_VARIANTS))
+        .where(F.col(_COPIES) > 1)
+        .select(_FIRST, _COPIES, _VARIANTS)
         .toDF("kept_row_no", "n_rows", "n_variants")
     )

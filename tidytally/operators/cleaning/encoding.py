@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.functions.columns import column, quoted, text_array
+from tidytally.functions.columns import column, quoted, text_array, working_name
 from tidytally.operators.cleaning.roles import CATEGORICAL, ROW_ORDER, cells, columns_with_role, position
 from tidytally.operators.skew.joins import entry_bytes, salted_join
 from tidytally.operators.skew.windows import SlicedWindow, row_number
@@ -97,19 +97,18 @@ class LabelEncoder:
             if name not in self.sizes
         }
         encoded = df.withColumns(searched) if searched else df
+        label, code = working_name("label"), working_name("code")
         allowance = broadcast_bytes(df.sparkSession)
         for name, size in sorted(self.sizes.items(), key=lambda item: item[1]):
-            codes = self.dictionary.where(F.col("column_name") == name).selectExpr("label AS _label", "code AS _code")
-            keyed = encoded.withColumnRenamed(name, "_label")
+            codes = self.dictionary.where(F.col("column_name") == name).select("label", "code").toDF(label, code)
+            keyed = encoded.withColumn(label, column(name))
             allowance -= size
             if allowance >= 0:
-                encoded = keyed.join(F.broadcast(codes), "_label", "left")
+                joined = keyed.join(F.broadcast(codes), label, "left")
             else:
-                like = df.select(column(name).alias("_label"))
-                encoded = salted_join(keyed, codes, ["_label"], "left", like=like, rows=rows)
-            encoded = encoded.selectExpr(
-                *[f"coalesce(_code, {NO_LABEL}) AS {quoted(name)}" if at == name else quoted(at) for at in df.columns]
-            )
+                like = df.select(column(name).alias(label))
+                joined = salted_join(keyed, codes, [label], "left", like=like, rows=rows)
+            encoded = joined.withColumn(name, F.coalesce(code, F.lit(NO_LABEL))).drop(label, code)
         return encoded
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.functions.columns import column, quoted, text_array
+from tidytally.functions.columns import column, quoted, text_array, working_name
 from tidytally.functions.rounding import percentage
 from tidytally.operators.cleaning.roles import (
     CATEGORICAL,
@@ -29,11 +29,12 @@ def inspect(df: DataFrame, order: Sequence[str] = ROW_ORDER, *, keyed: bool = Fa
     A duplicate is a row equal to an earlier one; see ``remove_duplicates`` for ``keyed``.
     """
     roles = column_roles(df, order)
-    distinct = nan_to_null(df).groupBy(*map(quoted, df.columns if keyed else roles)).agg(F.count("*").alias("_copies"))
-    gaps = [F.expr(f"coalesce(sum(_copies) FILTER (WHERE {quoted(name)} IS NULL), 0)") for name in roles]
+    copies, zero = working_name("copies"), F.lit(0)
+    distinct = nan_to_null(df).groupBy(*map(quoted, df.columns if keyed else roles)).agg(F.count("*").alias(copies))
+    gaps = [F.coalesce(F.sum(F.nvl2(quoted(name), zero, copies)), zero) for name in roles]
     table = distinct.agg(
         F.array(*gaps).alias("gaps"),
-        F.coalesce(F.sum("_copies"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum(copies), zero).alias("n_rows"),
         F.count("*").alias("n_distinct"),
     )
     n_rows = F.col("n_rows")

@@ -52,17 +52,14 @@ def profile_table(df: DataFrame, order: Sequence[str] = ROW_ORDER) -> Profile:
     numeric = [name for name, role in roles.items() if role == NUMERIC]
     whole = [name for name in numeric if isinstance(df.schema[name].dataType, IntegralType)]
 
-    def per_column(aggregate: str, names: Sequence[str]) -> str:
-        return f"array({', '.join(aggregate.format(quoted(name)) for name in names)})"
-
     n_rows, n_complete_rows, counts, rough_sums, exact_sums = (
         nan_to_null(df)
-        .selectExpr(
-            "count(*)",
-            f"count({', '.join(['1', *map(quoted, roles)])})",
-            per_column("count({})", list(roles)),
-            per_column("sum(double({}))", numeric),
-            per_column("try_sum({})", whole),
+        .agg(
+            F.count("*"),
+            F.call_function("count", F.lit(1), *map(quoted, roles)),
+            F.array(*[F.count(quoted(name)) for name in roles]),
+            F.array(*[F.sum(column(name).cast("double")) for name in numeric]),
+            F.array(*[F.try_sum(quoted(name)) for name in whole]),
         )
         .first()
     )

@@ -32,7 +32,8 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     fractional = [field for field in df.schema if isinstance(field.dataType, DoubleType | FloatType)]
     if not fractional:
         return df
-    return df.withColumns({field.name: F.expr(f"nanvl({quoted(field.name)}, NULL)") for field in fractional})
+    null = F.lit(None)
+    return df.withColumns({field.name: F.nanvl(quoted(field.name), null) for field in fractional})
 
 
 def position(order: Sequence[str]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tidytally.concurrency import together
-from tidytally.functions.columns import column, quoted
+from tidytally.functions.columns import column
 from tidytally.functions.rounding import round_half_even
 from tidytally.operators.cleaning.roles import NUMERIC, ROW_ORDER, columns_with_role, nan_to_null
 from tidytally.sources.tables import small_table
@@ -58,11 +58,11 @@ def measure_spreads(df: DataFrame, order: Sequence[str] = ROW_ORDER) -> dict[str
     names = columns_with_role(df, NUMERIC, order)
     numbers = nan_to_null(df)
 
-    def statistics(name: str) -> str:
-        value = quoted(name) if isinstance(df.schema[name].dataType, IntegralType) else f"double({quoted(name)})"
-        return f"struct(count({value}), min({value}), max({value}), avg({value}), stddev_samp({value}))"
+    def statistics(name: str) -> Column:
+        value = column(name) if isinstance(df.schema[name].dataType, IntegralType) else column(name).cast("double")
+        return F.struct(F.count(value), F.min(value), F.max(value), F.avg(value), F.stddev_samp(value))
 
-    scans = [numbers.selectExpr(*map(statistics, batch)).first for batch in batched(names, _COLUMNS_PER_SCAN)]
+    scans = [numbers.agg(*map(statistics, batch)).first for batch in batched(names, _COLUMNS_PER_SCAN)]
     found = chain.from_iterable(together(df.sparkSession, *scans))
     spreads = {name: _spread(*values) for name, values in zip(names, found, strict=True)}
 

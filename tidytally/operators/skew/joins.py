@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.functions.columns import quoted
+from tidytally.functions.columns import quoted, working_name
 from tidytally.operators.skew.probe import GROUP_HASH, SAMPLES_PER_SLICE, group_hash, pinned, sample_for_slices
 from tidytally.session import broadcast_bytes
 
-_SALTS = "_salts"
-_SALT = "_salt"
+_SALTS = working_name("salts")
+_SALT = working_name("salt")
 
 # What a broadcast hash table needs for an entry of a few numbers.
 _ENTRY_OVERHEAD = 64

@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.functions.columns import quoted
+from tidytally.functions.columns import quoted, working_name
 from tidytally.session import task_rows
 
 # However large a table is, its heavy groups are cut into at most this many slices in all.
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 20
-GROUP_HASH = "_group_hash"
+GROUP_HASH = working_name("group_hash")
 
 # Slices are hashed to tasks, so they are kept small enough for a few to land on the same one.
 _SLICES_PER_TASK = 4

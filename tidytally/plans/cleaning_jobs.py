@@ -133,8 +133,8 @@ def clean_every_way(df: DataFrame, folder: str, order: Sequence[str] = ROW_ORDER
 
     def with_encoding(kept: DataFrame, n_rows: int, missing: str, encode: str) -> None:
         encoded = cleaning.encode(kept, n_rows, encode, RunLog(), order)
-        sums = [f"coalesce(sum(abs({quoted(name)})), 0)" for name in encoded.spreads]
-        abs_sum = F.round(F.expr(" + ".join(["0D", *sums])), SCALE_PLACES)
+        sums = [F.zeroifnull(F.sum(F.abs(quoted(name)))) for name in encoded.spreads]
+        abs_sum = F.round(sum(sums, F.lit(0.0)), SCALE_PLACES)
         for scale in SCALE_METHODS:
             variant, seen = encoded.scaled(scale), Observation()
             path = f"{folder}/{missing}_{encode}_{scale}"
