@@ -30,16 +30,28 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """Sample tables with enough rows to test estimates and models on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _samples("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_sample_dir() -> str:
+    """Sample tables with enough rows to hold some out."""
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
