@@ -40,7 +40,9 @@ def pack_documents(
     texts, or else a column such as a near-duplicate component. None lifts a constraint.
 
     Pieces are dealt by hash into pools of about ``pool_pieces``, which spreads even a dominant source evenly,
-    and each pool is packed on its own, longest piece first. Bin ids are distinct but have gaps.
+    and each pool is packed on its own. The pieces that are hard to place go first: those over half a bin, and
+    those of a source or cluster that most bins will have to hold. Otherwise longer pieces go before shorter
+    ones. Bin ids are distinct but have gaps.
 
     A null or empty text is its end marker alone. A null source or cluster conflicts with nothing. Rows without an
     id are left out, repeated rows count once, and different texts under one id are each packed. Equal lengths
@@ -131,13 +133,16 @@ def _label(value: Column | str | None) -> Column:
     return F.lit(None).cast("long") if value is None else F.when(F.isnotnull(value), F.xxhash64(value))
 
 
+def _commoner_than(count: float, values: pa.ChunkedArray) -> pa.Array:
+    counted = pc.value_counts(values.drop_null())
+    return counted.field("values").filter(pc.greater(counted.field("counts"), count))
+
+
 def _bitmaps(*columns: pa.ChunkedArray) -> list[int]:
     """For each row a bit for each of its values. A value that no other row has needs none."""
     bitmaps, used = [0] * len(columns[0]), 0
     for values in columns:
-        counted = pc.value_counts(values.drop_null())
-        shared = counted.field("values").filter(pc.greater(counted.field("counts"), 1)).to_pylist()
-        bits = {value: 1 << bit for bit, value in enumerate(shared, used)}
+        bits = {value: 1 << bit for bit, value in enumerate(_commoner_than(1, values).to_pylist(), used)}
         bitmaps = [held | bits.get(value, 0) for held, value in zip(bitmaps, values.to_pylist(), strict=True)]
         used += len(bits)
     return bitmaps
@@ -145,7 +150,10 @@ def _bitmaps(*columns: pa.ChunkedArray) -> list[int]:
 
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "first_token", "source", "cluster")]
-    pool = pool.sort_by([("n_tokens", "descending"), *ties])
+    half_the_bins, is_hard = pc.sum(pool["n_tokens"]).as_py() / capacity / 2, pc.greater(pool["n_tokens"], capacity / 2)
+    for labels in (pool["source"], pool["cluster"]):
+        is_hard = pc.or_(is_hard, pc.is_in(labels, _commoner_than(half_the_bins, labels)))
+    pool = pool.append_column("is_hard", is_hard).sort_by([("is_hard", "descending"), ("n_tokens", "descending"), *ties])
     lengths = pool["n_tokens"].to_pylist()
     bins, positions = np.array(best_fit(lengths, _bitmaps(pool["source"], pool["cluster"]), capacity)).T.copy()
     placed = {
