@@ -92,6 +92,13 @@ def test_the_plan_stays_small_with_the_most_cut_points_there_can_be(skewed, many
     assert numbered(MAX_SLICES).where("key = 0").agg(F.max("number")).first()[0] == skewed.where("key = 0").count()
 
 
+def test_no_array_of_cut_points_is_joined_onto_the_rows(skewed, many_small_tasks):
+    window = SlicedWindow.fit(skewed, ["key"], ["id"])
+    plan = window.apply(skewed, {"number": windows.row_number()})._jdf.queryExecution().optimizedPlan().toString()
+    assert [kind for _, kind in window.heavy_groups.dtypes] == ["bigint", "int", "int"]
+    assert "scalar-subquery" in plan
+
+
 def test_light_groups_are_not_sliced(spark, many_small_tasks):
     assert not SlicedWindow.fit(spark.range(N_ROWS).withColumn("key", F.col("id") % 5000), ["key"], ["id"]).is_sliced
 

@@ -11,14 +11,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidytally.functions.columns import column, computed_once, quoted
-from tidytally.operators.skew.probe import GROUP_HASH, SAMPLES_PER_SLICE, group_hash, pinned, sample_for_slices
+from tidytally.operators.skew.probe import GROUP_HASH, SAMPLES_PER_SLICE, group_hash, sample_for_slices
 from tidytally.session import SHUFFLE_PARTITIONS, task_rows
 
-_CUTS = "_cuts"
+_FIRST_CUT = "_first_cut"
+_N_CUTS = "_n_cuts"
 _SLICE = "_slice"
 
 
@@ -105,11 +108,16 @@ class SlicedWindow:
 
     Rows that tie in the order always share a slice. Where they are copies of one row, and may be
     very many, wrap the window in ``fold_copies`` and ``unfold_copies``.
+
+    Attributes:
+        heavy_groups: for each heavy group, where its cut points start in ``cuts`` and how many they are.
+        cuts: all cut points as one constant array. Joined onto the rows, it would be copied for each of them.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: DataFrame | None = None
+    heavy_groups: DataFrame | None = None
+    cuts: Column | None = None
     most_cuts: int = 0
     has_long_ties: bool = False
 
@@ -128,21 +136,27 @@ class SlicedWindow:
         places = sample.select(group_hash(keys).alias(GROUP_HASH), _position(order).alias("position"))
         in_order = Window.partitionBy(GROUP_HASH).orderBy("position")
         repeats = F.col("position") == F.lag("position", SAMPLES_PER_SLICE).over(in_order)
-        heavy = pinned(
+        heavy = (
             places.withColumns({"rank": F.row_number().over(in_order), "repeats": repeats})
             .where(F.col("rank") % SAMPLES_PER_SLICE == 0)
             .groupBy(GROUP_HASH)
-            .agg(F.sort_array(F.collect_list("position")).alias(_CUTS), F.bool_or("repeats").alias("repeats"))
+            .agg(F.sort_array(F.collect_list("position")).alias("cuts"), F.bool_or("repeats").alias("repeats"))
         )
-        if heavy is None:
+        found, spark = heavy.toArrow(), df.sparkSession
+        if not found.num_rows:
             return cls(keys, order)
-        n_cuts, repeated = zip(*heavy.select(F.size(_CUTS), "repeats").collect(), strict=True)
-        return cls(keys, order, heavy.drop("repeats"), max(n_cuts), any(repeated))
+        lists = found["cuts"].combine_chunks()
+        n_cuts, flat = lists.value_lengths(), lists.flatten()
+        firsts = pc.subtract(pc.cumulative_sum(n_cuts), n_cuts)
+        index = spark.createDataFrame(pa.table({GROUP_HASH: found[GROUP_HASH], _FIRST_CUT: firsts, _N_CUTS: n_cuts}))
+        one_row = pa.table({"cuts": pa.ListArray.from_arrays([0, len(flat)], flat)})
+        cuts = spark.createDataFrame(one_row, heavy.select("cuts").schema).scalar()
+        return cls(keys, order, index, cuts, pc.max(n_cuts).as_py(), any(found["repeats"].to_pylist()))
 
     @property
     def is_sliced(self) -> bool:
         """Whether any group is heavy. ``apply`` then reads its input twice, so stage a costly one."""
-        return self.cuts is not None
+        return self.heavy_groups is not None
 
     def apply(self, df: DataFrame, *steps: Mapping[str, WindowValue]) -> DataFrame:
         """Add each step's values as columns. A step may use the columns of the steps before it."""
@@ -181,16 +195,15 @@ class SlicedWindow:
 
     def _with_slice(self, df: DataFrame) -> DataFrame:
         """Count the cut points at or before each row, by binary search. Light groups get null."""
-        cuts, position, passed = F.col(_CUTS), F.col("_position"), F.col("_passed")
-        search = df.join(F.broadcast(self.cuts), group_hash(self.keys) == F.col(GROUP_HASH), "left").withColumns(
-            {"_position": _position(self.order), "_passed": F.when(cuts.isNotNull(), 0)}
-        )
+        position, passed = F.col("_position"), F.col("_passed")
+        search = df.join(F.broadcast(self.heavy_groups), group_hash(self.keys) == F.col(GROUP_HASH), "left")
+        search = search.withColumns({"_position": _position(self.order), "_passed": F.when(F.isnotnull(_N_CUTS), 0)})
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = passed.bitwiseOR(1 << bit)
-            reached = F.get(cuts, passed.bitwiseOR((1 << bit) - 1)) <= position
+            reached = (further <= F.col(_N_CUTS)) & (F.get(self.cuts, F.col(_FIRST_CUT) + further - 1) <= position)
             search = search.withColumn("_passed", F.when(reached, further).otherwise(passed))
-        # Each step uses the one before three times, so the search must never be pasted into a filter or join.
-        return computed_once(search, **{_SLICE: passed}).drop(GROUP_HASH, _CUTS, "_position", "_passed")
+        # Each step uses the one before several times, so the search must never be pasted into a filter or join.
+        return computed_once(search, **{_SLICE: passed}).drop(GROUP_HASH, _FIRST_CUT, _N_CUTS, "_position", "_passed")
 
     def _apply_sliced(self, df: DataFrame, values: Mapping[str, WindowValue]) -> DataFrame:
         keys = [quoted(key) for key in self.keys]
