@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,9 @@ from tidytally.sources.tables import small_table
 FILL_STRATEGIES = ("auto", "mean")
 FILL_PLACES = 4
 
+# No sum of finite doubles overflows once they are divided by this.
+_HEADROOM = 2.0**64
+
 Fills = Mapping[str, float | str]
 
 
@@ -68,6 +72,9 @@ def profile_table(df: DataFrame, order: Sequence[str] = ROW_ORDER) -> Profile:
     sums = dict(zip(numeric, rough_sums, strict=True))
     sums |= {name: total for name, total in zip(whole, exact_sums, strict=True) if total is not None}
     means = {name: total / n_present[name] for name, total in sums.items() if n_present[name]}
+    if overflowed := [name for name, mean in means.items() if not math.isfinite(mean)]:
+        again = nan_to_null(df).agg(*[F.avg(column(name) / _HEADROOM) * _HEADROOM for name in overflowed]).first()
+        means.update(zip(overflowed, again, strict=True))
     return Profile(roles, n_rows, n_complete_rows, n_present, means)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched, chain
@@ -24,33 +25,62 @@ _COLUMNS_PER_SCAN = 12
 _LARGEST_EXACT_DOUBLE = 2**53
 # A mean this many deviations away from zero starts to cost digits that scaling needs.
 _FAR_FROM_ZERO = 1e5
+# Sums of squares neither overflow nor vanish while the largest value is within this many doublings of 1.
+_SAFE_EXPONENT = 400
 
 
 @dataclass(frozen=True)
 class Spread:
-    """One column's statistics. The mean is kept relative to the minimum, where it is most precise."""
+    """One column's statistics.
+
+    The mean is kept relative to the minimum, where it is most precise. It and the deviation are counted in
+    ``unit``, a power of two that is 1 unless the values are so huge or so tiny that their squares would not fit.
+    """
 
     n_present: int
     minimum: float | None = None
     maximum: float | None = None
     mean_above_minimum: float | None = None
-    deviation: float | None = None
+    deviation_in_units: float | None = None
+    unit: float = 1.0
 
     @property
     def mean(self) -> float | None:
         """The column's mean."""
-        return None if self.minimum is None else self.minimum + self.mean_above_minimum
+        return None if self.minimum is None else (self.minimum / self.unit + self.mean_above_minimum) * self.unit
+
+    @property
+    def deviation(self) -> float | None:
+        """The column's sample deviation."""
+        return None if self.deviation_in_units is None else self.deviation_in_units * self.unit
 
     @property
     def bounds(self) -> tuple[float | None, float | None]:
         """The minimum and maximum as doubles."""
         return (None, None) if self.minimum is None else (float(self.minimum), float(self.maximum))
 
+    @property
+    def is_finite(self) -> bool:
+        """Whether the column has no infinite value."""
+        return all(math.isfinite(bound or 0) for bound in self.bounds)
+
+    @property
+    def width(self) -> float:
+        """``maximum - minimum`` in units."""
+        if self.unit == 1:
+            return float(self.maximum - self.minimum)
+        return self.maximum / self.unit - self.minimum / self.unit
+
     def above_minimum(self, value: Column) -> Column:
-        """``value - minimum`` as a double, subtracted first where doubles would merge integers."""
+        """``value - minimum`` in units, subtracted first where doubles would merge integers."""
         if isinstance(self.minimum, int) and max(-self.minimum, self.maximum) > _LARGEST_EXACT_DOUBLE:
             return (value.cast("decimal(20,0)") - self.minimum).cast("double")
-        return value.cast("double") - float(self.minimum)
+        in_units = value.cast("double") if self.unit == 1 else value.cast("double") / self.unit
+        return in_units - self.minimum / self.unit
+
+    def standard_score(self, value: Column) -> Column:
+        """``(value - mean) / deviation``, for a column whose deviation is not 0."""
+        return (self.above_minimum(value) - self.mean_above_minimum) / self.deviation_in_units
 
 
 def measure_spreads(df: DataFrame, order: Sequence[str] = ROW_ORDER) -> dict[str, Spread]:
@@ -66,11 +96,11 @@ def measure_spreads(df: DataFrame, order: Sequence[str] = ROW_ORDER) -> dict[str
     found = chain.from_iterable(together(df.sparkSession, *scans))
     spreads = {name: _spread(*values) for name, values in zip(names, found, strict=True)}
 
-    if shaky := [name for name, spread in spreads.items() if _is_far_from_zero(spread)]:
+    if shaky := [name for name, spread in spreads.items() if _needs_second_pass(spread)]:
         shifted = [spreads[name].above_minimum(column(name)) for name in shaky]
         again = numbers.agg(*[F.struct(F.avg(value), F.stddev_samp(value)) for value in shifted]).first()
         for name, (mean, deviation) in zip(shaky, again, strict=True):
-            spreads[name] = replace(spreads[name], mean_above_minimum=mean, deviation=deviation)
+            spreads[name] = replace(spreads[name], mean_above_minimum=mean, deviation_in_units=deviation)
     return spreads
 
 
@@ -105,18 +135,20 @@ def _spread(count: int, minimum: float, maximum: float, mean: float, deviation:
         return Spread(0)
     if minimum == maximum:
         return Spread(count, minimum, maximum, 0.0, 0.0 if count > 1 else None)
-    return Spread(count, minimum, maximum, mean - minimum, deviation)
+    exponent = math.frexp(max(abs(minimum), abs(maximum)))[1] - 1
+    unit = 2.0**exponent if abs(exponent) > _SAFE_EXPONENT else 1.0
+    return Spread(count, minimum, maximum, mean - minimum, deviation, unit)
 
 
-def _is_far_from_zero(spread: Spread) -> bool:
-    return spread.minimum != spread.maximum and abs(spread.mean) > _FAR_FROM_ZERO * spread.deviation
+def _needs_second_pass(spread: Spread) -> bool:
+    """Whether the mean and deviation have to be measured again, from the minimum and in the column's unit."""
+    return spread.unit != 1 or spread.minimum != spread.maximum and abs(spread.mean) > _FAR_FROM_ZERO * spread.deviation
 
 
 def _scaled(value: Column, spread: Spread, method: str) -> Column:
     if spread.n_present < (2 if method == "standard" else 1):
         return F.lit(None).cast("double")
-    if method == "standard":
-        distance, unit = spread.above_minimum(value) - spread.mean_above_minimum, spread.deviation
-    else:
-        distance, unit = spread.above_minimum(value), float(spread.maximum - spread.minimum)
-    return round_half_even(distance / unit, SCALE_PLACES) if unit else F.lit(0.0)
+    if spread.minimum == spread.maximum:
+        return F.lit(0.0)
+    score = spread.standard_score(value) if method == "standard" else spread.above_minimum(value) / spread.width
+    return round_half_even(score, SCALE_PLACES)

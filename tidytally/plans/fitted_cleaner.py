@@ -49,6 +49,6 @@ class FittedCleaner:
     def load(cls, snapshot: Snapshot) -> FittedCleaner:
         """Read back what ``save`` wrote."""
         notes = snapshot.notes
-        spreads = {name: Spread(**values) for name, values in notes["spreads"].items()}
+        spreads = {name: Spread(*values.values()) for name, values in notes["spreads"].items()}
         encoder = LabelEncoder(snapshot.read("labels"), notes["first_labels"], notes["label_bytes"])
         return cls(notes["fills"], encoder, spreads)
