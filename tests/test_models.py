@@ -38,9 +38,7 @@ def assert_settled(found, expenses):
     assert (own_distances - distances.min(axis=1)).max() <= 0.001
 
 
-@pytest.mark.parametrize("seed_sample", [2, 10_000])
-def test_segments_settle_and_do_not_depend_on_partitioning(spark, larger_sample_dir, monkeypatch, seed_sample):
-    monkeypatch.setattr(segments, "_SEED_SAMPLE", seed_sample)
+def test_segments_settle_and_do_not_depend_on_partitioning(spark, larger_sample_dir):
     found = rows_of(models.spending_segments(spark, larger_sample_dir))
     assert_settled(found, read_rows(larger_sample_dir, "expenses"))
     assert rows_of(segments.spending_segments(read_table(spark, larger_sample_dir, "expenses").repartition(5))) == found
@@ -146,9 +144,23 @@ def test_collinear_and_constant_inputs_are_fitted_exactly(spark):
     rows = [(x, float(x), 2e6 * x, 4.0, "ab"[x % 2], 3.0 * x + 10 * (x % 2) + 1) for x in range(6)]
     df = table(spark, "row_no bigint, x double, scaled_x double, constant double, kind string, y double", rows)
     model = LinearModel.fit(df, "y")
-    fitted = dict(df.select("row_no", model.prediction()).collect())
+    fitted = dict(model.predict(df, "fitted").select("row_no", "fitted").collect())
     assert fitted == pytest.approx({row[0]: row[-1] for row in rows})
-    assert model.coefficients(spark).count() == 5
+    assert model.coefficients().count() == 5
+
+
+def test_very_many_values_are_fitted_without_leaving_the_cluster(spark):
+    """Each of 210,000 groups has two rows, whose noise no input explains."""
+    group, side = F.expr("id div 2"), F.col("id") % 2
+    x, noise = side * 1.0, (2 * side - 1) * (2 * (group % 2) - 1)
+    exact = 3 * x + group % 97
+    columns = {"row_no": F.col("id"), "kind": group.cast("string"), "x": x, "y": exact + noise}
+    rows = spark.range(420_000).withColumns(columns)
+
+    model = LinearModel.fit(rows.drop("id"), "y")
+
+    assert model.effects.count() == 210_000
+    assert model.predict(rows, "fitted").agg(F.max(F.abs(F.col("fitted") - exact))).first()[0] < 1e-8
 
 
 def test_infinite_inputs_are_refused(spark):

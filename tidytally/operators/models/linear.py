@@ -1,8 +1,9 @@
-"""Ordinary least squares on numeric columns and one flag per text value.
+"""Ordinary least squares on numeric columns and one flag per text value, however many values there are.
 
-The flags of a column add up to the intercept, so the normal equations are always singular, and
-MLlib would fall back on an approximate solver. Spark sums the products of the numbers per
-combination of text values, and the small system is then solved exactly by pseudo-inverse.
+The flags of a column add up to the intercept, so the normal equations are always singular, and MLlib would
+fall back on an approximate solver. With few combinations of text values, Spark sums the products of the
+numbers per combination and the small system is solved by pseudo-inverse. With more, the effects stay in a
+table throughout; see ``sparse_solver``. The fitted values are the same either way.
 """
 
 from __future__ import annotations
@@ -12,90 +13,103 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tidytally.functions.columns import column, quoted
-from tidytally.operators.cleaning.encoding import MAX_FLAGS
+from tidytally.functions.columns import column, text_array, working_name
 from tidytally.operators.cleaning.roles import CATEGORICAL, ROW_ORDER, columns_with_role
 from tidytally.operators.cleaning.scaling import measure_spreads
+from tidytally.operators.models.sparse_solver import WEIGHTS, solve_sparse
+from tidytally.operators.skew.joins import entry_bytes, measured_join
+from tidytally.session import task_rows
 from tidytally.sources.tables import small_table
 
-_MAX_COMBINATIONS = 200_000
+# Up to this many combinations the normal equations take a few megabytes and milliseconds.
+_FEW_COMBINATIONS = 500
+_EFFECTS = "column_name string, value string, coefficient double"
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, a slope per numeric column and an effect per value of each text column."""
+    """An intercept, a slope per numeric column and an effect per value of each text column.
+
+    Attributes:
+        effects: a table of ``column_name, value, coefficient``.
+        effect_bytes: for each text column, the memory that its effects would take in a broadcast.
+    """
 
     intercept: float
     slopes: dict[str, float]
-    effects: dict[str, dict[str, float]]
+    effects: DataFrame
+    effect_bytes: dict[str, int]
 
     @classmethod
     def fit(cls, df: DataFrame, target: str, order: Sequence[str] = ROW_ORDER) -> LinearModel:
         """Regress ``target`` on all other numeric and text columns, which must have no gaps."""
-        spreads = measure_spreads(df, order)
-        if infinite := [name for name, spread in spreads.items() if not np.isfinite(spread.deviation or 0)]:
+        spark, spreads = df.sparkSession, measure_spreads(df, order)
+        if infinite := [name for name, spread in spreads.items() if not spread.is_finite]:
             raise ValueError(f"least squares is undefined for the infinite values in {infinite}")
         if not spreads[target].deviation:
-            return cls(spreads[target].mean or 0.0, {}, {})
+            return cls(spreads[target].mean or 0.0, {}, small_table(spark, [], _EFFECTS), {})
         inputs = [name for name, spread in spreads.items() if name != target and spread.deviation]
         factors = columns_with_role(df, CATEGORICAL, order)
 
-        # Standard scores keep the sums well conditioned whatever the columns' units.
-        scores = [(column(name) - spreads[name].mean) / spreads[name].deviation for name in (*inputs, target)]
-        products = [F.sum(left * right) for left, right in combinations_with_replacement([F.lit(1.0), *scores], 2)]
-        combinations = df.groupBy(*map(quoted, factors)).agg(F.array(*products)).take(_MAX_COMBINATIONS + 1)
-        flags = sorted({flag for *values, _ in combinations for flag in zip(factors, values, strict=True)})
-        if len(flags) > MAX_FLAGS or len(combinations) > _MAX_COMBINATIONS:
-            raise ValueError(f"{factors} have too many distinct values for a model with one flag each")
-
-        first_flag = len(inputs) + 1
-        flag_places = {flag: first_flag + number for number, flag in enumerate(flags)}
-        gram = np.zeros((first_flag + len(flags) + 1,) * 2)
-        for *values, sums in combinations:
-            _add_products(gram, sums, len(inputs), [flag_places[flag] for flag in zip(factors, values, strict=True)])
-        weights = (_solve(gram) * spreads[target].deviation).tolist()
-
-        slopes = {name: weights[1 + number] / spreads[name].deviation for number, name in enumerate(inputs)}
-        at_means = sum(slope * spreads[name].mean for name, slope in slopes.items())
-        intercept = spreads[target].mean + weights[0] - at_means
-        effects = {
-            factor: {value: weights[place] for (name, value), place in flag_places.items() if name == factor}
-            for factor in factors
-        }
-        return cls(intercept, slopes, effects)
-
-    def prediction(self) -> Column:
-        """The fitted value of a row; null if it holds a text value that the model has not seen."""
-        terms = [column(name) * slope for name, slope in self.slopes.items()]
-        for name, effects in self.effects.items():
-            terms.append(F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))[column(name)])
-        return sum(terms, F.lit(self.intercept))
-
-    def coefficients(self, spark: SparkSession) -> DataFrame:
+        # Standard scores keep the sums well conditioned whatever the columns' units, and need no intercept.
+        rows = df.select(
+            F.array(*map(column, factors)).cast("array<string>").alias("values"),
+            F.array(*[spreads[name].standard_score(column(name)) for name in (*inputs, target)]).alias("scores"),
+        )
+        weights, flag_weights = _solve(rows, len(factors), len(inputs))
+
+        unit = spreads[target].deviation
+        slopes = {name: weight * (unit / spreads[name].deviation) for name, weight in zip(inputs, weights, strict=True)}
+        intercept = spreads[target].mean - sum(slope * spreads[name].mean for name, slope in slopes.items())
+        named = F.get(text_array(factors), "factor").alias("column_name")
+        effects = flag_weights.select(named, "value", (F.col("weight") * unit).alias("coefficient"))
+        sizes = effects.groupBy("column_name").agg(F.sum(entry_bytes("value"))).collect()
+        return cls(intercept, slopes, effects, dict(sorted(sizes)))
+
+    def predict(self, df: DataFrame, name: str) -> DataFrame:
+        """Add each row's fitted value as a column; it is null for a text value that the model has not seen."""
+        value, effect, total = map(working_name, ("value", "effect", "total"))
+        df = df.withColumn(total, sum((column(it) * slope for it, slope in self.slopes.items()), F.lit(self.intercept)))
+        for factor in self.effect_bytes:
+            own = self.effects.where(F.col("column_name") == factor).select("value", "coefficient").toDF(value, effect)
+            df = measured_join(df.withColumn(value, column(factor)), own, [value], sum(self.effect_bytes.values()))
+            df = df.withColumn(total, F.col(total) + F.col(effect)).drop(value, effect)
+        return df.withColumnRenamed(total, name)
+
+    def coefficients(self) -> DataFrame:
         """One row per coefficient. Slopes have no ``value``, and the intercept no ``column_name``."""
-        rows = [
-            (None, None, self.intercept),
-            *[(name, None, slope) for name, slope in self.slopes.items()],
-            *[(name, value, effect) for name, effects in self.effects.items() for value, effect in effects.items()],
-        ]
-        return small_table(spark, rows, "column_name string, value string, coefficient double").coalesce(1)
-
-
-def _add_products(gram: np.ndarray, sums: Sequence[float], n_inputs: int, flag_places: Sequence[int]) -> None:
-    """Add one combination's sums. Within it, each of its flags equals the constant term."""
-    products = np.zeros((n_inputs + 2,) * 2)
-    products[np.triu_indices(n_inputs + 2)] = sums
-    products += np.triu(products, 1).T
-    terms = [*range(n_inputs + 1), *[0] * len(flag_places), n_inputs + 1]
-    places = [*range(n_inputs + 1), *flag_places, len(gram) - 1]
-    gram[np.ix_(places, places)] += products[np.ix_(terms, terms)]
-
-
-def _solve(gram: np.ndarray) -> np.ndarray:
-    """The least-squares weights, given the products of all terms with the target last."""
+        rows = [(None, None, self.intercept), *[(name, None, slope) for name, slope in self.slopes.items()]]
+        return small_table(self.effects.sparkSession, rows, _EFFECTS).unionByName(self.effects).hint("rebalance")
+
+
+def _solve(rows: DataFrame, n_factors: int, n_inputs: int) -> tuple[list[float], DataFrame]:
+    """The weights of the numeric inputs, and a table of those of the flags."""
+    terms = [F.lit(1.0), *[F.col("scores")[number] for number in range(n_inputs + 1)]]
+    products = F.array(*[F.sum(left * right) for left, right in combinations_with_replacement(terms, 2)])
+    few = max(1, min(_FEW_COMBINATIONS // max(n_factors - 1, 1), task_rows(rows.sparkSession)))
+    combinations = rows.groupBy("values").agg(products).take(few + 1)
+    if len(combinations) > few:
+        return solve_sparse(rows, n_factors, n_inputs)
+    return _solve_dense(rows.sparkSession, combinations, n_inputs)
+
+
+def _solve_dense(spark: SparkSession, combinations: Sequence[Row], n_inputs: int) -> tuple[list[float], DataFrame]:
+    flags = sorted({flag for values, _ in combinations for flag in enumerate(values)})
+    flag_places = {flag: place for place, flag in enumerate(flags, n_inputs)}
+    gram = np.zeros((n_inputs + len(flags) + 1,) * 2)
+    for values, sums in combinations:
+        products = np.zeros((n_inputs + 2,) * 2)
+        products[np.triu_indices(n_inputs + 2)] = sums
+        products += np.triu(products, 1).T
+        # Within a combination, each of its flags equals the constant term.
+        terms = [*range(1, n_inputs + 1), *[0] * len(values), n_inputs + 1]
+        places = [*range(n_inputs), *map(flag_places.get, enumerate(values)), len(gram) - 1]
+        gram[np.ix_(places, places)] += products[np.ix_(terms, terms)]
+
     norms = np.sqrt(np.diag(gram)[:-1])
     balanced = gram[:-1, :-1] / np.outer(norms, norms)
-    return np.linalg.lstsq(balanced, gram[:-1, -1] / norms, rcond=1e-12)[0] / norms
+    weights = (np.linalg.lstsq(balanced, gram[:-1, -1] / norms, rcond=1e-12)[0] / norms).tolist()
+    return weights[:n_inputs], small_table(spark, [(*flag, weights[at]) for flag, at in flag_places.items()], WEIGHTS)

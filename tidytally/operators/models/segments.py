@@ -1,8 +1,9 @@
 """Segments of ledgers with similar spending habits, by k-means.
 
 MLlib's ``KMeans`` starts from a draw that depends on the partitioning, and stops when centres
-barely move rather than when no point would. Here each of Lloyd's iterations is one aggregation,
-and sums are kept in fixed point, so the same ledgers give the same segments on any cluster.
+barely move rather than when no point would. Here each seed and each of Lloyd's iterations is one
+aggregation over all ledgers, and sums are kept in fixed point,
+so the same ledgers give the same segments on any cluster.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from tidytally.schemas import CATEGORIES
 from tidytally.sources.scratch import stage_counted
 from tidytally.sources.tables import small_table
 
-_SEED_SAMPLE = 10_000
 _MAX_ITERATIONS = 1_000
 _FIXED_POINT = 2**50
 
@@ -44,11 +44,13 @@ def spending_segments(expenses: DataFrame, n_segments: int = 5, tolerance: float
 
     Refining ends when no ledger is nearer to another segment's mean by more than ``tolerance``.
     Segments are numbered by their lowest ledger id, and are fewer only for lack of distinct profiles.
+    Every iteration lowers the sum of distances, so refining does end. Should rounding keep it going for
+    ``_MAX_ITERATIONS``, that is an error, and unsettled segments are never returned.
     """
     profiles, n_ledgers = stage_counted(spending_profiles(expenses))
     if not n_ledgers:
         return small_table(expenses.sparkSession, [], "ledger_id bigint, segment int, squared_distance double")
-    centres = _seed_centres(_seed_sample(profiles, n_ledgers), n_segments)
+    centres = _seed_centres(profiles, n_segments)
 
     # Once ``assigning`` is set, ``centres`` are the means of the segments that it marks out.
     assigning = None
@@ -63,29 +65,21 @@ def spending_segments(expenses: DataFrame, n_segments: int = 5, tolerance: float
     raise RuntimeError(f"segments did not settle in {_MAX_ITERATIONS} iterations")
 
 
-def _seed_sample(profiles: DataFrame, n_ledgers: int) -> np.ndarray:
-    """The ``_SEED_SAMPLE`` profiles with the lowest hashes. Tasks send only those that stand a chance."""
-    draw = F.xxhash64("ledger_id") / 2.0**64 + 0.5
-    candidates = profiles.where(draw <= (2 * _SEED_SAMPLE + 100) / n_ledgers)
-    return np.array([row.profile for row in candidates.orderBy(draw, "ledger_id").take(_SEED_SAMPLE)])
+def _seed_centres(profiles: DataFrame, n_segments: int) -> np.ndarray:
+    """The k-means++ start: each centre is drawn in proportion to its squared distance from those before.
 
-
-def _seed_centres(sample: np.ndarray, n_segments: int) -> np.ndarray:
-    """A start from k-means++ and k-means on a small sample, which saves passes over all ledgers."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres) ** 2).sum(axis=2)
-
-    random = np.random.default_rng(0)
-    centres = sample[:1]
-    while len(centres) < n_segments and (weights := distances(centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
-    for _ in range(_MAX_ITERATIONS):
-        nearest, former = distances(centres).argmin(axis=1), centres
-        centres = np.array([sample[nearest == segment].mean(axis=0) for segment in np.unique(nearest)])
-        if np.array_equal(centres, former):
+    The smallest of exponential draws divided by the weights is such a draw, and hashes make it repeatable.
+    """
+    centres: list[list[float]] = []
+    for number in range(n_segments):
+        weight = F.array_min(_distances(np.array(centres))) if centres else F.lit(1.0)
+        uniform = (F.shiftrightunsigned(F.xxhash64("ledger_id", F.lit(str(number))), 12) + 0.5) / 2.0**52
+        draw = F.try_divide(-F.log(uniform), weight)
+        winner = profiles.agg(F.min(F.when(draw.isNotNull(), F.struct(draw, "profile")))).first()[0]
+        if winner is None:
             break
-    return centres
+        centres.append(winner.profile)
+    return np.array(centres)
 
 
 def _iterate(profiles: DataFrame, centres: np.ndarray, former: np.ndarray) -> tuple[list[int], np.ndarray, float]:

@@ -52,6 +52,21 @@ def salted_join(
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def measured_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    right_bytes: int,
+    *,
+    like: DataFrame | None = None,
+    rows: int | None = None,
+) -> DataFrame:
+    """A left join that broadcasts ``right`` if its measured size fits the allowance, and is salted if not."""
+    if right_bytes <= broadcast_bytes(left.sparkSession):
+        return left.join(F.broadcast(right), list(keys), "left")
+    return salted_join(left, right, keys, "left", like=like, rows=rows)
+
+
 def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, right_rows: int) -> DataFrame:
     """An inner, left, semi or anti join with a narrow table of at most ``right_rows`` rows.
 

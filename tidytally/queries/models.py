@@ -44,8 +44,8 @@ def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete, distinct staff records with their least-squares salary. Saves the coefficients."""
     staff = stage(remove_duplicates(drop_missing(read_table(spark, data_dir, "staff_records"))))
     model = LinearModel.fit(staff, "salary")
-    model.coefficients(spark).write.parquet(new_folder(spark, "coefficients"))
-    return staff.select("row_no", "salary", model.prediction().alias("predicted_salary"))
+    model.coefficients().write.parquet(new_folder(spark, "coefficients"))
+    return model.predict(staff, "predicted_salary").select("row_no", "salary", "predicted_salary")
 
 
 def _report(model: str, figures: DataFrame) -> None:
