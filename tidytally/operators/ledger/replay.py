@@ -2,33 +2,28 @@
 
 An entry takes its ledger's largest current id plus 1, so its id is a running sum: the stored
 largest id, plus 1 per entry, less whatever removals of the largest id have freed. The sums are
-sliced windows. Only the amounts freed need an ordered pass (see ``id_reuse``), and no task gets more
-than a fixed number of one ledger's removals for it.
+sliced windows. A removal that cannot free an id is settled by a join. Only the others, which name
+an id at the very top of their ledger, depend on each other and take an ordered pass (see ``id_reuse``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.operators.ledger.edits import ADDED, DELETED, NOT_FOUND, in_ledgers_of, named_ids, removal_outcomes
+from tidytally.operators.ledger.edits import ADDED, DELETED, NOT_FOUND, largest_ids
 from tidytally.operators.ledger.id_reuse import RESOLVED_SCHEMA, resolve_removals
 from tidytally.operators.ledger.requests import INVALID_INPUT, validate_entries
 from tidytally.operators.skew.joins import lookup_join
-from tidytally.operators.skew.windows import SlicedWindow, running_sum
+from tidytally.operators.skew.windows import SlicedWindow, last_present, running_sum
 from tidytally.schemas import CATEGORIES, EXPENSE_KEY, EXPENSE_VALUES
-from tidytally.session import task_rows
-from tidytally.sources.scratch import stage, stage_counted, stage_observed
+from tidytally.sources.scratch import stage, stage_counted
 
 # Requests apply in this order, so an entry comes before a removal with the same seq.
 REQUEST_ORDER = ["seq", "is_removal"]
 
-# A removal is three numbers that stream through, so a task can take this many times the usual rows.
-_WAVE_FACTOR = 8
-
 
 def request_log(entries: DataFrame, removals: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Validated entries and removals as one table, or one stream."""
@@ -55,17 +50,27 @@ def replay(expenses: DataFrame, log: DataFrame, rows: int | None = None) -> Data
     valid = log.where(F.isnull("reject_reason")).drop("reject_reason")
     window = SlicedWindow.fit(valid, ["ledger_id"], REQUEST_ORDER, rows)
 
-    ids = expenses.select(EXPENSE_KEY)
-    wave_size = _WAVE_FACTOR * task_rows(log.sparkSession)
-    too_busy = valid.where("is_removal").groupBy("ledger_id").count().where(F.col("count") > wave_size)
-    if rows <= wave_size or too_busy.isEmpty():
-        applied = [_apply_in_order(ids, valid, window, rows)]
-    else:
-        ids = stage(_exposed_ids(ids, valid, rows))
-        settled, ordered = _settle_buried_removals(ids, valid)
-        applied = [settled, *_apply_in_waves(ids.select(EXPENSE_KEY), ordered, window, rows, wave_size)]
-    outcomes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), applied, refused)
-    return outcomes.select(*REQUEST_ORDER, "outcome", *EXPENSE_KEY, *EXPENSE_VALUES)
+    exposed = stage(_exposed_ids(expenses.select(EXPENSE_KEY), valid, rows))
+    removals = stage(_placed_removals(exposed, valid, window, rows))
+    is_first_for_stored_id = F.col("seq").eqNullSafe(F.col("first_seq")).alias("found")
+    settled = removals.where(~F.col("at_the_top")).select("seq", *EXPENSE_KEY, is_first_for_stored_id)
+    resolved = _resolved_in_order(removals.where("at_the_top"))
+    if window.is_sliced:
+        resolved = stage(resolved)
+
+    is_entry = ~F.col("is_removal")
+    starts = largest_ids(exposed).withColumnRenamed("expense_id", "step")
+    moves = resolved.unionByName(starts, allowMissingColumns=True).withColumn("is_removal", F.lit(True))
+    steps = valid.where(is_entry).withColumn("step", F.lit(1)).unionByName(moves, allowMissingColumns=True)
+    numbered = window.apply(steps, {"largest_id": running_sum("step")}).where(F.isnotnull("seq"))
+    applied = numbered.unionByName(settled.withColumn("is_removal", F.lit(True)), allowMissingColumns=True).select(
+        *REQUEST_ORDER,
+        F.when(is_entry, ADDED).when(F.col("found"), DELETED).otherwise(NOT_FOUND).alias("outcome"),
+        "ledger_id",
+        F.when(is_entry, F.col("largest_id")).otherwise(F.col("expense_id")).alias("expense_id"),
+        *EXPENSE_VALUES,
+    )
+    return stage(applied).unionByName(refused)
 
 
 def after_replay(expenses: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -81,69 +86,52 @@ def after_replay(expenses: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _settle_buried_removals(exposed_ids: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The outcomes of the removals that can free no id, and the requests that are left.
+def _exposed_ids(ids: DataFrame, requests: DataFrame, rows: int) -> DataFrame:
+    """The stored ids that can matter: each one a removal names, and each ledger's largest other one.
 
-    An id below one that nobody deletes is never the largest and never given out again, so requests
-    for it do not depend on any others.
+    The former have the ``first_seq`` that names them, and the latter has none.
     """
-    floors = exposed_ids.where(F.isnull("named_id")).select("ledger_id", F.col("expense_id").alias("floor"))
-    is_buried = (F.col("expense_id") < F.col("floor")).eqNullSafe(True)
-    marked = stage(lookup_join(requests, floors, ["ledger_id"], "left", floors.count()))
-    settled = removal_outcomes(exposed_ids, marked.where(is_buried)).withColumn("is_removal", F.lit(True))
-    return settled, marked.where(~is_buried).drop("floor")
-
-
-def _apply_in_waves(
-    ids: DataFrame, requests: DataFrame, window: SlicedWindow, rows: int, wave_size: int
-) -> list[DataFrame]:
-    """Apply the requests in consecutive parts that hold at most ``wave_size`` removals per ledger."""
-    counted = window.apply(requests, {"wave": running_sum(F.col("is_removal").cast("bigint"))})
-    waves, last = stage_observed(counted.withColumn("wave", F.floor(F.col("wave") / wave_size)), F.max("wave"))
-    applied: list[DataFrame] = []
-    for number in range((last or 0) + 1):
-        wave = waves.where(F.col("wave") == number).drop("wave")
-        if applied:
-            left = in_ledgers_of(after_replay(ids, applied[-1]), wave, rows)
-            ids = stage(_exposed_ids(left, waves.where(F.col("wave") >= number), rows).select(EXPENSE_KEY))
-        applied.append(_apply_in_order(ids, wave, window, rows))
-    return applied
-
-
-def _apply_in_order(ids: DataFrame, requests: DataFrame, window: SlicedWindow, rows: int) -> DataFrame:
-    """Resolve the removals in order, then turn entries and freed ids into a running largest id."""
-    is_entry = ~F.col("is_removal")
-    places = requests.select(*EXPENSE_KEY, *REQUEST_ORDER)
-    removals = window.apply(places, {"n_entries": running_sum(is_entry.cast("bigint"))}).where("is_removal")
-    resolved = (
-        removals.drop("is_removal")
-        .unionByName(_exposed_ids(ids, requests, rows).select(EXPENSE_KEY), allowMissingColumns=True)
+    named = requests.where("is_removal").groupBy(EXPENSE_KEY).agg(F.min("seq").alias("first_seq"))
+    marked = lookup_join(ids, named, EXPENSE_KEY, "left", rows)
+    return marked.groupBy("ledger_id", "first_seq").agg(F.max("expense_id").alias("expense_id"))
+
+
+def _placed_removals(exposed: DataFrame, requests: DataFrame, window: SlicedWindow, rows: int) -> DataFrame:
+    """Each removal with the number of entries before it, and whether its id could be ``at_the_top`` of its ledger.
+
+    An id below the ledger's ``floor``, its largest id that nobody deletes, is never the largest and never given
+    out again. An id beyond all that the entries so far could have reached does not exist.
+    """
+    floor = F.max(F.when(F.isnull("first_seq"), F.col("expense_id")))
+    limits = exposed.groupBy("ledger_id").agg(floor.alias("stored_floor"), F.max("expense_id").alias("stored_top"))
+    places = requests.select(*EXPENSE_KEY, *REQUEST_ORDER).unionByName(limits, allowMissingColumns=True)
+    running = {
+        "n_entries": running_sum((~F.col("is_removal")).cast("bigint")),
+        "floor": last_present(F.col("stored_floor")),
+        "top": last_present(F.col("stored_top")),
+    }
+    removals = window.apply(places, running).where("is_removal")
+    is_buried = F.col("expense_id") < F.col("floor")
+    is_unreached = F.col("expense_id") > F.try_add(F.greatest("top", F.lit(0)), "n_entries")
+    return lookup_join(removals, exposed.where(F.isnotnull("first_seq")), EXPENSE_KEY, "left", rows).select(
+        "seq",
+        *EXPENSE_KEY,
+        "first_seq",
+        "floor",
+        "n_entries",
+        (~(is_buried | is_unreached).eqNullSafe(True)).alias("at_the_top"),
+    )
+
+
+def _resolved_in_order(removals: DataFrame) -> DataFrame:
+    """Stream removals, after the stored ids that they can uncover, through their ledger's ordered pass."""
+    uncovered = F.array_compact(F.array("floor", F.when(F.isnotnull("first_seq"), F.col("expense_id"))))
+    stored = removals.select("ledger_id", F.explode(uncovered).alias("expense_id")).distinct()
+    return (
+        removals.select("seq", *EXPENSE_KEY, "n_entries")
+        .unionByName(stored, allowMissingColumns=True)
         .repartition("ledger_id")
         .sortWithinPartitions("ledger_id", "seq", "expense_id")
         .mapInArrow(resolve_removals, RESOLVED_SCHEMA)
-        .withColumn("is_removal", F.lit(True))
-    )
-    if window.is_sliced:
-        resolved = stage(resolved)
-    steps = requests.where(is_entry).withColumn("step", F.lit(1)).unionByName(resolved, allowMissingColumns=True)
-    return stage(
-        window.apply(steps, {"largest_id": running_sum("step")})
         .where(F.isnotnull("seq"))
-        .select(
-            *REQUEST_ORDER,
-            F.when(is_entry, ADDED).when(F.col("found"), DELETED).otherwise(NOT_FOUND).alias("outcome"),
-            "ledger_id",
-            F.when(is_entry, F.col("largest_id")).otherwise(F.col("expense_id")).alias("expense_id"),
-            *EXPENSE_VALUES,
-        )
     )
-
-
-def _exposed_ids(ids: DataFrame, requests: DataFrame, rows: int) -> DataFrame:
-    """The stored ids that can matter: each one a removal names, and each ledger's largest other one.
-
-    The latter is the row whose ``named_id`` is null.
-    """
-    named = named_ids(requests).withColumn("named_id", F.col("expense_id"))
-    marked = lookup_join(ids, named, EXPENSE_KEY, "left", rows)
-    return marked.groupBy("ledger_id", "named_id").agg(F.max("expense_id").alias("expense_id"))
