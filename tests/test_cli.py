@@ -41,8 +41,21 @@ def test_a_ledger_from_import_to_report(run, tmp_path):
     assert report("budgets") == ["5,Food,10.00,10.50,-0.50,over"]
     assert report("summary") == ["5,2026-03,1,Food,10.50,false", "5,2026-03,2,TOTAL,10.50,true"]
 
-    run("add", store, tmp_path, "--batch", "again")
-    assert len(data_lines(run("export", store, tmp_path / "exports", "--batch", "all") / "ledgers")) == 3
+    run("add", store, tmp_path, "--batch", "resent")
+    assert len(data_lines(run("dump", store, tmp_path / "dumps", "--batch", "all") / "ledgers")) == 2
+
+    exported = run("export", store, tmp_path / "exported") / "5"
+    run("import", store, exported.rename(tmp_path / "my laptop"), "--ledger", 6, "--batch", "copy")
+    both = run("export", store, tmp_path / "both")
+    for ledger in "56":
+        assert data_lines(both / ledger) == ["Food,10.00", "1,2026-03-01,Food,Soup,4.50", "2,2026-03-02,Food,Pie,6.00"]
+
+
+def test_a_folder_without_owner_files_is_not_imported(run, tmp_path, capsys):
+    (tmp_path / "part-0.csv").write_text("a\n")
+    with pytest.raises(SystemExit):
+        run("import", tmp_path / "store", tmp_path, "--batch", "wrong", "--replace-all")
+    assert "no expense.csv or budget.csv" in capsys.readouterr().err
 
 
 def test_the_demo_removes_the_copies_it_made(run, tmp_path):

@@ -13,7 +13,7 @@ from tests.helpers import assert_rows, rows_of, table
 from tidytally.plans import ledger_jobs
 from tidytally.queries import csv_files
 from tidytally.session import temporary_settings
-from tidytally.sources import ledger_csv
+from tidytally.sources import ledger_csv, owner_folders
 from tidytally.sources.ledger_store import LedgerStore
 from tidytally.sources.snapshots import Snapshots
 
@@ -47,7 +47,7 @@ def test_folder_of_owner_files_is_imported_and_bad_records_quarantined(spark, tm
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(text)
     store = LedgerStore(spark, str(tmp_path / "store"))
-    owner_files = ledger_csv.read_owner_files(spark, str(tmp_path / "owners"))
+    owner_files = owner_folders.read_owner_files(spark, str(tmp_path / "owners"))
 
     ledgers = ledger_jobs.import_ledgers(store, owner_files, "first")
     budgets = ledger_jobs.import_budgets(store, owner_files, "first")
@@ -64,21 +64,21 @@ def test_folder_of_owner_files_is_imported_and_bad_records_quarantined(spark, tm
 
 
 def test_a_large_owner_file_is_read_in_parts(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(ledger_csv, "LARGEST_WHOLE_FILE", 3_000)
+    monkeypatch.setattr(owner_folders, "LARGEST_WHOLE_FILE", 3_000)
     given = [file for file in read_rows(awkward_dir, "ledger_files") if file[1] in (1, 2)]
     for _, ledger_id, name, text in given:
         (tmp_path / "my owners" / str(ledger_id)).mkdir(parents=True, exist_ok=True)
         (tmp_path / "my owners" / str(ledger_id) / name).write_bytes(text.encode())
 
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
-        owner_files = ledger_csv.read_owner_files(spark, str(tmp_path / "my owners"))
+        owner_files = owner_folders.read_owner_files(spark, str(tmp_path / "my owners"))
 
     assert owner_files.count() > len(given)
     assert_rows(ledger_csv.expense_records(owner_files).drop("record_text"), by_hand.expense_records(given))
 
 
 def test_missing_folder_gives_an_empty_typed_ledger(spark, tmp_path):
-    records = ledger_csv.expense_records(ledger_csv.read_owner_files(spark, str(tmp_path / "nowhere")))
+    records = ledger_csv.expense_records(owner_folders.read_owner_files(spark, str(tmp_path / "nowhere")))
     assert records.collect() == []
     assert dict(records.dtypes)["amount"] == "decimal(18,2)"
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.awkward_tables import write_table
 from tests.helpers import assert_rows, rows_of, table
-from tidytally.operators.ledger import edits
+from tidytally.operators.ledger import edits, replay
 from tidytally.operators.ledger.id_reuse import LiveIds
 from tidytally.operators.ledger.requests import accepted, validate_entries
 from tidytally.operators.ledger.totals import monthly_totals
@@ -114,9 +114,10 @@ def test_budgets_are_saved_as_csv_and_merging_again_changes_nothing(spark, store
     changes = table(spark, "budget_changes", [(seq, 1, NOON, *fields) for seq, fields in enumerate(typed)])
     expected = [(1, "", None), (1, "Food", Decimal(45)), (1, "Health", Decimal(20)), (1, "Transport", Decimal(40))]
 
-    for batch in ("once", "again"):
-        saved = ledger_jobs.set_budgets(store, changes, batch)
-        assert rows_of(store.budgets()) == expected
+    saved = ledger_jobs.set_budgets(store, changes, "once")
+    assert rows_of(store.budgets()) == expected
+    ledger_jobs.set_budgets(store, changes, "again")
+    assert rows_of(store.budgets()) == expected
 
     assert rows_of(saved.read("rejected_changes")) == [(3, 1, NOON, "bad_category")]
     assert next(Path(saved.path).glob("budgets/*.csv")).read_text().startswith("ledger_id,category,monthly_limit\n")
@@ -129,11 +130,12 @@ def test_closing_a_month_reuses_freed_ids_and_reports_on_the_saved_state(spark,
         table(spark, "budget_changes", [(7, 1, NOON, "3", "4.99")]),
     )
 
-    ledger_jobs.close_month(store, *requests, date(2026, 2, 1))
+    first = ledger_jobs.close_month(store, *requests, date(2026, 2, 1))
     saved = ledger_jobs.close_month(store, *requests, date(2026, 2, 1))
 
+    assert saved.read("request_outcomes").isEmpty()
     assert ids_in(store) == [1, 4, 7, 8]
-    assert rows_of(saved.read("request_outcomes").select("seq", "outcome", "expense_id")) == [
+    assert rows_of(first.read("request_outcomes").select("seq", "outcome", "expense_id")) == [
         (1, "deleted", 9),
         (2, "deleted", 10),
         (3, "added", 8),
@@ -161,7 +163,7 @@ def test_closing_a_month_reuses_freed_ids_and_reports_on_the_saved_state(spark,
         pytest.param(0.0, [1, 2, 4], [], id="only old ids"),
     ],
 )
-def test_a_ledger_with_more_removals_than_one_task_takes_is_replayed_exactly(
+def test_a_ledger_with_more_requests_than_one_task_takes_is_replayed_exactly(
     spark, store, as_if_large, share_of_entries, old_targets, steps_from_largest
 ):
     draw, held = random.Random(2), {row[1]: None for row in EXPENSES}
@@ -182,6 +184,24 @@ def test_a_ledger_with_more_removals_than_one_task_takes_is_replayed_exactly(
     assert_rows(saved.read("request_outcomes").select("seq", "outcome"), enumerate(outcomes))
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_only_removals_at_the_top_of_a_ledger_take_the_ordered_pass(spark, request, monkeypatch, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    seen, resolve = spark.sparkContext.accumulator(0), replay.resolve_removals
+    monkeypatch.setattr(replay, "resolve_removals", lambda rows: resolve(seen.add(len(it)) or it for it in rows))
+    keys = [*((1, number) for number in range(1, 301)), *((ledger, 1) for ledger in range(2, 50))]
+    expenses = table(spark, "expenses", [(*key, None, None, None, None) for key in keys])
+    targets = {seq: seq for seq in range(1, 200)} | {seq: 10 * seq for seq in range(200, 250)} | {250: 300}
+
+    outcomes = replay.replay(expenses, replay.request_log(entries(spark, {251: "1"}), removals(spark, targets)))
+
+    assert dict(outcomes.groupBy("outcome").count().collect()) == {"deleted": 200, "not_found": 50, "added": 1}
+    assert outcomes.where("NOT is_removal").first().expense_id == 300
+    # The one removal, the id that it names, and the id below that.
+    assert seen.value == 3
+
+
 @settings(database=None)
 @given(st.sets(st.integers(-4, 8)), st.lists(st.tuples(st.integers(0, 3), st.integers(-4, 14))))
 def test_live_ids_behave_like_a_set(stored, steps):

@@ -18,8 +18,8 @@ from tidytally.queries.catalog import QUERIES
 from tidytally.session import build_session
 from tidytally.sources import files
 from tidytally.sources.csv_files import export_in_order
-from tidytally.sources.ledger_csv import read_owner_files
 from tidytally.sources.ledger_store import LedgerStore
+from tidytally.sources.owner_folders import read_owner_files, write_owner_folders
 from tidytally.sources.snapshots import Snapshots
 from tidytally.sources.tables import read_or_empty
 
@@ -82,10 +82,14 @@ def _parser() -> argparse.ArgumentParser:
     store, requests = "the ledger store's folder", "a folder of Parquet request tables"
     close = command("close-month", "apply all requests and write the reports", _close, store=store, requests=requests)
     close.add_argument("month", type=_month, help="YYYY-MM")
-    close.add_argument("--batch", help="a name for these requests (default: the month)")
+    close.add_argument("--batch", help="a name for this run; a finished one is not repeated")
+    load = command("import", "load the owners' CSV files", _import, store=store, folder="holds <ledger_id>/*.csv")
+    load.add_argument("--ledger", type=int, help="the folder, whatever its name, is this one owner's")
+    load.add_argument("--replace-all", action="store_true", help="drop the ledgers and budgets that have no file")
+    command("export", "save one folder per owner, as import reads them", _export, store=store, folder="a new folder")
     for batched in (
-        command("import", "load the owners' CSV files", _import, store=store, folder="holds <ledger_id>/*.csv"),
-        command("export", "save all ledgers as CSV", _export, store=store, folder="where the exports are kept"),
+        load,
+        command("dump", "save all ledgers as one CSV table", _dump, store=store, folder="where the dumps are kept"),
         *[
             command(name, summary, _apply, store=store, requests=requests)
             for name, (_, summary, _) in _REQUEST_JOBS.items()
@@ -105,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data", type=_path, help="a folder of Parquet tables")
     query.add_argument("output", type=_path, help="a new folder")
     query.add_argument("--state", type=_path, help="for stream queries: a folder from which the next run resumes")
+    query.add_argument("--batch-bytes", type=int, help="for stream queries: about how much of a feed one batch reads")
     return parser
 
 
@@ -131,13 +136,23 @@ def _demo(spark: SparkSession, args: argparse.Namespace) -> str:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> str:
-    store, owner_files = _store(spark, args), read_owner_files(spark, _existing(spark, args.folder))
-    ledgers = ledger_jobs.import_ledgers(store, owner_files, args.batch)
-    budgets = ledger_jobs.import_budgets(store, owner_files, args.batch)
-    return f"{ledgers.path}\n{budgets.path}"
+    owner_files = read_owner_files(spark, _existing(spark, args.folder), args.ledger)
+    if owner_files.isEmpty():
+        raise FileNotFoundError(f"no expense.csv or budget.csv under {args.folder}")
+    saved = ledger_jobs.import_owner_files(_store(spark, args), owner_files, args.batch, replace_all=args.replace_all)
+    for name in ("expense_files", "budget_files", "quarantined_expenses", "quarantined_budgets"):
+        if n_problems := saved.read(name).where(F.isnotnull("problem")).count():
+            logging.getLogger("tidytally").warning("%d left out; see %s/%s", n_problems, saved.path, name)
+    return saved.path
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> str:
+    store = _store(spark, args)
+    write_owner_folders(store.expenses(), store.budgets(), args.folder)
+    return args.folder
+
+
+def _dump(spark: SparkSession, args: argparse.Namespace) -> str:
     store, exports = _store(spark, args), Snapshots(spark, args.folder)
     ledgers = ledger_jobs.export_ledgers(store.expenses(), exports, args.batch)
     budgets = ledger_jobs.export_budgets(store.budgets(), exports, args.batch)
@@ -164,9 +179,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> str:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> str:
-    if args.state and not args.name.startswith("stream_"):
-        raise ValueError("only stream queries keep a --state")
-    options = {"state": args.state} if args.state else {}
+    options = {name: value for name in ("state", "batch_bytes") if (value := getattr(args, name))}
+    if options and not args.name.startswith("stream_"):
+        raise ValueError("only stream queries take --state and --batch-bytes")
     QUERIES[args.name](spark, _existing(spark, args.data), **options).write.parquet(args.output)
     return args.output
 

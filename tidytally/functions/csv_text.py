@@ -7,6 +7,8 @@ inside one. All quantifiers are possessive: matching takes linear time and const
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,23 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     return F.when(line.contains('"'), ends_open).otherwise(starts_inside)
 
 
+def file_ends_inside_quotes(file_text: Column) -> Column:
+    """Whether a whole file opens a quoted field that it never closes."""
+    closed_field = f'(?:{_QUOTED}|(?!"))[^,\n]*+'
+    ends_open = without_byte_order_mark(file_text).rlike(rf'\A(?:{closed_field}[,\n])*+"{_INSIDE_QUOTES}\z')
+    return file_text.contains('"') & ends_open
+
+
+def joined_fields(names: Sequence[str]) -> Column:
+    """The named columns as one record. Only fields that need it are quoted, and a null is an empty field."""
+
+    def field(text: Column) -> Column:
+        enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(text.rlike(r'[",\r\n]'), enclosed), text, F.lit(""))
+
+    return F.concat_ws(",", *[field(F.col(name).cast("string")) for name in names])
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

@@ -2,12 +2,13 @@
 
 Each saves everything it produces as one snapshot under the caller's ``batch`` name and returns
 that snapshot. A job that was stopped leaves the store as it was, and one that finished does
-nothing when run again under the same name. Resent requests are recognized within a batch;
-different batches must not share any.
+nothing when run again under the same name. The snapshot also lists the requests that it applied,
+so one that is resent, in the same batch or any later one, acts only once.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -24,40 +25,50 @@ from tidytally.operators.ledger.requests import (
     validate_entries,
     without_resends,
 )
+from tidytally.operators.skew.joins import lookup_join
 from tidytally.schemas import BUDGET_COLUMNS, EXPENSE_COLUMNS
 from tidytally.sources import ledger_csv
-from tidytally.sources.ledger_store import LedgerStore, write_budgets
+from tidytally.sources.ledger_store import (
+    APPLIED_CHANGES,
+    APPLIED_ENTRIES,
+    APPLIED_REMOVALS,
+    LedgerStore,
+    write_budgets,
+)
 from tidytally.sources.scratch import stage, stage_counted
 from tidytally.sources.snapshots import Snapshot, Snapshots
 
 
-def import_ledgers(store: LedgerStore, owner_files: DataFrame, batch: str) -> Snapshot:
-    """Replace ``expenses`` by the owners' files; unreadable records go to ``quarantined_expenses``."""
+def import_owner_files(
+    store: LedgerStore, owner_files: DataFrame, batch: str, *, replace_all: bool = False
+) -> Snapshot:
+    """Do ``import_ledgers`` and ``import_budgets`` in one snapshot. ``replace_all`` drops the owners without a file."""
 
     def write(snapshot: Snapshot) -> None:
-        records = stage(ledger_csv.expense_records(owner_files))
-        sound = records.where(F.isnull("problem")).drop("problem", "record_text")
         together(
             store.spark,
-            lambda: snapshot.write("expenses", sound),
-            lambda: snapshot.write("quarantined_expenses", records.where(F.isnotnull("problem"))),
+            lambda: _import_expenses(snapshot, store, owner_files, replace_all),
+            lambda: _import_limits(snapshot, store, owner_files, replace_all),
         )
 
-    return store.commit(f"import-ledgers/{batch}", write)
+    return store.commit(f"import/{batch}", write)
 
 
-def import_budgets(store: LedgerStore, owner_files: DataFrame, batch: str) -> Snapshot:
-    """Replace ``budgets`` by the owners' files; rejected records go to ``quarantined_budgets``."""
+def import_ledgers(store: LedgerStore, owner_files: DataFrame, batch: str) -> Snapshot:
+    """Replace the ``expenses`` of each owner who has an expense file, be it only a header. Other ledgers stay.
 
-    def write(snapshot: Snapshot) -> None:
-        records = stage(ledger_csv.budget_records(owner_files))
-        together(
-            store.spark,
-            lambda: write_budgets(snapshot, ledger_csv.budgets_from_records(records)),
-            lambda: snapshot.write("quarantined_budgets", records.where(F.isnotnull("problem"))),
-        )
+    Imported rows have a ``record_no``. Unreadable records go to ``quarantined_expenses``. An empty file changes
+    nothing, nor does an unreadable one, which is listed with its problem in ``expense_files``.
+    """
+    return store.commit(f"import-ledgers/{batch}", lambda snapshot: _import_expenses(snapshot, store, owner_files))
+
+
+def import_budgets(store: LedgerStore, owner_files: DataFrame, batch: str) -> Snapshot:
+    """Replace the ``budgets`` of each owner who has a budget file, as ``import_ledgers`` does for expenses.
 
-    return store.commit(f"import-budgets/{batch}", write)
+    Imported rows have ``n_records``. The side tables are ``quarantined_budgets`` and ``budget_files``.
+    """
+    return store.commit(f"import-budgets/{batch}", lambda snapshot: _import_limits(snapshot, store, owner_files))
 
 
 def export_ledgers(expenses: DataFrame, exports: Snapshots, batch: str) -> Snapshot:
@@ -81,7 +92,8 @@ def add_expenses(store: LedgerStore, entries: DataFrame, batch: str) -> Snapshot
     """Append the valid entries to ``expenses`` and list the others in ``rejected_entries``."""
 
     def write(snapshot: Snapshot) -> None:
-        checked, rows = stage_counted(validate_entries(without_resends(entries)))
+        fresh = store.take_in(snapshot, entries, APPLIED_ENTRIES)
+        checked, rows = stage_counted(validate_entries(without_resends(fresh)))
         together(
             store.spark,
             lambda: snapshot.write("expenses", edits.append_entries(store.expenses(), accepted(checked), rows)),
@@ -95,11 +107,11 @@ def delete_expenses(store: LedgerStore, removals: DataFrame, batch: str) -> Snap
     """Delete the requested ids from ``expenses``; requests that hit nothing go to ``failed_removals``."""
 
     def write(snapshot: Snapshot) -> None:
-        expenses = store.expenses()
-        failed = edits.removal_outcomes(expenses, removals).where(F.col("outcome") != edits.DELETED)
+        expenses, fresh = store.expenses(), store.take_in(snapshot, removals, APPLIED_REMOVALS)
+        failed = edits.removal_outcomes(expenses, fresh).where(F.col("outcome") != edits.DELETED)
         together(
             store.spark,
-            lambda: snapshot.write("expenses", edits.delete_expenses(expenses, removals)),
+            lambda: snapshot.write("expenses", edits.delete_expenses(expenses, fresh)),
             lambda: snapshot.write("failed_removals", failed.drop("rows_removed")),
         )
 
@@ -120,7 +132,8 @@ def record_limit_history(store: LedgerStore, changes: DataFrame, batch: str) ->
     """Save as ``limit_history`` the versions that the changes take the stored budgets through."""
 
     def write(snapshot: Snapshot) -> None:
-        valid, rows = stage_counted(without_resends(accepted(validate_budget_changes(changes))))
+        fresh = store.unapplied(changes, APPLIED_CHANGES)
+        valid, rows = stage_counted(without_resends(accepted(validate_budget_changes(fresh))))
         snapshot.write("limit_history", budgets.limit_history(store.budgets(), valid, rows))
 
     return store.commit(f"limit-history/{batch}", write)
@@ -129,19 +142,40 @@ def record_limit_history(store: LedgerStore, changes: DataFrame, batch: str) ->
 def refresh_monthly_totals(store: LedgerStore, entries: DataFrame, removals: DataFrame, batch: str) -> Snapshot:
     """Fold a batch of adds and deletes into ``monthly_totals``, recording ``total_changes``.
 
-    Run this before the batch is applied to the ledgers: its removals are looked up among the
-    stored rows. The first run sums the ledgers once to have totals to start from.
+    The totals describe one ledger snapshot, which they name, together with the requests that were folded in
+    but have not reached the ledgers yet (``pending_entries`` and ``pending_removals``). Removals are looked up
+    among the stored rows. The ledgers are summed afresh at first, and whenever their snapshot has changed.
     """
 
     def write(snapshot: Snapshot) -> None:
-        expenses = store.expenses()
-        stored = store.current("monthly_totals")
-        if stored is None:
-            stored = snapshot.write("opening_totals", totals.monthly_totals(expenses))
-        added = without_resends(accepted(validate_entries(entries)).drop("description"))
-        removed = edits.deleted_expenses(expenses, removals)
-        changes = snapshot.write("total_changes", totals.total_changes(stored, added, removed))
-        snapshot.write("monthly_totals", totals.merge_total_changes(stored, changes))
+        ledgers, previous = store.latest("expenses"), store.latest("pending_entries")
+        snapshot.notes["ledger_batch"] = ledgers and ledgers.batch
+        valid = without_resends(accepted(validate_entries(entries)).drop("description"))
+        new, named = store.unapplied(valid, APPLIED_ENTRIES), store.unapplied(removals, APPLIED_REMOVALS)
+        stored = described = store.expenses()
+        pending = [new, named]
+        if previous:
+            held_entries = store.unapplied(previous.read("pending_entries"), APPLIED_ENTRIES)
+            held_removals = store.unapplied(previous.read("pending_removals"), APPLIED_REMOVALS)
+            stored = edits.delete_expenses(stored, held_removals)
+            described = stored.unionByName(held_entries, allowMissingColumns=True)
+            new = new.join(held_entries, "seq", "left_anti")
+            pending = [new.unionByName(held_entries), without_resends(named.unionByName(held_removals))]
+
+        def opening_totals() -> DataFrame:
+            if previous and previous.notes == snapshot.notes:
+                return previous.read("monthly_totals")
+            return snapshot.write("opening_totals", totals.monthly_totals(described))
+
+        opening, _, _ = together(
+            store.spark,
+            opening_totals,
+            lambda: snapshot.write("pending_entries", pending[0]),
+            lambda: snapshot.write("pending_removals", pending[1]),
+        )
+        removed = edits.deleted_expenses(stored, named)
+        changes = snapshot.write("total_changes", totals.total_changes(opening, new, removed))
+        snapshot.write("monthly_totals", totals.merge_total_changes(opening, changes))
 
     return store.commit(f"refresh-totals/{batch}", write)
 
@@ -156,8 +190,8 @@ def close_month(
 ) -> Snapshot:
     """Apply all requests, then write ``monthly_summary``, ``budget_check`` and ``top_expenses``.
 
-    The reports read the tables just saved. ``month`` is any day of the month to check, and also
-    names the batch unless ``batch`` does.
+    The reports read the tables just saved. ``month`` is any day of the month to check. Without a ``batch``
+    name every call is a new batch, so closing a month again applies whatever has arrived since.
     """
 
     def write(snapshot: Snapshot) -> None:
@@ -173,11 +207,54 @@ def close_month(
             lambda: snapshot.write("top_expenses", reports.for_reading(reports.top_expenses(expenses))),
         )
 
-    return store.commit(f"close/{batch or month.strftime('%Y-%m')}", write)
+    return store.commit(f"close/{batch or uuid.uuid4().hex}", write)
+
+
+def _import_expenses(snapshot: Snapshot, store: LedgerStore, owner_files: DataFrame, replace_all: bool = False) -> None:
+    records, verdicts = together(
+        store.spark,
+        lambda: stage(ledger_csv.expense_records(owner_files)),
+        lambda: snapshot.write("expense_files", ledger_csv.file_verdicts(owner_files, ledger_csv.EXPENSE_FILE)),
+    )
+    sound = records.where(F.isnull("problem")).drop("problem", "record_text")
+    together(
+        store.spark,
+        lambda: snapshot.write("expenses", _replaced(store.expenses(), sound, verdicts, replace_all)),
+        lambda: snapshot.write("quarantined_expenses", records.where(F.isnotnull("problem"))),
+    )
+
+
+def _import_limits(snapshot: Snapshot, store: LedgerStore, owner_files: DataFrame, replace_all: bool = False) -> None:
+    records, verdicts = together(
+        store.spark,
+        lambda: stage(ledger_csv.budget_records(owner_files)),
+        lambda: snapshot.write("budget_files", ledger_csv.file_verdicts(owner_files, ledger_csv.BUDGET_FILE)),
+    )
+    limits = ledger_csv.budgets_from_records(records)
+    together(
+        store.spark,
+        lambda: write_budgets(snapshot, _replaced(store.budgets(), limits, verdicts, replace_all)),
+        lambda: snapshot.write("quarantined_budgets", records.where(F.isnotnull("problem"))),
+    )
+
+
+def _replaced(stored: DataFrame, imported: DataFrame, verdicts: DataFrame, replace_all: bool) -> DataFrame:
+    """The imported rows, and the stored ones of the owners without a sound file."""
+    n_files = verdicts.count()
+    if replace_all:
+        stored = edits.in_ledgers_of(stored, verdicts, n_files)
+    owners = verdicts.where(F.isnull("problem")).select("ledger_id")
+    kept = lookup_join(stored, owners, ["ledger_id"], "left_anti", n_files)
+    return imported.unionByName(kept, allowMissingColumns=True)
 
 
 def _replay(snapshot: Snapshot, store: LedgerStore, entries: DataFrame, removals: DataFrame) -> DataFrame:
     expenses = store.expenses()
+    entries, removals = together(
+        store.spark,
+        lambda: store.take_in(snapshot, entries, APPLIED_ENTRIES),
+        lambda: store.take_in(snapshot, removals, APPLIED_REMOVALS),
+    )
     outcomes = replay(expenses, request_log(without_resends(entries), without_resends(removals)))
     saved, _ = together(
         store.spark,
@@ -188,7 +265,7 @@ def _replay(snapshot: Snapshot, store: LedgerStore, entries: DataFrame, removals
 
 
 def _merge_changes(snapshot: Snapshot, store: LedgerStore, changes: DataFrame) -> DataFrame:
-    checked = validate_budget_changes(changes)
+    checked = validate_budget_changes(store.take_in(snapshot, changes, APPLIED_CHANGES))
     merged, _ = together(
         store.spark,
         lambda: snapshot.write("budget_outcomes", budgets.upsert_budgets(store.budgets(), accepted(checked))),

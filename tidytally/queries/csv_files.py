@@ -15,10 +15,12 @@ from tidytally.operators.cleaning.roles import CATEGORICAL, NUMERIC, OTHER, colu
 from tidytally.operators.ledger.audits import reconcile
 from tidytally.plans import ledger_jobs
 from tidytally.plans.cleaning_jobs import clean_raw_csv, load_raw_csv
+from tidytally.schemas import EXPENSE_VALUES
 from tidytally.sources import ledger_csv
 from tidytally.sources.ledger_store import LedgerStore
+from tidytally.sources.owner_folders import read_owner_files, write_owner_folders
 from tidytally.sources.raw_csv import RawCsv, open_uploads
-from tidytally.sources.scratch import new_folder
+from tidytally.sources.scratch import new_folder, stage
 from tidytally.sources.snapshots import Snapshots
 from tidytally.sources.tables import read_or_empty, read_table, small_table
 
@@ -55,6 +57,28 @@ def budget_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.budgets()
 
 
+def owner_folders_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All expenses and budgets after the owners' files have replaced their own in the store."""
+    store = LedgerStore(spark, new_folder(spark, "store"), origin=data_dir)
+    saved = ledger_jobs.import_owner_files(store, read_or_empty(spark, data_dir, "ledger_files"), _BATCH)
+    expenses = saved.read("expenses").withColumns({"kind": F.lit("expense"), "imported": F.isnotnull("record_no")})
+    limits = saved.read("budgets").withColumns({"kind": F.lit("budget"), "imported": F.isnotnull("n_records")})
+    limits = limits.fillna({"category": ""}).withColumnRenamed("monthly_limit", "amount")
+    both = expenses.unionByName(limits, allowMissingColumns=True)
+    return both.select("ledger_id", "kind", "expense_id", *EXPENSE_VALUES, "imported")
+
+
+def owner_folders_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the owners' files after saving the store as one folder per owner and loading it again."""
+    folder = new_folder(spark, "owners")
+    write_owner_folders(read_or_empty(spark, data_dir, "expenses"), read_or_empty(spark, data_dir, "budgets"), folder)
+    saved = stage(read_owner_files(spark, folder))
+    expenses = ledger_csv.expense_records(saved).withColumn("file_name", F.lit(ledger_csv.EXPENSE_FILE))
+    limits = ledger_csv.budget_records(saved).withColumn("file_name", F.lit(ledger_csv.BUDGET_FILE))
+    both = expenses.unionByName(limits, allowMissingColumns=True)
+    return both.select("ledger_id", "file_name", "record_no", "expense_id", *EXPENSE_VALUES, "monthly_limit")
+
+
 def ledger_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expenses that differ between the owners' files and the stored ledgers."""
     owner_files = read_or_empty(spark, data_dir, "ledger_files")

@@ -23,17 +23,34 @@ from tidytally.sources.tables import small_table
 # monotonically_increasing_id counts a task's rows in its lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
-# A longer record is taken for a quote that was never closed.
-MAX_RECORD_LINES = 100_000
+UNCLOSED_QUOTE = "unclosed_quote"
+NOT_UTF8 = "not_utf8"
+
+
+class UnreadableCsv(ValueError):
+    """A file that cannot be split into records. ``problem`` says why, and is None for a file that is merely empty."""
+
+    def __init__(self, message: str, problem: str | None) -> None:
+        super().__init__(message)
+        self.problem = problem
 
 
 def open_csv(spark: SparkSession, path: str) -> RawCsv:
-    """A headed CSV file, or a folder of parts with equal headers, read in order of their names."""
+    """A headed CSV file, or a folder of parts with equal headers, read in order of their names.
+
+    The path is taken literally, never as a pattern. A file of any size that is empty, is not UTF-8 or ends
+    inside a quoted field raises ``UnreadableCsv``.
+    """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no CSV file at {path}")
+    name = posixpath.basename(path.rstrip("/"))
+    if (name.startswith(("_", ".")) or name.endswith("._COPYING_")) and files.is_file(spark, path):
+        raise ValueError(f"Spark does not read hidden files such as {name}; give it another name")
     lines, splits = _numbered_lines(spark, path)
+    if damaged := [split.file for split in splits if not split.is_utf8]:
+        raise UnreadableCsv(f"{damaged[0]} is not valid UTF-8", NOT_UTF8)
     if any(split.leaves_quote_open for split in splits):
-        lines = _joined_lines(lines, sum(split.n_lines for split in splits))
+        lines = _joined_lines(lines, sum(split.n_lines for split in splits), path)
     text = F.col("text")
     records = lines.select(
         F.col("line_id").alias("record_id"),
@@ -45,14 +62,14 @@ def open_csv(spark: SparkSession, path: str) -> RawCsv:
         if split.first_filled is not None:
             first_lines.setdefault(split.file, rank * _ROWS_PER_TASK + split.first_filled)
     if not first_lines:
-        raise ValueError(f"{path} is empty: it has no headers")
+        raise UnreadableCsv(f"{path} is empty: it has no headers", None)
     header_ids = _lookup_table(spark, list(zip(first_lines.values())), "record_id bigint")
-    header = split_fields(without_byte_order_mark(F.col("record_text")))
-    headers = {tuple(row[0]) for row in records.join(header_ids, "record_id").select(header).collect()}
+    found = records.join(header_ids, "record_id").select(split_fields(F.col("record_text")))
+    headers = {tuple(row[0]) for row in (found.collect() if len(first_lines) == 1 else found.distinct().take(2))}
     if len(headers) > 1:
         raise ValueError(f"the files in {path} have different headers: {sorted(headers)[:2]}")
     data = records.join(header_ids, "record_id", "left_anti")
-    return RawCsv(posixpath.basename(path.rstrip("/")), headers.pop(), data)
+    return RawCsv(name, headers.pop(), data)
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[Row]]:
@@ -63,7 +80,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[Row
     the one that Spark holds to plan the scan.
     """
     raw = stage(
-        spark.read.text(path, lineSep="\n").select(
+        spark.read.text(files.literal(path), lineSep="\n").select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("offset"),
             (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("place"),
@@ -71,20 +88,26 @@ def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[Row
         )
     )
     text = F.col("text")
+    # Only a file's first line can carry the mark, but which line that is is not known yet.
+    unmarked = without_byte_order_mark(text)
+    opens_quote = ends_inside_quotes(text, starts_inside=False) | ((unmarked != text) & text.contains('"'))
     summaries = raw.groupBy("file", "offset").agg(
         F.count("*").alias("n_lines"),
-        F.min(F.when(~text.isin("", "\r"), F.col("place"))).alias("first_filled"),
-        F.bool_or(ends_inside_quotes(text, starts_inside=False)).alias("leaves_quote_open"),
+        F.min(F.when(F.col("offset") == 0, F.col("place"))).alias("file_start"),
+        F.min(F.when(~unmarked.isin("", "\r"), F.col("place"))).alias("first_filled"),
+        F.bool_or(opens_quote).alias("leaves_quote_open"),
+        F.bool_and(F.is_valid_utf8(text)).alias("is_utf8"),
     )
     splits = sorted(summaries.collect())
     file_nos = {file: number for number, file in enumerate(sorted({split.file for split in splits}))}
     ranks = _lookup_table(
         spark,
-        [(split.file, split.offset, file_nos[split.file], rank) for rank, split in enumerate(splits)],
-        "file string, offset bigint, file_no int, rank bigint",
+        [(split.file, split.offset, split.file_start, file_nos[split.file], rank) for rank, split in enumerate(splits)],
+        "file string, offset bigint, file_start bigint, file_no int, rank bigint",
     )
     line_id = (F.col("rank") * _ROWS_PER_TASK + F.col("place")).alias("line_id")
-    return raw.join(ranks, ["file", "offset"]).select("file_no", line_id, text), splits
+    line = F.when(F.col("place") == F.col("file_start"), unmarked).otherwise(text).alias("text")
+    return raw.join(ranks, ["file", "offset"]).select("file_no", line_id, line), splits
 
 
 def _lookup_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -94,7 +117,7 @@ def _lookup_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
     return F.broadcast(table) if size <= broadcast_bytes(spark) else table
 
 
-def _joined_lines(lines: DataFrame, n_lines: int) -> DataFrame:
+def _joined_lines(lines: DataFrame, n_lines: int, path: str) -> DataFrame:
     """Join the lines of each record under the id of its first line.
 
     A line either keeps the inside-quotes state, flips it, or settles it whatever it was. So the
@@ -117,11 +140,11 @@ def _joined_lines(lines: DataFrame, n_lines: int) -> DataFrame:
     )
     record_no = (F.col("n_ended") - ends_record.cast("int")).alias("record_no")
     is_whole = (ends_record & F.coalesce("starts_record", F.lit(True))).alias("is_whole")
-    parts = stage(grouped.select("file_no", record_no, is_whole, "line_id", text))
+    parts = stage(grouped.select("file_no", record_no, is_whole, ends_record.alias("ends_record"), "line_id", text))
 
     broken = parts.where(~F.col("is_whole")).groupBy("file_no", "record_no")
-    if not broken.count().where(F.col("count") > MAX_RECORD_LINES).isEmpty():
-        raise ValueError(f"a quoted field runs over more than {MAX_RECORD_LINES} lines; is a closing quote missing?")
+    if not broken.agg(F.bool_or("ends_record").alias("is_closed")).where(~F.col("is_closed")).isEmpty():
+        raise UnreadableCsv(f"{path} ends inside a quoted field; a closing quote is missing", UNCLOSED_QUOTE)
     in_order = F.sort_array(F.collect_list(F.struct("line_id", text)))
     mended = stage(broken.agg(F.min("line_id").alias("line_id"), F.array_join(in_order["text"], "\n").alias("text")))
     return parts.where("is_whole").select("line_id", text).union(mended.select("line_id", text))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from typing import Any
 
@@ -33,6 +34,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def literal(path: str) -> str:
+    """The path in a form that Spark's readers, which take every path for a pattern, match only with itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder and return its full URI."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def draft_path(path: str) -> str:
     """A fresh name beside ``path`` for output that is not finished yet."""
     folder, name = posixpath.split(path.rstrip("/"))

@@ -1,55 +1,34 @@
 """The CSV files that owners keep of their own ledgers and budgets, and CSV copies of the store.
 
 Owners' files are many and mostly small, so they are handled as a table with one row per file:
-``file_id, ledger_id, file_name, csv_text``.
+``file_id, ledger_id, file_name, csv_text``, and optionally a ``problem`` that was met in reading it.
+A file that is not UTF-8 or ends inside a quoted field gives no records, whatever its size.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytally.functions.columns import computed_once
-from tidytally.functions.csv_text import split_fields, split_records
+from tidytally.functions.csv_text import file_ends_inside_quotes, split_fields, split_records
 from tidytally.functions.parsing import parse_date, parse_integer, parse_money
 from tidytally.operators.skew.windows import SlicedWindow, running_sum
-from tidytally.schemas import BUDGET_KEY, EXPENSE_VALUES, SCHEMAS
+from tidytally.schemas import BUDGET_KEY, EXPENSE_VALUES
 from tidytally.session import task_rows
-from tidytally.sources import files
-from tidytally.sources.csv_lines import open_csv
-from tidytally.sources.raw_csv import RawCsv
-from tidytally.sources.tables import small_table
+from tidytally.sources.csv_lines import NOT_UTF8, UNCLOSED_QUOTE
 
-# The names of an owner's two files, and the header of an exported ledger table.
+# The names of an owner's two files and their headers.
 EXPENSE_FILE = "expense.csv"
 BUDGET_FILE = "budget.csv"
-EXPORT_HEADER = ["ledger_id", "id", "date", "category", "description", "amount"]
+HEADERS = {
+    EXPENSE_FILE: ["id", "date", "category", "description", "amount"],
+    BUDGET_FILE: ["category", "monthly_limit"],
+}
+EXPORT_HEADER = ["ledger_id", *HEADERS[EXPENSE_FILE]]
 
 _LIMIT_HEADING = r"(?i)\Amonthly[ _]limit\z"
-
-# A larger file is read in parallel and handed on as several files of this many lines.
-LARGEST_WHOLE_FILE = 128 << 20
-_LINES_PER_PART = 10_000
-
-
-def read_owner_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<ledger_id>/*.csv``. Missing files, or a missing folder, give no rows."""
-    if not files.exists(spark, folder):
-        return small_table(spark, [], SCHEMAS["ledger_files"])
-    path, name, size = (F.col(f"_metadata.file_{part}") for part in ("path", "name", "size"))
-    misplaced = F.raise_error(F.concat(path, F.lit(" is not in a folder named after its ledger id")))
-    ledger_id = F.coalesce(parse_integer(F.split_part(path, F.lit("/"), F.lit(-2))), misplaced)
-
-    def found(file_format: str) -> DataFrame:
-        listed = spark.read.load(folder, file_format, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-        return listed.where(name.isin(EXPENSE_FILE, BUDGET_FILE))
-
-    small = found("text").where(size <= LARGEST_WHOLE_FILE).select(F.xxhash64(path), ledger_id, name, "value")
-    large = found("binaryFile").where(size > LARGEST_WHOLE_FILE).select("path", ledger_id).collect()
-    parts = [_in_parts(open_csv(spark, large_path), owner) for large_path, owner in large]
-    return reduce(DataFrame.union, parts, small).toDF("file_id", "ledger_id", "file_name", "csv_text")
+_EMPTY_FILE = r"\A\ufeff?(?:\r?\n)*+\z"
 
 
 def files_named(owner_files: DataFrame, file_name: str) -> DataFrame:
@@ -57,6 +36,13 @@ def files_named(owner_files: DataFrame, file_name: str) -> DataFrame:
     return owner_files.where(F.col("file_name") == file_name)
 
 
+def file_verdicts(owner_files: DataFrame, file_name: str) -> DataFrame:
+    """``ledger_id, file_name, problem`` for each file of one kind that is not empty. A sound one has no problem."""
+    judged = files_named(owner_files, file_name).withColumn("problem", _file_problem(owner_files))
+    filled = judged.where(~F.col("csv_text").rlike(_EMPTY_FILE) | F.isnotnull("problem"))
+    return filled.select("ledger_id", "file_name", "problem")
+
+
 def expense_records(owner_files: DataFrame) -> DataFrame:
     """Every record of every expense file, typed by position.
 
@@ -108,12 +94,10 @@ def budgets_from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _in_parts(raw: RawCsv, ledger_id: int) -> DataFrame:
-    """One large file as many small ones with the same header, whose ids follow its order."""
-    header = ",".join('"' + heading.replace('"', '""') + '"' for heading in raw.header)
-    in_order = F.sort_array(F.collect_list(F.struct("record_id", "record_text")))
-    parts = raw.records.groupBy(F.expr(f"record_id div {_LINES_PER_PART}"))
-    return parts.agg(F.lit(ledger_id), F.lit(raw.name), F.concat_ws("\n", F.lit(header), in_order["record_text"]))
+def _file_problem(owner_files: DataFrame) -> Column:
+    text = F.col("csv_text")
+    found = F.when(~F.is_valid_utf8(text), NOT_UTF8).when(file_ends_inside_quotes(text), UNCLOSED_QUOTE)
+    return F.coalesce("problem", found) if "problem" in owner_files.columns else found
 
 
 def _records(owner_files: DataFrame, file_name: str) -> DataFrame:
@@ -123,7 +107,8 @@ def _records(owner_files: DataFrame, file_name: str) -> DataFrame:
     """
     chosen = files_named(owner_files, file_name)
     n_files, n_ledgers = chosen.agg(F.count("*"), F.count_distinct("ledger_id")).first()
-    split = chosen.select("ledger_id", "file_id", split_records(F.col("csv_text")).alias("records"))
+    readable = chosen.where(_file_problem(owner_files).isNull())
+    split = readable.select("ledger_id", "file_id", split_records(F.col("csv_text")).alias("records"))
     n_before = F.lit(0).cast("bigint")
     if n_files > n_ledgers:
         n_records = F.greatest(F.size("records") - 1, F.lit(0))

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidytally.schemas import BUDGET_COLUMNS, EXPENSE_COLUMNS
+from tidytally.sources.scratch import stage
 from tidytally.sources.snapshots import Snapshot, Snapshots
 from tidytally.sources.tables import read_or_empty
 
+# The tables in which a snapshot lists the ``seq`` of each request that it applied.
+APPLIED_ENTRIES = "applied_entries"
+APPLIED_REMOVALS = "applied_removals"
+APPLIED_CHANGES = "applied_changes"
+
 
 class LedgerStore(Snapshots):
     """Snapshots of ``expenses`` and ``budgets``.
@@ -28,6 +35,24 @@ class LedgerStore(Snapshots):
         """All budgets as last saved."""
         return _as_budgets(self._table("budgets"))
 
+    def unapplied(self, requests: DataFrame, applied: str) -> DataFrame:
+        """The requests whose ``seq`` no snapshot lists in its table ``applied``.
+
+        Only the range of the given requests is read, so older snapshots cost no more than their footers.
+        """
+        lists = [f"{saved.path}/{applied}" for saved in self.committed() if applied in saved.tables]
+        if not lists:
+            return requests
+        in_range = F.col("seq").between(*map(F.lit, requests.agg(F.min("seq"), F.max("seq")).first()))
+        seen = self.spark.read.schema("seq bigint").parquet(*lists).where(in_range)
+        return stage(requests.distinct().join(seen.distinct(), "seq", "left_anti"))
+
+    def take_in(self, snapshot: Snapshot, requests: DataFrame, applied: str) -> DataFrame:
+        """The ``unapplied`` requests, which count as applied once the snapshot is committed."""
+        fresh = self.unapplied(requests, applied)
+        snapshot.write(applied, fresh.select("seq"))
+        return fresh
+
     def _table(self, name: str) -> DataFrame:
         saved = self.current(name)
         return read_or_empty(self.spark, self.origin, name) if saved is None else saved

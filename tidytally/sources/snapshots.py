@@ -68,9 +68,14 @@ class Snapshots:
         self._known = known
         return list(known)
 
+    def latest(self, name: str) -> Snapshot | None:
+        """The newest snapshot that has a table, if any has."""
+        return next((saved for saved in reversed(self.committed()) if name in saved.tables), None)
+
     def current(self, name: str) -> DataFrame | None:
         """The newest saved version of a table, if there is one."""
-        return next((saved.read(name) for saved in reversed(self.committed()) if name in saved.tables), None)
+        saved = self.latest(name)
+        return saved and saved.read(name)
 
     def commit(self, batch: str, write: Callable[[Snapshot], object]) -> Snapshot:
         """Have ``write`` fill a new snapshot and publish it, unless the batch already has one."""
