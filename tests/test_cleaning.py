@@ -172,6 +172,7 @@ def test_an_integer_column_is_filled_with_a_fraction(spark):
 
 def test_a_mean_survives_a_sum_that_overflows(spark):
     assert profile_table(one_column(spark, "bigint", [2**62] * 4)).means == {"x": 2.0**62}
+    assert profile_table(one_column(spark, "double", [1e308] * 4)).means == {"x": 1e308}
 
 
 def test_bracketed_medians_are_exact(spark, as_if_large):
@@ -216,6 +217,21 @@ def test_a_huge_offset_changes_neither_deviation_nor_scores(spark, kind, offset)
         assert_rows(scale(shifted, method), scale(one_column(spark, kind, values), method).collect())
 
 
+@pytest.mark.parametrize(
+    ("values", "minmax", "standard"),
+    [
+        ([-1e308, 0.0, 1e308], [0.0, 0.5, 1.0], [-1.0, 0.0, 1.0]),
+        ([1.0, 2.0, 3.0, 1e200], [0.0, 0.0, 0.0, 1.0], [-0.5, -0.5, -0.5, 1.5]),
+        ([1e-200, 2e-200, 3e-200], [0.0, 0.5, 1.0], [-1.0, 0.0, 1.0]),
+    ],
+)
+def test_huge_and_tiny_doubles_are_scaled(spark, values, minmax, standard):
+    numbers = one_column(spark, "double", values)
+    spread = measure_spreads(numbers)["x"]
+    assert (spread.mean, spread.deviation) == pytest.approx((statistics.mean(values), statistics.stdev(values)), 1e-9, 0)
+    assert (values_of(scale(numbers, "minmax")), values_of(scale(numbers, "standard"))) == (minmax, standard)
+
+
 def test_integers_of_the_widest_range_are_scaled(spark):
     assert values_of(scale(one_column(spark, "bigint", [-(2**63), 0, 2**63 - 1]))) == [0.0, 0.5, 1.0]
 
@@ -228,9 +244,22 @@ def test_labels_follow_first_appearance_and_unseen_text_has_none(spark, n_labels
     assert values_of(encoder.apply(later)) == [*range(n_labels), -1, -1]
 
 
-def test_one_hot_refuses_too_many_flags_and_clashing_names(spark):
-    with pytest.raises(ValueError, match="more than 2 columns"):
-        OneHotEncoder.fit(one_column(spark, "string", "abc"), max_flags=2)
+def test_one_hot_leaves_out_none_of_very_many_values(spark):
+    names = [f"{number:05d}" for number in range(10_050)]
+    encoder = OneHotEncoder.fit(one_column(spark, "string", reversed(names)))
+    some = one_column(spark, "string", ["10049", None, "00002"])
+
+    assert encoder.flag_names == [f"x_{name}" for name in names]
+    assert [(row[1], row[2].find("1"), len(row[2])) for row in rows_of(encoder.spell_out(some))] == [
+        ("x_10049", 10_049, 10_050),
+        (None, -1, 10_050),
+        ("x_00002", 2, 10_050),
+    ]
+    wide = [[at for at, flag in enumerate(row[1:]) if flag] for row in rows_of(encoder.apply(some))]
+    assert wide == [[10_049], [], [2]]
+
+
+def test_one_hot_refuses_clashing_names(spark):
     clashing = one_column(spark, "string", "a").withColumn("x_a", F.lit(1))
     with pytest.raises(ValueError, match="x_a"):
         OneHotEncoder.fit(clashing).apply(clashing)

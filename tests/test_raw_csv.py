@@ -1,7 +1,9 @@
 """Reading, typing and cleaning CSV files of unknown schema. The damaged files are made up for the tests."""
 
 import csv
+import json
 import random
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -9,10 +11,9 @@ import pytest
 from tests import by_hand
 from tests.awkward_tables import read_rows
 from tests.helpers import assert_rows, rows_of
-from tidytally.plans.cleaning_jobs import load_raw_csv
+from tidytally.plans.cleaning_jobs import clean_raw_csv, load_raw_csv
 from tidytally.queries import csv_files
 from tidytally.session import temporary_settings
-from tidytally.sources import csv_lines
 from tidytally.sources.csv_lines import open_csv
 from tidytally.sources.raw_csv import MISSING_TOKENS, RawCsv
 
@@ -120,11 +121,28 @@ def test_parts_of_a_folder_are_read_in_order_of_their_names(spark, tmp_path):
     assert data_in_order(open_csv(spark, str(tmp_path)).typed()) == [(number,) for number in range(320)]
 
 
-def test_unusable_files_stop_with_a_clear_error(spark, tmp_path, monkeypatch):
+def test_unusable_files_stop_with_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no CSV file"):
         open_csv(spark, str(tmp_path / "absent.csv"))
     with pytest.raises(ValueError, match="headers"):
         opened(spark, tmp_path, "")
-    monkeypatch.setattr(csv_lines, "MAX_RECORD_LINES", 5)
-    with pytest.raises(ValueError, match="closing quote"):
-        opened(spark, tmp_path, 'a\n"never closed\n' + "1\n" * 10)
+    for n_lines in (0, 100_100):
+        with pytest.raises(ValueError, match="closing quote"):
+            opened(spark, tmp_path, 'a\n"never closed\n' + "1\n" * n_lines)
+    (tmp_path / "_data.csv").write_text("a\n1\n")
+    with pytest.raises(ValueError, match="hidden"):
+        open_csv(spark, str(tmp_path / "_data.csv"))
+    (tmp_path / "latin.csv").write_bytes("a\ncafé\ncafè\n".encode("latin-1"))
+    with pytest.raises(ValueError, match="UTF-8"):
+        open_csv(spark, str(tmp_path / "latin.csv"))
+
+
+def test_a_name_is_not_taken_for_a_pattern(spark, tmp_path):
+    for number, name in enumerate(["data1.csv", "data[1].csv", "data{1}*.csv"]):
+        (tmp_path / name).write_text(f"n\n{number}\n")
+        assert rows_of(open_csv(spark, str(tmp_path / name)).records.select("record_text")) == [(str(number),)]
+
+
+def test_the_log_counts_quarantined_records(spark, tmp_path):
+    run = clean_raw_csv(opened(spark, tmp_path, "a\n1\n2,surplus\n3\n4,,\n"), str(tmp_path))
+    assert json.loads(Path(run.log_path).read_text().splitlines()[0])["quarantined_records"] == 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from tidytally.session import broadcast_bytes, task_rows
 from tidytally.sources.scratch import stage, stage_counted
 
 NO_LABEL = -1
-MAX_FLAGS = 10_000
 
 # Up to this many labels are quicker to search one by one than to join.
 _FEW_LABELS = 64
@@ -30,23 +30,17 @@ def label_dictionary(df: DataFrame, order: Sequence[str] = ROW_ORDER, rows: int
     count of ``df``, if known.
     """
     names = columns_with_role(df, CATEGORICAL, order)
+    *leading, last = places = [f"place_{number}" for number in range(len(order))]
     labels = (
-        cells(df, [column(name) for name in names], position(order).alias("position"))
-        .groupBy(F.col("value").cast("string").alias("label"), "column_no")
-        .agg(F.min("position").alias("first_row_no"), F.count("*").alias("n_rows"))
-    )
-    # No column has more labels than the table has rows, so a short table's labels need no counting.
-    most_labels = df.count() if rows is None else rows
-    if most_labels > task_rows(df.sparkSession):
-        labels, most_labels = stage_counted(labels)
-    window = SlicedWindow.fit(labels, ["column_no"], ["first_row_no"], most_labels)
-    return window.apply(labels, {"code": row_number()}).select(
-        F.get(text_array(names), "column_no").alias("column_name"),
-        (F.col("code") - 1).alias("code"),
-        "label",
-        "first_row_no",
-        "n_rows",
+        cells(df, list(map(column, names)), *[column(name).alias(it) for name, it in zip(order, places, strict=True)])
+        .groupBy(F.col("value").cast("string").alias("label"), "column_no", *leading)
+        .agg(F.min(last).alias("first_row_no"), F.count("*").alias("n_rows"))
     )
+    if leading:
+        # The minimum of a struct needs a sort, so it is taken only over what the hash aggregate above has left.
+        first = F.min(position([*leading, "first_row_no"])).alias("first_row_no")
+        labels = labels.groupBy("label", "column_no").agg(first, F.sum("n_rows").alias("n_rows"))
+    return _numbered(labels, names, "first_row_no", df.count() if rows is None else rows)
 
 
 @dataclass(frozen=True)
@@ -66,13 +60,18 @@ class LabelEncoder:
     @classmethod
     def fit(cls, df: DataFrame, order: Sequence[str] = ROW_ORDER, rows: int | None = None) -> LabelEncoder:
         """Learn the codes of all text columns."""
-        dictionary = stage(label_dictionary(df, order, rows).select("column_name", "code", "label"))
+        return cls.of(label_dictionary(df, order, rows), columns_with_role(df, CATEGORICAL, order))
+
+    @classmethod
+    def of(cls, dictionary: DataFrame, names: Sequence[str]) -> LabelEncoder:
+        """Write and measure a dictionary that has ``column_name, code, label`` for the named columns."""
+        dictionary = stage(dictionary.select("column_name", "code", "label"))
         is_early = F.col("code") < _FEW_LABELS
         # Each column's later labels fall together into one row, which has a null code.
         early = [F.when(is_early, F.col(name)).alias(name) for name in ("code", "label")]
         parts = dictionary.groupBy("column_name", *early).agg(F.sum(entry_bytes("label")).alias("size")).collect()
         first_labels, sizes = {}, {}
-        for name in columns_with_role(df, CATEGORICAL, order):
+        for name in names:
             own = [part for part in parts if part.column_name == name]
             first_labels[name] = [part.label for part in sorted(part for part in own if part.code is not None)]
             if len(own) > _FEW_LABELS:
@@ -114,48 +113,78 @@ class LabelEncoder:
 
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """Each text column's distinct values, in code point order."""
+    """One flag for each distinct value of each text column, however many there are.
+
+    Attributes:
+        ranks: codes that number each column's values in code point order.
+        counts: how many values each column has.
+    """
 
-    values: dict[str, list[str]]
+    ranks: LabelEncoder
+    counts: dict[str, int]
 
     @classmethod
-    def fit(cls, df: DataFrame, order: Sequence[str] = ROW_ORDER, max_flags: int = MAX_FLAGS) -> OneHotEncoder:
-        """Learn the values of all text columns. More than ``max_flags`` of them is an error."""
+    def fit(cls, df: DataFrame, order: Sequence[str] = ROW_ORDER, rows: int | None = None) -> OneHotEncoder:
+        """Learn the values of all text columns. ``rows`` is the row count of ``df``, if known."""
         names = columns_with_role(df, CATEGORICAL, order)
-        found = sorted(cells(df, [column(name) for name in names]).distinct().take(max_flags + 1))
-        if len(found) > max_flags:
-            raise ValueError(f"one-hot encoding would make more than {max_flags} columns; use label encoding")
-        return cls({name: [value for at, value in found if at == number] for number, name in enumerate(names)})
-
-    @property
+        values = cells(df, list(map(column, names))).select(F.col("value").cast("string").alias("label"), "column_no")
+        ranked = _numbered(values.distinct(), names, "label", df.count() if rows is None else rows)
+        ranks = LabelEncoder.of(ranked, names)
+        counts = {name: len(labels) for name, labels in ranks.first_labels.items()}
+        if ranks.needs_joins:
+            counts.update(ranks.dictionary.groupBy("column_name").count().collect())
+        return cls(ranks, counts)
+
+    @cached_property
     def flag_names(self) -> list[str]:
-        """The names of the flags, ``<column>_<value>``, in table order."""
-        return [f"{name}_{value}" for name, values in self.values.items() for value in values]
+        """The names of the flags, ``<column>_<value>``, in table order. Only a wide table's schema needs them."""
+        values = dict(self.ranks.first_labels)
+        for name in self.ranks.sizes:
+            own = self.ranks.dictionary.where(F.col("column_name") == name)
+            values[name] = own.toArrow().sort_by("code")["label"].to_pylist()
+        return [f"{name}_{value}" for name, own in values.items() for value in own]
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Drop the text columns and append their flags. Null and unseen text set no flag.
 
-        Flags may differ only in case; see ``session.case_sensitive_names`` for using them by name.
+        Flags may differ only in case; see ``session.case_sensitive`` for using them by name.
         """
-        untouched = [name for name in df.columns if name not in self.values]
+        untouched = [name for name in df.columns if name not in self.counts]
         names = [*untouched, *self.flag_names]
         if repeated := [name for name, uses in Counter(names).items() if uses > 1]:
             raise ValueError(f"one-hot encoding would use these column names twice: {repeated}")
-        flags = [column(name).eqNullSafe(value) for name, values in self.values.items() for value in values]
-        return df.select(*map(quoted, untouched), *flags).toDF(*names)
+        plain = {name: f"column_{number}" for number, name in enumerate([*untouched, *self.counts])}
+        ranked = self.ranks.apply(df).select(*map(quoted, plain)).toDF(*plain.values())
+        flags = [f"{plain[name]} = {rank}L" for name, count in self.counts.items() for rank in range(count)]
+        return ranked.selectExpr(*map(plain.get, untouched), *flags).toDF(*names)
 
     def spell_out(self, df: DataFrame) -> DataFrame:
         """The same encoding as ``apply``, under a schema that does not depend on the data.
 
         ``<column>_flag`` names each text column's true flag, and ``flag_bits`` has all flags as digits.
         """
-        true_flags, bits = [], []
-        for name, values in self.values.items():
-            place, zeros = _place_among(values, name).cast("int"), F.lit("0" * len(values))
-            true_flags.append(F.when(place > 0, F.concat(F.lit(f"{name}_"), column(name))).alias(f"{name}_flag"))
+        texts, true_flags, bits = working_name("texts"), [], []
+        for number, (name, count) in enumerate(self.counts.items()):
+            place, zeros = column(name).cast("int") + 1, F.repeat(F.lit("0"), count)
+            flag = F.concat(F.lit(f"{name}_"), F.col(texts)[number])
+            true_flags.append(F.when(place > 0, flag).alias(f"{name}_flag"))
             bits.append(F.when(place > 0, F.overlay(zeros, F.lit("1"), place)).otherwise(zeros))
-        untouched = [quoted(name) for name in df.columns if name not in self.values]
-        return df.select(*untouched, *true_flags, F.concat(*bits).alias("flag_bits"))
+        untouched = [quoted(name) for name in df.columns if name not in self.counts]
+        ranked = self.ranks.apply(df.withColumn(texts, F.array(*map(quoted, self.counts))))
+        return ranked.select(*untouched, *true_flags, F.concat(*bits).alias("flag_bits"))
+
+
+def _numbered(labels: DataFrame, names: Sequence[str], by: str, most_labels: int) -> DataFrame:
+    """Name each label's column, and give it a ``code`` from 0 in the order of the column ``by``."""
+    # No column has more labels than the table has rows, so a short table's labels need no counting.
+    if most_labels > task_rows(labels.sparkSession):
+        labels, most_labels = stage_counted(labels)
+    window = SlicedWindow.fit(labels, ["column_no"], [by], most_labels)
+    return window.apply(labels, {"code": row_number()}).select(
+        F.get(text_array(names), "column_no").alias("column_name"),
+        (F.col("code") - 1).alias("code"),
+        *labels.drop("column_no").columns,
+    )
 
 
 def _place_among(values: Sequence[str], name: str) -> Column:

@@ -51,6 +51,15 @@ def inspect(df: DataFrame, order: Sequence[str] = ROW_ORDER, *, keyed: bool = Fa
     )
 
 
+def count_distinct_rows(df: DataFrame, order: Sequence[str] = ROW_ORDER, *, keyed: bool = False) -> int:
+    """How many rows equal no earlier one. Only a 128-bit digest of each is shuffled, however wide the table."""
+    values = [quoted(name) for name in (df.columns if keyed else column_roles(df, order))]
+    # A hash skips nulls, so where the gaps are has to be part of it.
+    content = [*values, *map(F.isnull, values)]
+    halves = [F.xxhash64(F.lit(seed), *content).alias(f"half_{seed}") for seed in range(2)]
+    return nan_to_null(df).select(halves).distinct().count()
+
+
 def missing_patterns(df: DataFrame, order: Sequence[str] = ROW_ORDER) -> DataFrame:
     """How many rows have each combination of missing columns, and which comes first."""
     names = list(column_roles(df, order))

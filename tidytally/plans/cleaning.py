@@ -112,7 +112,7 @@ def encode(df: DataFrame, n_rows: int, method: str, log: RunLog, order: Sequence
     """Fit the encoding of ``n_rows`` deduplicated rows and measure the numbers that result."""
     if method == "onehot":
         flags, spreads = together(
-            df.sparkSession, lambda: OneHotEncoder.fit(df, order), lambda: measure_spreads(df, order)
+            df.sparkSession, lambda: OneHotEncoder.fit(df, order, n_rows), lambda: measure_spreads(df, order)
         )
         log.record("encode", method=method, n_flags=len(flags.flag_names), first_flags=flags.flag_names[:FLAGS_SHOWN])
         return Encoded(df, spreads, {}, flags)

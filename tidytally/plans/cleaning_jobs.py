@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from tidytally.concurrency import together
 from tidytally.functions.columns import quoted
-from tidytally.operators.cleaning.inspection import inspect
-from tidytally.operators.cleaning.missing import profile_table
+from tidytally.functions.rounding import round_number
+from tidytally.operators.cleaning.inspection import count_distinct_rows
+from tidytally.operators.cleaning.missing import Profile, profile_table
 from tidytally.operators.cleaning.roles import ROW_ORDER
 from tidytally.operators.cleaning.sampling import messy_table
 from tidytally.operators.cleaning.scaling import SCALE_METHODS, SCALE_PLACES
 from tidytally.plans import cleaning
 from tidytally.plans.cleaning import DEFAULT_OPTIONS, Cleaned, CleaningOptions
 from tidytally.plans.run_log import RunLog
-from tidytally.session import case_sensitive_names
+from tidytally.session import case_sensitive
 from tidytally.sources.csv_files import export_in_order
 from tidytally.sources.csv_lines import open_csv
 from tidytally.sources.raw_csv import RawCsv
@@ -53,20 +54,23 @@ def clean_table(
     *,
     keyed: bool = False,
     now: datetime | None = None,
+    **about_input: object,
 ) -> CleaningRun:
     """Inspect, clean and export a table, with a log of the run beside the export.
 
     The order columns are exported only if they are ``keyed``, that is ids and not mere positions.
+    Any further arguments are logged with the input's name.
     """
     spark, now = df.sparkSession, now or datetime.now()
     log = RunLog()
-    log.record("start", input=name, started_at=now, **asdict(options))
+    log.record("start", input=name, started_at=now, **asdict(options), **about_input)
     log.record("inspect")
-    cleaned, _ = together(
+    cleaned, n_distinct = together(
         spark,
         lambda: cleaning.clean(df, options, order, keyed=keyed, log=log),
-        lambda: _log_inspection(inspect(df, order, keyed=keyed), log),
+        lambda: count_distinct_rows(df, order, keyed=keyed),
     )
+    _log_inspection(cleaned.before, n_distinct, log)
     base = _output_base(folder, name, now)
     run = CleaningRun(cleaned, f"{base}.csv", f"{base}.log")
     export_in_order(cleaned.rows, run.export_path, order, keep_order=keyed)
@@ -86,16 +90,20 @@ def clean_csv(
 def clean_raw_csv(
     raw: RawCsv, folder: str, options: CleaningOptions = DEFAULT_OPTIONS, now: datetime | None = None
 ) -> CleaningRun:
-    """Type and clean an opened CSV file. Records with surplus fields are quarantined beside the export."""
-    now = now or datetime.now()
-
-    def clean_typed() -> CleaningRun:
-        table = stage(raw.typed())
-        return clean_table(table, raw.name, folder, options, table.columns[:1], now=now)
+    """Type and clean an opened CSV file.
 
+    Records with surplus fields are quarantined beside the export, and the log counts them.
+    """
+    spark, now = raw.records.sparkSession, now or datetime.now()
     quarantine = f"{_output_base(folder, raw.name, now)}.quarantine"
-    run, _ = together(raw.records.sparkSession, clean_typed, lambda: raw.surplus_records().write.parquet(quarantine))
-    return run
+
+    def set_aside() -> int:
+        seen = Observation()
+        raw.surplus_records().observe(seen, F.count("*").alias("n_records")).write.parquet(quarantine)
+        return seen.get["n_records"]
+
+    table, n_quarantined = together(spark, lambda: stage(raw.typed()), set_aside)
+    return clean_table(table, raw.name, folder, options, table.columns[:1], now=now, quarantined_records=n_quarantined)
 
 
 def load_raw_csv(raw: RawCsv, folder: str) -> DataFrame:
@@ -122,7 +130,7 @@ def clean_every_way(df: DataFrame, folder: str, order: Sequence[str] = ROW_ORDER
     Variants share their common stages: one profile, three deduplications and six encodings.
     ``abs_sum`` adds up the sizes of all scaled cells, and is measured while writing.
     """
-    spark = df.sparkSession
+    spark, df = df.sparkSession, case_sensitive(df)
     profile = profile_table(df, order)
     shapes = []
 
@@ -141,7 +149,7 @@ def clean_every_way(df: DataFrame, folder: str, order: Sequence[str] = ROW_ORDER
             variant.observe(seen, abs_sum.alias("abs_sum")).write.parquet(path)
             shapes.append((missing, encode, scale, n_rows, len(variant.columns) - len(order), seen.get["abs_sum"]))
 
-    with case_sensitive_names(spark), staging_scope(spark):
+    with staging_scope(spark):
         together(spark, *[partial(with_strategy, missing) for missing in cleaning.MISSING_STRATEGIES])
     return small_table(
         spark,
@@ -157,16 +165,17 @@ def _output_base(folder: str, name: str, now: datetime) -> str:
     return f"{folder}/{OUTPUT_FOLDER}/{stem}_cleaned_{now.strftime(_STAMP)}"
 
 
-def _log_inspection(report: DataFrame, log: RunLog) -> None:
-    columns = report.collect()
+def _log_inspection(profile: Profile, n_distinct: int, log: RunLog) -> None:
+    n_rows, gaps = profile.n_rows, profile.n_missing
+    shares = {name: round_number(count / max(n_rows, 1) * 100, 2) for name, count in gaps.items()}
     log.record(
         "inspect",
-        n_rows=columns[0].n_rows,
-        n_columns=len(columns),
-        n_cells=columns[0].n_cells,
-        duplicate_rows=columns[0].duplicate_rows,
+        n_rows=n_rows,
+        n_columns=len(gaps),
+        n_cells=n_rows * len(gaps),
+        duplicate_rows=n_rows - n_distinct,
         columns={
-            row.column_name: {"role": row.column_role, "missing": row.n_missing, "missing_pct": row.missing_pct}
-            for row in columns
+            name: {"role": role, "missing": gaps[name], "missing_pct": shares[name]}
+            for name, role in profile.roles.items()
         },
     )

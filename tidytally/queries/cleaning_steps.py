@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidytally.functions.columns import column
-from tidytally.operators.cleaning import duplicates, encoding, inspection, missing, sampling, scaling
+from tidytally.operators.cleaning import drift, duplicates, encoding, inspection, missing, sampling, scaling
 from tidytally.operators.cleaning.roles import NUMERIC, columns_with_role, nan_to_null
 from tidytally.plans.cleaning import deduplicate, handle_missing
 from tidytally.plans.run_log import RunLog
-from tidytally.session import case_sensitive_names
-from tidytally.sources.scratch import new_folder
+from tidytally.session import case_sensitive
+from tidytally.sources.scratch import new_folder, stage
 from tidytally.sources.tables import read_table
 
 # The answers that are picked from a short list, and so suit one-hot encoding.
@@ -87,8 +87,7 @@ def onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the choice columns as a wide table of flags, and returns each row's flags spelled out."""
     choices = _answers(spark, data_dir).select("row_no", *CHOICE_COLUMNS)
     encoder = encoding.OneHotEncoder.fit(choices)
-    with case_sensitive_names(spark):
-        encoder.apply(choices).write.parquet(new_folder(spark, "flags"))
+    encoder.apply(case_sensitive(choices)).write.parquet(new_folder(spark, "flags"))
     true_flags = F.concat_ws("|", *[f"{name}_flag" for name in CHOICE_COLUMNS])
     return encoder.spell_out(choices).select("row_no", "flag_bits", true_flags.alias("true_flags"))
 
@@ -118,6 +117,13 @@ def inject_duplicates(spark: SparkSession, data_dir: str, seed: int = 1) -> Data
     return sampling.inject_duplicates(_staff(spark, data_dir), seed)
 
 
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the staff arrivals have moved from the staff records that cleaning was fitted on."""
+    staff = _staff(spark, data_dir)
+    arrivals = read_table(spark, data_dir, "staff_arrivals").select(staff.columns)
+    return drift.drift_report(staff, stage(arrivals.distinct()))
+
+
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "survey_answers")
 

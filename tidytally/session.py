@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 TASK_ROWS = "spark.tidytally.taskRows"
@@ -65,6 +66,18 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
                 spark.conf.set(key, value)
 
 
-def case_sensitive_names(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let columns differ only in case, as the flags ``housing_Halls`` and ``housing_halls`` do."""
-    return temporary_settings(spark, {"spark.sql.caseSensitive": "true"})
+def case_sensitive(df: DataFrame) -> DataFrame:
+    """The same table in a copy of its session in which columns may differ only in case.
+
+    The flags ``housing_Halls`` and ``housing_halls`` need that. Other queries in the session are not affected.
+    """
+    spark, name = df.sparkSession, f"tidytally_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    own.conf.set("spark.sql.caseSensitive", "true")
+    df.createGlobalTempView(name)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
