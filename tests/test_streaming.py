@@ -2,13 +2,14 @@
 
 import os
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import read_rows, write_table
-from tests.helpers import assert_matches_sql, assert_rows, rows_of
+from tests.helpers import assert_matches_sql, assert_rows, rows_of, table
 from tidytally.queries import streams_sql
 from tidytally.queries.streams import STAFF_COLUMNS
 from tidytally.schemas import SCHEMAS
@@ -123,6 +124,29 @@ def test_ledger_changes_keep_their_order_when_one_feed_runs_ahead(spark, awkward
     assert {row[:2] for row in entries[:5] + removals[:5]} <= set(rows_of(job.table("resent")))
 
 
+def test_appended_rows_are_gathered_into_few_parts(spark, deliveries):
+    for number in range(7):
+        deliveries.deliver("staff_arrivals", [(number, datetime(2026, 3, 1), float(number), *[None] * 5)])
+    feed = Feed(spark, deliveries.feed("staff_arrivals").path, SCHEMAS["staff_arrivals"], bytes_per_batch=1)
+
+    rows = FirstOccurrences(feed, ["age"], str(deliveries.folder / "job")).catch_up()
+
+    assert rows_of(rows) == [(number, number) for number in range(7)]
+    assert len({Path(name).parent for name in rows.inputFiles()}) == 3
+
+
+@pytest.mark.parametrize("job_class", [ExpenseIngest, LedgerChanges])
+def test_a_first_delivery_out_of_order_is_not_taken_for_a_resend(spark, deliveries, job_class):
+    for seqs in ((1, 3), (2, 3, 4)):
+        deliveries.deliver("expense_entries", [(seq, 1, datetime(2026, 3, 1), "1", "", "5", "") for seq in seqs])
+    feeds = map(deliveries.feed, ["expense_entries", "expense_removals"][: 1 + (job_class is LedgerChanges)])
+    job = job_class(*feeds, table(spark, "expenses", []), str(deliveries.folder / "job"))
+
+    assert rows_of(job.catch_up().select("seq", "expense_id")) == [(1, 1), (3, 2), (4, 3)]
+    assert rows_of(job.table("resent")) == [(3, 1)]
+    assert rows_of(job.table("out_of_order").select("seq", "amount")) == [(2, 5)]
+
+
 def test_a_resumed_cleaner_keeps_the_values_it_saved(spark, awkward_dir, deliveries):
     training, folder = read_table(spark, awkward_dir, "staff_records"), str(deliveries.folder / "job")
     CleanedArrivals(deliveries.feed("staff_arrivals"), training, folder)

@@ -1,7 +1,7 @@
 """The streaming jobs, each run on a table as its feed until it has caught up.
 
 A run starts afresh unless it is given the ``state`` folder of an earlier one. It then reads only the
-files that have been added to its feed since.
+files that have been added to its feed since. A backlog is worked off in batches of about ``batch_bytes``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from tidytally.sources import files
 from tidytally.sources.scratch import new_folder
 from tidytally.sources.tables import read_or_empty, read_table, table_path
 from tidytally.streaming.cleaning import CleanedArrivals, FirstOccurrences, MissingProfile
-from tidytally.streaming.feeds import Feed
+from tidytally.streaming.feeds import BATCH_BYTES, Feed
 from tidytally.streaming.ledger_changes import BudgetUpserts, ExpenseIngest, LedgerChanges
 from tidytally.streaming.ledger_reports import BudgetAlerts, EntryOutcomes, MonthlyTotals, TopExpenses
 
@@ -23,62 +23,82 @@ STAFF_COLUMNS = ("age", "salary", "department", "education", "score", "experienc
 _FEED_BYTES_PER_PARTITION = 16 << 20
 
 
-def stream_expense_ingest(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_expense_ingest(
+    spark: SparkSession, data_dir: str, state: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The rows appended from the feed of typed entries."""
-    expenses = read_or_empty(spark, data_dir, "expenses")
-    return ExpenseIngest(_feed(spark, data_dir, "expense_entries"), expenses, _folder(spark, state)).catch_up()
+    feed, expenses = _feed(spark, data_dir, "expense_entries", batch_bytes), read_or_empty(spark, data_dir, "expenses")
+    return ExpenseIngest(feed, expenses, _folder(spark, state)).catch_up()
 
 
-def stream_ledger_changes(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_ledger_changes(
+    spark: SparkSession, data_dir: str, state: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The ledgers after the feeds of adds and deletes."""
-    feeds = _feed(spark, data_dir, "expense_entries"), _feed(spark, data_dir, "expense_removals")
+    feeds = [_feed(spark, data_dir, table, batch_bytes) for table in ("expense_entries", "expense_removals")]
     return LedgerChanges(*feeds, read_or_empty(spark, data_dir, "expenses"), _folder(spark, state)).catch_up()
 
 
-def stream_budget_upsert(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_budget_upsert(
+    spark: SparkSession, data_dir: str, state: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The budgets after the feed of limit changes."""
     budgets = read_or_empty(spark, data_dir, "budgets")
-    return BudgetUpserts(_feed(spark, data_dir, "budget_changes"), budgets, _folder(spark, state)).catch_up()
+    return BudgetUpserts(_feed(spark, data_dir, "budget_changes", batch_bytes), budgets, _folder(spark, state)).catch_up()
 
 
-def stream_monthly_totals(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_monthly_totals(
+    spark: SparkSession, data_dir: str, state: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Monthly category totals of the arriving expenses."""
-    feed = _feed(spark, data_dir, "expenses")
+    feed = _feed(spark, data_dir, "expenses", batch_bytes)
     return MonthlyTotals(feed, _folder(spark, state)).catch_up(_state_partitions(feed))
 
 
-def stream_budget_alerts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_budget_alerts(
+    spark: SparkSession, data_dir: str, state: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The budgets that the arriving expenses have taken over their limits."""
-    feed, budgets = _feed(spark, data_dir, "expenses"), read_or_empty(spark, data_dir, "budgets")
+    feed, budgets = _feed(spark, data_dir, "expenses", batch_bytes), read_or_empty(spark, data_dir, "budgets")
     return BudgetAlerts(feed, budgets, _folder(spark, state)).catch_up(_state_partitions(feed))
 
 
-def stream_top_expenses(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_top_expenses(
+    spark: SparkSession, data_dir: str, state: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Each ledger's five largest arriving expenses."""
-    return TopExpenses(_feed(spark, data_dir, "expenses"), _folder(spark, state)).catch_up()
+    return TopExpenses(_feed(spark, data_dir, "expenses", batch_bytes), _folder(spark, state)).catch_up()
 
 
-def stream_entry_outcomes(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_entry_outcomes(
+    spark: SparkSession, data_dir: str, state: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Hourly counts of accepted and refused entries."""
-    feed = _feed(spark, data_dir, "expense_entries")
+    feed = _feed(spark, data_dir, "expense_entries", batch_bytes)
     return EntryOutcomes(feed, _folder(spark, state)).catch_up(_state_partitions(feed))
 
 
-def stream_remove_duplicates(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_remove_duplicates(
+    spark: SparkSession, data_dir: str, state: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The first of each set of equal staff arrivals."""
-    feed = _feed(spark, data_dir, "staff_arrivals")
+    feed = _feed(spark, data_dir, "staff_arrivals", batch_bytes)
     return FirstOccurrences(feed, STAFF_COLUMNS, _folder(spark, state)).catch_up(_state_partitions(feed))
 
 
-def stream_clean_rows(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_clean_rows(
+    spark: SparkSession, data_dir: str, state: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The staff arrivals, cleaned with what was learned from the staff records."""
-    feed, training = _feed(spark, data_dir, "staff_arrivals"), read_table(spark, data_dir, "staff_records")
+    feed, training = _feed(spark, data_dir, "staff_arrivals", batch_bytes), read_table(spark, data_dir, "staff_records")
     return CleanedArrivals(feed, training, _folder(spark, state)).catch_up(_state_partitions(feed))
 
 
-def stream_missing_profile(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_missing_profile(
+    spark: SparkSession, data_dir: str, state: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Gaps per day and column among the staff arrivals."""
-    feed = _feed(spark, data_dir, "staff_arrivals")
+    feed = _feed(spark, data_dir, "staff_arrivals", batch_bytes)
     return MissingProfile(feed, STAFF_COLUMNS, _folder(spark, state)).catch_up(_state_partitions(feed))
 
 
@@ -89,8 +109,8 @@ def _state_partitions(feed: Feed) -> int:
     return min(max(needed, spark.sparkContext.defaultParallelism), int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
-def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
-    return Feed(spark, table_path(data_dir, table), SCHEMAS[table])
+def _feed(spark: SparkSession, data_dir: str, table: str, batch_bytes: int) -> Feed:
+    return Feed(spark, table_path(data_dir, table), SCHEMAS[table], bytes_per_batch=batch_bytes)
 
 
 def _folder(spark: SparkSession, state: str | None) -> str:

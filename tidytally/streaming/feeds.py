@@ -12,15 +12,21 @@ from pyspark.sql import functions as F
 from tidytally.functions.columns import quoted
 from tidytally.sources import files
 
+BATCH_BYTES = 4 << 30
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which Parquet files of a declared schema keep arriving, or a single such file."""
+    """A folder into which Parquet files of a declared schema keep arriving, or a single such file.
+
+    A batch reads at most ``files_per_batch`` files or, if that is not given, about ``bytes_per_batch``.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     files_per_batch: int | None = None
+    bytes_per_batch: int = BATCH_BYTES
 
     def stream(self) -> DataFrame:
         """The rows as a stream, oldest file first."""
@@ -28,6 +34,8 @@ class Feed:
         reader = self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         if files.is_file(self.spark, self.path):
             # A file stream wants a folder or a pattern, so make a pattern that matches just the file.
             folder, name = posixpath.split(self.path)

@@ -2,8 +2,9 @@
 
 Each micro-batch commits one snapshot that holds only its changes, so no table is rewritten for a
 few new rows. Readers merge the changes, and every so often a batch saves the merged table so
-that there are never many. A batch that Spark runs again after a stop finds its snapshot committed
-and adds nothing.
+that there are never many. Appended rows are gathered into ever larger parts instead, which rewrites
+each row only a logarithmic number of times. A batch that Spark runs again after a stop
+finds its snapshot committed and adds nothing.
 """
 
 from __future__ import annotations
@@ -95,6 +96,11 @@ class StreamJob(ABC):
         """Whether no batch has finished yet."""
         return not self._snapshots.committed()
 
+    @property
+    def notes(self) -> Mapping[str, Any]:
+        """The notes of the last finished batch."""
+        return {} if self.is_new else self._snapshots.committed()[-1].notes
+
     def table(self, name: str) -> DataFrame:
         """One of the job's tables as of the last finished batch."""
         table, paths = self._tables[name], self._paths(name)
@@ -104,14 +110,21 @@ class StreamJob(ABC):
         return (table.merge(rows) if table.merge and len(paths) > 1 else rows).where(table.keep)
 
     def _paths(self, name: str) -> list[str]:
-        """The table's last whole version and its changes since."""
-        paths: list[str] = []
+        return [path for path, _ in self._parts(name)]
+
+    def _parts(self, name: str) -> list[tuple[str, int]]:
+        """The table's last whole version and its changes since, each with its level.
+
+        A part above level 0 stands in for the lower ones just before it.
+        """
+        parts: list[tuple[str, int]] = []
         for snapshot in self._snapshots.committed():
             if name in snapshot.tables:
-                paths = [f"{snapshot.path}/{name}"]
-            elif f"{name}_changes" in snapshot.tables:
-                paths.append(f"{snapshot.path}/{name}_changes")
-        return paths
+                parts = [(f"{snapshot.path}/{name}", 0)]
+            elif saved := snapshot.tables.get(f"{name}_changes"):
+                level = saved.get("level", 0)
+                parts = [*(part for part in parts if part[1] >= level), (f"{snapshot.path}/{name}_changes", level)]
+        return parts
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         history = self._snapshots.committed()
@@ -123,7 +136,7 @@ class StreamJob(ABC):
             return
 
         def write(snapshot: Snapshot) -> None:
-            snapshot.notes.update(history[-1].notes if history else {})
+            snapshot.notes.update(self.notes)
             changes = self.changes(batch, snapshot.notes)
             together(self.spark, *[partial(self._save, snapshot, name, rows) for name, rows in changes.items()])
 
@@ -137,4 +150,14 @@ class StreamJob(ABC):
             earlier = self.spark.read.schema(table.schema).parquet(*paths)
             snapshot.write(name, table.merge(earlier.unionByName(changes)).where(table.keep))
         else:
-            snapshot.write(f"{name}_changes", changes)
+            self._append(snapshot, name, changes)
+
+    def _append(self, snapshot: Snapshot, name: str, rows: DataFrame) -> None:
+        """Add a part, which takes in the parts of each level that it would otherwise fill up."""
+        parts, gathered, level = self._parts(name), [], 0
+        while len(full := [path for path, own in parts if own == level]) >= max(self.merge_every - 1, 1):
+            gathered, level = gathered + full, level + 1
+        if gathered:
+            rows = self.spark.read.schema(self._tables[name].schema).parquet(*gathered).unionByName(rows)
+        snapshot.write(f"{name}_changes", rows)
+        snapshot.tables[f"{name}_changes"]["level"] = level

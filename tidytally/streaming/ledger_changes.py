@@ -2,22 +2,23 @@
 
 Ids depend on the order of requests, so the feeds of entries and removals must each make their
 first deliveries in ``seq`` order. In return, the highest ``seq`` read so far is all it takes to
-recognize a resent request. Those are listed in the table ``resent``, so that a feed that breaks
-the order is noticed.
+recognize a request that must not be applied. It is listed in the table ``resent`` if it was seen
+before. If not, the feed has broken the order, and the whole request is kept in ``out_of_order``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidytally.concurrency import together
 from tidytally.operators.ledger.budgets import current_limits, limit_versions
-from tidytally.operators.ledger.edits import in_ledgers_of, largest_ids, number_entries
-from tidytally.operators.ledger.replay import after_replay, replay, request_log
+from tidytally.operators.ledger.edits import ADDED, DELETED, in_ledgers_of, largest_ids, number_entries
+from tidytally.operators.ledger.replay import replay, request_log
 from tidytally.operators.ledger.requests import (
     accepted,
     rejected,
@@ -25,12 +26,14 @@ from tidytally.operators.ledger.requests import (
     validate_entries,
     without_resends,
 )
-from tidytally.schemas import SCHEMAS
+from tidytally.operators.skew.joins import lookup_join
+from tidytally.schemas import EXPENSE_COLUMNS, EXPENSE_KEY, SCHEMAS
 from tidytally.sources.scratch import stage_observed
 from tidytally.streaming.feeds import Feed
 from tidytally.streaming.job import LiveTable, StreamJob
 
 _REJECTED = "seq bigint, ledger_id bigint, entered_at timestamp_ntz, reject_reason string"
+_OUTCOMES = f"seq bigint, is_removal boolean, outcome string, {SCHEMAS['expenses']}"
 _RESENT = LiveTable("seq bigint, ledger_id bigint")
 
 
@@ -62,22 +65,22 @@ class ExpenseIngest(StreamJob):
     """Validates typed entries and appends each good one once, under its ledger's next id."""
 
     def __init__(self, entries: Feed, expenses: DataFrame, folder: str) -> None:
-        self._stored = expenses
+        self._stored, checked = expenses, validate_entries(entries.stream())
         tables = {
             "appended": LiveTable(f"seq bigint, {SCHEMAS['expenses']}"),
             "largest_ids": LiveTable("ledger_id bigint, expense_id bigint", largest_ids),
             "rejected": LiveTable(_REJECTED),
             "resent": _RESENT,
+            "out_of_order": LiveTable(checked.schema),
         }
-        super().__init__(entries.stream(), folder, tables)
+        super().__init__(checked, folder, tables)
 
     def changes(self, batch: DataFrame, notes: dict[str, Any]) -> Mapping[str, DataFrame]:
-        is_first_delivery = _beyond(notes.get("last_entry"))
-        checked, (rows, last_entry) = stage_observed(
-            validate_entries(without_resends(batch.where(is_first_delivery))),
-            F.struct(F.count("*"), F.max("seq")),
-            self.spark,
+        is_next = _beyond(notes.get("last_entry"))
+        arrived, (rows, last_entry, behind) = stage_observed(
+            without_resends(batch), F.struct(F.count_if(is_next), F.max("seq"), _seq_range(~is_next)), self.spark
         )
+        checked = arrived.where(is_next)
         if rows:
             notes["last_entry"] = last_entry
         if self.is_new:
@@ -90,7 +93,7 @@ class ExpenseIngest(StreamJob):
             "appended": number_entries(accepted(checked), ids, rows),
             "largest_ids": steps.groupBy("ledger_id").agg(F.sum("expense_id").alias("expense_id")),
             "rejected": rejected(checked),
-            "resent": batch.where(~is_first_delivery).select("seq", "ledger_id"),
+            **_passed_over(self, arrived.where(~is_next), behind, ["appended", "rejected"], ["seq"]),
         }
 
     def result(self) -> DataFrame:
@@ -102,41 +105,55 @@ class LedgerChanges(StreamJob):
 
     A batch may get further in one feed than in the other. Requests that have overtaken one that is
     delivered but not yet read wait in the table ``waiting`` for a later batch.
+
+    ``outcomes`` is only a record. What a batch reads is ``changed``, the latest state of each id that was ever
+    added or deleted, and of that only the ids of the ledgers that it touches.
     """
 
     def __init__(self, entries: Feed, removals: Feed, expenses: DataFrame, folder: str) -> None:
         self._entries, self._removals, self._stored = entries, removals, expenses
         log = request_log(entries.stream(), removals.stream())
         tables = {
-            "outcomes": LiveTable(f"seq bigint, is_removal boolean, outcome string, {SCHEMAS['expenses']}"),
+            "outcomes": LiveTable(_OUTCOMES),
+            "changed": LiveTable(_OUTCOMES, _latest_per_id),
             "waiting": LiveTable(log.schema, replace=True),
             "resent": _RESENT,
+            "out_of_order": LiveTable(log.schema),
         }
         super().__init__(log, folder, tables)
 
     def changes(self, batch: DataFrame, notes: dict[str, Any]) -> Mapping[str, DataFrame]:
         seq, is_removal = F.col("seq"), F.col("is_removal")
         last_entry, last_removal = notes.get("last_entry"), notes.get("last_removal")
-        is_first_delivery = F.when(is_removal, _beyond(last_removal)).otherwise(_beyond(last_entry))
+        is_next = F.when(is_removal, _beyond(last_removal)).otherwise(_beyond(last_entry))
         reached = F.struct(
-            F.max(F.when(~is_removal, seq)).alias("last_entry"), F.max(F.when(is_removal, seq)).alias("last_removal")
+            F.max(F.when(is_next & ~is_removal, seq)).alias("last_entry"),
+            F.max(F.when(is_next & is_removal, seq)).alias("last_removal"),
         )
-        arrived, marks = stage_observed(without_resends(batch.where(is_first_delivery)), reached, self.spark)
+        observed = F.struct(reached, _seq_range(~is_next))
+        arrived, (marks, behind) = stage_observed(without_resends(batch), observed, self.spark)
         notes.update({feed: mark for feed, mark in marks.asDict().items() if mark is not None})
 
-        requests = arrived.unionByName(self.table("waiting"))
+        requests = arrived.where(is_next).unionByName(self.table("waiting"))
         first_unread, rows = together(self.spark, lambda: self._first_unread(notes), requests.count)
         is_due = F.lit(True) if first_unread is None else seq < first_unread
         due = requests.where(is_due)
-        touched = in_ledgers_of(self._stored if self.is_new else self.result(), due, rows)
+        outcomes = replay(in_ledgers_of(self.result(), due, rows), due, rows)
+        notes["n_requests"] = notes.get("n_requests", 0) + rows
         return {
-            "outcomes": replay(touched, due, rows),
+            "outcomes": outcomes,
+            "changed": _latest_per_id(outcomes.where(F.col("outcome").isin(ADDED, DELETED))),
             "waiting": requests.where(~is_due),
-            "resent": batch.where(~is_first_delivery).select("seq", "ledger_id"),
+            **_passed_over(self, arrived.where(~is_next), behind, ["outcomes", "waiting"], ["seq", "is_removal"]),
         }
 
     def result(self) -> DataFrame:
-        return after_replay(self._stored, self.table("outcomes"))
+        if self.is_new:
+            return self._stored.withColumn("seq", F.lit(None).cast("bigint"))
+        changed = self.table("changed")
+        untouched = lookup_join(self._stored, changed.select(EXPENSE_KEY), EXPENSE_KEY, "left_anti", self.notes["n_requests"])
+        added = changed.where(F.col("outcome") == ADDED).select(*EXPENSE_COLUMNS, "seq")
+        return untouched.unionByName(added, allowMissingColumns=True)
 
     def _first_unread(self, notes: Mapping[str, Any]) -> int | None:
         """The lowest ``seq`` that lies in either folder but that no batch has reached."""
@@ -145,5 +162,30 @@ class LedgerChanges(StreamJob):
         return entries.union(removals).agg(F.min("seq")).first()[0]
 
 
+def _latest_per_id(outcomes: DataFrame) -> DataFrame:
+    """Each id's last outcome. Spark drops the others before the shuffle, so an id may be reused any number of times."""
+    latest_first = Window.partitionBy(EXPENSE_KEY).orderBy(F.desc("seq"), F.desc("is_removal"))
+    return outcomes.withColumn("age", F.row_number().over(latest_first)).where(F.col("age") == 1).drop("age")
+
+
+def _seq_range(is_included: Column) -> Column:
+    seq = F.when(is_included, F.col("seq"))
+    return F.struct(F.min(seq), F.max(seq))
+
+
+def _passed_over(
+    job: StreamJob, requests: DataFrame, seq_range: Sequence[int | None], records: Sequence[str], key: list[str]
+) -> dict[str, DataFrame]:
+    """Requests that the feed had already passed, told apart by whether the job's ``records`` have their key."""
+    if seq_range[0] is None:
+        return {}
+    seen = reduce(DataFrame.union, [job.table(name).select(key) for name in (*records, "out_of_order")])
+    seen = seen.where(F.col("seq").between(*seq_range))
+    return {
+        "resent": requests.join(seen, key, "left_semi").select("seq", "ledger_id"),
+        "out_of_order": requests.join(seen, key, "left_anti"),
+    }
+
+
 def _beyond(last_seq: int | None) -> Column:
     return F.lit(True) if last_seq is None else F.col("seq") > last_seq
