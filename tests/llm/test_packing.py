@@ -18,7 +18,7 @@ from tidytally.sources.tables import read_table
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return Tokenizer()
+    return Tokenizer.load()
 
 
 def checked_bins(plan, rows, tokenizer, capacity):

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 from operator import and_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +65,7 @@ def packed_sequences(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) ->
     pieces = F.collect_list(F.struct("first_token", "n_tokens", "bin_id", "position")).alias("pieces")
     planned = identified(docs).dropDuplicates(["doc_id"]).join(plan.groupBy("doc_id").agg(pieces), "doc_id")
     encoded = planned.mapInArrow(
-        partial(_encode_pieces, docs.sparkSession.sparkContext.broadcast(tokenizer)),
+        partial(_encode_pieces, tokenizer.shared(docs.sparkSession)),
         "bin_id long, position long, doc_id long, tokens array<int>",
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", "doc_id", "tokens"))).alias("pieces")
@@ -164,13 +163,13 @@ def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
     return pa.table({name: pool[name] for name in ("doc_id", "first_token", "n_tokens")} | placed)
 
 
-def _encode_pieces(tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_pieces(tokenizer: Callable[[], Tokenizer], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = [(name, pa.int64()) for name in ("bin_id", "position", "doc_id")]
     schema = pa.schema([*numbers, ("tokens", pa.list_(pa.int32()))])
     for batch in chunks(batches):
         rows = []
         for doc in batch.to_pylist():
-            tokens = tokenizer.value.encode(doc["text"])
+            tokens = tokenizer().encode(doc["text"])
             for piece in doc["pieces"]:
                 first = piece["first_token"]
                 rows.append(piece | {"doc_id": doc["doc_id"], "tokens": tokens[first : first + piece["n_tokens"]]})

@@ -50,7 +50,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), Tokenizer())
+    return pack_documents(read_table(spark, data_dir, "documents"), Tokenizer.load())
 
 
 def balanced_sharding(spark: SparkSession, data_dir: str) -> DataFrame:

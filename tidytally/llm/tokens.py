@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidytally.llm.arrays import Texts, chunks, hash_spans, segment_sums
 
@@ -24,15 +23,22 @@ _LONGEST_RUN = 1 << 15
 
 
 class Tokenizer:
-    """A vocabulary in the ``.tiktoken`` format, by default ``byte_bpe_50k`` in the folder ``TOKENIZER_DIR``.
+    """A vocabulary, given as the content of a ``.tiktoken`` file. The first free id ends each document."""
 
-    The file is read where the job is started and sent to the executors. The first free id ends each document.
-    """
+    def __init__(self, rank_file: bytes) -> None:
+        self._rank_file = rank_file
 
-    def __init__(self, path: str | None = None) -> None:
+    @classmethod
+    def load(cls, path: str | None = None) -> Tokenizer:
+        """Read a file, by default ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR``. Executors need no copy."""
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("name a .tiktoken file, or set TOKENIZER_DIR to a folder with byte_bpe_50k.tiktoken")
-        self._rank_file = Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
+        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes())
+
+    def shared(self, spark: SparkSession) -> Callable[[], Tokenizer]:
+        """Broadcast the vocabulary. The function returned gives tasks their worker's one tokenizer."""
+        holder = spark.sparkContext.broadcast({"rank_file": self._rank_file})
+        return lambda: holder.value.setdefault("tokenizer", Tokenizer(holder.value["rank_file"]))
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -48,7 +54,8 @@ class Tokenizer:
         """The token ids of a document, its end marker included."""
         texts = Texts.of(pa.array([text]))
         words = zip(*_word_spans(texts), strict=True)
-        return [token for start, end in words for token in self._encode(texts.data[start:end])] + [self._encoding.n_vocab]
+        tokens = [token for start, end in words for token in self._encode(texts.data[start:end])]
+        return [*tokens, self._encoding.n_vocab]
 
     def count(self, texts: Texts) -> np.ndarray:
         """How many ids ``encode`` gives for each text. A word is encoded only if it was not seen lately."""
@@ -71,12 +78,12 @@ class Tokenizer:
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, which counts the end marker and so is 1 for a null or empty text."""
     schema = docs.drop("text").selectExpr("*", "CAST(NULL AS long) AS n_tokens").schema
-    return docs.mapInArrow(partial(_count, docs.sparkSession.sparkContext.broadcast(tokenizer)), schema)
+    return docs.mapInArrow(partial(_count, tokenizer.shared(docs.sparkSession)), schema)
 
 
-def _count(tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(tokenizer: Callable[[], Tokenizer], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
-        counts = tokenizer.value.count(Texts.of(batch["text"]))
+        counts = tokenizer().count(Texts.of(batch["text"]))
         yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts, pa.int64()))
 
 
