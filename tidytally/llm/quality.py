@@ -51,7 +51,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_training_rows: int
     model. Without any labels the model rejects nothing.
     """
     worst = F.min("quality").cast("double").alias("quality"), F.max("toxic").cast("double").alias("toxic")
-    chosen = labels.groupBy("doc_id").agg(*worst).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
+    merged, draw = labels.groupBy("doc_id").agg(*worst), F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Tasks send on only the labels that stand a chance of being among the lowest draws.
+    likely = merged.where(draw * merged.count() <= 2 * max_training_rows + 100)
+    chosen = likely.orderBy(draw, "doc_id").limit(max_training_rows)
     with workspace(docs.sparkSession):
         labelled = lookup_join(identified(docs), chosen, ["doc_id"], "inner", max_training_rows)
         sample = staged(labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), *worst))
