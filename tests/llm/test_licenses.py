@@ -48,6 +48,11 @@ def test_edited_notices_are_merged_across_diagonals_and_fragments_refused(spark,
     ]
 
 
+def test_a_short_notice_with_another_name_is_not_that_license(spark):
+    found = notices_in(spark, ["Released under the Artistic License", "Released under the BSD License"])
+    assert [[match.label for match in own] for own in found] == [[], ["bsd"]]
+
+
 def test_empty_tables(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     assert notices_in(spark, ["mit license"], phrases=[], notices=[]) == [[]]

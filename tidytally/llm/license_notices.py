@@ -54,15 +54,21 @@ NOTICES = (
     ),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("cc0", "has waived all copyright and related or neighboring rights to this work"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nd", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
-    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-nc-sa", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
-    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
+    ("lgpl", "GNU Lesser General Public License"),
+    ("agpl", "GNU Affero General Public License"),
+    ("mpl", "Mozilla Public License"),
+    ("bsd", "under the BSD License"),
+    ("cc-by", "Creative Commons Attribution"),
+    ("cc-by", "under CC BY"),
+    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    ("cc-by-sa", "under CC BY-SA"),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    ("cc-by-nd", "under CC BY-ND"),
+    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    ("cc-by-nc", "under CC BY-NC"),
+    ("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-sa", "under CC BY-NC-SA"),
+    ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
+    ("cc-by-nc-nd", "under CC BY-NC-ND"),
     ("all-rights-reserved", "All rights reserved"),
 )

@@ -24,6 +24,8 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _GRAM_WORDS = 3
 # This many words may be added or missing at one place, such as the name of an author.
 _MAX_SHIFT = 8
+# In a shorter notice one changed word is likely to be the name of another license.
+_LEAST_WORDS_TO_EDIT = 10
 # A broadcast entry for one gram of a template, against the two characters that a word takes at least.
 _ENTRY_BYTES_PER_CHARACTER = 64
 # Words are verified by edit distance, for which each stands as one letter.
@@ -41,8 +43,8 @@ def scan_licenses(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A match has the
     word positions ``start`` and ``end`` (from 0, the end excluded), a ``label``, ``is_phrase`` and a ``score``.
     ``phrases`` match wherever they stand word for word, and score 1. ``notices`` score 1 less their edit distance
-    in words per word of the notice, and match from ``min_score`` on. Of overlapping notices only the best is
-    reported; the longer wins a tie, then the smaller label.
+    in words per word of the notice, and match from ``min_score`` on; those under ten words must stand unchanged.
+    Of overlapping notices only the best is reported; the longer wins a tie, then the smaller label.
 
     Texts of any length are read whole, and null or empty ones have no words and no matches. Rows without an id
     are left out, and rows that share an id are one document with all their matches. An empty table gives no rows.
@@ -75,7 +77,13 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
 
 
-def _templates(spark: SparkSession, phrases: Sequence[tuple[str, str]], notices: Sequence[tuple[str, str]]) -> DataFrame:
+def _may_be_edited() -> Column:
+    return ~F.col("is_phrase") & (F.col("length") >= _LEAST_WORDS_TO_EDIT)
+
+
+def _templates(
+    spark: SparkSession, phrases: Sequence[tuple[str, str]], notices: Sequence[tuple[str, str]]
+) -> DataFrame:
     """Each template's ``words``, their number as ``length``, and the size ``k`` of its grams."""
     rows = [(number, label, number < len(phrases), text) for number, (label, text) in enumerate((*phrases, *notices))]
     listed = small_table(spark, rows, "template int, label string, is_phrase boolean, text string")
@@ -102,7 +110,7 @@ def _merged_diagonals(votes: DataFrame, min_score: float) -> DataFrame:
         F.count("*").alias("votes"), F.min("position").alias("first"), F.max("position").alias("last")
     )
     in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    allowed_edits = F.when(F.col("is_phrase"), 0).otherwise(F.floor(F.col("length") * (1 - min_score) + 1e-9))
+    allowed_edits = F.when(_may_be_edited(), F.floor(F.col("length") * (1 - min_score) + 1e-9)).otherwise(0)
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.least(allowed_edits, F.lit(_MAX_SHIFT))
     bands = diagonals.withColumn("band", F.count_if(apart).over(in_order)).groupBy(*keys, "band")
     spans = bands.agg(
@@ -135,7 +143,7 @@ def _verified(spans: DataFrame, docs: DataFrame, templates: DataFrame, min_score
     texts = computed_once(with_ids(docs, spans).join(listed, "doc_id"), words=_words("text"))
     excerpts = texts.select("doc_id", F.inline(F.transform("spans", excerpt))).join(templates, "template")
     edits = F.when(F.col("found") == F.col("words"), 0).when(
-        ~F.col("is_phrase"), F.levenshtein(spelled("found"), spelled("words"))
+        _may_be_edited(), F.levenshtein(spelled("found"), spelled("words"))
     )
     scored = computed_once(excerpts, score=(F.col("length") - edits) / F.col("length"))
     end = (F.col("start") + F.array_size("found")).alias("end")
