@@ -28,7 +28,10 @@ UNNAMED_LAYOUTS = {
     "<div><h3>Readers say</h3>{comments}</div><div><p>{teaser}</p></div></div><div>All texts belong to the site.</div>",
     "table": "<table><tr><td colspan=2>Welcome to the site<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{teaser}</table>",
     "flat": "<p>{links}</p><h1>{title}</h1>{body}<div>{advert}</div><div>We use small files to count visits.</div>",
-    "obscured": '<div class="x1">{menu}</div><h1>{title}</h1><div class="kq">{body}</div><div class="zz">{comments}</div>',
+    "obscured": "<div class=x1>{menu}</div><h1>{title}</h1><div class=kq>{body}</div><div class=zz>{comments}</div>",
+    "captioned": "<article><h1>{title}</h1>{body}<div><h3>12 Comments</h3>{comments}</div></article>",
+    "lead": '<div class="page has-sidebar"><h1>{title}</h1><div class=a>{first}</div><div class=b>{advert}</div>'
+    "<div class=c>{rest}</div></div><div>{teaser}</div>",
 }
 
 
@@ -40,6 +43,8 @@ def site(layout, n_pages):
         parts = {
             "title": prose(seed + 10, 5),
             "body": "".join(f"<p>{paragraph}</p>\n" for paragraph in paragraphs),
+            "first": f"<p>{paragraphs[0]}</p>",
+            "rest": "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs[1:]),
             "menu": "<ul><li>" + "<li>".join(links) + "</ul>",
             "links": " | ".join(links),
             "teaser": prose(seed + 30, 14),
@@ -85,11 +90,11 @@ def test_markup_references_and_white_space():
         '<title>no</title><script>x="</p><p>no"</script><!-- <p>no --><ARTICLE><p title="a>b">caf&eacute; &amp;lt; '
         "<b>bo</b>ld&#33;<br>1 < 2\n\t <span hidden>no</span><p><b>open<ul><li>a<li>b</ul><pre> x   y </pre><style>no"
     )
-    assert main_texts([page, "plain &quot;text", "<nav>only a menu</nav>"][:1]) == ["café &lt; bold! 1 < 2 open a b x y"]
+    assert main_texts([page]) == ["café &lt; bold! 1 < 2 open a b x y"]
     assert main_texts(["plain &quot;text", "<nav>only a menu</nav>"]) == ['plain "text', ""]
 
 
-SOUP = ["<div>", "</div>", "<p>", "</p>", "<article>", "<h1>", "<nav>", "<a href=x>", "</a>", "<td>", "<tr>", "x ", "y", "<"]
+SOUP = "<div>,</div>,<p>,</p>,<article>,<h1>,<h2>,<nav>,<a href=x>,</a>,<td>,<tr>,x ,Comments,<".split(",")
 
 
 @given(st.lists(st.lists(st.sampled_from(SOUP), max_size=25).map("".join), min_size=1, max_size=6))
@@ -102,7 +107,8 @@ def test_odd_pages_and_a_dominant_host(spark, as_if_large):
     long = prose(1, 100_000)
     cases = [(n, f"https://Big.example/{n}", *page) for n, page in enumerate(site(UNNAMED_LAYOUTS["divs"], 120))]
     cases += [(200, None, "<p>no url", "no url"), (201, "http://a.example", None, ""), (None, "http://b.example", "", "")]
-    cases += [(202, "http://c.example", f"<p>{long}", long)] * 2 + [(203, "d.example", "<div>" * 5000 + "deep", "deep")]
+    cases += [(202, "http://c.example", f"<p>{long}", long)] * 2
+    cases += [(203, "d.example", "<div>" * 5000 + "deep", "deep")]
     pages = table(spark, PAGES, [case[:3] for case in cases]).withColumns({"host": F.lit(1), "text": F.lit("extra")})
     assert rows_of(extract_main_text(pages, 30)) == in_order((page_id, url, text) for page_id, url, _, text in cases)
 

@@ -18,6 +18,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as ``has-sidebar`` or ``tag-cookies`` say something about an element, but not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that divide a page, as against those that make up running text.
@@ -159,4 +161,4 @@ def _naming(tag: str, attributes: str) -> tuple[list[str], bool]:
         values.pop("id", None)
     names = " ".join([values[name] for name in ("role", "itemprop", "class", "id") if name in values])
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return [word.lower() for word in _NAME_WORD.findall(names)], hidden
+    return [word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))], hidden

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from itertools import dropwhile, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.llm.html_pages import CONTAINERS, Block, Element, Page
+from tidytally.llm.html_pages import CONTAINERS, HEADINGS, Block, Element, Page
 from tidytally.llm.page_templates import deduce_template
 from tidytally.llm.tables import staged_with_count
 from tidytally.operators.skew.joins import lookup_join
@@ -25,6 +27,15 @@ _MOSTLY = 0.8
 _NOTABLE = 0.2
 # By how much a headline speaks for a container, and being a list of records, like comments, against it.
 _BIAS = 4
+# Paragraphs beside the heaviest container continue the article if they weigh this much against it.
+_SEQUEL = 1 / 3
+# The most characters that a menu has outside its links, and the captions with which furniture introduces itself.
+_CAPTION_CHARS = 40
+_CAPTION_TAGS = HEADINGS - {"h1"}
+_FURNITURE_CAPTION = re.compile(
+    r"(?i)(?:\d+ |reader )?(?:comments?|responses|replies)(?: \(\d+\))?:?|leave a (?:comment|reply)"
+    r"|advertisement|sponsored|related (?:articles|posts|stories)|share this"
+)
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
@@ -93,10 +104,11 @@ class _Site:
                 self._slot_weights[element.role] += weight
 
     def article(self, page: Page) -> list[Block]:
-        """The data in the slots of the page's main element, and the headline if it stands before them."""
-        inside = _descendants(page, {self._main_element(page)}.__contains__)
-        last = max((number for number, block in enumerate(self._data[page]) if block.element in inside), default=-1)
-        return [block for block in self._data[page][: last + 1] if block.element in inside or block.element.tag == "h1"]
+        """The data in the slots of the page's main elements, and the headline if it stands before them."""
+        inside = _descendants(page, self._main_elements(page).__contains__)
+        data = self._data[page]
+        end = max((number for number, block in enumerate(data, 1) if block.element in inside), default=len(data))
+        return [block for block in data[:end] if block.element in inside or block.element.tag == "h1"]
 
     def _data_test(self, pages: Sequence[Page]) -> Callable[[Block], bool]:
         """Tell data from the template's own text and from slots that only rotate through a few stock texts."""
@@ -119,30 +131,45 @@ class _Site:
 
         return is_data
 
-    def _main_element(self, page: Page) -> Element:
-        """The heaviest element marked as an article, or else the innermost container that outweighs its siblings."""
+    def _main_elements(self, page: Page) -> set[Element]:
+        """The heaviest element marked as an article, or else the innermost container that outweighs its siblings.
+
+        Siblings that hold the same kind of paragraphs, such as a lead or a second half, belong to it.
+        """
         own = self._weights[page]
         headlines = _totals(page, self._data[page], lambda block: block.element.tag == "h1")
 
-        def score(element: Element) -> float:
-            favour = (_BIAS if headlines[element] else 1) / (_BIAS if _lists_records(element) else 1)
+        def weight(element: Element) -> float:
+            """The mean over the host's pages where the template fixes the element's role, and else its own."""
             support = self._support.get((element.role, True))
             if support and element.tag in CONTAINERS and len(self._sizes_of_series[element.path]) == 1:
-                return favour * self._slot_weights[element.role] / support
-            return favour * own[element]
+                return self._slot_weights[element.role] / support
+            return own[element]
+
+        def score(element: Element) -> float:
+            return weight(element) * (_BIAS if headlines[element] else 1) / (_BIAS if _lists_records(element) else 1)
+
+        def is_prose(element: Element) -> bool:
+            running_text = sum(own[child] for child in element.children if child.tag not in CONTAINERS)
+            return element.tag in ("div", "section") and running_text >= _MOSTLY * own[element]
 
         element = page.elements[0]
         marked = max((other for other in page.elements if other.is_article and own[other]), key=score, default=None)
         if marked and (headlines[marked] or score(marked) >= _NOTABLE * sum(map(score, element.children))):
-            return marked
+            return {marked}
+        chosen: set[Element] = set()
         while best := max((child for child in element.children if self._may_enter(child)), key=score, default=None):
             loose = own[element] - sum(own[child] for child in element.children)
             paragraphs = loose + sum(own[child] for child in element.children if child.tag == "p")
             outweighed = 2 * score(best) <= loose + sum(map(score, element.children))
             if outweighed or element.parent and paragraphs > _NOTABLE * own[best]:
                 break
+            if is_prose(best):
+                before = takewhile(lambda child: child is not best, element.children)
+                chosen.update(filter(is_prose, dropwhile(lambda child: not headlines[child], before)))
+                chosen.update(it for it in element.children if is_prose(it) and weight(it) >= _SEQUEL * weight(best))
             element = best
-        return element
+        return chosen | {element}
 
     def _may_enter(self, element: Element) -> bool:
         """Whether the element could hold a whole article, and is not just one of its paragraphs or sections."""
@@ -180,21 +207,30 @@ def _descendants(page: Page, is_chosen: Callable[[Element], bool]) -> set[Elemen
 
 
 def _outside_furniture(page: Page) -> list[Block]:
-    """The blocks outside the parts that the markup names as furniture.
+    """The blocks outside the parts that the markup names, or a caption introduces, as furniture.
 
-    A name such as ``with-sidebar`` on a wrapper around the headline and most of the text is not believed, and an
-    article's headline stays even in the article's own header.
+    A wrapper around the headline and most of the text is no furniture whatever its name, and an article's
+    headline stays even in the article's own header.
     """
     chars, wrappers = _totals(page, page.blocks, _unlinked_chars), set()
     for tag in ("h1", "main", "article"):
         inner = next((element for element in page.elements if element.tag == tag), None)
         while inner := inner and inner.parent:
-            if inner.tag in ("div", "form") and "comment" not in inner.name and 2 * chars[inner] > chars[page.elements[0]]:
+            holds_most = 2 * chars[inner] > chars[page.elements[0]]
+            if holds_most and inner.tag in ("div", "form") and "comment" not in inner.name:
                 wrappers.add(inner)
-    furniture = _descendants(page, lambda element: element.is_furniture and element not in wrappers)
+    captions = [block.element for block in page.blocks if _FURNITURE_CAPTION.fullmatch(block.text)]
+    captioned = {it.parent for it in captions if it.tag in _CAPTION_TAGS and it.parent.children[0] is it}
+
+    def is_furniture(element: Element) -> bool:
+        is_captioned = element in captioned and element.tag in ("div", "section")
+        return (element.is_furniture or is_captioned) and element not in wrappers
+
+    furniture = _descendants(page, is_furniture)
 
     def heads_article(element: Element) -> bool:
-        return element.tag == "h1" and bool(owner := element.parent.parent) and owner.is_article and owner not in furniture
+        owner = element.tag == "h1" and element.parent.parent
+        return bool(owner) and owner.is_article and owner not in furniture
 
     return [block for block in page.blocks if block.element not in furniture or heads_article(block.element)]
 
@@ -205,7 +241,12 @@ def _outside_menus(page: Page, blocks: Sequence[Block]) -> list[Block]:
     if n_links[page.elements[0]] < 2:
         return list(blocks)
     linked, chars = _totals(page, blocks, lambda block: block.link_chars), _totals(page, blocks, _letters_and_links)
-    menus = _descendants(page, lambda element: n_links[element] > 1 and linked[element] >= _MOSTLY * chars[element])
+
+    def is_menu(element: Element) -> bool:
+        unlinked = chars[element] - linked[element]
+        return n_links[element] > 1 and unlinked <= min(_CAPTION_CHARS, (1 - _MOSTLY) * chars[element])
+
+    menus = _descendants(page, is_menu)
     return [block for block in blocks if block.element not in menus or not block.n_links and block.element.tag == "p"]
 
 
