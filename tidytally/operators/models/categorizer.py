@@ -11,11 +11,11 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.operators.skew.joins import entry_bytes, salted_join
+from tidytally.operators.skew.joins import entry_bytes, measured_join
 from tidytally.schemas import CATEGORIES, EXPENSE_KEY
-from tidytally.session import broadcast_bytes
-from tidytally.sources.scratch import stage_observed
+from tidytally.sources.scratch import stage, stage_observed
 
+_PREDICTED = "predicted_category"
 _WORD_BUCKETS = 1 << 16
 _WORD_OR_PRICE_BAND = r"[\p{L}\p{M}]+|\$-?[0-9]+"
 
@@ -36,15 +36,17 @@ def suggest_categories(
         rows.where("in_training").distinct().groupBy("description", "price_band", "category").count(),
         F.struct(F.sort_array(F.collect_set("category")), F.sum(entry_bytes("description"))),
     )
-    if labels:
-        votes = _votes(examples, labels)
-        if (size or 0) <= broadcast_bytes(expenses.sparkSession):
-            rows = rows.join(F.broadcast(votes), "description", "left")
-        else:
-            rows = salted_join(rows.distinct(), votes, ["description"], "left", like=expenses)
-        rows = _with_guess(rows, examples, labels)
-    predicted = F.coalesce("vote", "guess") if labels else F.lit(fallback)
-    return rows.select(*EXPENSE_KEY, "category", "in_training", predicted.alias("predicted_category")).distinct()
+    if not labels:
+        return rows.select(*EXPENSE_KEY, "category", "in_training", F.lit(fallback).alias(_PREDICTED)).distinct()
+
+    voted = stage(measured_join(rows.distinct(), _votes(examples, labels), ["description"], size or 0, like=expenses))
+    clues = F.when(F.isnull("vote"), _clues()).alias("clues")
+    guesses, guess_bytes = stage_observed(
+        _guesses(voted.select(clues).dropna().distinct(), examples, labels), F.sum(entry_bytes("clues"))
+    )
+    guessed = measured_join(voted.where(F.isnull("vote")).select("*", clues), guesses, ["clues"], guess_bytes or 0)
+    answered = voted.where(F.isnotnull("vote")).unionByName(guessed, allowMissingColumns=True)
+    return answered.select(*EXPENSE_KEY, "category", "in_training", F.coalesce("vote", "guess").alias(_PREDICTED))
 
 
 def holdout_accuracy(suggestions: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -70,8 +72,12 @@ def _votes(examples: DataFrame, labels: list[str]) -> DataFrame:
     )
 
 
-def _with_guess(rows: DataFrame, examples: DataFrame, labels: list[str]) -> DataFrame:
-    clues = F.concat_ws(" ", "description", F.concat(F.lit("$"), "price_band"))
+def _clues() -> Column:
+    return F.concat_ws(" ", "description", F.concat(F.lit("$"), "price_band"))
+
+
+def _guesses(unseen: DataFrame, examples: DataFrame, labels: list[str]) -> DataFrame:
+    """A ``guess`` for each of the distinct ``clues`` of the expenses whose description has no vote."""
     label = F.array_position(F.lit(labels), F.col("category")) - 1
     model = Pipeline(
         stages=[
@@ -79,6 +85,6 @@ def _with_guess(rows: DataFrame, examples: DataFrame, labels: list[str]) -> Data
             HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
             NaiveBayes(weightCol="count", smoothing=0.01, probabilityCol="", rawPredictionCol=""),
         ]
-    ).fit(examples.withColumns({"clues": clues, "label": label}))
-    guessed = model.transform(rows.withColumn("clues", clues))
-    return guessed.withColumn("guess", F.get(F.lit(labels), F.col("prediction").cast("int")))
+    ).fit(examples.withColumns({"clues": _clues(), "label": label}))
+    guess = F.get(F.lit(labels), F.col("prediction").cast("int")).alias("guess")
+    return model.transform(unseen).select("clues", guess)
