@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Iterator
 
 import pytest
@@ -81,3 +82,22 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with temporary_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def vanishing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark forget all shuffle output every second or so, which makes it run those stages again."""
+    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def forget():
+        # The pauses grow, so that even on a slow machine every stage gets through in the end.
+        pause = 0.7
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.1
+
+    thread = threading.Thread(target=forget)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

@@ -228,7 +228,8 @@ def test_a_huge_offset_changes_neither_deviation_nor_scores(spark, kind, offset)
 def test_huge_and_tiny_doubles_are_scaled(spark, values, minmax, standard):
     numbers = one_column(spark, "double", values)
     spread = measure_spreads(numbers)["x"]
-    assert (spread.mean, spread.deviation) == pytest.approx((statistics.mean(values), statistics.stdev(values)), 1e-9, 0)
+    exact = statistics.mean(values), statistics.stdev(values)
+    assert (spread.mean, spread.deviation) == pytest.approx(exact, rel=1e-9, abs=0)
     assert (values_of(scale(numbers, "minmax")), values_of(scale(numbers, "standard"))) == (minmax, standard)
 
 

@@ -1,7 +1,5 @@
 """Results stay exact when shuffle output keeps disappearing, as it does when executors are lost."""
 
-import threading
-
 import pytest
 
 from tests.helpers import assert_matches_sql
@@ -15,25 +13,6 @@ from tidytally.queries import (
 )
 
 
-@pytest.fixture
-def vanishing_shuffles(spark):
-    """Have Spark forget all shuffle output every second or so, which makes it run those stages again."""
-    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
-
-    def forget():
-        # The pauses grow, so that even on a slow machine every stage gets through in the end.
-        pause = 0.7
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.1
-
-    thread = threading.Thread(target=forget)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

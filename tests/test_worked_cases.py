@@ -39,7 +39,8 @@ TABLES = {
     ],
     "budget_changes": [*[(3, 1, NOON, "1", "40")] * 2, (7, 1, NOON, "1", "x"), (8, 2, NOON, "3", "-1")],
     "staff_records": [
-        (number, age, 1.0, "HR", "PhD", 1.0, 1) for number, age in enumerate([20.0, None, 30.0, 40.0, 40.0, math.nan, 9.0])
+        (number, age, 1.0, "HR", "PhD", 1.0, 1)
+        for number, age in enumerate([20.0, None, 30.0, 40.0, 40.0, math.nan, 9.0])
     ],
     "survey_answers": [(number, *map(given.get, ANSWER_COLUMNS)) for number, given in ANSWERS.items()],
 }

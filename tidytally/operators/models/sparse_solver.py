@@ -61,7 +61,8 @@ class _System:
         self.rows, self.n_rows = stage_counted(rows)
         self.target, self._n_factors, self._n_inputs = F.col("scores")[n_inputs], n_factors, n_inputs
         levels = self.rows.select(F.posexplode("values").alias("factor", "value")).distinct()
-        sizes = levels.groupBy("factor").agg(F.count("*").alias("n"), F.sum(entry_bytes("value")).alias("size")).collect()
+        measures = F.count("*").alias("n"), F.sum(entry_bytes("value")).alias("size")
+        sizes = levels.groupBy("factor").agg(*measures).collect()
         self.absorbed = max(sizes, key=lambda found: (found.n, found.factor)).factor
         self._bytes = {found.factor: found.size * n_factors for found in sizes}
         self._others = [factor for factor in range(n_factors) if factor != self.absorbed]

@@ -43,8 +43,8 @@ def stream_budget_upsert(
     spark: SparkSession, data_dir: str, state: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The budgets after the feed of limit changes."""
-    budgets = read_or_empty(spark, data_dir, "budgets")
-    return BudgetUpserts(_feed(spark, data_dir, "budget_changes", batch_bytes), budgets, _folder(spark, state)).catch_up()
+    feed, budgets = _feed(spark, data_dir, "budget_changes", batch_bytes), read_or_empty(spark, data_dir, "budgets")
+    return BudgetUpserts(feed, budgets, _folder(spark, state)).catch_up()
 
 
 def stream_monthly_totals(

@@ -150,8 +150,8 @@ class LedgerChanges(StreamJob):
     def result(self) -> DataFrame:
         if self.is_new:
             return self._stored.withColumn("seq", F.lit(None).cast("bigint"))
-        changed = self.table("changed")
-        untouched = lookup_join(self._stored, changed.select(EXPENSE_KEY), EXPENSE_KEY, "left_anti", self.notes["n_requests"])
+        changed, most_changed = self.table("changed"), self.notes["n_requests"]
+        untouched = lookup_join(self._stored, changed.select(EXPENSE_KEY), EXPENSE_KEY, "left_anti", most_changed)
         added = changed.where(F.col("outcome") == ADDED).select(*EXPENSE_COLUMNS, "seq")
         return untouched.unionByName(added, allowMissingColumns=True)
 
