@@ -103,7 +103,7 @@ def base_statistics(text: str | None) -> tuple[int, int, int, int, int, bool]:
     words = spaced_words(text or "")
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
     counts = Counter(windows(words, 3))
-    repeated = {start + step for start, window in enumerate(windows(words, 3)) if counts[window] > 1 for step in range(3)}
+    repeated = {at + step for at, window in enumerate(windows(words, 3)) if counts[window] > 1 for step in range(3)}
     n_symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed

@@ -21,7 +21,8 @@ def assert_stripped(spark, rows, min_sites, **options):
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_sites_count_and_not_occurrences(spark, keep_first):
     rows = [(n, f"one site only\n{prose(n, 5)}\n\n{' ' * n}Share this\r\nShare  this{n}", "a") for n in range(9)]
-    rows += [(10, "Share this\n\ntwo sites", "b"), (11, "two sites\n\tShare this\nShare this\n", None), (12, "two sites", None)]
+    rows += [(10, "Share this\n\ntwo sites", "b"), (11, "two sites\n\tShare this\nShare this\n", None)]
+    rows += [(12, "two sites", None)]
     assert_stripped(spark, [*rows, *ODD, (13, "line", "c"), (14, "Share this", "d")], 3, keep_first=keep_first)
 
 

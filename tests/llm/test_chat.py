@@ -16,7 +16,8 @@ from tidytally.sources.tables import read_table
 
 TURNS = "conv_id long, turn long, role string, text string"
 CONTROLS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[ROLE]", "[/ROLE]"]
-HOSTILE = st.lists(st.sampled_from([*CONTROLS, "\\", "\\.", ".", "<", "/s>", "[", "INST]", "\n", "é"]), max_size=8).map("".join)
+FRAGMENTS = [*CONTROLS, "\\", "\\.", ".", "<", "/s>", "[", "INST]", "\n", "é"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 DIALOGUE = [("system", " Be brief "), ("user", "Hi"), ("assistant", "Hello <s>")]
 
 
@@ -39,8 +40,14 @@ def sha256(text):
         ("{{ 7 % 4 + 10 - 1 }} {{ 1 ~ 2 }} {{ none }}{# note #}", "12 12 "),
         ("{{ 'a' if not 1 > 2 and (false or 2 in [1, 2]) else 'b' }}{{ 'c' if 1 not in [1] }}", "a"),
         ("a  {{- ' }} \\n' | trim | upper -}}  b", "a}}b"),
-        ("{% for m in messages %}{{ loop.index }}/{{ loop.length }}{{ ',' if not loop.last }}{% endfor %}", "1/3,2/3,3/3"),
-        ("{% for m in messages %}{% set r = m['role'] | capitalize %}{{ r + ':' }}{% endfor %}", "System:User:Assistant:"),
+        (
+            "{% for m in messages %}{{ loop.index }}/{{ loop.length }}{{ ',' if not loop.last }}{% endfor %}",
+            "1/3,2/3,3/3",
+        ),
+        (
+            "{% for m in messages %}{% set r = m['role'] | capitalize %}{{ r + ':' }}{% endfor %}",
+            "System:User:Assistant:",
+        ),
         ("{% for m in messages %}{{ '<s>' + m.content | trim }}{% endfor %}", "<s>Be brief<s>Hi<s>Hello <\\.s>"),
         ("{% for m in messages %}{% if loop.first %}a{% elif loop.last %}c{% else %}b{% endif %}{% endfor %}", "abc"),
     ],

@@ -20,6 +20,10 @@ def assert_hits(spark, rows, items, size=10):
     assert hits == brute_force.contamination(texts_by_id(rows), items, size)
 
 
+def digest(item_ids):
+    return hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
+
+
 def test_every_window_of_an_item_is_found_but_no_shorter_span(spark):
     words = prose(1, 40).split()
     excerpts = [" ".join(words[start : start + size]) for size in (9, 10, 11, 25) for start in range(41 - size)]
@@ -28,8 +32,8 @@ def test_every_window_of_an_item_is_found_but_no_shorter_span(spark):
 
 
 def test_odd_documents_against_short_repeated_and_null_items(spark):
-    items = [(1, "One"), (2, "two three"), (2, "two three"), (3, None), (4, "?!"), (None, prose(4, 80)), (5, "ab " * 12)]
-    assert_hits(spark, ODD, [*items, (10, ODD_TEXTS[9]), (11, prose(1, 60_000)[-200:])])
+    items = [(1, "One"), (2, "two three"), (2, "two three"), (3, None), (4, "?!"), (None, prose(4, 80))]
+    assert_hits(spark, ODD, [*items, (5, "ab " * 12), (10, ODD_TEXTS[9]), (11, prose(1, 60_000)[-200:])])
 
 
 @pytest.mark.parametrize("size", [3, 10])
@@ -46,7 +50,7 @@ def test_empty_tables(spark):
 def test_the_query_matches_brute_force(spark, larger_sample_dir):
     docs, items = (read_table(spark, larger_sample_dir, name).collect() for name in ("documents", "benchmark"))
     expected = [
-        (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), n_hit > 0)
+        (doc_id, n_words, n_hit, len(ids), digest(ids), n_hit > 0)
         for doc_id, (n_words, n_hit, _, ids) in brute_force.contamination(texts_by_id(docs), items).items()
     ]
     assert rows_of(benchmark_decontamination(spark, larger_sample_dir)) == sorted(expected)

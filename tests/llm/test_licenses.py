@@ -16,7 +16,8 @@ def notices_in(spark, texts, **options):
 
 def test_phrases_match_word_for_word_in_odd_documents(spark):
     texts = ["MIT License", "mit-license, MIT_LICENSE mit\nlicense mit", "permit license; mit licenses", "MİT license"]
-    rows = ODD + numbered([*texts, "general general public license apache license", "general public", "mit license " * 500])
+    texts += ["general general public license apache license", "general public", "mit license " * 500]
+    rows = ODD + numbered(texts)
     scanned = scan_licenses(documents(spark, rows)).collect()
     found = [(row.doc_id, row.n_words, [(m.start, m.label) for m in row.matches if m.is_phrase]) for row in scanned]
     assert sorted(found) == [

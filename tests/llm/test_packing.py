@@ -53,8 +53,8 @@ def test_counting_word_by_word_equals_encoding_whole_texts(tokenizer, texts):
 @given(st.lists(st.tuples(st.integers(1, 12), st.sampled_from([0, 1, 1, 2, 4, 9, 18])), max_size=60))
 @settings(deadline=None)
 def test_every_item_takes_the_tightest_compatible_bin(items):
-    bins = {}
-    for (length, labels), place in zip(items, best_fit([n for n, _ in items], [own for _, own in items], 12), strict=True):
+    bins, places = {}, best_fit([length for length, _ in items], [labels for _, labels in items], 12)
+    for (length, labels), place in zip(items, places, strict=True):
         fitting = [used for used, held in bins.values() if used + length <= 12 and not held & labels]
         used, held = bins.get(place[0], (0, 0))
         assert place[1] == used == max(fitting, default=0) and not held & labels

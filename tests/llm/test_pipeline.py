@@ -19,7 +19,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, larger_sample_dir):
     raw, good, stripped, distinct, clean = (texts_by_id(docs.collect()) for docs in tables[:-1])
     assert len(raw) > len(good) >= len(stripped) > len(distinct) > len(clean) > len(raw) / 2
 
-    assert good == {row.doc_id: raw[row.doc_id] for row in quality_rules(spark, larger_sample_dir).where("kept").collect()}
+    passed = quality_rules(spark, larger_sample_dir).where("kept").collect()
+    assert good == {row.doc_id: raw[row.doc_id] for row in passed}
     lines = brute_force.without_boilerplate(tables[1].select("doc_id", "text", "source").collect(), 10, keep_first=True)
     assert rows_of(tables[2].select("doc_id", "text", "n_chars")) == in_order((i, t, len(t)) for i, t, _ in lines if t)
     assert set(distinct) == {component for _, component in brute_force.near_duplicates(stripped).values()}

@@ -43,7 +43,8 @@ def test_constrained_features_move_the_score_one_way_even_against_the_data():
 
 
 def test_statistics_of_odd_documents_under_odd_labels(spark):
-    limits = [prose(1, 49), prose(1, 50), f"{prose(2, 25)} x {prose(2, 25)} {prose(3, 49)}", f"{prose(2, 26)} " * 2 + prose(3, 51)]
+    limits = [prose(1, 49), prose(1, 50), f"{prose(2, 25)} x {prose(2, 25)} {prose(3, 49)}"]
+    limits += [f"{prose(2, 26)} " * 2 + prose(3, 51)]
     rows = ODD + numbered([*limits, "a#b *$ %&|<>\n \n \na#b *$ %&|<>\na#b *$ %&|<> "])
     docs = documents(spark, rows)
     labels = table(spark, LABELS, [(0, None, None), (1, 1, None), (1, 0, 0), (None, 1, 1), (9000, 0, 1), (77, 1, 0)])

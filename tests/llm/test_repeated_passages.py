@@ -18,7 +18,8 @@ from tidytally.llm.repeated_passages import remove_repeated_passages
 from tidytally.llm.suffix_arrays import common_prefixes, merge_windows, suffix_array
 from tidytally.sources.tables import read_table
 
-REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"\x00", b"\xff", b"abab" * 9, b"\x00" * 11]), max_size=40).map(b"".join)
+RUNS = [b"a", b"b", b"\x00", b"\xff", b"abab" * 9, b"\x00" * 11]
+REPETITIVE = st.lists(st.sampled_from(RUNS), max_size=40).map(b"".join)
 
 
 def assert_removals(spark, rows, size=50):
@@ -63,15 +64,15 @@ def test_odd_documents_match_brute_force(spark):
 
 def test_matches_are_judged_on_the_input_and_never_cross_documents(spark):
     left, right = prose(1, 40)[:100], prose(2, 40)[:100]
-    texts = [left[:60], left[60:] + right[:30], left + right, "x" + left[40:95], left[:49] + "#" + right[-50:], right * 2]
-    assert_removals(spark, numbered(texts))
+    texts = [left[:60], left[60:] + right[:30], left + right, "x" + left[40:95], left[:49] + "#" + right[-50:]]
+    assert_removals(spark, numbered([*texts, right * 2]))
 
 
 @pytest.mark.parametrize("size", [8, 50, 120])
 def test_crowded_passages_are_merged_across_shards(spark, monkeypatch, size):
     monkeypatch.setattr(repeated_passages, "_SHARD_PIECES", 64)
     passage, chance = prose(7, 60), random.Random(size)
-    texts = [f"{prose(seed, 6)} {passage[chance.randrange(200) :][:150]} {prose(-seed, 6)}" for seed in range(100, 250)]
+    texts = [f"{prose(n, 6)} {passage[chance.randrange(200) :][:150]} {prose(n + 500, 6)}" for n in range(100, 500)]
     texts += [edited(passage, seed, 2) for seed in range(40)] + ["".join(chance.choices("ab", k=300)) for _ in range(20)]
     chance.shuffle(texts)
     assert_removals(spark, numbered(texts), size)

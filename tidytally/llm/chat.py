@@ -100,7 +100,7 @@ def _map_rows(table: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dic
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(first, _ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), _ROWS_AT_ONCE))
+        slices = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
         for rows in batched(convert(row for some in slices for row in some.to_pylist()), _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 

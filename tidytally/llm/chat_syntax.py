@@ -28,7 +28,9 @@ class Node(NamedTuple):
 
 _STRING = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 _TAG = re.compile(
-    rf"\{{\{{(?P<write>(?:{_STRING}|[^'\"])*?)\}}\}}|\{{%(?P<statement>(?:{_STRING}|[^'\"])*?)%\}}|\{{#(?P<comment>.*?)#\}}",
+    rf"\{{\{{(?P<write>(?:{_STRING}|[^'\"])*?)\}}\}}"
+    rf"|\{{%(?P<statement>(?:{_STRING}|[^'\"])*?)%\}}"
+    r"|\{#(?P<comment>.*?)#\}",
     re.DOTALL,
 )
 _TOKEN = re.compile(rf"{_STRING}|\w+|[=!<>]=|\S", re.DOTALL | re.ASCII)

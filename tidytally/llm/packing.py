@@ -61,7 +61,7 @@ def pack_documents(
 
 
 def packed_sequences(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Carry out a plan of ``pack_documents``: per ``bin_id`` its ``token_ids``, and the ``doc_ids`` at ``positions``."""
+    """Carry out a plan of ``pack_documents``: per ``bin_id`` its ``token_ids``, and ``doc_ids`` at ``positions``."""
     pieces = F.collect_list(F.struct("first_token", "n_tokens", "bin_id", "position")).alias("pieces")
     planned = identified(docs).dropDuplicates(["doc_id"]).join(plan.groupBy("doc_id").agg(pieces), "doc_id")
     encoded = planned.mapInArrow(
@@ -149,10 +149,12 @@ def _bitmaps(*columns: pa.ChunkedArray) -> list[int]:
 
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "first_token", "source", "cluster")]
-    half_the_bins, is_hard = pc.sum(pool["n_tokens"]).as_py() / capacity / 2, pc.greater(pool["n_tokens"], capacity / 2)
+    half_the_bins = pc.sum(pool["n_tokens"]).as_py() / capacity / 2
+    is_hard = pc.greater(pool["n_tokens"], capacity / 2)
     for labels in (pool["source"], pool["cluster"]):
         is_hard = pc.or_(is_hard, pc.is_in(labels, _commoner_than(half_the_bins, labels)))
-    pool = pool.append_column("is_hard", is_hard).sort_by([("is_hard", "descending"), ("n_tokens", "descending"), *ties])
+    pool = pool.append_column("is_hard", is_hard)
+    pool = pool.sort_by([("is_hard", "descending"), ("n_tokens", "descending"), *ties])
     lengths = pool["n_tokens"].to_pylist()
     bins, positions = np.array(best_fit(lengths, _bitmaps(pool["source"], pool["cluster"]), capacity)).T.copy()
     placed = {

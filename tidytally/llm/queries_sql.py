@@ -31,7 +31,8 @@ WITH docs AS (
 ), items AS (
     SELECT item_id, {_PLAIN_WORDS} AS words, least(len(words), 10) AS size FROM benchmark WHERE len(words) > 0
 ), item_windows AS (
-    SELECT item_id, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS span
+    SELECT item_id,
+        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS span
     FROM items
 ), doc_windows AS (
     SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,

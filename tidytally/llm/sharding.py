@@ -139,4 +139,5 @@ def _with_slots(placed: DataFrame, n_docs: int) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("range")) - F.col("count")
     ranges = rows.groupBy("shard", "range").count().select("shard", "range", earlier.alias("first_slot"))
     within = Window.partitionBy("shard", "range").orderBy("order", "doc_id", "group", "text_crc32")
-    return rows.join(ranges, ["shard", "range"]).withColumn("slot", F.col("first_slot") + F.row_number().over(within) - 1)
+    slot = F.col("first_slot") + F.row_number().over(within) - 1
+    return rows.join(ranges, ["shard", "range"]).withColumn("slot", slot)
