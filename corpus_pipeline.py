@@ -18,7 +18,7 @@ from tidytally.llm.decontamination import find_contamination
 from tidytally.llm.near_duplicates import find_near_duplicates
 from tidytally.llm.packing import pack_documents
 from tidytally.llm.quality import assess_quality, fit_quality_model
-from tidytally.llm.tables import with_ids, without_ids, workspace
+from tidytally.llm.tables import read_documents, with_ids, without_ids, workspace
 from tidytally.llm.tokens import Tokenizer
 from tidytally.sources.tables import read_table
 
@@ -66,7 +66,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared checkpoint folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     with workspace(spark) as keep_result:
         for _, apply_stage in STAGES:
             with workspace(spark) as keep_stage:

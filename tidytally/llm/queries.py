@@ -14,18 +14,19 @@ from tidytally.llm.packing import pack_documents
 from tidytally.llm.quality import assess_quality, fit_quality_model
 from tidytally.llm.repeated_passages import remove_repeated_passages
 from tidytally.llm.sharding import assign_shards
+from tidytally.llm.tables import read_documents
 from tidytally.llm.tokens import Tokenizer
 from tidytally.sources.tables import read_table
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
-    return find_near_duplicates(read_table(spark, data_dir, "documents")).drop("n_rows")
+    return find_near_duplicates(read_documents(spark, data_dir)).drop("n_rows")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats an earlier one, and a digest of the rest."""
-    deduplicated = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    deduplicated = remove_repeated_passages(read_documents(spark, data_dir))
     return deduplicated.select(
         "doc_id",
         "n_bytes",
@@ -37,7 +38,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in benchmark items, and a digest of those items' ids."""
-    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -50,7 +51,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), Tokenizer.load())
+    return pack_documents(read_documents(spark, data_dir), Tokenizer.load())
 
 
 def balanced_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +69,13 @@ def balanced_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that ten or more sources share, and how many lines it lost."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return remove_lines(docs.select("doc_id", "text"), find_boilerplate(docs), count_as="n_removed_lines")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics and verdict, under trees fitted to the labelled documents."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return assess_quality(docs, fit_quality_model(docs, read_table(spark, data_dir, "labels")))
 
 
@@ -86,7 +87,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names a license, which notices it holds, and the score of its best match."""
     phrases = F.filter("matches", lambda match: match.is_phrase)
-    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+    return scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size(phrases).cast("long").alias("n_base"),

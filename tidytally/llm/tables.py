@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidytally.functions.columns import quoted
-from tidytally.operators.skew.joins import lookup_join
-from tidytally.session import temporary_settings
+from tidytally.session import broadcast_bytes, temporary_settings
+from tidytally.sources import files
 from tidytally.sources.scratch import stage, staging_scope
+from tidytally.sources.tables import read_table, table_path
 
 # Neither setting changes a result. A written table no longer needs the shuffles that made it, and rows
 # of text are too long for batches that are limited by their number alone.
@@ -20,6 +21,16 @@ _WHILE_STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_BROADCAST_BYTES_PER_ID = 64
+_ROW_GROUP_BYTES = 128 << 20
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``. A single small file would be read by one task, so its rows are dealt to all cores."""
+    docs, path = read_table(spark, data_dir, "documents"), table_path(data_dir, "documents")
+    if files.is_file(spark, path) and files.size_in_bytes(spark, path) <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
 
 
 def identified(docs: DataFrame, *more_columns: str) -> DataFrame:
@@ -61,5 +72,6 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _sifted(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     distinct, n_ids = staged_with_count(ids.select("doc_id").distinct())
-    sifted = lookup_join(docs.where(F.col("doc_id").isNotNull()), distinct, ["doc_id"], how, n_ids)
-    return sifted.select(*map(quoted, docs.columns))
+    if n_ids * _BROADCAST_BYTES_PER_ID <= broadcast_bytes(docs.sparkSession):
+        distinct = F.broadcast(distinct)
+    return docs.where(F.col("doc_id").isNotNull()).join(distinct, "doc_id", how).select(*map(quoted, docs.columns))
