@@ -8,6 +8,7 @@ diagonals are merged into a span, and the span's words are then verified against
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Sequence
 
@@ -18,7 +19,6 @@ from tidytally.functions.columns import computed_once
 from tidytally.llm.license_notices import NOTICES, PHRASES
 from tidytally.llm.tables import identified, staged, with_ids, workspace
 from tidytally.session import broadcast_bytes
-from tidytally.sources.tables import small_table
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _GRAM_WORDS = 3
@@ -60,10 +60,11 @@ def scan_licenses(
         places = _rolling_grams(templates, gram_sizes).where(F.col("gram_size") == F.col("k"))
         places = places.select("gram", "template", "is_phrase", "length", F.col("position").alias("template_position"))
 
-        grams = _rolling_grams(computed_once(docs, words=_words("text")).drop("text"), gram_sizes)
+        split = computed_once(docs, words=_words("text")).withColumn("n_words", F.array_size("words").cast("long"))
+        grams = _rolling_grams(split.drop("text"), gram_sizes).drop("words")
         is_first = (F.coalesce("position", F.lit(0)) == 0) & (F.col("gram_size") == gram_sizes[0])
         matched = grams.join(lookup(places), "gram", "left").where(F.col("template").isNotNull() | is_first)
-        votes = staged(matched.withColumn("n_words", F.array_size("words").cast("long")).drop("gram", "words"))
+        votes = staged(matched.drop("gram"))
 
         spans = staged(_merged_diagonals(votes.where(F.col("template").isNotNull()), min_score))
         found = _best_where_overlapping(_verified(spans, docs, lookup(templates), min_score))
@@ -85,8 +86,12 @@ def _templates(
     spark: SparkSession, phrases: Sequence[tuple[str, str]], notices: Sequence[tuple[str, str]]
 ) -> DataFrame:
     """Each template's ``words``, their number as ``length``, and the size ``k`` of its grams."""
-    rows = [(number, label, number < len(phrases), text) for number, (label, text) in enumerate((*phrases, *notices))]
-    listed = small_table(spark, rows, "template int, label string, is_phrase boolean, text string")
+    rows = [
+        {"template": number, "label": label, "is_phrase": number < len(phrases), "text": text}
+        for number, (label, text) in enumerate((*phrases, *notices))
+    ]
+    schema = "array<struct<template: int, label: string, is_phrase: boolean, text: string>>"
+    listed = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema)))
     sizes = {"length": F.array_size("words"), "k": F.least(F.array_size("words"), F.lit(_GRAM_WORDS))}
     return listed.withColumn("words", _words("text")).withColumns(sizes).where(F.col("length") > 0).drop("text")
 
