@@ -55,9 +55,9 @@ def format_conversations(
     parts' texts in order are the whole rendering. ``loss_spans`` are the code points of a part's text, from
     ``start`` up to ``end``, that the template's generation blocks wrote.
 
-    Rows are ordered by ``turn`` with nulls last, and on a tie by role and text. Every row is a turn, a repeated
-    one too. A null role or text is empty, texts of any length are kept whole, and the rows without a
-    ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives no rows.
+    Rows are ordered by ``turn`` with nulls last, and on a tie by role, the start of the text and its hash. Every
+    row is a turn, a repeated one too. A null role or text is empty, texts of any length are kept whole, and the
+    rows without a ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives no rows.
     """
     if part_turns < 1:
         raise ValueError("part_turns must be positive")
@@ -67,7 +67,9 @@ def format_conversations(
         "turn",
         *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
     )
-    window = SlicedWindow.fit(rows, ["conv_id"], ["unnumbered", "turn", "role", "text"])
+    # The points at which a long conversation is cut are broadcast, so they must not hold whole texts.
+    rows = rows.withColumns({"opening": F.substring("text", 1, 64), "text_hash": F.xxhash64("text")})
+    window = SlicedWindow.fit(rows, ["conv_id"], ["unnumbered", "turn", "role", "opening", "text_hash"])
     counts = {"number": running_sum("copies"), "n_turns": whole_group(F.sum, "copies")}
     numbered = window.unfold_copies(window.apply(window.fold_copies(rows), counts), "number")
     parts = numbered.groupBy("conv_id", F.floor((F.col("number") - 1) / part_turns).alias("part"), "n_turns").agg(
