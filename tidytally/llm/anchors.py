@@ -17,7 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.llm.arrays import GOLDEN, Texts, chunks, eight_bytes_at, mix, run_starts, window_minima
+from tidytally.llm.arrays import (
+    GOLDEN,
+    Texts,
+    chunks,
+    count_up,
+    eight_bytes_at,
+    mix,
+    owners_of,
+    run_starts,
+    window_minima,
+)
 from tidytally.session import SHUFFLE_PARTITIONS
 
 # ``n_docs`` is 0 until it is known. A record without windows only tells of documents that a task held back.
@@ -41,6 +51,8 @@ def shared_stretches(docs: DataFrame, window: int, text_bytes: int) -> DataFrame
     for every stretch of that anchor. ``text_bytes``, the size of all texts, sets the number of buckets.
     """
     n_buckets = max(int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS)), math.ceil(text_bytes / _BUCKET_BYTES))
+    # Where a record goes can depend on the rows around it, so a task that is run again must see the same order.
+    docs = docs.sortWithinPartitions("doc_id", "text")
     packets = docs.mapInArrow(partial(_packets, window, n_buckets), "bucket long, records binary")
     return packets.groupBy("bucket").applyInArrow(_shared_in_bucket, _SHARED).where(F.col("n_windows") > 0)
 
@@ -62,11 +74,17 @@ def _stretches(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarr
     texts = Texts.of(batch["text"])
     grams, anchor_at = anchors_of(texts, window)
     changes = run_starts(anchor_at)
+    # In periodic text the anchor moves at every period but stays the same gram.
+    moves = np.flatnonzero(changes)
+    changes[moves] = run_starts(grams[anchor_at[moves]])
     changes[texts.offsets[:-1]] = True
     starts = np.flatnonzero(changes)
     owners = np.searchsorted(texts.offsets, starts, side="right") - 1
     n_windows = np.minimum(np.append(starts[1:], len(grams)), texts.offsets[owners + 1] - window) - starts
-    starts, owners, n_windows = (values[n_windows > 0] for values in (starts, owners, n_windows))
+    n_parts = np.maximum(-(-n_windows // MOST_WINDOWS), 0)
+    whole, skipped = owners_of(n_parts), MOST_WINDOWS * count_up(n_parts)
+    starts, owners = starts[whole] + skipped, owners[whole]
+    n_windows = np.minimum(n_windows[whole] - skipped, MOST_WINDOWS)
 
     hashes, records = mix(grams[anchor_at[starts]]), np.zeros(len(starts), _STRETCH)
     records["anchor"], records["doc_id"] = hashes >> np.uint64(32), batch["doc_id"].to_numpy()[owners]
