@@ -42,6 +42,10 @@ def test_texts_of_few_different_words_without_broadcasts(spark, as_if_large, siz
     assert_hits(spark, numbered(prose(seed, 40, vocabulary=2) for seed in range(100, 130)), items, size)
 
 
+def test_a_long_document_that_is_nothing_but_one_item(spark):
+    assert_hits(spark, numbered([f"{prose(1, 30)} " * 2000]), [(1, prose(1, 30))])
+
+
 def test_empty_tables(spark):
     assert_hits(spark, numbered(["some words"]), [])
     assert_hits(spark, [], [(1, "some words")])

@@ -39,6 +39,7 @@ _FINGERPRINTS = (
 
 # The Bloom filter has a 64-bit block per benchmark fingerprint up to 32 MB. Past that it only lets more through.
 _FILTER_BLOCKS = 1 << 14, 1 << 22
+_PRINTS_PER_ROW = 4096
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -152,7 +153,8 @@ def _item_prints(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         own_window = np.repeat(np.minimum(words.counts, window_words), words.counts)
         fits = words.remaining() >= own_window
         found = [_winnow(words, size, fits & (own_window == size)) for size in {window_words, *np.unique(own_window)}]
-        yield pa.record_batch({"item_id": batch["item_id"], **_with_context(texts, words, np.concatenate(found))})
+        for some in _in_portions(np.concatenate(found)):
+            yield pa.record_batch({"item_id": batch["item_id"], **_with_context(texts, words, some)})
 
 
 def _document_prints(
@@ -164,7 +166,13 @@ def _document_prints(
         remaining = words.remaining()
         found = np.concatenate([_winnow(words, size, remaining >= size) for size in windows])
         found = found[_may_contain(bloom.value, found[:, 1])]
-        yield pa.record_batch({"doc_id": batch["doc_id"], **_with_context(texts, words, found)})
+        for some in _in_portions(found):
+            yield pa.record_batch({"doc_id": batch["doc_id"], **_with_context(texts, words, some)})
+
+
+def _in_portions(found: np.ndarray) -> list[np.ndarray]:
+    """A text with very many fingerprints gets several rows, so that no row is large."""
+    return np.array_split(found, len(found) // _PRINTS_PER_ROW + 1)
 
 
 def _with_context(texts: Texts, words: Words, found: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
