@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tidytally.functions.columns import column, computed_once, quoted, working_name
 from tidytally.llm.tables import staged, staged_with_count, workspace
 from tidytally.operators.skew.joins import lookup_join
+from tidytally.session import broadcast_bytes
 
 _DROPPED = working_name("dropped_lines")
 _LINES = working_name("lines")
 
 # An estimate this many standard errors from the threshold is trusted without counting.
 _SAFE_ERRORS = 6
+_ENTRY_BYTES = 96
 
 
 def find_boilerplate(
@@ -48,7 +50,11 @@ def remove_lines(docs: DataFrame, found: DataFrame, count_as: str | None = None)
     """``docs`` without the lines that ``find_boilerplate`` found, and with their number under the name ``count_as``.
 
     Every row and every other column stays. A null text stays null, and one that loses all its lines is empty.
+    The texts are shuffled only if the line numbers, as measured, are too many to broadcast.
     """
+    n_bytes = found.agg(F.sum(_ENTRY_BYTES + 4 * F.size("line_numbers"))).first()[0] or 0
+    if n_bytes <= broadcast_bytes(docs.sparkSession):
+        found = F.broadcast(found)
     marked = docs.join(found.select("doc_id", F.col("line_numbers").alias(_DROPPED)), "doc_id", "left")
     split = computed_once(marked, **{_LINES: F.when(F.col(_DROPPED).isNotNull(), F.split("text", "\n"))})
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(_LINES) - 1), _DROPPED)
