@@ -34,6 +34,7 @@ from tidytally.sources.ledger_store import (
     APPLIED_REMOVALS,
     LedgerStore,
     write_budgets,
+    write_expenses,
 )
 from tidytally.sources.scratch import stage, stage_counted
 from tidytally.sources.snapshots import Snapshot, Snapshots
@@ -96,7 +97,7 @@ def add_expenses(store: LedgerStore, entries: DataFrame, batch: str) -> Snapshot
         checked, rows = stage_counted(validate_entries(without_resends(fresh)))
         together(
             store.spark,
-            lambda: snapshot.write("expenses", edits.append_entries(store.expenses(), accepted(checked), rows)),
+            lambda: write_expenses(snapshot, edits.append_entries(store.expenses(), accepted(checked), rows)),
             lambda: snapshot.write("rejected_entries", rejected(checked)),
         )
 
@@ -111,7 +112,7 @@ def delete_expenses(store: LedgerStore, removals: DataFrame, batch: str) -> Snap
         failed = edits.removal_outcomes(expenses, fresh).where(F.col("outcome") != edits.DELETED)
         together(
             store.spark,
-            lambda: snapshot.write("expenses", edits.delete_expenses(expenses, fresh)),
+            lambda: write_expenses(snapshot, edits.delete_expenses(expenses, fresh)),
             lambda: snapshot.write("failed_removals", failed.drop("rows_removed")),
         )
 
@@ -219,7 +220,7 @@ def _import_expenses(snapshot: Snapshot, store: LedgerStore, owner_files: DataFr
     sound = records.where(F.isnull("problem")).drop("problem", "record_text")
     together(
         store.spark,
-        lambda: snapshot.write("expenses", _replaced(store.expenses(), sound, verdicts, replace_all)),
+        lambda: write_expenses(snapshot, _replaced(store.expenses(), sound, verdicts, replace_all)),
         lambda: snapshot.write("quarantined_expenses", records.where(F.isnotnull("problem"))),
     )
 
@@ -258,7 +259,7 @@ def _replay(snapshot: Snapshot, store: LedgerStore, entries: DataFrame, removals
     outcomes = replay(expenses, request_log(without_resends(entries), without_resends(removals)))
     saved, _ = together(
         store.spark,
-        lambda: snapshot.write("expenses", after_replay(expenses, outcomes)),
+        lambda: write_expenses(snapshot, after_replay(expenses, outcomes)),
         lambda: snapshot.write("request_outcomes", outcomes),
     )
     return saved

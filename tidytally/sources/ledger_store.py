@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidytally.functions.dates import month_of
 from tidytally.schemas import BUDGET_COLUMNS, EXPENSE_COLUMNS
 from tidytally.sources.scratch import stage
 from tidytally.sources.snapshots import Snapshot, Snapshots
@@ -58,6 +59,11 @@ class LedgerStore(Snapshots):
         return read_or_empty(self.spark, self.origin, name) if saved is None else saved
 
 
+def write_expenses(snapshot: Snapshot, expenses: DataFrame) -> DataFrame:
+    """Save ledgers with each file in order of month, so that a report on one month skips the pages of the others."""
+    return snapshot.write("expenses", expenses.sortWithinPartitions(month_of()))
+
+
 def write_budgets(snapshot: Snapshot, budgets: DataFrame) -> DataFrame:
     """Save budgets as CSV, which owners can read themselves, and return the saved copy."""
     return _as_budgets(snapshot.write("budgets", budgets, as_csv=True))
