@@ -66,11 +66,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         forest = _link(docs, _shared_buckets(originals), similarity)
 
         components = staged(_labelled(originals.drop("buckets"), forest).drop("doc_id"))
-        members = salted_join(sketched.drop("buckets"), components, _DIGEST, "left", rows=n_docs)
-        component = F.coalesce("component", "doc_id").alias("component_id")
-        found = members.groupBy("doc_id", *_DIGEST, component).agg(F.count("*").alias("n_rows"))
-        kept = (F.col("doc_id") == F.col("component_id")).alias("kept")
-        return keep(found.select("doc_id", "n_shingles", "component_id", kept, "n_rows"))
+        members = sketched.groupBy("doc_id", *_DIGEST).agg(F.count("*").alias("n_rows"))
+        found = salted_join(members, components, _DIGEST, "left", like=sketched, rows=n_docs)
+        component = F.coalesce("component", "doc_id")
+        verdict = component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
+        return keep(found.select("doc_id", "n_shingles", *verdict, "n_rows"))
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
