@@ -56,8 +56,8 @@ def test_components_of_a_chain_a_star_and_a_cycle(spark, task_rows):
     edges = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(40, 80)), (1, 2), (2, 3), (1, 3)]
     with temporary_settings(spark, {TASK_ROWS: task_rows}):
         stars = connected_components(table(spark, "high long, low long", [(max(edge), min(edge)) for edge in edges]))
-    expected = [(2, 1), (3, 1), *((node, 40) for node in [*range(41, 80), 99]), *((node, 100) for node in range(101, 124))]
-    assert rows_of(stars) == expected
+    expected = [(2, 1), (3, 1), *((node, 40) for node in [*range(41, 80), 99])]
+    assert rows_of(stars) == expected + [(node, 100) for node in range(101, 124)]
 
 
 def test_tangled_and_odd_documents_match_brute_force(spark):
@@ -80,7 +80,7 @@ def test_the_threshold_itself_links(spark):
     assert rows_of(found.select("doc_id", "n_shingles", "component_id")) == [(0, 100, 0), (1, 75, 0), (2, 74, 2)]
 
 
-def test_large_groups_and_common_passages_need_few_comparisons(spark, monkeypatch):
+def test_large_groups_common_passages_and_near_misses_give_few_pairs(spark, monkeypatch):
     compared, verify = [], near_duplicates._verified
 
     def counting(candidates, *rest):
@@ -91,8 +91,10 @@ def test_large_groups_and_common_passages_need_few_comparisons(spark, monkeypatc
     original, passage = prose(30, 200), prose(31, 80)
     texts = [original] * 500 + [edited(original, seed, 1 + seed % 4) for seed in range(500)]
     texts += [f"{passage} {prose(seed, 40)}" for seed in range(1000, 1500)]
-    found = find_near_duplicates(documents(spark, numbered(texts)))
-    assert found.where("kept").count() == 501
+    near_misses = [edited(prose(32, 150), seed, 3) for seed in range(2000, 2700)]
+    groups = {component for _, component in brute_force.near_duplicates(dict(enumerate(near_misses))).values()}
+    found = find_near_duplicates(documents(spark, numbered(texts + near_misses)))
+    assert found.where("kept").count() == 501 + len(groups)
     assert sum(compared) < 10 * len(texts)
 
 

@@ -13,7 +13,7 @@ from tidytally.llm.tables import staged, staged_with_count
 from tidytally.operators.skew.joins import salted_join
 from tidytally.session import task_rows
 
-_LINKS = "high long, low long"
+LINKS = "high long, low long"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,7 +29,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         if _only_stars(links):
             return links
         links, n_links = staged_with_count(_small_star(staged(_large_star(links, n_links)), n_links))
-    return staged(links.coalesce(1).mapInArrow(_finish, _LINKS))
+    return staged(links.coalesce(1).mapInArrow(_finish, LINKS))
+
+
+def stars(pairs: np.ndarray) -> pa.RecordBatch:
+    """The same reduction within a task, for an array with one pair of nodes per row."""
+    nodes, ends = np.unique(pairs.ravel(), return_inverse=True)
+    ends, parent = ends.reshape(-1, 2), np.arange(len(nodes))
+    while len(ends):
+        np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(parent, parent[parent]):
+            parent = parent[parent]
+        ends = parent[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    linked = parent != np.arange(len(nodes))
+    return pa.record_batch({"high": nodes[linked], "low": nodes[parent[linked]]})
 
 
 def _large_star(links: DataFrame, n_links: int) -> DataFrame:
@@ -55,16 +69,5 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.column_stack([batch["high"], batch["low"]]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-    ends, parent = ends.reshape(-1, 2), np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(parent, parent[parent]):
-            parent = parent[parent]
-        ends = parent[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    linked = parent != np.arange(len(nodes))
-    yield pa.record_batch({"high": nodes[linked], "low": nodes[parent[linked]]})
+    if pairs := [np.column_stack([batch["high"], batch["low"]]) for batch in batches]:
+        yield stars(np.concatenate(pairs))

@@ -2,8 +2,7 @@
 
 Documents with equal shingle sets are handled as one. No bucket is expanded into all its pairs: each member
 is compared with the bucket's first, which connects a group of near copies in linear work. A bucket whose
-members then still lie in several components is settled exactly, by comparing those of them that share a
-rare enough shingle.
+members then still lie in several components is settled exactly; see ``rare_shingles``.
 """
 
 from __future__ import annotations
@@ -14,17 +13,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytally.llm.arrays import Texts, as_lists, chunks, mix, offsets_of, segment_sums
-from tidytally.llm.components import connected_components
+from tidytally.llm.components import LINKS, connected_components
+from tidytally.llm.rare_shingles import beside_centres, could_join_components, rare_shingles, remaining_links
 from tidytally.llm.sketching import band_keys, shingle_sets, similarity_sketches
 from tidytally.llm.tables import identified, staged, staged_with_count, with_ids, workspace
 from tidytally.operators.skew.joins import salted_join
 
 _DIGEST = ["n_shingles", "digest_a", "digest_b"]
-_SIZE_CLASS_RATIO = 1.04
 
 
 @dataclass(frozen=True)
@@ -82,20 +81,20 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
 
 def _link(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Stars that connect every two similar documents that share a bucket."""
-    sets = staged(with_ids(docs, members).mapInArrow(partial(_shingle, similarity), "doc_id long, shingles array<long>"))
-    with_pivot = members.select("doc_id", F.col("pivot").alias("other_id"))
-    forest = connected_components(_verified(with_pivot, sets, similarity))
+    shingle, percent = partial(_shingle, similarity), similarity.percent
+    sets = staged(with_ids(docs, members).mapInArrow(shingle, "doc_id long, shingles array<long>"))
+    forest = connected_components(_verified(members.withColumnRenamed("pivot", "other_id"), sets, percent))
 
-    postings = staged(_rare_shingles(with_ids(sets, _unsettled(members, forest)), similarity))
+    postings = staged(_labelled(rare_shingles(with_ids(sets, _unsettled(members, forest)), percent), forest))
     if postings.isEmpty():
         return forest
-    centres = staged(_centres(postings))
-    for candidates in (_with_centres, partial(_with_outsiders, similarity)):
-        pairs = candidates(staged(_against_centres(postings, centres, forest)))
-        links = _verified(pairs, sets, similarity)
-        if not links.isEmpty():
-            forest = connected_components(forest.unionByName(links))
-    return forest
+    forest = _grown(forest, _verified(beside_centres(postings).where(could_join_components()), sets, percent))
+    still_open = staged(beside_centres(_labelled(postings.drop("component"), forest)))
+    return forest if still_open.isEmpty() else _grown(forest, remaining_links(still_open, sets, percent))
+
+
+def _grown(forest: DataFrame, links: DataFrame) -> DataFrame:
+    return forest if links.isEmpty() else connected_components(forest.unionByName(links))
 
 
 def _labelled(table: DataFrame, forest: DataFrame) -> DataFrame:
@@ -112,66 +111,7 @@ def _unsettled(members: DataFrame, forest: DataFrame) -> DataFrame:
     return salted_join(followers, staged(buckets), ["bucket"])
 
 
-def _rare_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles that could be the rarest one that their document shares with a similar one.
-
-    Were a shingle the rarest in common, only it and the document's commoner shingles could be shared. That
-    bounds the size of a similar set, which is the shingle's ``reach``. Documents that merely quote a common
-    passage have no such shingle, however many they are.
-    """
-    shingles = sets.select(
-        "doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
-    )
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") > 1)
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_docs"), "shingle")
-    overlap = F.dense_rank().over(commonest_first).cast("long")
-    ranked = salted_join(shingles, staged(counts), ["shingle"]).withColumn("overlap", overlap)
-    reach = F.floor(F.col("overlap") * (100 + similarity.percent) / similarity.percent) - F.col("size")
-    usable = ranked.where(100 * F.col("overlap") >= similarity.percent * F.col("size"))
-    return usable.select("shingle", "doc_id", "size", reach.alias("reach"))
-
-
-def _centres(postings: DataFrame) -> DataFrame:
-    """For each shingle, the document with the least that is rarer: the likeliest original of the others."""
-    centre = F.min(F.struct((F.col("size") / F.col("reach")).alias("oddness"), "doc_id", "size", "reach"))
-    shared = postings.groupBy("shingle").agg(centre.alias("centre"), F.count("*").alias("n")).where(F.col("n") > 1)
-    return shared.select("shingle", "centre.doc_id", "centre.size", "centre.reach")
-
-
-def _against_centres(postings: DataFrame, centres: DataFrame, forest: DataFrame) -> DataFrame:
-    others = staged(_as_other(_labelled(centres, forest)))
-    return salted_join(_labelled(postings, forest), others, ["shingle"], like=postings)
-
-
-def _as_other(postings: DataFrame) -> DataFrame:
-    renamed = [F.col(name).alias(f"other_{name}") for name in ("size", "reach", "component")]
-    return postings.select("shingle", F.col("doc_id").alias("other_id"), *renamed)
-
-
-def _could_join_components() -> Column:
-    within_reach = (F.col("size") <= F.col("other_reach")) & (F.col("other_size") <= F.col("reach"))
-    return within_reach & (F.col("component") != F.col("other_component"))
-
-
-def _with_centres(postings: DataFrame) -> DataFrame:
-    return postings.where(_could_join_components())
-
-
-def _with_outsiders(similarity: Similarity, postings: DataFrame) -> DataFrame:
-    """Every pair that is still possible. One of its two lies outside the component of the shingle's centre."""
-
-    def size_class(size: Column) -> Column:
-        return F.floor(F.log(_SIZE_CLASS_RATIO, size))
-
-    smallest_partner = F.ceil(F.col("size") * similarity.percent / 100)
-    classes = F.explode(F.sequence(size_class(smallest_partner), size_class(F.col("reach")))).alias("size_class")
-    outsiders = postings.where(F.col("component") != F.col("other_component"))
-    probes = outsiders.select("shingle", "doc_id", "size", "reach", "component", classes)
-    others = _as_other(postings).withColumn("size_class", size_class(F.col("other_size")))
-    return salted_join(others, probes, ["shingle", "size_class"]).where(_could_join_components())
-
-
-def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs of ``doc_id`` and ``other_id`` whose full sets are similar, as staged links."""
     ends = F.greatest("doc_id", "other_id").alias("high"), F.least("doc_id", "other_id").alias("low")
     pairs, n_pairs = staged_with_count(candidates.select(*ends).where(F.col("high") != F.col("low")).distinct())
@@ -180,7 +120,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) ->
     loaded = pairs
     for end in ("high", "low"):
         loaded = salted_join(loaded, sets.toDF(end, f"{end}_set"), [end], like=pairs, rows=n_pairs)
-    return staged(loaded.mapInArrow(partial(_confirm, similarity.percent), "high long, low long"))
+    return staged(loaded.mapInArrow(partial(_confirm, percent), LINKS))
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
