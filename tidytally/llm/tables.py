@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidytally.functions.columns import quoted
 from tidytally.session import broadcast_bytes, temporary_settings
 from tidytally.sources import files
-from tidytally.sources.scratch import stage, staging_scope
+from tidytally.sources.scratch import stage, stage_counted, staging_scope
 from tidytally.sources.tables import read_table, table_path
 
 # Neither setting changes a result. A written table no longer needs the shuffles that made it, and rows
@@ -47,9 +47,9 @@ def staged(df: DataFrame) -> DataFrame:
 
 
 def staged_with_count(df: DataFrame) -> tuple[DataFrame, int]:
-    """Stage ``df`` and read its row count from the written files' footers."""
-    table = staged(df)
-    return table, table.count()
+    """Stage ``df`` and count its rows in the same pass."""
+    with temporary_settings(df.sparkSession, _WHILE_STAGING):
+        return stage_counted(df)
 
 
 @contextmanager
