@@ -7,8 +7,7 @@ inside tasks, which hand on spanning links only. At no point is a group expanded
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -84,13 +83,12 @@ def remaining_links(postings: DataFrame, sets: DataFrame, percent: int) -> DataF
     others = per_block(listed, size_class(F.col("size")))
     others = others.withColumnsRenamed({name: f"other_{name}" for name in ("block", "size", "reach", "component")})
     met = probes.join(others, ["shingle", "size_class"]).where(could_join_components())
-    ends = F.least("block", "other_block").alias("one"), F.greatest("block", "other_block").alias("other")
 
-    tiles = met.select(*ends).distinct()
-    contents = sets.join(blocks, "doc_id").groupBy("block").agg(F.collect_list(F.struct("doc_id", "shingles")))
-    for end in ("one", "other"):
-        tiles = tiles.join(contents.toDF(end, f"{end}_sets"), end)
-    return staged(tiles.mapInArrow(partial(_compare_blocks, percent), LINKS))
+    # A tile is two blocks that have to be compared. Its sets are fetched by document, and meet only in its task.
+    tiles = met.select(F.sort_array(F.array("block", "other_block")).alias("tile")).distinct()
+    needed = tiles.select("tile", F.posexplode("tile").alias("side", "block")).join(blocks, "block")
+    loaded = needed.drop("block").join(sets, "doc_id").groupBy("tile")
+    return staged(loaded.applyInArrow(lambda tile: _compare_blocks(tile, percent), LINKS))
 
 
 def _one_component() -> Column:
@@ -110,14 +108,13 @@ def _blocks(postings: DataFrame) -> DataFrame:
     return dealt.select("doc_id", F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "n_blocks")).alias("block"))
 
 
-def _compare_blocks(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for tile in zip(batch["one_sets"], batch["other_sets"], strict=True):
-            ids, sets = ([block.values.field(name) for block in tile] for name in ("doc_id", "shingles"))
-            shared = _intersection_sizes(*sets)
-            both = np.add.outer(*(own.value_lengths().to_numpy().astype(np.int64) for own in sets))
-            rows, columns = np.nonzero(100 * shared >= percent * (both - shared))
-            yield stars(np.column_stack([ids[0].to_numpy()[rows], ids[1].to_numpy()[columns]]))
+def _compare_blocks(tile: pa.Table, percent: int) -> pa.Table:
+    sides = [tile.filter(tile["side"].to_numpy() == side) for side in range(2)]
+    ids, sets = ([side[name].combine_chunks() for side in sides] for name in ("doc_id", "shingles"))
+    shared = _intersection_sizes(*sets)
+    both = np.add.outer(*(own.value_lengths().to_numpy().astype(np.int64) for own in sets))
+    rows, columns = np.nonzero(100 * shared >= percent * (both - shared))
+    return pa.table(stars(np.column_stack([ids[0].to_numpy()[rows], ids[1].to_numpy()[columns]])))
 
 
 def _intersection_sizes(one: pa.ListArray, other: pa.ListArray) -> np.ndarray:
