@@ -146,11 +146,13 @@ class StreamJob(ABC):
         table, paths = self._tables[name], self._paths(name)
         if table.replace or not paths:
             snapshot.write(name, changes.where(table.keep))
-        elif table.merge and len(paths) >= self.merge_every:
+        elif table.merge is None:
+            self._append(snapshot, name, changes)
+        elif len(paths) >= self.merge_every:
             earlier = self.spark.read.schema(table.schema).parquet(*paths)
             snapshot.write(name, table.merge(earlier.unionByName(changes)).where(table.keep))
         else:
-            self._append(snapshot, name, changes)
+            snapshot.write(f"{name}_changes", changes)
 
     def _append(self, snapshot: Snapshot, name: str, rows: DataFrame) -> None:
         """Add a part, which takes in the parts of each level that it would otherwise fill up."""
