@@ -2,8 +2,8 @@
 
 MLlib's ``KMeans`` starts from a draw that depends on the partitioning, and stops when centres
 barely move rather than when no point would. Here each seed and each of Lloyd's iterations is one
-aggregation over all ledgers, and sums are kept in fixed point,
-so the same ledgers give the same segments on any cluster.
+aggregation over all ledgers, and sums are kept in fixed point, so the same ledgers give the same
+segments on any cluster.
 """
 
 from __future__ import annotations

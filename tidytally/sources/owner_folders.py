@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import groupby
+from itertools import batched, chain, groupby, repeat
 from operator import itemgetter
 
 import pyarrow as pa
@@ -75,8 +75,8 @@ def write_owner_folders(expenses: DataFrame, budgets: DataFrame, folder: str) ->
             with store.open_output_stream(attempt, buffer_size=1 << 16) as file:
                 file.write(f"{','.join(headers[name])}\n".encode())
                 for part in own:
-                    for record, copies in zip(part["records"], part["copies"], strict=True):
-                        file.writelines(record for _ in range(copies))
+                    records = chain.from_iterable(map(repeat, part["records"], part["copies"]))
+                    file.writelines(map(b"".join, batched(records, _LINES_PER_PART)))
             store.move(attempt, f"{base}/{owner}/{name}")
         yield from ()
 
