@@ -18,7 +18,7 @@ from tidytally.llm.decontamination import find_contamination
 from tidytally.llm.near_duplicates import find_near_duplicates
 from tidytally.llm.packing import pack_documents
 from tidytally.llm.quality import assess_quality, fit_quality_model
-from tidytally.llm.tables import read_documents, with_ids, without_ids, workspace
+from tidytally.llm.tables import read_documents, staged, with_ids, without_ids, workspace
 from tidytally.llm.tokens import Tokenizer
 from tidytally.sources.tables import read_table
 
@@ -26,7 +26,7 @@ from tidytally.sources.tables import read_table
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short or repetitive, or that the fitted trees take for junk or toxic."""
     verdicts = assess_quality(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
-    return without_ids(docs, verdicts.where(~F.col("kept")))
+    return without_ids(docs, staged(verdicts.where(~F.col("kept")).select("doc_id")))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

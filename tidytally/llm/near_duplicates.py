@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidytally.functions.columns import computed_once
 from tidytally.llm.arrays import Texts, as_lists, chunks, mix, offsets_of, segment_sums
-from tidytally.llm.components import LINKS, connected_components
+from tidytally.llm.components import connected_components
 from tidytally.llm.rare_shingles import beside_centres, could_join_components, rare_shingles, remaining_links
 from tidytally.llm.sketching import band_keys, shingle_sets, similarity_sketches
 from tidytally.llm.tables import identified, staged, staged_with_count, with_ids, workspace
 from tidytally.operators.skew.joins import salted_join
+from tidytally.session import task_rows
 
 _DIGEST = ["n_shingles", "digest_a", "digest_b"]
 
@@ -85,10 +87,13 @@ def _link(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFr
     sets = staged(with_ids(docs, members).mapInArrow(shingle, "doc_id long, shingles array<long>"))
     forest = connected_components(_verified(members.withColumnRenamed("pivot", "other_id"), sets, percent))
 
-    postings = staged(_labelled(rare_shingles(with_ids(sets, _unsettled(members, forest)), percent), forest))
-    if postings.isEmpty():
+    postings, n_postings = staged_with_count(rare_shingles(with_ids(sets, _unsettled(members, forest)), percent))
+    if not n_postings:
         return forest
-    forest = _grown(forest, _verified(beside_centres(postings).where(could_join_components()), sets, percent))
+    if n_postings > task_rows(docs.sparkSession):
+        # Among many documents this joins the large components, whose blocks then need not meet at all.
+        pairs = beside_centres(staged(_labelled(postings, forest))).where(could_join_components())
+        forest = _grown(forest, _verified(pairs, sets, percent))
     still_open = staged(beside_centres(_labelled(postings.drop("component"), forest)))
     return forest if still_open.isEmpty() else _grown(forest, remaining_links(still_open, sets, percent))
 
@@ -108,7 +113,7 @@ def _unsettled(members: DataFrame, forest: DataFrame) -> DataFrame:
     followers = members.where((F.col("n_members") > 2) & (F.col("doc_id") != F.col("pivot")))
     mixed = (F.min("component") != F.max("component")).alias("mixed")
     buckets = _labelled(followers, forest).groupBy("bucket").agg(mixed).where("mixed")
-    return salted_join(followers, staged(buckets), ["bucket"])
+    return staged(salted_join(followers, staged(buckets), ["bucket"]).select("doc_id"))
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -120,7 +125,9 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     loaded = pairs
     for end in ("high", "low"):
         loaded = salted_join(loaded, sets.toDF(end, f"{end}_set"), [end], like=pairs, rows=n_pairs)
-    return staged(loaded.mapInArrow(partial(_confirm, percent), LINKS))
+    measured = computed_once(loaded, shared=F.size(F.array_intersect("high_set", "low_set")).cast("long"))
+    union = F.size("high_set") - F.col("shared") + F.size("low_set")
+    return staged(measured.where(100 * F.col("shared") >= percent * union).select("high", "low"))
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,13 +150,3 @@ def _shingle(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in chunks(batches):
         shingles, sizes = shingle_sets(Texts.of(batch["text"]), similarity.shingle_words)
         yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": as_lists(shingles.view(np.int64), sizes)})
-
-
-def _confirm(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def similar(one: pa.ListScalar, other: pa.ListScalar) -> bool:
-        shared = len(np.intersect1d(one.values.to_numpy(), other.values.to_numpy(), assume_unique=True))
-        return 100 * shared >= percent * (len(one) + len(other) - shared)
-
-    for batch in batches:
-        linked = pa.array(map(similar, batch["high_set"], batch["low_set"]), pa.bool_())
-        yield batch.select(["high", "low"]).filter(linked)

@@ -1,7 +1,7 @@
 """The exact search among documents that share a bucket but were not linked through its first member.
 
-Two similar sets share one of the rarer shingles of each, so only those are listed, as *postings*. Each document is
-first compared with one likely original per shingle. Whatever is open after that is compared block against block
+Two similar sets share one of the rarer shingles of each, so only those are listed, as *postings*. Each document can
+first be compared with one likely original per shingle. Whatever is open is compared block against block
 inside tasks, which hand on spanning links only. At no point is a group expanded into rows of pairs.
 """
 
@@ -104,7 +104,7 @@ def _blocks(postings: DataFrame) -> DataFrame:
         F.greatest(F.max("size"), F.lit(_LEAST_SHINGLES)).alias("weight"),
     )
     sizes = homes.groupBy("home").agg(F.ceil(F.sum("weight") / _BLOCK_SHINGLES).alias("n_blocks"))
-    dealt = salted_join(homes, staged(sizes.where(F.col("n_blocks") > 1)), ["home"], "left")
+    dealt = salted_join(homes, sizes.where(F.col("n_blocks") > 1), ["home"], "left", rows=postings.count())
     return dealt.select("doc_id", F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "n_blocks")).alias("block"))
 
 

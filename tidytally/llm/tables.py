@@ -61,17 +61,20 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is in ``ids``. They are not shuffled if the counted ids fit a broadcast."""
+    """The rows whose ``doc_id`` is in the staged table ``ids``."""
     return _sifted(docs, ids, "left_semi")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows with a ``doc_id`` that is not in ``ids``. They are not shuffled if the counted ids fit a broadcast."""
+    """The rows with a ``doc_id`` that is not in the staged table ``ids``."""
     return _sifted(docs, ids, "left_anti")
 
 
 def _sifted(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    distinct, n_ids = staged_with_count(ids.select("doc_id").distinct())
-    if n_ids * _BROADCAST_BYTES_PER_ID <= broadcast_bytes(docs.sparkSession):
-        distinct = F.broadcast(distinct)
-    return docs.where(F.col("doc_id").isNotNull()).join(distinct, "doc_id", how).select(*map(quoted, docs.columns))
+    """The documents are shuffled only if the counted ids are too many to broadcast."""
+    most_ids = broadcast_bytes(docs.sparkSession) // _BROADCAST_BYTES_PER_ID
+    ids, n_ids = ids.select("doc_id"), ids.count()
+    if n_ids > most_ids:
+        ids, n_ids = staged_with_count(ids.distinct())
+    sifted = docs.where(F.col("doc_id").isNotNull()).join(F.broadcast(ids) if n_ids <= most_ids else ids, "doc_id", how)
+    return sifted.select(*map(quoted, docs.columns))
