@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidytally.functions.columns import quoted
-from tidytally.session import broadcast_bytes, temporary_settings
+from tidytally.session import SHUFFLE_PARTITIONS, broadcast_bytes, temporary_settings
 from tidytally.sources import files
 from tidytally.sources.scratch import stage, stage_counted, staging_scope
 from tidytally.sources.tables import read_table, table_path
@@ -23,6 +23,7 @@ _WHILE_STAGING = {
 }
 _BROADCAST_BYTES_PER_ID = 64
 _ROW_GROUP_BYTES = 128 << 20
+_INPUT_BYTES_PER_FILE = 32 << 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +44,13 @@ def identified(docs: DataFrame, *more_columns: str) -> DataFrame:
 def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder, free its shuffle files, and return the written table."""
     with temporary_settings(df.sparkSession, _WHILE_STAGING):
-        return stage(df)
+        return stage(_in_few_files(df))
 
 
 def staged_with_count(df: DataFrame) -> tuple[DataFrame, int]:
     """Stage ``df`` and count its rows in the same pass."""
     with temporary_settings(df.sparkSession, _WHILE_STAGING):
-        return stage_counted(df)
+        return stage_counted(_in_few_files(df))
 
 
 @contextmanager
@@ -70,6 +71,22 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _sifted(docs, ids, "left_anti")
 
 
+def _in_few_files(df: DataFrame) -> DataFrame:
+    """Where Spark does not merge small shuffle partitions itself, avoid writing a tiny file for each of them.
+
+    The work is still done in all partitions. Only its result is gathered, in proportion to the size of its inputs.
+    """
+    spark = df.sparkSession
+    if all(spark.conf.get(f"spark.sql.adaptive.{key}") == "true" for key in ("enabled", "coalescePartitions.enabled")):
+        return df
+    execution = df._jdf.queryExecution()
+    inputs = execution.optimizedPlan().collectLeaves()
+    n_bytes = sum(int(str(inputs.apply(number).stats().sizeInBytes())) for number in range(inputs.size()))
+    n_files = max(spark.sparkContext.defaultParallelism, n_bytes // _INPUT_BYTES_PER_FILE)
+    is_shuffled = "Exchange hashpartitioning" in execution.executedPlan().toString()
+    return df.repartition(n_files) if is_shuffled and 2 * n_files < int(spark.conf.get(SHUFFLE_PARTITIONS)) else df
+
+
 def _sifted(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The documents are shuffled only if the counted ids are too many to broadcast."""
     most_ids = broadcast_bytes(docs.sparkSession) // _BROADCAST_BYTES_PER_ID
