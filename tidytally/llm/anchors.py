@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytally.llm.arrays import (
+    CHUNK_BYTES,
     GOLDEN,
     Texts,
     chunks,
@@ -34,26 +35,27 @@ from tidytally.session import SHUFFLE_PARTITIONS
 _STRETCH = np.dtype([("anchor", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("n_windows", "i1"), ("n_docs", "<i4")])
 _SHARED = "doc_id long, start int, n_windows byte, n_docs int"
 
-# Bytes of text behind one bucket's records, chunks of text whose records are sent together, and the most
-# documents of one anchor that are sent from them.
+# Bytes of text behind one bucket's records, and behind the records that a task sends together.
 _BUCKET_BYTES = 12 << 20
-_CHUNKS_SENT_TOGETHER = 16
-_DOCS_SENT = 16
+_PACKET_BYTES = 8 << 20
+# The most documents of one anchor that a task sends to its bucket together.
+_DOCS_SENT = 32
 
-CROWDED = _DOCS_SENT + 1
+# From this many documents on, an anchor has too much text for one shard.
+CROWDED = 1024
 MOST_WINDOWS = 32
 
 
 def shared_stretches(docs: DataFrame, window: int, text_bytes: int) -> DataFrame:
     """``doc_id, start, n_windows, n_docs`` for each stretch whose anchor is in several documents.
 
-    ``n_docs`` counts those documents. From ``CROWDED`` on it may be too low, but it is then at least ``CROWDED``
-    for every stretch of that anchor. ``text_bytes``, the size of all texts, sets the number of buckets.
+    ``n_docs`` counts those documents. From ``CROWDED`` on it may be an estimate, but it is then at least that
+    for every stretch of the anchor. ``text_bytes`` is the size of all texts.
     """
     n_buckets = max(int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS)), math.ceil(text_bytes / _BUCKET_BYTES))
+    send = partial(_packets, window, n_buckets, math.ceil(text_bytes / _PACKET_BYTES))
     # Where a record goes can depend on the rows around it, so a task that is run again must see the same order.
-    docs = docs.sortWithinPartitions("doc_id", "text")
-    packets = docs.mapInArrow(partial(_packets, window, n_buckets), "bucket long, records binary")
+    packets = docs.sortWithinPartitions("doc_id", "text").mapInArrow(send, "bucket long, records binary")
     return packets.groupBy("bucket").applyInArrow(_shared_in_bucket, _SHARED).where(F.col("n_windows") > 0)
 
 
@@ -92,22 +94,24 @@ def _stretches(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarr
     return hashes, records
 
 
-def _packets(window: int, n_buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packets(
+    window: int, n_buckets: int, n_sendings: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Send each stretch to the bucket of its anchor.
 
-    An anchor that is crowded within these few chunks is known to be shared. Its stretches are dealt out evenly
+    An anchor that is frequent even within these few chunks counts as crowded. Its stretches are dealt out evenly
     instead, and one record tells its bucket, so a passage that is in every document overloads no bucket.
     """
-    for several in batched(chunks(batches), _CHUNKS_SENT_TOGETHER):
+    for several in batched(chunks(batches), _PACKET_BYTES // CHUNK_BYTES):
         hashes, records = map(np.concatenate, zip(*(_stretches(batch, window) for batch in several), strict=True))
         n_docs = _documents_per_key(hashes, records["doc_id"], np.ones(len(hashes), np.int64))
         buckets = (hashes & np.uint64(0xFFFFFFFF)).view(np.int64) % n_buckets
 
-        crowded = np.flatnonzero(n_docs >= CROWDED)
-        records["n_docs"][crowded] = n_docs[crowded]
+        crowded = np.flatnonzero(n_docs > _DOCS_SENT)
+        records["n_docs"][crowded] = np.clip(n_docs[crowded] * n_sendings, CROWDED, np.iinfo(np.int32).max)
         one_each = crowded[np.unique(hashes[crowded], return_index=True)[1]]
         notices, notified = records[one_each], buckets[one_each]
-        notices["n_windows"], buckets[crowded] = 0, np.arange(len(crowded)) % n_buckets
+        notices["n_windows"], notices["n_docs"], buckets[crowded] = 0, CROWDED, np.arange(len(crowded)) % n_buckets
         records, buckets = np.concatenate([records, notices]), np.concatenate([buckets, notified])
 
         order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")

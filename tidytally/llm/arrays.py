@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 # Work arrays are several times the size of their text, and are fastest while they fit the CPU's cache.
-_CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 19
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -80,7 +80,7 @@ class Texts(NamedTuple):
         return Words(starts, ends, hash_spans(self.data, starts, ends), np.searchsorted(starts, self.offsets))
 
 
-def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``chunk_bytes`` of ``text`` each."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 64
