@@ -33,6 +33,8 @@ _FINDINGS = f"bucket long, run array<struct<{_MARKS}, content binary>>"
 _SETTLED = -1
 
 _SHARD_PIECES = 8192
+# Every shard that a crowded anchor is spread over sends that anchor's windows to the merge once more.
+_LEAST_SALTS = 4
 _PIECES_CUT_AT_ONCE = 1 << 16
 
 
@@ -107,7 +109,7 @@ def _cut_pieces(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         at, lengths, doc_ids = texts.offsets[rows] + starts, n_windows + window - 1, batch["doc_id"].to_numpy()[rows]
         grams, anchor_at = anchors_of(texts, window)
         # Twice the documents get only 1.4 times the shards, which keeps the shards and their merge both small.
-        n_salts = np.where(n_docs >= CROWDED, np.ceil(np.sqrt(n_docs)), 1).astype(np.uint64)
+        n_salts = np.where(n_docs >= CROWDED, np.ceil(_LEAST_SALTS * np.sqrt(n_docs / CROWDED)), 1).astype(np.uint64)
         salts = mix(doc_ids.view(np.uint64)) % n_salts
 
         inside = np.flatnonzero(at + lengths < texts.offsets[rows + 1])
