@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables ``documents``,
 ``labels`` and ``benchmark``. All but the last return the rows that stay, with the columns that they came with.
-A document without an id cannot be followed through the stages, so each of them leaves it out. Empty tables, odd
-texts and extra columns are treated as the stages' operators describe.
+A document without an id cannot be followed through the stages, so each of them leaves it out. In every stage texts
+of any length are read whole, an empty table gives no rows, and extra columns of any name decide nothing.
 """
 
 from __future__ import annotations
@@ -16,28 +16,39 @@ from pyspark.sql import functions as F
 from tidytally.llm.boilerplate import find_boilerplate, remove_lines
 from tidytally.llm.decontamination import find_contamination
 from tidytally.llm.near_duplicates import find_near_duplicates
-from tidytally.llm.packing import pack_documents
+from tidytally.llm.packing import pack_documents, packed_sequences
 from tidytally.llm.quality import assess_quality, fit_quality_model
 from tidytally.llm.tables import read_documents, staged, with_ids, without_ids, workspace
 from tidytally.llm.tokens import Tokenizer
-from tidytally.sources.tables import read_table
+from tidytally.sources import files
+from tidytally.sources.tables import read_table, table_path
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repetitive, or that the fitted trees take for junk or toxic."""
+    """Drop the documents that are too short or repetitive, or that the fitted trees take for junk or toxic.
+
+    Null and empty texts are too short. Repeated rows stay or go together, and a score of exactly one half stays.
+    """
     verdicts = assess_quality(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
     return without_ids(docs, staged(verdicts.where(~F.col("kept")).select("doc_id")))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that many sources share in its first document only, and drop documents without words."""
+    """Leave each line that many sources share in its first document only, and drop documents without words.
+
+    The first document is the one with the smallest id. Null texts go, all null sources are one source, and repeated
+    rows stay and lose the same lines. ``n_chars`` is brought up to date.
+    """
     stripped = remove_lines(docs, find_boilerplate(docs, keep_first=True))
     remaining = stripped.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\S"))
     return remaining.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else remaining
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once even if its row is repeated."""
+    """Keep the document with the smallest id of each group of near duplicates, once even if its row is repeated.
+
+    Null and empty texts resemble nothing, not even each other, and stay.
+    """
     groups = find_near_duplicates(docs)
     single = without_ids(docs, groups.where(~F.col("kept") | (F.col("n_rows") > 1)))
     repeated = groups.where(F.col("kept") & (F.col("n_rows") > 1))
@@ -45,13 +56,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item."""
+    """Drop the documents that hold a passage of a benchmark item.
+
+    Null and empty texts hold none and stay. Repeated rows stay or go together.
+    """
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return without_ids(docs, found.where(F.col("n_hit") > 0))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
+    """Give every piece of every document its place in a training sequence.
+
+    A null or empty text is an end marker alone, a null source conflicts with nothing, repeated rows are packed once,
+    and pieces of equal length go in order of id.
+    """
     return pack_documents(docs, Tokenizer.load())
 
 
@@ -66,9 +84,32 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared checkpoint folder and read back."""
-    docs = read_documents(spark, sf_dir)
-    with workspace(spark) as keep_result:
-        for _, apply_stage in STAGES:
-            with workspace(spark) as keep_stage:
-                docs = keep_stage(apply_stage(spark, docs, sf_dir))
-        return keep_result(docs)
+    return _after_stages(len(STAGES), spark, sf_dir)
+
+
+def write_training_set(spark: SparkSession, sf_dir: str, folder: str) -> None:
+    """Run the stages and carry out the packing, into a new folder that appears only when complete.
+
+    It holds the tables ``documents``, with the rows and texts that stay, and ``sequences``, with their packed tokens.
+    """
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder} already exists")
+    draft = files.draft_path(folder)
+    with workspace(spark):
+        docs = _after_stages(len(STAGES) - 1, spark, sf_dir)
+        docs.write.parquet(table_path(draft, "documents"))
+        sequences = packed_sequences(docs, pack(spark, docs, sf_dir), Tokenizer.load())
+        sequences.write.parquet(table_path(draft, "sequences"))
+    files.publish(spark, draft, folder)
+
+
+def _after_stages(n_stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The written result of the first stages.
+
+    A stage's staged input is removed as soon as its own result is written, so at most two are held at a time.
+    """
+    if not n_stages:
+        return read_documents(spark, sf_dir)
+    _, apply_stage = STAGES[n_stages - 1]
+    with workspace(spark) as keep:
+        return keep(apply_stage(spark, _after_stages(n_stages - 1, spark, sf_dir), sf_dir))

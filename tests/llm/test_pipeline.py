@@ -1,5 +1,8 @@
 """The stages of the corpus pipeline, each on its own input and all together."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -7,6 +10,7 @@ from tests.helpers import in_order, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD, documents, texts_by_id
 from tidytally.llm.queries import quality_rules
+from tidytally.llm.tokens import Tokenizer
 from tidytally.sources.scratch import stage
 from tidytally.sources.tables import read_table
 
@@ -39,3 +43,37 @@ def test_stages_take_odd_and_empty_tables(spark, sample_dir, name, apply_stage):
     assert ids.count(9100) == (1 if name in ("minhash_near_dedup", "best_fit_packing") else 2)
     assert name == "best_fit_packing" or result.dtypes == docs.dtypes
     assert apply_stage(spark, documents(spark, []), sample_dir).collect() == []
+
+
+def test_a_run_holds_only_the_table_that_the_current_stage_reads(spark, sample_dir, monkeypatch):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, n_held = set(shared.glob("*/staged-*")), []
+
+    def count_tables(spark, docs, sf_dir):
+        n_held.append(len(set(shared.glob("*/staged-*")) - before))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("count_tables", count_tables)] * 4)
+    result = corpus_pipeline.run(spark, sample_dir)
+    assert count_tables(spark, result, sample_dir).count() == read_table(spark, sample_dir, "documents").count()
+    assert n_held == [0, 1, 1, 1, 1]
+
+
+def test_the_training_set_holds_every_token_of_the_cleaned_documents(spark, sample_dir, tmp_path):
+    folder, tokenizer = str(tmp_path / "training"), Tokenizer.load()
+    corpus_pipeline.write_training_set(spark, sample_dir, folder)
+
+    texts = texts_by_id(read_table(spark, folder, "documents").collect())
+    assert 0 < len(texts) < read_table(spark, sample_dir, "documents").count()
+    expected, packed = Counter(), Counter()
+    for doc_id, text in texts.items():
+        tokens = tokenizer.encode(text)
+        expected.update((doc_id, *tokens[first : first + 2048]) for first in range(0, len(tokens), 2048))
+    for sequence in read_table(spark, folder, "sequences").collect():
+        assert len(sequence.token_ids) <= 2048
+        pieces = zip(sequence.doc_ids, sequence.positions, [*sequence.positions[1:], None], strict=True)
+        packed.update((doc_id, *sequence.token_ids[start:end]) for doc_id, start, end in pieces)
+    assert packed == expected
+
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_training_set(spark, sample_dir, folder)
