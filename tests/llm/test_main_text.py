@@ -94,6 +94,26 @@ def test_markup_references_and_white_space():
     assert main_texts(["plain &quot;text", "<nav>only a menu</nav>"]) == ['plain "text', ""]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article class="post comments-open"><h1>Title</h1>{body}</article>',
+        '<article class="comments-enabled"><h1>Title</h1>{body}</article>',
+        '<main class="content sidebar-left"><h1>Title</h1>{body}</main><footer>no</footer>',
+        '<section class="layout-sidebar"><article><h1>Title</h1>{body}</article><div class=sidebar>no</div></section>',
+        "<article><header><div><h1>Title</h1><p>no</p></div></header>{body}</article>",
+        "<article><div class=ad><h1>no</h1></div><h2 class=section-header>Title</h2>{body}</article>",
+        "<article><table><tr class=header><th>Title</table>{body}</article>",
+        '<article><p><i class="icon-share"/>Title</p><div class="ad" />{body}</article>',
+        "<article><!--><h1>Title</h1><video><source src=a>no</video>{body}</article>",
+        '<article><h1>Title</h1><p style="DISPLAY: None">no<p style="visibility:hidden">no{body}</article>',
+        "<article><h1>Title</h1>{body}</article><article class=comment>{body}{body}{body}</article>",
+    ],
+)
+def test_misleading_names_and_unusual_markup_lose_no_text_and_add_none(layout):
+    assert main_texts([layout.format(body=f"<p>{prose(1, 30)}</p>")]) == [f"Title {prose(1, 30)}"]
+
+
 SOUP = "<div>,</div>,<p>,</p>,<article>,<h1>,<h2>,<nav>,<a href=x>,</a>,<td>,<tr>,x ,Comments,<".split(",")
 
 

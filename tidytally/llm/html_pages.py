@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*+"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!(?=--).*?(?:-->|\Z)"
     rf"|<(?P<opaque>script|style|title|textarea|noscript|template|iframe|svg)(?![^\s/>]){_ATTRIBUTES}(?<!/)>"
     r".*?(?:</(?P=opaque)\s*>|\Z)"
     rf"|<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)"
@@ -17,15 +17,18 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as ``has-sidebar`` or ``tag-cookies`` say something about an element, but not what it is.
-_QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
+_QUALIFIER = re.compile(r"(?<![a-z])(?:(?:has|with|without|no|tag|category)[-_]\S*|comments[-_](?:open|closed))")
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that divide a page, as against those that make up running text.
 CONTAINERS = frozenset("div section article main center table thead tbody tfoot tr td th".split())
 _RUNNING_TEXT = HEADINGS | set("p ul ol li dl dt dd blockquote pre figure figcaption caption details summary".split())
-_FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog button select address".split())
+# The text inside these is shown only by browsers that cannot play them.
+_PLAYERS = frozenset("audio video canvas object".split())
+_FURNITURE_TAGS = _PLAYERS | set("nav aside header footer form menu dialog button select address".split())
 _BLOCKS = CONTAINERS | _RUNNING_TEXT | _FURNITURE_TAGS
 _WITHOUT_ELEMENT = frozenset("html head body area base col embed img input link meta source track wbr".split())
 _ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -113,9 +116,15 @@ class Page:
             return
         if tag in _WITHOUT_ELEMENT:
             return
+        if attributes.endswith(('"/', "'/", " /")):
+            if tag in _BLOCKS:
+                self._end_block()
+            return
         if tag == "a" and "href" in attributes.lower():
             self._in_link, self._n_links = True, self._n_links + 1
         words, hidden = _naming(tag, attributes) if attributes else ([], False)
+        if "header" in words and self._heads_content(tag):
+            words = [word for word in words if word != "header"]
         named_furniture = hidden or not (_FURNITURE_WORDS.isdisjoint(words) or self._open_tags["pre"])
         if tag not in _BLOCKS and not named_furniture:
             return
@@ -130,6 +139,12 @@ class Page:
         self.tokens.append((element.role, True))
         self._open_tags[tag] += 1
 
+    def _heads_content(self, tag: str) -> bool:
+        """Whether such an element, if it is named a header, heads a section or a table and not the page."""
+        if tag in ("h1", "tr"):
+            return bool(self._open_tags["article"] or self._open_tags["main"])
+        return tag in HEADINGS or tag in ("thead", "th")
+
     def _end_tag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
@@ -160,5 +175,5 @@ def _naming(tag: str, attributes: str) -> tuple[list[str], bool]:
     if tag in HEADINGS:
         values.pop("id", None)
     names = " ".join([values[name] for name in ("role", "itemprop", "class", "id") if name in values])
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     return [word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))], hidden

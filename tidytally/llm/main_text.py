@@ -29,6 +29,7 @@ _NOTABLE = 0.2
 _BIAS = 4
 # Paragraphs beside the heaviest container continue the article if they weigh this much against it.
 _SEQUEL = 1 / 3
+_WRAPPER_TAGS = frozenset("div form section article table tr td".split())
 # The most characters that a menu has outside its links, and the captions with which furniture introduces itself.
 _CAPTION_CHARS = 40
 _CAPTION_TAGS = HEADINGS - {"h1"}
@@ -209,16 +210,9 @@ def _descendants(page: Page, is_chosen: Callable[[Element], bool]) -> set[Elemen
 def _outside_furniture(page: Page) -> list[Block]:
     """The blocks outside the parts that the markup names, or a caption introduces, as furniture.
 
-    A wrapper around the headline and most of the text is no furniture whatever its name, and an article's
-    headline stays even in the article's own header.
+    An article's headline stays even in the article's own header.
     """
-    chars, wrappers = _totals(page, page.blocks, _unlinked_chars), set()
-    for tag in ("h1", "main", "article"):
-        inner = next((element for element in page.elements if element.tag == tag), None)
-        while inner := inner and inner.parent:
-            holds_most = 2 * chars[inner] > chars[page.elements[0]]
-            if holds_most and inner.tag in ("div", "form") and "comment" not in inner.name:
-                wrappers.add(inner)
+    wrappers = _wrappers(page)
     captions = [block.element for block in page.blocks if _FURNITURE_CAPTION.fullmatch(block.text)]
     captioned = {it.parent for it in captions if it.tag in _CAPTION_TAGS and it.parent.children[0] is it}
 
@@ -227,12 +221,29 @@ def _outside_furniture(page: Page) -> list[Block]:
         return (element.is_furniture or is_captioned) and element not in wrappers
 
     furniture = _descendants(page, is_furniture)
+    if headlines := {element for element in furniture if element.tag == "h1"}:
+        in_articles = _descendants(page, lambda element: element.is_article)
+        own_headers = {element for element in in_articles if element.tag == "header" or "header" in element.name}
+        furniture -= headlines - _descendants(page, lambda it: is_furniture(it) and it not in own_headers)
+    return [block for block in page.blocks if block.element not in furniture]
+
 
-    def heads_article(element: Element) -> bool:
-        owner = element.tag == "h1" and element.parent.parent
-        return bool(owner) and owner.is_article and owner not in furniture
+def _wrappers(page: Page) -> set[Element]:
+    """The elements that hold the page's content, and so are no furniture even with a class like ``sidebar-left``.
 
-    return [block for block in page.blocks if block.element not in furniture or heads_article(block.element)]
+    They are ``main``, and whatever holds most of the text along with the headline, ``main`` or the first article.
+    Reader comments can be articles too, so under their name only an article with the headline counts.
+    """
+    chars, wrappers = _totals(page, page.blocks, _unlinked_chars), set()
+    for tag in ("h1", "main", "article"):
+        outer = next((element for element in page.elements if element.tag == tag), None)
+        while outer:
+            holds_most = 2 * chars[outer] > chars[page.elements[0]]
+            is_comment = "comment" in outer.name and not (tag == "h1" and outer.is_article)
+            if outer.tag == "main" or holds_most and outer.tag in _WRAPPER_TAGS and not is_comment:
+                wrappers.add(outer)
+            outer = outer.parent
+    return wrappers
 
 
 def _outside_menus(page: Page, blocks: Sequence[Block]) -> list[Block]:
