@@ -133,3 +133,14 @@ def test_the_sample_conversations_read_back(spark, larger_sample_dir):
     turns = read_table(spark, larger_sample_dir, "conversations")
     digests = digest_conversations(format_conversations(turns))
     assert rows_of(digests.drop("formatted_chars")) == in_order(digests_of(turns.collect()))
+
+
+@pytest.mark.parametrize("grown", ["(x ~ x)|trim", "[x, x]", "[x] ~ ''", "x + x if x else x"])
+def test_variables_that_double_are_refused_before_anything_is_rendered(grown):
+    with pytest.raises(ValueError, match="joins more than"):
+        ChatTemplate("{% set x = 'ab' %}" + f"{{% set x = {grown} %}}" * 40 + "{{ x }}", [])
+
+
+def test_variables_may_grow_step_by_step():
+    template = ChatTemplate("{% set x = 'a' %}" + "{% set x = x ~ 'b' if x else x %}" * 40 + "{{ x }}", [])
+    assert template.render([]) == ("a" + "b" * 40, [])

@@ -48,8 +48,6 @@ class _Markup(str):
 
 
 def _markup(parts: Sequence[tuple[str, bool]]) -> _Markup:
-    if len(parts) > _MAX_JOINED:
-        raise ValueError(f"the template joins more than {_MAX_JOINED} texts into one value")
     text = _Markup("".join(part for part, _ in parts))
     text.parts = tuple(parts)
     return text
@@ -127,7 +125,8 @@ class ChatTemplate:
     unless given. One loop may run over ``messages``. In it the loop's variable has a ``role`` and a ``content``,
     and ``loop`` has ``index, index0, first, last, length``. What a turn ``set``s ends with the turn, so that the
     parts of a long conversation can be rendered apart. ``controls`` are the strings that mark structure; they
-    are escaped wherever the data holds them. Unknown names and filters raise ``ValueError`` at once.
+    are escaped wherever the data holds them. Unknown names and filters raise ``ValueError`` at once, and so
+    do variables that could grow out of all proportion to the template and the conversation.
     """
 
     def __init__(self, source: str, controls: Sequence[str], constants: Mapping[str, Any] | None = None) -> None:
@@ -137,6 +136,7 @@ class ChatTemplate:
         parsed = parse(source)
         if _count(parsed, "for") > 1:
             raise ValueError("a template may loop over the messages only once")
+        _bound_growth(parsed, {})
         self.escaper = Escaper(controls)
         self.tree = fold(parsed, constants)
         self._render = _closure(self.tree, set(), self.escaper.escape)
@@ -193,6 +193,24 @@ def _count(node: Node, kind: str) -> int:
     return (node.kind == kind) + sum(_count(child, kind) for child in node.children)
 
 
+def _bound_growth(node: Node, sizes: dict[str, int]) -> int:
+    """The most texts that a node's value can be made of. ``sizes`` collects that number for each variable."""
+    inner = [_bound_growth(child, sizes) for child in node.children]
+    match node.kind:
+        case "name":
+            return sizes.get(node.value, 1)
+        case "choose":
+            return max(inner[1:])
+        case "apply" if node.value == "list":
+            # Writing a list as text doubles the backslashes in it.
+            return 2 * sum(inner) + 1
+        case "set" if inner[0] > _MAX_JOINED:
+            raise ValueError(f"the template joins more than {_MAX_JOINED} texts into one value")
+        case "set":
+            sizes[node.value] = max(inner[0], sizes.get(node.value, 1))
+    return sum(inner) or 1
+
+
 def _closure(node: Node, names: set[str], escape: Callable[[str], str]) -> Callable[[_Run], Any]:
     """The function that evaluates a folded node. ``names`` collects the variables that are in scope."""
     value = node.value
