@@ -8,10 +8,11 @@ segments on any cluster.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytally.functions.money import money_sum
@@ -21,7 +22,6 @@ from tidytally.sources.scratch import stage_counted
 from tidytally.sources.tables import small_table
 
 _MAX_ITERATIONS = 1_000
-_FIXED_POINT = 2**50
 
 
 def spending_profiles(expenses: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -55,14 +55,16 @@ def spending_segments(expenses: DataFrame, n_segments: int = 5, tolerance: float
         # For this few profiles, a shuffle in every iteration would cost more than all the arithmetic.
         profiles = profiles.coalesce(1)
     centres = _seed_centres(profiles, n_segments)
+    # The finest fixed point in which the shares of all ledgers add up within a bigint.
+    unit = 2 ** (62 - n_ledgers.bit_length())
 
     # Once ``assigning`` is set, ``centres`` are the means of the segments that it marks out.
     assigning = None
     for _ in range(_MAX_ITERATIONS):
-        used, means, gain = _iterate(profiles, centres, centres if assigning is None else assigning)
+        used, means, gain = _iterate(profiles, centres, centres if assigning is None else assigning, unit)
         if assigning is not None and gain <= tolerance:
-            distance = F.get(_distances(centres), "segment").alias("squared_distance")
-            return _assigned(profiles, assigning).select("ledger_id", "segment", distance)
+            distance = f"get({_distances(centres)}, segment) AS squared_distance"
+            return _assigned(profiles, assigning).selectExpr("ledger_id", "segment", distance)
         assigning, centres = centres[used], means
         if len(centres) < n_segments and (extra := _spare_profile(profiles, assigning, centres)) is not None:
             assigning, centres = None, np.vstack([centres, extra])
@@ -76,37 +78,40 @@ def _seed_centres(profiles: DataFrame, n_segments: int) -> np.ndarray:
     """
     centres: list[list[float]] = []
     for number in range(n_segments):
-        weight = F.array_min(_distances(np.array(centres))) if centres else F.lit(1.0)
+        weight = F.expr(f"array_min({_distances(np.array(centres))})") if centres else F.lit(1.0)
         uniform = (F.shiftrightunsigned(F.xxhash64("ledger_id", F.lit(str(number))), 12) + 0.5) / 2.0**52
-        draw = F.try_divide(-F.log(uniform), weight)
-        winner = profiles.agg(F.min(F.when(draw.isNotNull(), F.struct(draw, "profile")))).first()[0]
-        if winner is None:
+        draws = profiles.select(F.try_divide(-F.log(uniform), weight).alias("draw"), "profile")
+        winner = draws.orderBy(F.asc_nulls_last("draw"), "profile").first()
+        if winner.draw is None:
             break
         centres.append(winner.profile)
     return np.array(centres)
 
 
-def _iterate(profiles: DataFrame, centres: np.ndarray, former: np.ndarray) -> tuple[list[int], np.ndarray, float]:
-    """Assign all profiles to ``centres``.
+def _iterate(
+    profiles: DataFrame, centres: np.ndarray, former: np.ndarray, unit: int
+) -> tuple[list[int], np.ndarray, float]:
+    """Assign all profiles to ``centres``, and add up their shares as whole numbers of ``1 / unit``.
 
     Returns the centres that got any, by lowest ledger id; the means of what they got; and the most
     that a profile gains by leaving the segment it has under the ``former`` centres.
     """
-    distances = F.col("distances")
-    sums = [F.expr(f"sum(bigint(profile[{at}] * {_FIXED_POINT})::decimal(18,0))") for at in range(centres.shape[1])]
+    sums = ", ".join(f"sum(bigint(profile[{at}] * {unit}D))" for at in range(centres.shape[1]))
+    gain = f"distances[{_nearest(former, 'former')}] - array_min(distances) AS gain"
     segments = sorted(
-        _assigned(_assigned(profiles, former).withColumnRenamed("segment", "former_segment"), centres)
+        profiles.selectExpr("*", f"{_distances(centres)} AS distances", f"{_distances(former)} AS former")
+        .selectExpr("ledger_id", "profile", f"{_nearest(centres, 'distances')} AS segment", gain)
         .groupBy("segment")
         .agg(
             F.min("ledger_id").alias("lowest_id"),
             F.count("*").alias("size"),
-            F.array(*sums).alias("sums"),
-            F.max(F.get(distances, "former_segment") - F.array_min(distances)).alias("gain"),
+            F.expr(f"array({sums}) AS sums"),
+            F.max("gain").alias("gain"),
         )
         .collect(),
         key=lambda row: row.lowest_id,
     )
-    means = np.array([[int(total) / (row.size * _FIXED_POINT) for total in row.sums] for row in segments])
+    means = np.array([[total / (row.size * unit) for total in row.sums] for row in segments])
     return [row.segment for row in segments], means, max(row.gain for row in segments)
 
 
@@ -120,16 +125,20 @@ def _spare_profile(profiles: DataFrame, assigning: np.ndarray, means: np.ndarray
     return None
 
 
-def _distances(centres: np.ndarray) -> Column:
-    """The squared distances of a profile. The centres are data, so all iterations share their code."""
-    points = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres.tolist())
-    squares = " + ".join(f"pow(profile[{at}] - centre[{at}], 2)" for at in range(centres.shape[1]))
-    return F.expr(f"transform(array({points}), centre -> {squares})")
+def _distances(centres: np.ndarray) -> str:
+    """SQL for the squared distances of a profile. The centres are one constant, so all iterations share their code."""
+    squares = " + ".join(f"pow(profile[{at}] - centre[{at}], 2D)" for at in range(centres.shape[1]))
+    return f"transform(from_json('{json.dumps(centres.tolist())}', 'array<array<double>>'), centre -> {squares})"
 
 
-def _assigned(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add ``distances`` and the nearest ``segment``. Ties go by coordinates, so renumbering moves no profile."""
+def _nearest(centres: np.ndarray, distances: str) -> str:
+    """SQL for the number of the nearest centre. Ties go by coordinates, so renumbering moves no profile."""
     by_coordinates = sorted(range(len(centres)), key=lambda number: centres[number].tolist())
-    cases = " ".join(f"WHEN distances[{number}] THEN {number}" for number in by_coordinates)
-    nearest = F.expr(f"CASE array_min(distances) {cases} END")
-    return profiles.withColumn("distances", _distances(centres)).withColumn("segment", nearest)
+    numbers = f"array({', '.join(map(str, by_coordinates))})"
+    return f"filter({numbers}, number -> {distances}[number] = array_min({distances}))[0]"
+
+
+def _assigned(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add ``distances`` and the nearest ``segment``."""
+    measured = profiles.selectExpr("*", f"{_distances(centres)} AS distances")
+    return measured.selectExpr("*", f"{_nearest(centres, 'distances')} AS segment")
