@@ -1,6 +1,9 @@
 """Text statistics, boosted trees and the verdicts."""
 
+from collections import defaultdict
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import in_order, rows_of, table
@@ -70,5 +73,29 @@ def test_held_out_documents_are_judged_as_their_labels_say(spark, largest_sample
     assert kept["clean"] > 0.98 and kept["junk"] < 0.02 and kept["toxic"] < 0.1, kept
 
 
+def test_a_rare_language_is_judged_however_many_toxic_texts_others_have(spark):
+    # The texts and the two words that stand for insults are made up for the test.
+    endings = [" kindful"] * 1200 + [" grumblo"] * 600 + [" zarpuzo"] * 8
+    docs = documents(spark, numbered(prose(seed, 60) + ending * 3 for seed, ending in enumerate(endings)))
+    labels = table(spark, LABELS, [(doc_id, 1, int(ending != " kindful")) for doc_id, ending in enumerate(endings)])
+    unseen = documents(spark, numbered(prose(5000, 60) + ending * 3 for ending in (" kindful", " zarpuzo")))
+    verdicts = assess_quality(unseen, fit_quality_model(docs, labels))
+    assert rows_of(verdicts.select("doc_id", "kept")) == [(0, True), (1, False)]
+
+
+@pytest.mark.parametrize(("samples", "least_recall"), [("larger_sample_dir", 0.5), ("largest_sample_dir", 0.9)])
+def test_held_out_toxic_documents_are_found_in_every_language(spark, request, samples, least_recall):
+    docs, labels = (read_table(spark, request.getfixturevalue(samples), name) for name in ("documents", "labels"))
+    fold, found = F.crc32(F.substring("text", 100, 30).cast("binary")) % 5, defaultdict(list)
+    for number in range(5):
+        verdicts = assess_quality(docs.where(fold == number), fit_quality_model(docs.where(fold != number), labels))
+        judged = verdicts.join(labels, "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+        for row in judged.where("quality = 1 AND NOT base_failed").collect():
+            found[row.lang if row.toxic else "clean"].append(row.toxicity_score > 0.5)
+    counts = {kind: (sum(flags), len(flags)) for kind, flags in found.items()}
+    assert np.mean(found.pop("clean")) < 0.01, counts
+    assert len(found) == 4 and min(map(np.mean, found.values())) >= least_recall, counts
+
+
 def test_the_query_matches_brute_force(spark, larger_sample_dir):
     assert_statistics(quality_rules(spark, larger_sample_dir), read_table(spark, larger_sample_dir, "documents").collect())

@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytally.llm.arrays import Texts, as_lists, chunks, owners_of
+from tidytally.llm.arrays import Texts, as_lists, chunks
 from tidytally.llm.boosting import Forest, fit_forest
 from tidytally.llm.tables import identified, staged, workspace
-from tidytally.llm.text_statistics import FEATURES, count_statistics, feature_rows, first_in_text, plain_words
+from tidytally.llm.text_statistics import FEATURES, count_statistics, feature_rows
+from tidytally.llm.word_evidence import WordEvidence, count_terms
 from tidytally.operators.skew.joins import lookup_join
 
 # More of these can only lower the quality score, and more flagged words can only raise the toxicity score.
@@ -25,28 +26,23 @@ _HARM_QUALITY = {
     "duplicate_line_share",
     "repeated_word_share",
 }
-_RAISE_TOXICITY = {"flagged_word_share", "flagged_words"}
+_RAISE_TOXICITY = {"flagged_word_share", "flagged_words", "flagged_stem_share", "flagged_stems"}
 _REPORTED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# A word is flagged when nine in ten of its texts are toxic, and they are enough not to be chance or copies.
-_FLAG_PRECISION = 0.9
-_FLAG_MIN_TEXTS = 4
-_FLAG_MIN_SHARE = 0.015
-
 
 class QualityModel(NamedTuple):
-    """Trees for quality and for toxicity over ``FEATURES``, and the hashes of the words that count as flagged."""
+    """Trees for quality and for toxicity over ``FEATURES``, and the evidence by which words are flagged."""
 
     quality: Forest
     toxicity: Forest
-    flagged_words: np.ndarray
+    evidence: WordEvidence
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, and ``quality`` and ``toxic`` as 0 or 1) which documents to keep.
 
-    At most ``max_training_rows`` labelled documents are used, chosen by a hash of their ids. Spark finds the words
-    that mark toxic texts and computes the features; only those rows of numbers are collected to fit the trees.
+    At most ``max_training_rows`` labelled documents are used, chosen by a hash of their ids. Spark counts their terms
+    and computes the features; only the counts of toxic texts' terms and the rows of features are collected.
     Equal texts count once, and where labels disagree the worse one holds. A null label is left out of its own
     model. Without any labels the model rejects nothing.
     """
@@ -58,9 +54,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_training_rows: int
     with workspace(docs.sparkSession):
         labelled = lookup_join(identified(docs), chosen, ["doc_id"], "inner", max_training_rows)
         sample = staged(labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), *worst))
-        flagged_words = _flagged_words(sample.where(F.col("toxic").isNotNull()))
+        evidence = _word_evidence(sample.where(F.col("toxic").isNotNull()))
         schema = "doc_id long, quality double, toxic double, features array<double>"
-        examples = sample.mapInArrow(partial(_features, flagged_words), schema).toArrow().sort_by("doc_id")
+        examples = sample.mapInArrow(partial(_features, evidence), schema).toArrow().sort_by("doc_id")
 
     rows = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
 
@@ -69,7 +65,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_training_rows: int
         known = ~np.isnan(values)
         return fit_forest(rows[known], values[known] > 0, [direction * (name in constrained) for name in FEATURES])
 
-    return QualityModel(fit("quality", _HARM_QUALITY, -1), fit("toxic", _RAISE_TOXICITY, 1), flagged_words)
+    return QualityModel(fit("quality", _HARM_QUALITY, -1), fit("toxic", _RAISE_TOXICITY, 1), evidence)
 
 
 def assess_quality(
@@ -92,27 +88,25 @@ def assess_quality(
     return texts.mapInArrow(partial(_assess, model, min_words, max_repeated_percent), schema)
 
 
-def _flagged_words(sample: DataFrame) -> np.ndarray:
-    n_toxic = sample.where(F.col("toxic") > 0).count()
-    in_chunks = sample.mapInArrow(_texts_per_word, "word long, n_texts long, n_toxic long")
-    words = in_chunks.groupBy("word").agg(F.sum("n_texts").alias("n_texts"), F.sum("n_toxic").alias("n_toxic"))
-    needed = F.greatest(F.col("n_texts") * _FLAG_PRECISION, F.lit(max(_FLAG_MIN_TEXTS, _FLAG_MIN_SHARE * n_toxic)))
-    return words.where(F.col("n_toxic") >= needed).toArrow()["word"].to_numpy().view(np.uint64)
+def _word_evidence(sample: DataFrame) -> WordEvidence:
+    sums = F.sum("n_clean").alias("n_clean"), F.sum("n_toxic").alias("n_toxic")
+    in_chunks = sample.mapInArrow(_uses_per_term, "term long, n_clean long, n_toxic long")
+    uses = staged(in_chunks.groupBy("term").agg(*sums))
+    all_clean, all_toxic = (1 + (total or 0) for total in uses.agg(*sums).first())
+    terms, n_clean, n_toxic = (values.to_numpy() for values in uses.where(F.col("n_toxic") > 0).toArrow().columns)
+    return WordEvidence.of(terms.view(np.uint64), n_clean, n_toxic, all_toxic / all_clean)
 
 
-def _texts_per_word(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _uses_per_term(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
-        words = plain_words(Texts.of(batch["text"]))
-        owners = owners_of(words.counts)
-        once = first_in_text(words.hashes, owners)
-        hashes, which, n_texts = np.unique(words.hashes[once], return_inverse=True, return_counts=True)
-        n_toxic = np.bincount(which[batch["toxic"].to_numpy()[owners[once]] > 0], minlength=len(hashes))
-        yield pa.record_batch({"word": hashes.view(np.int64), "n_texts": n_texts, "n_toxic": n_toxic})
+        for terms, n_clean, n_toxic in count_terms(Texts.of(batch["text"]), batch["toxic"].to_numpy()):
+            yield pa.record_batch({"term": terms.view(np.int64), "n_clean": n_clean, "n_toxic": n_toxic})
 
 
-def _features(flagged_words: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features(evidence: WordEvidence, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
-        rows = feature_rows(count_statistics(Texts.of(batch["text"]), flagged_words))
+        texts, toxic = Texts.of(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
+        rows = feature_rows(count_statistics(texts) | evidence.count_flagged(texts, toxic))
         features = as_lists(rows.ravel(), np.full(len(rows), len(FEATURES)))
         yield batch.drop_columns("text").append_column("features", features)
 
@@ -121,7 +115,8 @@ def _assess(
     model: QualityModel, min_words: int, max_repeated_percent: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
-        counts = count_statistics(Texts.of(batch["text"]), model.flagged_words)
+        texts = Texts.of(batch["text"])
+        counts = count_statistics(texts) | model.evidence.count_flagged(texts)
         rows, n_words = feature_rows(counts), counts["n_words"]
         quality, toxicity = model.quality.probabilities(rows), model.toxicity.probabilities(rows)
         base_failed = (n_words < min_words) | (100 * counts["n_repeat_words"] > max_repeated_percent * n_words)

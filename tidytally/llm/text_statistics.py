@@ -41,21 +41,21 @@ FEATURES = {
     "distinct_word_share": ("n_distinct_words", "n_words"),
     "flagged_word_share": ("n_flagged_words", "n_words"),
     "flagged_words": ("n_flagged_words", None),
+    "flagged_stem_share": ("n_flagged_stems", "n_words"),
+    "flagged_stems": ("n_flagged_stems", None),
 }
 
 
-def count_statistics(texts: Texts, flagged_words: np.ndarray) -> dict[str, np.ndarray]:
-    """The counts behind ``FEATURES`` for each text. Words, lines and windows are compared by 64-bit hashes."""
+def count_statistics(texts: Texts) -> dict[str, np.ndarray]:
+    """The counts behind ``FEATURES`` that need no labels. Words, lines and windows are compared by 64-bit hashes."""
     words = texts.words(NOT_SPACE)
     owners, n_texts = owners_of(words.counts), len(words.counts)
-    terms = plain_words(texts)
     return {
         "n_words": words.counts,
         **{name: texts.count(members) for name, members in _CHARACTER_CLASSES.items()},
         **_line_counts(texts, words),
         "n_repeat_words": segment_sums(_in_repeated_window(words, owners), words.offsets),
         "n_distinct_words": np.bincount(owners[first_in_text(words.hashes, owners)], minlength=n_texts),
-        "n_flagged_words": segment_sums(_is_among(terms.hashes, flagged_words), terms.offsets),
     }
 
 
@@ -82,15 +82,6 @@ def _grouped(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nda
     return order, run_starts(keys[order])
 
 
-def _is_among(hashes: np.ndarray, listed: np.ndarray) -> np.ndarray:
-    """Like ``np.isin``, but a table of the last 16 bits rules out nearly all hashes without sorting them."""
-    possible = np.zeros(1 << 16, np.bool_)
-    possible[listed.astype(np.uint16)] = True
-    found = possible[hashes.astype(np.uint16)]
-    found[found] = np.isin(hashes[found], listed)
-    return found
-
-
 def _line_counts(texts: Texts, words: Words) -> dict[str, np.ndarray]:
     ends = np.flatnonzero(texts.octets == ord("\n"))
     starts = np.append(0, ends[:-1] + 1)
