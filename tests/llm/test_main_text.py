@@ -85,6 +85,14 @@ def test_copies_and_frequent_paragraphs_are_not_taken_for_template():
     assert main_texts("<div><p>" + "<p>".join(own) for own in articles) == [" ".join(own) for own in articles]
 
 
+def test_versions_of_one_article_keep_what_they_share():
+    shared = ["A heading", prose(1, 40), prose(2, 40)]
+    articles = [[prose(seed, 3), prose(seed + 100, 40), prose(seed + 200, 40)] for seed in range(10, 60)]
+    articles += [[*shared, f"Version {number}"] for number in range(7)]
+    pages = [f"<article><h2>{own[0]}</h2><p>{'<p>'.join(own[1:])}<div>Thank you.</div></article>" for own in articles]
+    assert main_texts(pages) == [" ".join(own) for own in articles]
+
+
 def test_markup_references_and_white_space():
     page = (
         '<title>no</title><script>x="</p><p>no"</script><!-- <p>no --><ARTICLE><p title="a>b">caf&eacute; &amp;lt; '
@@ -133,6 +141,30 @@ def test_odd_pages_and_a_dominant_host(spark, as_if_large):
     assert rows_of(extract_main_text(pages, 30)) == in_order((page_id, url, text) for page_id, url, _, text in cases)
 
 
+def test_the_template_comes_from_the_whole_host_however_it_is_dealt(spark):
+    cases = []
+    for n in range(400):
+        title, body = prose(n, 5), prose(1000 + n, 40)
+        notice = "<div>This section is paid for by its readers.</div>" * (n < 8)
+        # Of twenty pages with a quotation, each of the first ten shares its own with one other.
+        quote = prose(2000 + (n // 2 if n < 110 else n), 12) * (100 <= n < 120)
+        quoted = quote and f"<blockquote>{quote}</blockquote>"
+        page = f"<article><h1>{title}</h1><p>{body}</p>{quoted}{notice}</article>"
+        cases.append((n, f"https://big.example/{n}", page, f"{title} {body} {quote}".strip()))
+    pages = table(spark, PAGES, [case[:3] for case in cases])
+    for cohort_pages in (8, 64):
+        assert rows_of(extract_main_text(pages, cohort_pages)) == [(n, url, text) for n, url, _, text in cases]
+
+
+def test_cohorts_give_the_texts_of_one_pass_over_the_host(spark):
+    hosts = {name: [page for page, _ in site(layout, 30)] for name, layout in UNNAMED_LAYOUTS.items()}
+    hosts["mixed"] = [page for own in hosts.values() for page in own]
+    rows = [(n, f"https://{name}.example/{n}", page) for name, own in hosts.items() for n, page in enumerate(own)]
+    texts = [text for own in hosts.values() for text in main_texts(own)]
+    expected = in_order((*row[:2], text) for row, text in zip(rows, texts, strict=True))
+    assert rows_of(extract_main_text(table(spark, PAGES, rows), 2)) == expected
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(table(spark, PAGES, [])).collect() == []
 

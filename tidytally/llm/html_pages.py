@@ -7,6 +7,8 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
+from tidytally.llm.page_templates import fingerprint
+
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*+"""
 _MARKUP = re.compile(
     r"<!(?=--).*?(?:-->|\Z)"
@@ -41,53 +43,66 @@ _FURNITURE_WORDS = frozenset(
     sponsored subscribe toolbar topbar widget""".split()
 )
 
+_REMEMBERED_PLACES = 1 << 14
+_places: dict[tuple, int] = {}
+
+
+def _place(*parts: object) -> int:
+    """A remembered ``fingerprint``. This code is sent to the workers by value, which ``lru_cache`` does not allow."""
+    if (number := _places.get(parts)) is None:
+        if len(_places) >= _REMEMBERED_PLACES:
+            _places.clear()
+        number = _places[parts] = fingerprint(*parts)
+    return number
+
 
 class Element:
     """A block element.
 
     Its ``path`` stands for the tags and names from the root down to it. Its ``role`` also tells apart the first,
-    second and further containers of one kind. Both are the same on all pages that are read with one ``numbers``.
+    second and further containers of one kind. Both are hashes that start from the page's ``host``, so all tasks agree.
     """
 
     __slots__ = ("children", "is_article", "is_furniture", "kinds", "name", "parent", "path", "role", "tag")
 
-    def __init__(self, tag: str, name: str, parent: Element | None, numbers: dict[tuple, int]) -> None:
+    def __init__(self, tag: str, name: str, parent: Element | None, host: int = 0) -> None:
         self.tag, self.name, self.parent = tag, name, parent
         self.children: list[Element] = []
         self.kinds: dict[int, int] = {}
         self.is_article = self.is_furniture = False
-        self.path = self.role = -1
+        self.path = self.role = host
         if parent:
-            self.path = numbers.setdefault((parent.path, tag, name), len(numbers))
+            self.path = _place("path", parent.path, tag, name)
             parent.kinds[self.path] = ordinal = parent.kinds.get(self.path, 0) + 1
-            self.role = numbers.setdefault((parent.role, self.path, ordinal if tag in CONTAINERS else 0), len(numbers))
+            self.role = _place("role", parent.role, self.path, ordinal if tag in CONTAINERS else 0)
             parent.children.append(self)
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries, with references decoded and white space reduced to single spaces."""
+    """Text between two block boundaries, with references decoded and white space reduced to single spaces.
+
+    Its ``token`` is a hash of the text and the element's path.
+    """
 
     element: Element
     text: str
+    token: int
+    n_chars: int
     link_chars: int
     n_links: int
 
-    @property
-    def token(self) -> tuple[int, str]:
-        return self.element.path, self.text
-
 
 class Page:
     """A page's ``elements`` from the root on, its ``blocks`` and its ``tokens``, all in page order.
 
-    An element gives the token ``(role, True)`` where it opens and ``(role, False)`` where it closes.
+    An element gives the token ``role`` where it opens and ``~role`` where it closes.
     """
 
-    def __init__(self, source: str, numbers: dict[tuple, int]) -> None:
-        self.elements = [Element("body", "", None, numbers)]
+    def __init__(self, source: str, host: int = 0) -> None:
+        self.elements = [Element("body", "", None, host)]
         self.blocks: list[Block] = []
-        self.tokens: list[tuple[int, str | bool]] = [(-1, True)]
-        self._numbers, self._current, self._open_tags = numbers, self.elements[0], Counter()
+        self.tokens = [host]
+        self._current, self._open_tags = self.elements[0], Counter()
         self._texts: list[str] = []
         self._in_link, self._link_chars, self._n_links = False, 0, 0
 
@@ -132,11 +147,11 @@ class Page:
         self._end_block()
         while tag in _BLOCKS and (self._current.tag == "p" or self._current.tag in _ENDS_OPEN.get(tag, ())):
             self._close()
-        element = self._current = Element(tag, " ".join(words[:2]), self._current, self._numbers)
+        element = self._current = Element(tag, " ".join(words[:2]), self._current)
         element.is_furniture = named_furniture or tag in _FURNITURE_TAGS
         element.is_article = tag == "article" or "articlebody" in "".join(words)
         self.elements.append(element)
-        self.tokens.append((element.role, True))
+        self.tokens.append(element.role)
         self._open_tags[tag] += 1
 
     def _heads_content(self, tag: str) -> bool:
@@ -156,7 +171,7 @@ class Page:
 
     def _close(self) -> None:
         self._end_block()
-        self.tokens.append((self._current.role, False))
+        self.tokens.append(~self._current.role)
         self._open_tags[self._current.tag] -= 1
         self._current, self._in_link = self._current.parent, False
 
@@ -164,8 +179,9 @@ class Page:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            self.blocks.append(Block(self._current, text, min(self._link_chars, len(text)), self._n_links))
-            self.tokens.append(self.blocks[-1].token)
+            token, link_chars = fingerprint("text", self._current.path, text), min(self._link_chars, len(text))
+            self.blocks.append(Block(self._current, text, token, len(text), link_chars, self._n_links))
+            self.tokens.append(token)
         self._texts, self._link_chars, self._n_links = [], 0, 0
 
 

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import marshal
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import dropwhile, takewhile
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytally.llm.html_pages import CONTAINERS, HEADINGS, Block, Element, Page
-from tidytally.llm.page_templates import deduce_template
-from tidytally.llm.tables import staged_with_count
+from tidytally.llm.page_templates import deduce_template, fingerprint, occurrence_vectors
+from tidytally.llm.tables import staged, staged_with_count, workspace
 from tidytally.operators.skew.joins import lookup_join
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -38,12 +40,17 @@ _FURNITURE_CAPTION = re.compile(
     r"|advertisement|sponsored|related (?:articles|posts|stories)|share this"
 )
 
+# What is known of a host: for each measure, its values by token, path or role. The host's own key is its root's.
+_Facts = defaultdict[str, Counter[int]]
+_OUTLINES = "cohort long, content long, source long, tokens array<long>, paths array<long>, tree binary"
+
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     """``page_id, url, text`` for every row of ``page_id, url, html``.
 
     A host's pages are dealt by hash into cohorts of about ``cohort_pages``, fewer if they are very large, so
-    that even a dominant host is spread over many tasks. Every page takes part in deducing its cohort's template.
+    that even a dominant host is spread over many tasks. Cohorts only spread the work: all counts are merged over the
+    whole host and joined back, so the texts are those that ``main_texts`` gives for all the host's pages at once.
     The template's own text is dropped, and of the slots that remain the article is the part that carries most
     varying text. Parts that the markup names as menus, headers, footers, sidebars, notices, adverts, forms or
     comments never count. The article's blocks are decoded, stripped of surplus white space and joined by spaces.
@@ -62,89 +69,257 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     large_hosts, n_large = staged_with_count(hosts.where(F.col("n_cohorts") > 1))
 
     cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_cohorts", F.lit(1)))
-    dealt = lookup_join(pages, large_hosts, ["host"], "left", n_large).withColumn("cohort", cohort).drop("n_cohorts")
+    dealt = lookup_join(pages, large_hosts, ["host"], "left", n_large)
+    dealt = dealt.withColumn("cohort", F.xxhash64("host", cohort)).drop("n_cohorts")
     schema = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
-    return dealt.groupBy("host", "cohort").applyInArrow(_extract_cohort, schema)
+    return dealt.groupBy("cohort").cogroup(_host_facts(dealt).groupBy("cohort")).applyInArrow(_extract_cohort, schema)
 
 
 def main_texts(sources: Iterable[str]) -> list[str]:
     """The main text of each of some pages from one host."""
-    numbers: dict[tuple, int] = {}
-    pages = [Page(source, numbers) for source in sources]
-    site = _Site(pages)
-    return [" ".join(block.text for block in site.article(page)) for page in pages]
-
-
-def _extract_cohort(cohort: pa.Table) -> pa.Table:
-    cohort = cohort.sort_by([("page_id", "ascending"), ("url", "ascending"), ("html", "ascending")])
-    sources = (source.decode(errors="replace") for source in cohort["html"].cast(pa.large_binary()).to_pylist())
-    return cohort.select(["page_id", "url"]).append_column("text", pa.array(main_texts(sources), pa.string()))
-
-
-class _Site:
-    """The template of some pages, and how much text their slots hold."""
-
-    def __init__(self, pages: Sequence[Page]) -> None:
-        self._visible = {page: _outside_furniture(page) for page in pages}
-        different = list({tuple(block.text for block in self._visible[page]): page for page in pages}.values())
-        template = deduce_template([page.tokens for page in different], _MIN_SUPPORT)
-        self._support = {token: owner.support for owner in template for token in owner.tokens}
-
-        self._sizes_of_series: dict[int, set[int]] = defaultdict(set)
-        for page in different:
-            for element in page.elements:
-                for path, size in element.kinds.items():
-                    self._sizes_of_series[path].add(size)
-
-        is_data = self._data_test(different)
-        self._data = {page: _outside_menus(page, list(filter(is_data, self._visible[page]))) for page in pages}
-        self._weights = {page: _totals(page, self._data[page], _unlinked_chars) for page in pages}
-        self._slot_weights: Counter[int] = Counter()
-        for page in different:
-            for element, weight in self._weights[page].items():
-                self._slot_weights[element.role] += weight
-
-    def article(self, page: Page) -> list[Block]:
+    sources = list(sources)
+    pages = {source: _Outline.of(source) for source in sorted(set(sources), key=fingerprint, reverse=True)}
+    different, facts = list({page.content: page for page in pages.values()}.values()), _Facts(Counter)
+    for count, _ in _PASSES:
+        facts.update(count(different, facts))
+    return [_Reading(pages[source], facts).text() for source in sources]
+
+
+def _host_facts(dealt: DataFrame) -> DataFrame:
+    """For each cohort, the facts of the whole host about the keys that its own pages have.
+
+    The passes read outlines without text. Of the copies of a page, the one with the smallest hash is counted.
+    """
+    with workspace(dealt.sparkSession) as keep:
+        outlines = staged(dealt.select("cohort", "host", "html").mapInArrow(_outline_pages, _OUTLINES))
+        first = F.min(F.struct("source", "cohort", "tokens", "tree")).alias("first")
+        different = staged(outlines.groupBy("content").agg(first).select("content", "first.*"))
+
+        # A token of a single page decides nothing, so it need not be joined back.
+        counted = _merged(different, None, *_PASSES[0])
+        facts, n_facts = staged_with_count(counted.where((F.col("support") > 1) | F.col("shortest").isNotNull()))
+        keys = outlines.select("cohort", F.explode(F.array_union("tokens", "paths")).alias("key"))
+        wanted = staged(lookup_join(keys, facts.select("key"), ["key"], "left_semi", n_facts).distinct())
+        known = lookup_join(wanted, facts, ["key"], "inner", n_facts)
+        for count, merges in _PASSES[1:]:
+            facts, n_facts = staged_with_count(_merged(different, known, count, merges))
+            known = known.unionByName(lookup_join(wanted, facts, ["key"], "inner", n_facts), allowMissingColumns=True)
+        return keep(known)
+
+
+def _merged(outlines: DataFrame, known: DataFrame | None, count: Callable, merges: dict[str, Callable]) -> DataFrame:
+    """Run one pass in every cohort, and merge each of its measures by ``key``."""
+    schema = ", ".join(f"{name} long" for name in ["key", *merges])
+
+    def count_cohort(cohort: pa.Table, facts: pa.Table | None) -> pa.Table:
+        rows = cohort.select(["content", "tokens", "tree"]).to_pylist()
+        counts = count([_Outline.unpacked(**row) for row in rows], _read_facts(facts))
+        keys = list(set().union(*counts.values()))
+        columns = {"key": keys} | {name: list(map(counts[name].get, keys)) for name in merges}
+        return pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+
+    cohorts = outlines.groupBy("cohort")
+    if known is None:
+        parts = cohorts.applyInArrow(lambda cohort: count_cohort(cohort, None), schema)
+    else:
+        parts = cohorts.cogroup(known.groupBy("cohort")).applyInArrow(count_cohort, schema)
+    return parts.groupBy("key").agg(*(merge(name).alias(name) for name, merge in merges.items()))
+
+
+def _read_facts(rows: pa.Table | None) -> _Facts:
+    facts, columns = _Facts(Counter), {} if rows is None else rows.to_pydict()
+    for name in columns.keys() - {"cohort", "key"}:
+        pairs = zip(columns["key"], columns[name], strict=True)
+        facts[name] = Counter({key: value for key, value in pairs if value is not None})
+    return facts
+
+
+def _sources(pages: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, int]]:
+    """Each page's markup and host."""
+    for source, host in zip(pages["html"].cast(pa.large_binary()).to_pylist(), pages["host"].to_pylist(), strict=True):
+        yield source.decode(errors="replace"), host
+
+
+def _outline_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        rows = [
+            {"cohort": cohort, "source": fingerprint(source), **_Outline.of(source, host).packed()}
+            for cohort, (source, host) in zip(batch["cohort"].to_pylist(), _sources(batch), strict=True)
+        ]
+        yield pa.RecordBatch.from_pylist(rows).select(["cohort", "content", "source", "tokens", "paths", "tree"])
+
+
+def _extract_cohort(cohort: pa.Table, known: pa.Table) -> pa.Table:
+    facts = _read_facts(known)
+    texts = [_Reading(_Outline.of(source, host), facts).text() for source, host in _sources(cohort)]
+    return cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+class _Outline(NamedTuple):
+    """A page's elements, its tokens and its blocks outside furniture. Pages with one ``content`` are copies."""
+
+    content: int
+    elements: list[Element]
+    blocks: list[Block]
+    tokens: list[int]
+
+    @classmethod
+    def of(cls, source: str, host: int = 0) -> _Outline:
+        blocks = _outside_furniture(page := Page(source, host))
+        return cls(fingerprint(host, *(block.text for block in blocks)), page.elements, blocks, page.tokens)
+
+    def packed(self) -> dict[str, object]:
+        """The columns that hold everything but the blocks' texts."""
+        numbers = {element: number for number, element in enumerate(self.elements)}
+        elements = [(numbers[it.parent], it.tag, it.name, it.is_article) for it in self.elements[1:]]
+        tree = marshal.dumps((elements, [(numbers[block.element], *block[2:]) for block in self.blocks]))
+        paths = list(dict.fromkeys(element.path for element in self.elements))
+        return {"content": self.content, "tokens": self.tokens, "paths": paths, "tree": tree}
+
+    @classmethod
+    def unpacked(cls, content: int, tokens: list[int], tree: bytes) -> _Outline:
+        (below_root, blocks), elements = marshal.loads(tree), [Element("body", "", None, tokens[0])]
+        for parent, tag, name, is_article in below_root:
+            elements.append(Element(tag, name, elements[parent]))
+            elements[-1].is_article = is_article
+        return cls(content, elements, [Block(elements[number], "", *rest) for number, *rest in blocks], tokens)
+
+    @property
+    def host(self) -> int:
+        return self.elements[0].path
+
+    def series(self) -> Iterator[tuple[int, int]]:
+        """The path and the size of each group of siblings of one kind."""
+        yield self.host, 1
+        for element in self.elements:
+            yield from element.kinds.items()
+
+
+def _count_tokens(pages: Sequence[_Outline], facts: _Facts) -> _Facts:
+    """The occurrence vectors, how many pages show each block, and the extreme sizes of each path's series."""
+    counts = _Facts(Counter)
+    counts["support"], counts["signature"] = occurrence_vectors((page.content, page.tokens) for page in pages)
+    counts["n_pages"].update(token for page in pages for token in {block.token for block in page.blocks})
+    for path, size in sorted({pair for page in pages for pair in page.series()}):
+        counts["shortest"].setdefault(path, size)
+        counts["longest"][path] = size
+    return counts
+
+
+def _count_slots(pages: Sequence[_Outline], facts: _Facts) -> _Facts:
+    """Which classes these pages bear out and in what order, and how much of each path's text recurs on the host."""
+    counts, tokens = _Facts(Counter), [page.tokens for page in pages]
+    support, n_pages = facts["support"], facts["n_pages"]
+    counts["fixed"] = Counter({token: 0 for token in set().union(*tokens) if support[token] >= _MIN_SUPPORT})
+    for owner in deduce_template(tokens, _MIN_SUPPORT, (support, facts["signature"])):
+        order = fingerprint(*owner.tokens)
+        for token in owner.tokens:
+            counts["fixed"][token] = owner.support
+            counts["lowest_order"][token] = counts["highest_order"][token] = order
+    for path, size in {pair for page in pages for pair in page.series()}:
+        if facts["shortest"][path] < size < facts["longest"][path]:
+            counts["has_third_size"][path] = 1
+    chars, recurring = counts["chars"], counts["recurring"]
+    for page in pages:
+        fresh = Counter()
+        for block in page.blocks:
+            chars[block.element.path] += block.n_chars
+            (recurring if n_pages[block.token] > 1 else fresh)[block.element.path] += block.n_chars
+        for path, _ in fresh.most_common(1):
+            counts["leads"][path] += 1
+            counts["all_leads"][page.host] += 1
+    return counts
+
+
+def _count_weights(pages: Sequence[_Outline], facts: _Facts) -> _Facts:
+    """How much data the elements of each role hold, and on how many pages each block is part of a copied article."""
+    weights, copied = Counter(), Counter()
+    for page in pages:
+        reading = _Reading(page, facts)
+        copied.update(reading.copied_tokens())
+        for element, weight in reading.weights.items():
+            weights[element.role] += weight
+    return _Facts(Counter, weight=weights, copied=copied)
+
+
+# Each pass needs the merged facts of those before it. With it stands how its measures merge over cohorts.
+_PASSES = [
+    (_count_tokens, dict(support=F.sum, signature=F.bit_xor, n_pages=F.sum, shortest=F.min, longest=F.max)),
+    (
+        _count_slots,
+        dict(fixed=F.min, lowest_order=F.min, highest_order=F.max, has_third_size=F.max)
+        | dict(chars=F.sum, recurring=F.sum, leads=F.sum, all_leads=F.sum),
+    ),
+    (_count_weights, dict(weight=F.sum, copied=F.sum)),
+]
+
+
+class _Reading:
+    """One page as its host's facts show it: its data, and how much of that each element holds."""
+
+    def __init__(self, page: _Outline, facts: _Facts) -> None:
+        self._page, self._facts = page, facts
+        self._data = _outside_menus(page, list(filter(self._is_data, page.blocks)))
+        self.weights = _totals(page, self._data, _unlinked_chars)
+
+    def text(self) -> str:
         """The data in the slots of the page's main elements, and the headline if it stands before them."""
-        inside = _descendants(page, self._main_elements(page).__contains__)
-        data = self._data[page]
+        inside, data = _descendants(self._page, self._main_elements().__contains__), self._data
         end = max((number for number, block in enumerate(data, 1) if block.element in inside), default=len(data))
-        return [block for block in data[:end] if block.element in inside or block.element.tag == "h1"]
+        return " ".join(block.text for block in data[:end] if block.element in inside or block.element.tag == "h1")
 
-    def _data_test(self, pages: Sequence[Page]) -> Callable[[Block], bool]:
+    def copied_tokens(self) -> set[int]:
+        """If most of the page's paragraphs recur, though the host's mostly do not: the blocks that recur with them.
+
+        Versions of one article form a class just as a template does, and a large host may hold many of them.
+        """
+        facts, signatures, balance = self._facts, set(), 0
+        for block in self._page.blocks:
+            path = block.element.path
+            if self._leads(path) and 2 * facts["recurring"][path] <= facts["chars"][path]:
+                recurs = facts["n_pages"][block.token] > 1
+                balance += block.n_chars if recurs else -block.n_chars
+                if recurs:
+                    signatures.add(facts["signature"][block.token])
+        return {it.token for it in self._page.blocks if balance > 0 and facts["signature"][it.token] in signatures}
+
+    def _leads(self, path: int) -> bool:
+        """Whether the path holds most of the fresh text on a notable share of the host's pages."""
+        return self._facts["leads"][path] >= _NOTABLE * self._facts["all_leads"][self._page.host]
+
+    def _support(self, token: int) -> int:
+        """The support of the token's class, or 0 if it is no part of the template."""
+        facts = self._facts
+        return facts["fixed"][token] if facts["lowest_order"].get(token) == facts["highest_order"].get(token) else 0
+
+    def _has_fixed_role(self, element: Element) -> bool:
+        has_one_size = self._facts["shortest"][element.path] == self._facts["longest"][element.path]
+        return has_one_size and self._support(element.role) > 0
+
+    def _is_data(self, block: Block) -> bool:
         """Tell data from the template's own text and from slots that only rotate through a few stock texts."""
-        n_pages = Counter(token for page in pages for token in {block.token for block in self._visible[page]})
-        chars, recurring, leads = Counter(), Counter(), Counter()
-        for page in pages:
-            fresh = Counter()
-            for block in self._visible[page]:
-                chars[block.element.path] += len(block.text)
-                (fresh if n_pages[block.token] == 1 else recurring)[block.element.path] += len(block.text)
-            leads.update(path for path, _ in fresh.most_common(1))
-
-        def is_data(block: Block) -> bool:
-            path, support = block.element.path, self._support.get(block.token, 0)
-            if block.element.tag == "h1" and block.element.parent.is_article:
-                return True
-            if leads[path] >= _NOTABLE * leads.total():
-                return support < 2 * _MIN_SUPPORT or 2 * recurring[path] > chars[path]
-            return not support and (len(pages) < _MIN_SUPPORT or recurring[path] < _MOSTLY * chars[path])
-
-        return is_data
-
-    def _main_elements(self, page: Page) -> set[Element]:
+        if block.element.tag == "h1" and block.element.parent.is_article:
+            return True
+        facts, host, path, support = self._facts, self._page.host, block.element.path, self._support(block.token)
+        chars, recurring = facts["chars"][path], facts["recurring"][path]
+        if 2 * facts["copied"].get(block.token, 0) > facts["n_pages"].get(block.token, 1):
+            return True
+        if self._leads(path):
+            return support < 2 * _MIN_SUPPORT or 2 * recurring > chars
+        return not support and (facts["support"][host] < _MIN_SUPPORT or recurring < _MOSTLY * chars)
+
+    def _main_elements(self) -> set[Element]:
         """The heaviest element marked as an article, or else the innermost container that outweighs its siblings.
 
         Siblings that hold the same kind of paragraphs, such as a lead or a second half, belong to it.
         """
-        own = self._weights[page]
-        headlines = _totals(page, self._data[page], lambda block: block.element.tag == "h1")
+        page, own = self._page, self.weights
+        headlines = _totals(page, self._data, lambda block: block.element.tag == "h1")
 
         def weight(element: Element) -> float:
             """The mean over the host's pages where the template fixes the element's role, and else its own."""
-            support = self._support.get((element.role, True))
-            if support and element.tag in CONTAINERS and len(self._sizes_of_series[element.path]) == 1:
-                return self._slot_weights[element.role] / support
+            if element.tag in CONTAINERS and self._has_fixed_role(element):
+                return self._facts["weight"][element.role] / self._support(element.role)
             return own[element]
 
         def score(element: Element) -> float:
@@ -176,18 +351,18 @@ class _Site:
         """Whether the element could hold a whole article, and is not just one of its paragraphs or sections."""
         if element.tag not in CONTAINERS or element.parent.kinds[element.path] == 1:
             return element.tag in CONTAINERS
-        sizes = self._sizes_of_series[element.path]
-        if (element.role, True) in self._support and len(sizes) == 1 and not element.name and element.tag != "section":
+        if self._has_fixed_role(element) and not element.name and element.tag != "section":
             return True
-        is_section = element.name or element.tag == "section" or element.parent.parent and len(sizes) > 2
+        varies = self._facts["has_third_size"][element.path]
+        is_section = element.name or element.tag == "section" or element.parent.parent and varies
         return bool(element.children) and not is_section
 
 
 def _unlinked_chars(block: Block) -> int:
-    return len(block.text) - block.link_chars
+    return block.n_chars - block.link_chars
 
 
-def _totals(page: Page, blocks: Iterable[Block], measure: Callable[[Block], int]) -> Counter[Element]:
+def _totals(page: Page | _Outline, blocks: Iterable[Block], measure: Callable[[Block], int]) -> Counter[Element]:
     """The sum of a measure over the given blocks inside each element."""
     totals: Counter[Element] = Counter()
     for block in blocks:
@@ -198,7 +373,7 @@ def _totals(page: Page, blocks: Iterable[Block], measure: Callable[[Block], int]
     return totals
 
 
-def _descendants(page: Page, is_chosen: Callable[[Element], bool]) -> set[Element]:
+def _descendants(page: Page | _Outline, is_chosen: Callable[[Element], bool]) -> set[Element]:
     """The chosen elements and all inside them."""
     found: set[Element] = set()
     for element in page.elements:
@@ -246,7 +421,7 @@ def _wrappers(page: Page) -> set[Element]:
     return wrappers
 
 
-def _outside_menus(page: Page, blocks: Sequence[Block]) -> list[Block]:
+def _outside_menus(page: _Outline, blocks: Sequence[Block]) -> list[Block]:
     """The blocks outside the elements that are little but several links."""
     n_links = _totals(page, blocks, lambda block: block.n_links)
     if n_links[page.elements[0]] < 2:
@@ -263,7 +438,7 @@ def _outside_menus(page: Page, blocks: Sequence[Block]) -> list[Block]:
 
 def _letters_and_links(block: Block) -> int:
     """A block's length without the separators that stand between the links of a menu."""
-    return max(block.link_chars, len(block.text) - 3 * block.n_links)
+    return max(block.link_chars, block.n_chars - 3 * block.n_links)
 
 
 def _lists_records(element: Element) -> bool:

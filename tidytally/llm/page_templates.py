@@ -9,7 +9,8 @@ whatever stands in the gaps between their tokens is data.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
+from hashlib import blake2b
 from typing import NamedTuple
 
 
@@ -20,24 +21,55 @@ class TokenClass(NamedTuple):
     support: int
 
 
-def deduce_template(pages: Sequence[Sequence[Hashable]], min_support: int) -> list[TokenClass]:
-    """The classes of several tokens, on at least ``min_support`` pages, that are ordered and nest."""
-    vectors = defaultdict(list)
-    for number, tokens in enumerate(pages):
-        for token, count in Counter(tokens).items():
-            vectors[token].append((number, count))
-    grouped = defaultdict(list)
-    for token, vector in vectors.items():
-        if len(vector) >= min_support:
-            grouped[tuple(vector)].append(token)
-    classes = [TokenClass(tuple(tokens), len(vector)) for vector, tokens in grouped.items() if len(tokens) > 1]
-
-    places = {token: (owner, index) for owner in classes for index, token in enumerate(owner.tokens)}
-    for tokens in pages:
-        while invalid := _first_invalid(tokens, places):
-            for token in invalid.tokens:
+def fingerprint(*parts: object) -> int:
+    """A signed 64-bit hash that is the same in every process."""
+    joined = "\n".join(map(str, parts)).encode(errors="surrogatepass")
+    return int.from_bytes(blake2b(joined, digest_size=8).digest(), "big", signed=True)
+
+
+def occurrence_vectors(pages: Iterable[tuple[int, Sequence[Hashable]]]) -> tuple[Counter, Counter]:
+    """Each token's support and the signature of its vector, for pages that come with distinct numbers.
+
+    Those of disjoint sets of pages merge in any order: supports by their sum and signatures by exclusive or.
+    """
+    supports, signatures = Counter(), Counter()
+    for number, tokens in pages:
+        counts = Counter(tokens)
+        marks = {count: fingerprint(number, count) for count in set(counts.values())}
+        supports.update(counts.keys())
+        for token, count in counts.items():
+            signatures[token] ^= marks[count]
+    return supports, signatures
+
+
+def deduce_template(
+    pages: Sequence[Sequence[Hashable]], min_support: int, vectors: tuple[Mapping, Mapping] | None = None
+) -> list[TokenClass]:
+    """The classes of several tokens, on at least ``min_support`` pages, that are ordered and nest.
+
+    ``vectors`` may be the ``occurrence_vectors`` of a whole site of which these pages are a part. Each page judges
+    the classes on its own, so a class is valid on the site if all parts that hold it return it in the same order.
+    """
+    supports, signatures = vectors or occurrence_vectors(enumerate(pages))
+    frequent = {token for token, support in supports.items() if support >= min_support}
+    found, invalid = {}, set()
+    for tokens in dict.fromkeys(tuple(filter(frequent.__contains__, tokens)) for tokens in pages):
+        grouped, places = defaultdict(list), {}
+        for token in tokens:
+            grouped[signatures[token]].append(token)
+        for signature, own in grouped.items():
+            order = list(dict.fromkeys(own))
+            owner = TokenClass(tuple(order), supports[own[0]])
+            repeats_in_order = len(order) > 1 and own == order * (len(own) // len(order))
+            if repeats_in_order:
+                places.update((token, (owner, index)) for index, token in enumerate(order))
+            if not repeats_in_order or found.setdefault(signature, owner) != owner:
+                invalid.add(signature)
+        while crossing := _first_invalid(tokens, places):
+            invalid.add(signatures[crossing.tokens[0]])
+            for token in crossing.tokens:
                 del places[token]
-    return [owner for owner in classes if owner.tokens[0] in places]
+    return [owner for signature, owner in found.items() if signature not in invalid]
 
 
 def _first_invalid(tokens: Sequence[Hashable], places: dict[Hashable, tuple[TokenClass, int]]) -> TokenClass | None:
