@@ -8,12 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import rows_of
-from tests.llm.corpora import ODD, documents, numbered, prose, texts_by_id
+from tests.llm.corpora import ODD, documents, edited, numbered, prose, texts_by_id
 from tidytally.llm.arrays import Texts
 from tidytally.llm.packing import best_fit, pack_documents, packed_sequences
 from tidytally.llm.queries import best_fit_packing
 from tidytally.llm.tokens import Tokenizer
-from tidytally.sources.tables import read_table
+from tidytally.sources.tables import read_table, table_path
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +92,13 @@ def test_no_documents_give_no_rows(spark, tokenizer):
     assert pack_documents(documents(spark, []), tokenizer).collect() == []
 
 
+def test_the_query_keeps_near_copies_from_different_sources_apart(spark, tmp_path, tokenizer):
+    rows = numbered([prose(1, 100), edited(prose(1, 100), 2, 1), edited(prose(1, 100), 3, 1), prose(4, 100)])
+    documents(spark, rows).write.parquet(table_path(str(tmp_path), "documents"))
+    bins = checked_bins(best_fit_packing(spark, str(tmp_path)), rows, tokenizer, 2048)
+    assert [sum(piece.doc_id < 3 for piece in own) for own in bins] == [1, 1, 1]
+
+
 def test_the_query_fills_its_bins(spark, larger_sample_dir, tokenizer):
     rows = read_table(spark, larger_sample_dir, "documents").select("doc_id", "text", "source").collect()
     bins = checked_bins(best_fit_packing(spark, larger_sample_dir), rows, tokenizer, 2048)

@@ -14,8 +14,9 @@ from tidytally.llm.packing import pack_documents
 from tidytally.llm.quality import assess_quality, fit_quality_model
 from tidytally.llm.repeated_passages import remove_repeated_passages
 from tidytally.llm.sharding import assign_shards
-from tidytally.llm.tables import read_documents
+from tidytally.llm.tables import read_documents, staged_with_count
 from tidytally.llm.tokens import Tokenizer
+from tidytally.operators.skew.joins import lookup_join
 from tidytally.sources.tables import read_table
 
 
@@ -50,8 +51,14 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2,048 tokens."""
-    return pack_documents(read_documents(spark, data_dir), Tokenizer.load())
+    """The place of every piece of every document in sequences of 2,048 tokens, none of which holds near duplicates."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
+    copies = find_near_duplicates(docs).where(~F.col("kept")).select("doc_id", "component_id")
+    copies, n_copies = staged_with_count(copies.groupBy("doc_id").agg(F.min("component_id").alias("component_id")))
+    # Texts without words are in no group of near duplicates, but equal ones are still kept apart.
+    cluster = F.when(F.col("text").rlike(r"\S"), F.coalesce("component_id", "doc_id").cast("string"))
+    grouped = lookup_join(docs, copies, ["doc_id"], "left", n_copies)
+    return pack_documents(grouped, Tokenizer.load(), cluster=F.coalesce(cluster, "text"))
 
 
 def balanced_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
