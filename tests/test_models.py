@@ -18,6 +18,7 @@ from tidytally.operators.models.linear import LinearModel
 from tidytally.queries import models
 from tidytally.queries.models import HELD_OUT_FROM
 from tidytally.schemas import CATEGORIES
+from tidytally.session import temporary_settings
 from tidytally.sources.tables import read_table
 
 
@@ -44,6 +45,19 @@ def test_segments_settle_and_do_not_depend_on_partitioning(spark, larger_sample_
     assert rows_of(segments.spending_segments(read_table(spark, larger_sample_dir, "expenses").repartition(5))) == found
 
 
+def test_segments_are_refined_in_several_tasks(spark, sample_dir, monkeypatch):
+    expected, iterate, n_tasks = rows_of(models.spending_segments(spark, sample_dir)), segments._iterate, []
+
+    def watched(profiles, *rest):
+        n_tasks.append(profiles.rdd.getNumPartitions())
+        return iterate(profiles, *rest)
+
+    monkeypatch.setattr(segments, "_iterate", watched)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(models.spending_segments(spark, sample_dir)) == expected
+    assert min(n_tasks) > 1
+
+
 def test_few_distinct_profiles_give_few_segments(spark):
     rows = [(ledger, 1, None, "Food", None, Decimal("0.10") * ledger) for ledger in range(1, 9)]
     rows += [(ledger, 2, None, "Books", None, Decimal("0.20") * ledger) for ledger in (2, 3, 7)]

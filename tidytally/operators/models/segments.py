@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tidytally.functions.money import money_sum
 from tidytally.schemas import CATEGORIES
-from tidytally.session import task_rows
 from tidytally.sources.scratch import stage_counted
 from tidytally.sources.tables import small_table
 
@@ -51,9 +50,6 @@ def spending_segments(expenses: DataFrame, n_segments: int = 5, tolerance: float
     profiles, n_ledgers = stage_counted(spending_profiles(expenses))
     if not n_ledgers:
         return small_table(expenses.sparkSession, [], "ledger_id bigint, segment int, squared_distance double")
-    if n_ledgers <= task_rows(expenses.sparkSession):
-        # For this few profiles, a shuffle in every iteration would cost more than all the arithmetic.
-        profiles = profiles.coalesce(1)
     centres = _seed_centres(profiles, n_segments)
     # The finest fixed point in which the shares of all ledgers add up within a bigint.
     unit = 2 ** (62 - n_ledgers.bit_length())
