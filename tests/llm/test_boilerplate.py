@@ -37,12 +37,19 @@ def test_a_line_in_every_document_without_broadcasts(spark, as_if_large):
     assert_stripped(spark, [(n, f"everywhere\n{prose(n % 50, 2)}", f"site{n % 7}") for n in range(170)], 4)
 
 
+def test_by_default_a_notice_on_seven_sites_goes_and_an_article_on_six_stays(spark):
+    rows = [(n, f"{prose(n, 20)}\nAll rights reserved.", f"site{n}") for n in range(7)]
+    rows += [(10 + n, prose(99, 20), f"site{n}") for n in range(6)]
+    found = find_boilerplate(documents(spark, rows)).collect()
+    assert dict(found) == {n: [1] for n in range(7)}
+
+
 def test_no_documents_give_no_rows(spark):
     assert_stripped(spark, [], 3)
 
 
 def test_the_query_matches_brute_force(spark, larger_sample_dir):
     rows = read_table(spark, larger_sample_dir, "documents").select("doc_id", "text", "source").collect()
-    expected = brute_force.without_boilerplate(rows, 10)
+    expected = brute_force.without_boilerplate(rows, 7)
     assert rows_of(line_dedup(spark, larger_sample_dir)) == in_order(expected)
     assert any(lost for _, _, lost in expected)

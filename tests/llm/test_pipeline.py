@@ -25,7 +25,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, larger_sample_dir):
 
     passed = quality_rules(spark, larger_sample_dir).where("kept").collect()
     assert good == {row.doc_id: raw[row.doc_id] for row in passed}
-    lines = brute_force.without_boilerplate(tables[1].select("doc_id", "text", "source").collect(), 10, keep_first=True)
+    lines = brute_force.without_boilerplate(tables[1].select("doc_id", "text", "source").collect(), 7, keep_first=True)
     assert rows_of(tables[2].select("doc_id", "text", "n_chars")) == in_order((i, t, len(t)) for i, t, _ in lines if t)
     assert set(distinct) == {component for _, component in brute_force.near_duplicates(stripped).values()}
     hits = brute_force.contamination(distinct, read_table(spark, larger_sample_dir, "benchmark").collect())

@@ -19,7 +19,7 @@ _ENTRY_BYTES = 96
 
 
 def find_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = 10, *, keep_first: bool = False, precision: int = 12
+    docs: DataFrame, site: str = "source", min_sites: int = 7, *, keep_first: bool = False, precision: int = 12
 ) -> DataFrame:
     """``doc_id`` and ``line_numbers``, sorted and from 0, for each document that holds boilerplate.
 

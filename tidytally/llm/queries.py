@@ -75,7 +75,7 @@ def balanced_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources share, and how many lines it lost."""
+    """Each document's text without the lines that seven or more sources share, and how many lines it lost."""
     docs = read_documents(spark, data_dir)
     return remove_lines(docs.select("doc_id", "text"), find_boilerplate(docs), count_as="n_removed_lines")
 

@@ -55,7 +55,7 @@ WITH lines AS (
 ), keyed AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS key FROM lines
 ), widespread AS (
-    SELECT key, true AS goes FROM keyed WHERE key <> '' GROUP BY key HAVING count(DISTINCT [source]) >= 10
+    SELECT key, true AS goes FROM keyed WHERE key <> '' GROUP BY key HAVING count(DISTINCT [source]) >= 7
 ), stripped AS (
     SELECT doc_id, count(goes) AS n_lines,
         coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (WHERE goes IS NULL), '') AS text
