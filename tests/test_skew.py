@@ -1,6 +1,7 @@
 """Heavy groups are spread over tasks, and results are those of the plain operators."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -8,11 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, table
+from tidytally.operators.ledger import audits, trends
 from tidytally.operators.skew import windows
 from tidytally.operators.skew.joins import lookup_join, salted_join
 from tidytally.operators.skew.probe import MAX_SLICES
 from tidytally.operators.skew.windows import SlicedWindow
 from tidytally.session import TASK_ROWS, temporary_settings
+from tidytally.sources.scratch import stage
 
 N_ROWS = 60_000
 
@@ -29,6 +32,12 @@ def many_small_tasks(spark):
         yield
 
 
+@pytest.fixture
+def one_shuffle_partition(spark):
+    with temporary_settings(spark, {TASK_ROWS: 2_000, "spark.sql.shuffle.partitions": 1}):
+        yield
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows share key 0."""
@@ -40,6 +49,23 @@ def largest_task_share(df):
     return max(size for _, size, _ in sizes) / N_ROWS
 
 
+def rent_payments(spark, ledger_id, expense_id, month):
+    """Stored expenses that differ in three SQL expressions over the row's ``id``. Months count from January 2026."""
+    payments = spark.range(N_ROWS, numPartitions=4).selectExpr(
+        f"bigint({ledger_id}) AS ledger_id",
+        f"bigint({expense_id}) AS expense_id",
+        f"add_months(DATE '2026-01-05', int({month})) AS expense_date",
+        "'Other' AS category",
+        "'Rent' AS description",
+        "CAST(9 AS decimal(18,2)) AS amount",
+    )
+    return stage(payments)
+
+
+def most_rows_in_a_task(df):
+    return max(Counter(row.task for row in df.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
 @pytest.mark.parametrize("keys", [["a", "b"], []])
 def test_sliced_values_equal_those_of_a_plain_window(spark, as_if_large, keys):
     draw = random.Random(0)
@@ -131,3 +157,23 @@ def test_a_lookup_too_large_to_broadcast_leaves_identical_rows_in_place(spark, s
     joined = lookup_join(copies, lookup, ["key"], how, right_rows=10**9)
     assert largest_task_share(joined) < 0.1
     assert rows_of(joined) == rows_of(copies.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize("n_heavy_ids", [0, 3, N_ROWS], ids=["no heavy charge", "many copies", "many expenses"])
+def test_recurring_charges_are_found_in_tasks_of_bounded_size(spark, one_shuffle_partition, n_heavy_ids):
+    expenses = rent_payments(spark, "id div 6", "id % 3", "id % 3")
+    expected = [(ledger, "Rent", 9, "2026-01", "2026-03", 3, 3) for ledger in range(N_ROWS // 6)]
+    if n_heavy_ids:
+        expenses = expenses.union(rent_payments(spark, "-1", f"id % {n_heavy_ids}", "id % 3"))
+        expected.insert(0, (-1, "Rent", 9, "2026-01", "2026-03", 3, n_heavy_ids))
+
+    runs = trends.recurring_expenses(expenses)
+
+    assert 6 * most_rows_in_a_task(runs) < 3_000
+    assert rows_of(runs) == expected
+
+
+def test_double_entries_are_found_in_tasks_of_bounded_size(spark, one_shuffle_partition):
+    doubles = audits.double_entries(rent_payments(spark, "id div 6", "id % 2", "0"))
+    assert 6 * most_rows_in_a_task(doubles) < 3_000
+    assert rows_of(doubles) == [(ledger, 1, 0, 2, 9) for ledger in range(N_ROWS // 6)]

@@ -89,11 +89,8 @@ def recurring_expenses(expenses: DataFrame, min_months: int = 3) -> DataFrame:
     """Bills and subscriptions: runs of consecutive months with the same description and amount."""
     charge = ["ledger_id", "description", "amount"]
     usable = expenses.where(F.isnotnull("expense_date") & (F.col("amount") > 0) & is_described())
-    months = (
-        SlicedWindow.fit(usable, charge, ["expense_id"], expenses.count())
-        .distinct(usable.select(*charge, "expense_id", month_of().alias("month")))
-        .groupBy(*charge, "month")
-        .agg(F.count("*").alias("n_expenses"))
+    months = SlicedWindow.fit(usable, charge, ["expense_id"], expenses.count()).count_distinct(
+        usable.select(*charge, "expense_id", month_of().alias("month")), ["month"], "n_expenses"
     )
     # Month numbers and row numbers rise in step for as long as no month is skipped.
     run = month_number("month") - F.row_number().over(Window.partitionBy(charge).orderBy("month"))

@@ -8,8 +8,9 @@ the cut points, are bounded by ``MAX_SLICES`` and can be broadcast.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -110,12 +111,14 @@ class SlicedWindow:
     very many, wrap the window in ``fold_copies`` and ``unfold_copies``.
 
     Attributes:
+        n_rows: the row count of the table that the window was fitted on.
         heavy_groups: for each heavy group, where its cut points start in ``cuts`` and how many they are.
         cuts: all cut points as one constant array. Joined onto the rows, it would be copied for each of them.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
+    n_rows: int = field(default=0, kw_only=True)
     heavy_groups: DataFrame | None = None
     cuts: Column | None = None
     most_cuts: int = 0
@@ -130,9 +133,10 @@ class SlicedWindow:
         Any cut points give the same results, so ``df`` may be a cheaper table than the one the
         window is applied to, as long as its keys and order are spread in much the same way.
         """
+        rows = df.count() if rows is None else rows
         sample = sample_for_slices(df, rows)
         if sample is None:
-            return cls(keys, order)
+            return cls(keys, order, n_rows=rows)
         places = sample.select(group_hash(keys).alias(GROUP_HASH), _position(order).alias("position"))
         in_order = Window.partitionBy(GROUP_HASH).orderBy("position")
         repeats = F.col("position") == F.lag("position", SAMPLES_PER_SLICE).over(in_order)
@@ -144,14 +148,14 @@ class SlicedWindow:
         )
         found, spark = heavy.toArrow(), df.sparkSession
         if not found.num_rows:
-            return cls(keys, order)
+            return cls(keys, order, n_rows=rows)
         lists = found["cuts"].combine_chunks()
         n_cuts, flat = lists.value_lengths(), lists.flatten()
         firsts = pc.subtract(pc.cumulative_sum(n_cuts), n_cuts)
         index = spark.createDataFrame(pa.table({GROUP_HASH: found[GROUP_HASH], _FIRST_CUT: firsts, _N_CUTS: n_cuts}))
         one_row = pa.table({"cuts": pa.ListArray.from_arrays([0, len(flat)], flat)})
         cuts = spark.createDataFrame(one_row, heavy.select("cuts").schema).scalar()
-        return cls(keys, order, index, cuts, pc.max(n_cuts).as_py(), any(found["repeats"].to_pylist()))
+        return cls(keys, order, index, cuts, pc.max(n_cuts).as_py(), any(found["repeats"].to_pylist()), n_rows=rows)
 
     @property
     def is_sliced(self) -> bool:
@@ -172,7 +176,22 @@ class SlicedWindow:
 
     def distinct(self, df: DataFrame) -> DataFrame:
         """Drop copies. If no group is heavy, in a shuffle that later steps on the same keys reuse."""
-        return (df if self.is_sliced else df.repartition(*map(quoted, self.keys))).distinct()
+        if self.has_long_ties:
+            # So many copies must collapse before they are shuffled.
+            return df.distinct()
+        return self._spread(df, df.columns if self.is_sliced else self.keys).distinct()
+
+    def count_distinct(self, df: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+        """Count each group's distinct rows per value of ``by``, in a shuffle that later steps on the same keys reuse.
+
+        A heavy group is counted slice by slice, so that only its counts meet in one task.
+        """
+        cell = [quoted(key) for key in (*self.keys, *by)]
+        if not self.is_sliced:
+            return self.distinct(df).groupBy(*cell).agg(F.count("*").alias(name))
+        slices = self._spread(self._with_slice(df.distinct() if self.has_long_ties else df), [*self.keys, _SLICE])
+        counts = slices.distinct().groupBy(*cell, _SLICE).agg(F.count("*").alias(name))
+        return self._spread(counts, self.keys).groupBy(*cell).agg(F.sum(column(name)).alias(name))
 
     def fold_copies(self, df: DataFrame) -> DataFrame:
         """Add ``copies``, collapsing equal rows into one if some are too many for a slice."""
@@ -193,6 +212,17 @@ class SlicedWindow:
         numbers = F.explode(F.sequence(start, F.least(start + step - 1, last)))
         return spread.withColumn(number, numbers).drop("copies", "_start")
 
+    def _spread(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Shuffle by ``keys`` into tasks of about ``task_rows`` rows at most.
+
+        Adaptive execution sizes tasks by compressed bytes, but the aggregations that follow hold an entry per row.
+        """
+        spark = df.sparkSession
+        n_tasks = math.ceil(self.n_rows / task_rows(spark))
+        if n_tasks <= 1:
+            return df.repartition(*map(quoted, keys))
+        return df.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *map(quoted, keys))
+
     def _with_slice(self, df: DataFrame) -> DataFrame:
         """Count the cut points at or before each row, by binary search. Light groups get null."""
         position, passed = F.col("_position"), F.col("_passed")
