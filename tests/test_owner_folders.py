@@ -74,6 +74,18 @@ def test_an_empty_store_exports_no_rows(spark, empty_dir):
     assert csv_files.owner_folders_export(spark, empty_dir).collect() == []
 
 
+def test_no_list_of_the_owners_files_is_gathered_to_read_them(spark, tmp_path):
+    expected = [(ledger, "expense.csv", f"id\n{ledger}\n") for ledger in range(300)]
+    for ledger, name, text in expected:
+        (tmp_path / str(ledger)).mkdir()
+        (tmp_path / str(ledger) / name).write_text(text)
+
+    files = read_owner_files(spark, str(tmp_path))
+
+    assert not [path for path in files.inputFiles() if path.endswith(".csv")]
+    assert_rows(files.select("ledger_id", "file_name", "csv_text"), expected)
+
+
 @pytest.mark.parametrize("largest_whole_file", [0, 1000])
 def test_an_unreadable_file_is_set_aside_whatever_its_size(spark, tmp_path, monkeypatch, largest_whole_file):
     monkeypatch.setattr(owner_folders, "LARGEST_WHOLE_FILE", largest_whole_file)

@@ -39,11 +39,22 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def create_folder(spark: SparkSession, path: str) -> str:
-    """Make a folder and return its full URI."""
+def full_path(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, as Spark's readers report it."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which Arrow's file systems know the path."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder."""
     file_system, hadoop_path = locate(spark, path)
     file_system.mkdirs(hadoop_path)
-    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
 def draft_path(path: str) -> str:

@@ -17,10 +17,11 @@ from tidytally.concurrency import together
 from tidytally.functions.csv_text import joined_fields
 from tidytally.functions.parsing import parse_integer
 from tidytally.schemas import EXPENSE_VALUES, SCHEMAS
-from tidytally.session import SHUFFLE_PARTITIONS, temporary_settings
+from tidytally.session import SHUFFLE_PARTITIONS
 from tidytally.sources import files
 from tidytally.sources.csv_lines import UnreadableCsv, open_csv
 from tidytally.sources.ledger_csv import BUDGET_FILE, EXPENSE_FILE, HEADERS
+from tidytally.sources.many_files import find_files
 from tidytally.sources.tables import small_table
 
 # A larger file is read in parallel and handed on as several files of this many lines. The records are the same.
@@ -36,14 +37,10 @@ def read_owner_files(spark: SparkSession, folder: str, ledger_id: int | None = N
     """
     if not files.exists(spark, folder):
         return small_table(spark, [], _OWNER_FILES)
-    # By default Spark would start a task for every single owner's folder.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism}
-    with temporary_settings(spark, listing):
-        listed = spark.read.load(files.literal(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    found = find_files(spark, folder, [EXPENSE_FILE, BUDGET_FILE])
     name, parent = (F.split_part("path", F.lit("/"), F.lit(place)) for place in (-1, -2))
     misplaced = F.raise_error(F.concat("path", F.lit(" is not in a folder named after its ledger id")))
     owner = F.coalesce(parse_integer(parent), misplaced) if ledger_id is None else F.lit(ledger_id).cast("bigint")
-    found = listed.where(name.isin(EXPENSE_FILE, BUDGET_FILE))
 
     is_small = F.col("length") <= LARGEST_WHOLE_FILE
     small = found.where(is_small).select(F.xxhash64("path"), owner, name, F.col("content").cast("string"), F.lit(None))
@@ -63,7 +60,8 @@ def write_owner_folders(expenses: DataFrame, budgets: DataFrame, folder: str) ->
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} already exists")
     draft = files.draft_path(folder)
-    root, headers = files.create_folder(spark, draft).replace("s3a://", "s3://", 1), HEADERS
+    files.create_folder(spark, draft)
+    root, headers = files.arrow_uri(spark, draft), HEADERS
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = FileSystem.from_uri(root)
